@@ -3,13 +3,18 @@
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
 
+T = TypeVar("T")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -54,6 +59,23 @@ def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(kept) if count <= row_limit else kept
 
 
+def prefilter(rows: DataFrame, keys: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Save a costly step some work by dropping the rows that match none of the keys, if these prove few.
+
+    With more keys all rows are kept, since a shuffle would cost more than it saves. So the step's result must
+    not depend on the filter.
+    """
+    kept, count = checkpoint_and_count(keys.distinct())
+    return rows.join(F.broadcast(kept), keys.columns, "left_semi") if count <= row_limit else rows
+
+
+def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at the same time, in the caller's job group, and wait for them all."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [done.result() for done in running]
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by key ahead of a step that is heavy for their size in bytes.
 

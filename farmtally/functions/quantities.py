@@ -7,38 +7,38 @@ A reported value is text of one of three kinds:
 * *withheld*: anything else, such as the marker `` (D)`` or a remark.
 """
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_DIGITS = 15
 
 
-def strip_separators(value: Column) -> Column:
+def strip_separators(column: str) -> Column:
     """Remove every comma and change nothing else."""
-    return F.replace(value, F.lit(","), F.lit(""))
+    return F.replace(column, F.lit(","), F.lit(""))
 
 
-def figure(value: Column) -> Column:
+def figure(column: str) -> Column:
     """The number in a value, or null if the value is blank or withheld."""
-    text = _bare(value)
-    # The cast would forgive tabs at either end and is slow to fail, so both ends are checked first.
-    # This runs on every report and is cheaper than a regular expression.
-    starts_like_number = (text >= "+") & (text < ":")
-    ends_in_digit = F.lit(string.digits).contains(F.substring(text, -1, 1))
-    digits = F.octet_length(text) - (text < "0").cast("int")
-    return F.when(starts_like_number & ends_in_digit & (digits <= MAX_DIGITS), text.try_cast("bigint"))
-
-
-def amount(value: Column) -> Column:
+    text = _bare(column)
+    # The cast forgives tabs at either end and is slow to fail, so both ends are checked first: signs sort
+    # just before the digits and ':' just after. On every report, that is cheaper than a regular expression.
+    return F.expr(
+        f"""CASE WHEN {text} >= '+' AND {text} < ':'
+            AND contains('0123456789', substring({text}, -1))
+            AND octet_length({text}) - int({text} < '0') <= {MAX_DIGITS}
+        THEN try_cast({text} AS bigint) END"""
+    )
+
+
+def amount(column: str) -> Column:
     """What a value adds to totals and averages: its figure, 0 if withheld, null if blank."""
-    return F.coalesce(figure(value), F.when(_bare(value) != "", 0))
+    return F.coalesce(figure(column), F.expr(f"CASE WHEN {_bare(column)} != '' THEN 0 END"))
 
 
-def is_withheld(value: Column) -> Column:
+def is_withheld(column: str) -> Column:
     """Whether a value holds text that is no figure. Never null."""
-    return figure(value).isNull() & value.isNotNull() & (_bare(value) != "")
+    return F.isnull(figure(column)) & F.expr(f"({_bare(column)} != '') IS TRUE")
 
 
 def or_zero(number: Column | str) -> Column:
@@ -74,5 +74,5 @@ def format_quantity(number: Column) -> Column:
     return F.format_number(F.round(number), 0)
 
 
-def _bare(value: Column) -> Column:
-    return F.trim(strip_separators(value))
+def _bare(column: str) -> str:
+    return f"trim(replace(`{column}`, ',', ''))"

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field and the comma after it. The quantifiers never backtrack, so long remarks cost linear time.
-_FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
+_FIELD_AND_COMMA = r'\G([^,"]*+(?:"[^"]*+"[^,"]*+)*+),'
 
 
 def fold_case(text: Column) -> Column:

@@ -14,15 +14,16 @@ from farmtally.operators.consolidation import counts_toward_year, name_states
 
 
 class Rule(NamedTuple):
-    """Trips when the measure of the same name reaches the threshold. The advice quotes it as a percentage."""
+    """Trips when the measure of the same name reaches the threshold. The advice quotes it, times ``scale``."""
 
     signal: str
     threshold: float
     advice: str
+    scale: int = 100
 
 
 RULES = (
-    Rule("gone_silent", 0.1, "No reports for the last %.0f%% of the period: ask whether production has ended."),
+    Rule("gone_silent", 1.0, "No reports for the last %.0f year(s): ask whether production has ended.", scale=1),
     Rule("falling_output", 0.15, "Output is down %.0f%% on the period before: look for the cause."),
     Rule("losing_share", 0.25, "The state lost %.0f%% of its national share: compare it with growing states."),
     Rule("losing_sites", 0.2, "Reporting sites are down %.0f%%: check for closures and lapsed reporters."),
@@ -42,7 +43,7 @@ def suggestions(facts: DataFrame, states: DataFrame, period_years: int = 5) -> D
                 F.lit(rule.signal).alias("signal"),
                 F.col(rule.signal).alias("measure"),
                 F.lit(rule.threshold).alias("threshold"),
-                F.format_string(rule.advice, or_zero(rule.signal) * 100).alias("suggestion"),
+                F.format_string(rule.advice, or_zero(rule.signal) * rule.scale).alias("suggestion"),
             )
             for rule in RULES
         )
@@ -99,7 +100,7 @@ def _measures(state_years: DataFrame, period_years: int) -> DataFrame:
         .agg(
             F.avg(recent("output")).alias("output_now"),
             F.avg(earlier("output")).alias("output_before"),
-            F.least(F.min(age) / period_years, F.lit(1.0)).alias("gone_silent"),
+            F.min(age).cast("double").alias("gone_silent"),
             (1 - ratio(F.avg(recent("sites")), F.avg(earlier("sites")))).alias("losing_sites"),
             ratio(F.sum(recent("largest_site")), F.sum(recent("output"))).alias("one_site_dominates"),
             (1 - ratio(F.sum(recent("figures")), F.sum(recent("reports")))).alias("unusable_reports"),

@@ -1,14 +1,13 @@
 """Kinds of site, by the shape of their output over the year."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmtally.execution import checkpoint_and_count
+from farmtally.execution import checkpoint, run_together
 from farmtally.functions.quantities import median_of
 from farmtally.operators.site_months import sum_of
 
@@ -33,18 +32,15 @@ def seasonal_profiles(years: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3, seed: int = 0) -> DataFrame:
     """Add each site's ``cluster``. K-means can settle in a poor optimum, so the best of a few starts is kept."""
-    profiles, count = checkpoint_and_count(profiles)
-    if count == 0:
+    profiles = checkpoint(profiles)
+    (differ,) = profiles.agg(F.min("profile") != F.max("profile")).first()
+    if not differ:
+        # Spark's k-means needs at least two distinct points.
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-
-    def fit(start: int) -> KMeansModel:
-        return KMeans(predictionCol="cluster", k=clusters, maxIter=100, tol=1e-6, seed=seed + start).fit(points)
-
-    with ThreadPoolExecutor(starts) as pool:
-        fits = [pool.submit(inheritable_thread_target(profiles.sparkSession)(fit), start) for start in range(starts)]
-    best = min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    attempts = (KMeans(predictionCol="cluster", k=clusters, maxIter=100, tol=1e-6, seed=seed + n) for n in range(starts))
+    models = run_together(profiles.sparkSession, (partial(attempt.fit, points) for attempt in attempts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 def mean_profiles(clustered: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ from farmtally.models.accuracy import median_errors
 # Sites with at least this many positive figures have the one at this place, by year, held out.
 HOLD_OUT_FROM, HOLD_OUT_PLACE = 5, 3
 
-# A site's level is a mean of its other years. Each counts once, plus the weight of every reach it lies within.
-REACH_WEIGHTS = {1: 100, 3: 50, 8: 10}
+# A site's level is a mean of its other years. A year gets the weight of every reach, in rows, that it is within.
+REACH_WEIGHTS = {1: 100, 3: 50, Window.unboundedFollowing: 1}
 # A state's conditions are pulled toward the nation's as if this many sites had met exactly those.
 NATIONAL_PRIOR_SITES = 0.3
 # Limits on what one figure can contribute, in logarithms, against slipped digits.
-MAX_SURPRISE, MAX_FROM_MEDIAN = 0.7, 1.0
+MAX_SURPRISE, MAX_FROM_MEDIAN = 0.7, 1.2
 
 _SITE = ("site_id", "commodity")
 
@@ -57,7 +57,7 @@ def _hold_out(figures: DataFrame) -> DataFrame:
         & (F.count(positive).over(earlier) == HOLD_OUT_PLACE - 1)
     )
     state = F.coalesce("state_ansi", F.max("state_ansi").over(site))
-    return figures.withColumns(
+    marked = figures.withColumns(
         {
             "held_out": held_out,
             "size": F.when(~held_out, F.log(positive)),
@@ -65,21 +65,20 @@ def _hold_out(figures: DataFrame) -> DataFrame:
             "state_year": F.struct("year", state.alias("state_ansi"), "commodity"),
         }
     )
+    middle = F.median("size").over(site)
+    return marked.withColumn("size", middle + clip(F.col("size") - middle, MAX_FROM_MEDIAN)).drop("state_ansi")
 
 
 def _with_level(site_years: DataFrame) -> DataFrame:
     """Add the site's ``level`` under normal conditions, judged by its other years; null if it has none."""
-    site = Window.partitionBy(*_SITE)
-    by_year = site.orderBy(F.col("year").cast("bigint"))
-    normal = F.col("size") - F.col("conditions")
-    middle = F.median(normal).over(site)
+    by_year = Window.partitionBy(*_SITE).orderBy("year")
+    frames = [(by_year.rowsBetween(-reach, reach), weight) for reach, weight in REACH_WEIGHTS.items()]
 
-    def weighted_sum(term: Column) -> Column:
-        frames = [(site, 1), *((by_year.rangeBetween(-reach, reach), w) for reach, w in REACH_WEIGHTS.items())]
-        return sum(weight * (F.sum(term).over(frame) - term) for frame, weight in frames)
+    def over_other_years(term: str) -> Column:
+        return sum(weight * (F.sum(term).over(frame) - F.col(term)) for frame, weight in frames)
 
-    level = ratio(weighted_sum(or_zero("normal")), weighted_sum(F.col("normal").isNotNull().cast("int")))
-    return site_years.withColumn("normal", middle + clip(normal - middle, MAX_FROM_MEDIAN)).withColumn("level", level)
+    terms = {"normal": or_zero(F.col("size") - F.col("conditions")), "known": F.col("size").isNotNull().cast("int")}
+    return site_years.withColumns(terms).withColumn("level", F.try_divide(*map(over_other_years, terms)))
 
 
 def _conditions(site_years: DataFrame) -> DataFrame:

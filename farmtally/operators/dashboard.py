@@ -49,14 +49,16 @@ def default_states(annual: DataFrame) -> DataFrame:
 
 def filter_domains(annual: DataFrame) -> DataFrame:
     """What the controls offer: the sorted states and commodities, and the first and last year."""
-    domains = annual.agg(
-        F.sort_array(F.collect_set("state")).alias("state"),
-        F.sort_array(F.collect_set("commodity")).alias("commodity"),
-        F.array(F.min("year").cast("string")).alias("min_year"),
-        F.array(F.max("year").cast("string")).alias("max_year"),
-    )
+    domains = {
+        "state": F.sort_array(F.collect_set("state")),
+        "commodity": F.sort_array(F.collect_set("commodity")),
+        "min_year": F.array(F.min("year").cast("string")),
+        "max_year": F.array(F.max("year").cast("string")),
+    }
+    named = (F.struct(F.lit(name).alias("dimension"), choices.alias("choices")) for name, choices in domains.items())
     return (
-        domains.unpivot([], domains.columns, "dimension", "choices")
+        annual.agg(F.array(*named).alias("domains"))
+        .select(F.inline("domains"))
         .select("dimension", F.posexplode("choices").alias("position", "value"))
         .withColumn("position", F.col("position") + 1)
     )

@@ -31,8 +31,8 @@ def check_lines(deliveries: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -
 
     is_rejected = F.col("reason").isNotNull()
     is_accepted = (F.col("line_no") > 1) & ~is_rejected
-    field = {name: F.when(is_accepted & (F.col(name) != ""), F.col(name)) for name in HEADER_NAMES}
-    return judged.select(
+    usable = {name: F.when(is_accepted & (F.col(name) != ""), F.col(name)) for name in HEADER_NAMES}
+    return judged.withColumns(usable).select(
         "file_id",
         "file_name",
         "commodity",
@@ -40,11 +40,11 @@ def check_lines(deliveries: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -
         F.when(is_accepted, "accepted").when(is_rejected, "rejected").otherwise("header").alias("outcome"),
         "reason",
         F.when(is_rejected, F.col("line")).alias("line"),
-        field["year"].cast("int").alias("year"),
-        field["period"].alias("period"),
-        field["state_ansi"].cast("bigint").alias("state_ansi"),
-        quantities.amount(field["value"]).alias("amount"),
-        quantities.is_withheld(field["value"]).alias("is_suppressed"),
+        F.col("year").cast("int"),
+        "period",
+        F.col("state_ansi").cast("bigint"),
+        quantities.amount("value").alias("amount"),
+        quantities.is_withheld("value").alias("is_suppressed"),
     )
 
 

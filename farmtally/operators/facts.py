@@ -19,7 +19,7 @@ def stack_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def clean_values(table: DataFrame) -> DataFrame:
     """Remove the thousands commas from ``value`` and keep everything else. Cleaning twice is harmless."""
-    return table.withColumn("value", quantities.strip_separators(F.col("value")))
+    return table.withColumn("value", quantities.strip_separators("value"))
 
 
 def to_facts(reports: DataFrame, withheld_as_zero: bool = True) -> DataFrame:
@@ -29,12 +29,11 @@ def to_facts(reports: DataFrame, withheld_as_zero: bool = True) -> DataFrame:
     except that a withheld value counts as 0 unless ``withheld_as_zero`` is off. ``is_suppressed`` marks the
     withheld values.
     """
-    value = F.col("value")
-    figure = quantities.figure(value)
+    figure = quantities.figure("value")
     return reports.withColumns(
         {
             "figure": figure,
-            "amount": quantities.amount(value) if withheld_as_zero else figure,
-            "is_suppressed": quantities.is_withheld(value),
+            "amount": quantities.amount("value") if withheld_as_zero else figure,
+            "is_suppressed": quantities.is_withheld("value"),
         }
     )

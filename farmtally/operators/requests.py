@@ -187,10 +187,14 @@ def _hand_out(bundles: DataFrame, answers: DataFrame, how: str = "inner") -> Dat
 
 
 def _chosen_order() -> list[Column]:
-    """A sort key per column and direction; all but the one that a request chose are null for its rows."""
-    keys = []
-    for column in ANNUAL_COLUMNS:
-        is_chosen = F.col("sort_column") == column
-        keys.append(F.when(is_chosen & ~F.col("descending"), F.col(column)).asc())
-        keys.append(F.when(is_chosen & F.col("descending"), F.col(column)).desc())
-    return keys
+    """Sort keys that put each request's rows in the order it chose, to be followed by the usual order.
+
+    One signed number covers three of the columns. States ascend anyway, so only their descent needs a key.
+    """
+    column, descending = F.col("sort_column"), F.col("descending")
+    number = (
+        F.when(column == "year", F.col("year"))
+        .when(column == "total_production", F.col("total_production"))
+        .when(column == "commodity", F.array_position(F.lit(sorted(COMMODITIES)), F.col("commodity")))
+    )
+    return [number * F.when(descending, -1).otherwise(1), F.when(descending & (column == "state"), F.col("state")).desc()]

@@ -71,10 +71,10 @@ def in_force(newest: DataFrame) -> DataFrame:
 
 def history(revisions: DataFrame) -> DataFrame:
     """Every valid revision once, numbered within its report, with its time in force and the change it made."""
-    stated = F.when(F.col("change_kind") == UPSERT, F.col("value"))
     versions = (
         valid_revisions(revisions)
-        .select("revision_id", *REPORT_KEY, "change_kind", "revised_at", amount(stated).alias("amount"))
+        .withColumn("value", F.when(F.col("change_kind") == UPSERT, F.col("value")))
+        .select("revision_id", *REPORT_KEY, "change_kind", "revised_at", amount("value").alias("amount"))
         .distinct()
     )
     linked = link_neighbours(

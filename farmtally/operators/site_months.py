@@ -8,6 +8,7 @@ with one row per calendar year for the windows that follow.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farmtally.execution import prefilter
 from farmtally.functions import periods
 from farmtally.functions.quantities import median_of, or_zero, ratio
 from farmtally.model import MONTHS, WHOLE_YEAR
@@ -34,7 +35,8 @@ def site_years(facts: DataFrame) -> DataFrame:
         return F.max(F.when(is_period, F.col("dated")))["figure"]
 
     month = F.col("month")
-    return dated.groupBy("site_id", "year", "commodity").agg(
+    keys = [key for key in ("site_id", "year", "commodity") if key in facts.columns]
+    return dated.groupBy(*keys).agg(
         F.array(*(latest(month == number) for number in MONTH_NUMBERS)).alias("figures"),
         latest(month.isNull()).alias("annual_figure"),
         F.bit_or(periods.month_bit(month)).alias("reported"),
@@ -70,17 +72,17 @@ def reconcile_with_annual(years: DataFrame) -> DataFrame:
     )
 
 
-def cheese_to_milk(years: DataFrame) -> DataFrame:
-    """Per site and year, cheese over milk, counting only the months that have a figure for both."""
+def cheese_to_milk(cheese: DataFrame, milk: DataFrame) -> DataFrame:
+    """Per site and year, cheese over milk, counting only the months that have a figure in both sets of facts."""
 
-    def figures_of(commodity: str) -> DataFrame:
-        rows = years.where(F.col("commodity") == commodity)
-        return rows.select("site_id", "year", F.col("figures").alias(commodity.lower()))
+    def figures(facts: DataFrame, name: str) -> DataFrame:
+        # Grouped by site and year alone, both sides are already partitioned for the join.
+        return site_years(facts.drop("commodity")).select("site_id", "year", F.col("figures").alias(name))
 
     shared = F.filter(F.arrays_zip("milk", "cheese"), lambda both: both.milk.isNotNull() & both.cheese.isNotNull())
     return (
-        figures_of("Milk")
-        .join(figures_of("Cheese"), ["site_id", "year"])
+        figures(prefilter(milk, cheese.select("site_id")), "milk")
+        .join(figures(cheese, "cheese"), ["site_id", "year"])
         .withColumn("shared", shared)
         .select(
             "site_id",

@@ -58,15 +58,16 @@ def sites_per_request(sketches: DataFrame, requests: DataFrame) -> DataFrame:
         too_late = F.size(F.filter("years", lambda year: year > F.col("choice.year_to")))
         first, last = F.col("first"), F.col("last")
         return (
-            spread(choices, "choice")
+            spread(choices.withColumn("lane", F.hash("choice")), "lane")
             .withColumn("commodity", F.explode_outer("choice.commodities"))
             .join(broadcast_if_small(calendars), "commodity", "left")
             .withColumns({"first": too_early, "last": F.size("years") - too_late - 1})
             .withColumn("level", _highest_bit(first.bitwiseXOR(last)))
             .withColumn("place", F.explode_outer(F.when(first <= last, F.array_distinct(F.array(first, last)))))
             .join(halves, ["commodity", "level", "place"], "left")
-            .groupBy("choice")
+            .groupBy("lane", "choice")
             .agg(or_zero(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).alias("sites"))
+            .drop("lane")
         )
 
     return once_per_choice(requests, ["commodities", "year_from", "year_to"], answer)

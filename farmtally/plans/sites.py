@@ -6,7 +6,6 @@ received at once.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farmtally.model import MONTHLY_COMMODITIES
 from farmtally.models.production_index import like_for_like
 from farmtally.operators import site_months, sites
 from farmtally.sources.tables import Inputs
@@ -40,23 +39,24 @@ def like_for_like_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cheese_to_milk_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare cheese with milk output, month for month, at the sites that report both."""
-    return site_months.cheese_to_milk(_site_years(spark, data_dir, *MONTHLY_COMMODITIES))
+    inputs = Inputs(spark, data_dir)
+    return site_months.cheese_to_milk(inputs.facts(["Cheese"]), inputs.facts(["Milk"]))
 
 
 def rolling_twelve_month_milk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's milk free of season: the trailing twelve-month total and the same month a year before."""
-    return site_months.rolling_year(_site_years(spark, data_dir, "Milk")).drop("commodity")
+    return site_months.rolling_year(_milk_years(spark, data_dir)).drop("commodity")
 
 
 def milk_figure_anomalies(spark: SparkSession, data_dir: str, factor: float = 3, min_figures: int = 6) -> DataFrame:
     """Monthly milk figures far out of line with the site's own year, such as slipped digits and false zeros."""
-    return site_months.anomalies(_site_years(spark, data_dir, "Milk"), factor, min_figures).drop("commodity")
+    return site_months.anomalies(_milk_years(spark, data_dir), factor, min_figures).drop("commodity")
 
 
 def interpolate_withheld_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill withheld and blank milk months from the site's neighbouring figures, lest they look like zeros."""
-    return site_months.interpolate(_site_years(spark, data_dir, "Milk")).drop("commodity")
+    return site_months.interpolate(_milk_years(spark, data_dir)).drop("commodity")
 
 
-def _site_years(spark: SparkSession, data_dir: str, *commodities: str) -> DataFrame:
-    return site_months.site_years(Inputs(spark, data_dir).facts(commodities))
+def _milk_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_months.site_years(Inputs(spark, data_dir).facts(["Milk"]))

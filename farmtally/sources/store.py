@@ -8,15 +8,14 @@ job can be stopped anywhere and run again. A store takes one writer at a time.
 import json
 from collections import deque
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farmtally.execution import output_folder
+from farmtally.execution import output_folder, run_together
 from farmtally.sources.files import Folder
 
 # An upsert rewrites parts this small instead of adding another beside them.
@@ -87,12 +86,10 @@ class Store:
         writes = [(table, rows, []) for table, rows in (replace or {}).items()]
         writes += [(table, rows, self._parts(table)) for table, rows in (append or {}).items()]
         writes += [(table, *self._absorb(table, rows)) for table, rows in (upsert or {}).items()]
-        with ThreadPoolExecutor() as pool:
-            inherit = inheritable_thread_target
-            running = {write[0].name: pool.submit(inherit(self.spark)(self._write), *write) for write in writes}
+        written = run_together(self.spark, (partial(self._write, *write) for write in writes))
         state = {
             "number": self._state["number"] + 1,
-            "tables": self._state["tables"] | {name: done.result() for name, done in running.items()},
+            "tables": self._state["tables"] | dict(written),
             "progress": self._state["progress"] | dict(progress or {}),
         }
         self.folder.create_text(f"_commits/{state['number']:010d}.json", json.dumps(state))
@@ -132,11 +129,11 @@ class Store:
                 return table.merge(changes.unionByName(self._scan(table, parts[place:]))), parts[:place]
         return table.merge(changes), parts
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[dict]) -> dict:
+    def _write(self, table: Table, rows: DataFrame, kept: list[dict]) -> tuple[str, dict]:
         name = self.folder.reserve(f"{table.name}/part={self._state['number'] + 1:06d}_")
         rows.write.partitionBy(*table.partition_by).parquet(self.folder.path_of(name))
         part = {"name": name, "bytes": self.folder.size_in_bytes(name)}
-        return {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
+        return table.name, {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
 
 
 def _bytes(parts: list[dict]) -> int:

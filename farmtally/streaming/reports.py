@@ -7,7 +7,6 @@ is the only state: each micro-batch is reduced to a row per key and merged into
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farmtally.functions.quantities import amount
 from farmtally.model import REPORT_KEY
@@ -77,7 +76,7 @@ def stream_apply_revisions(
 
     run_stream(REVISED_FIGURES.name, stream, store, write, every)
     return revisions.in_force(store.read(REVISED_FIGURES)).select(
-        *REPORT_KEY, "revision_id", "state_ansi", amount(F.col("value")).alias("amount")
+        *REPORT_KEY, "revision_id", "state_ansi", amount("value").alias("amount")
     )
 
 

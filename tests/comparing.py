@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,12 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode=mode)
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> Counter:
     """A frame's rows as a multiset of tuples."""
     return Counter(tuple(row) for row in frame.collect())
