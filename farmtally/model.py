@@ -8,6 +8,7 @@ MONTHLY_COMMODITIES = ("Milk", "Cheese")
 # Period labels as the reports spell them.
 WHOLE_YEAR = "YEAR"
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+QUARTERS = ("JAN THRU MAR", "APR THRU JUN", "JUL THRU SEP", "OCT THRU DEC")
 
 # What identifies one site's report, and one row of the consolidated table.
 REPORT_KEY = ("commodity", "site_id", "year", "period")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +38,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3, se
         # Spark's k-means needs at least two distinct points.
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    attempts = (KMeans(predictionCol="cluster", k=clusters, maxIter=100, tol=1e-6, seed=seed + n) for n in range(starts))
+    attempts = (KMeans(k=clusters, maxIter=100, tol=1e-6, seed=seed + start) for start in range(starts))
     models = run_together(profiles.sparkSession, (partial(attempt.fit, points) for attempt in attempts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.setPredictionCol("cluster").transform(points).drop("features")
 
 
 def mean_profiles(clustered: DataFrame) -> DataFrame:

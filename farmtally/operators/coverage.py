@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farmtally.execution import checkpoint
 from farmtally.functions import periods
+from farmtally.functions.quantities import or_zero, ratio
 from farmtally.model import COMMODITIES, MONTHS
 
 
@@ -65,6 +66,23 @@ def reporting_gaps(reports: DataFrame) -> DataFrame:
     )
 
 
+def reporting_lag(facts: DataFrame, horizon: int = 12) -> DataFrame:
+    """How a year's monthly reports came in, by ``months_after`` their month, with the running share of the total.
+
+    Reports that came early count as 0 months after, and those beyond the horizon count at the horizon.
+    """
+    delay = periods.months_late(F.col("year"), F.col("period"), F.col("received_at"))
+    months_after = F.least(F.greatest(delay, F.lit(0)), F.lit(horizon)).cast("int")
+    steps = (
+        facts.where(F.col("year").isNotNull() & F.col("period").isin(*MONTHS))
+        .groupBy("commodity", "year", months_after.alias("months_after"))
+        .agg(F.count("*").alias("reports"), or_zero(F.sum("amount")).alias("total"))
+    )
+    year = Window.partitionBy("commodity", "year")
+    so_far = F.sum("total").over(year.orderBy("months_after"))
+    return steps.withColumn("share_known", ratio(so_far, F.sum("total").over(year)))
+
+
 def month_arrivals(reports: DataFrame) -> DataFrame:
     """The monthly reports of known sites and years, each with its arrival in a column named after its month."""
     month = periods.month_number(F.col("period"))

@@ -1,11 +1,11 @@
 """Audits of the raw reports: what is wrong with them, and what that does to the totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farmtally.functions.quantities import or_zero, ratio
-from farmtally.model import MONTHS, REPORT_KEY, WHOLE_YEAR
-from farmtally.operators.consolidation import counts_toward_year
+from farmtally.model import ANNUAL_KEY, MONTHLY_COMMODITIES, MONTHS, QUARTERS, REPORT_KEY, WHOLE_YEAR
+from farmtally.operators.consolidation import counts_toward_year, name_states
 from farmtally.operators.facts import to_facts
 
 
@@ -99,6 +99,59 @@ def conflicting_reports(facts: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_codes(facts: DataFrame, states: DataFrame) -> DataFrame:
+    """The reports and quantity that each state loses to a null or unknown code, though the site is known.
+
+    A site belongs to a state if its other reports of the commodity name that state and no other.
+    """
+    per_code = (
+        facts.where(counts_toward_year() & F.col("site_id").isNotNull())
+        .groupBy("site_id", "year", "state_ansi", "commodity")
+        .agg(F.count("*").alias("reports"), F.sum("amount").alias("total"))
+    )
+    site = Window.partitionBy("site_id", "commodity")
+    known = F.when(F.col("code_fault").isNull(), F.col("state_ansi"))
+    lowest, highest = F.min(known).over(site), F.max(known).over(site)
+    recovered = (
+        _with_code_fault(per_code, states)
+        .withColumn("state_ansi", F.when(lowest == highest, lowest))
+        .dropna(subset=["code_fault"])
+        .groupBy("state_ansi", "year", "commodity")
+        .agg(F.sum("reports").alias("reports"), or_zero(F.sum("total")).alias("total"))
+    )
+    return name_states(recovered, states).select(*ANNUAL_KEY, "reports", "total")
+
+
+def misspelt_periods(facts: DataFrame) -> DataFrame:
+    """Every irregular period label, the label it stands for if case and spaces are the only fault, and its weight.
+
+    ``counted_twice`` marks the misspelt whole-year rows that consolidation adds on top of their months.
+    """
+    labels = (WHOLE_YEAR, *MONTHS, *QUARTERS)
+    tidied = F.upper(F.trim("period"))
+    return (
+        facts.where(~F.col("period").isin(*labels))
+        .groupBy("commodity", "period")
+        .agg(F.count("*").alias("reports"), or_zero(F.sum("amount")).alias("total"))
+        .withColumn("meant", F.when(tidied.isin(*labels), tidied))
+        .withColumn("counted_twice", F.col("commodity").isin(*MONTHLY_COMMODITIES) & (tidied == WHOLE_YEAR))
+    )
+
+
+def redeliveries(deliveries: DataFrame) -> DataFrame:
+    """The files that came more than once with the same name and text. Only a digest of the text is shuffled."""
+    return (
+        deliveries.groupBy("commodity", "file_name", F.sha2("csv_text", 256).alias("sha256"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+        .where(F.col("deliveries") > 1)
+    )
+
+
 def _with_code_fault(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``code_fault``: ``null_code``, ``unknown_code``, or null for a code in the lookup."""
     known = states.select("state_ansi", F.lit(True).alias("known")).distinct()

@@ -197,4 +197,5 @@ def _chosen_order() -> list[Column]:
         .when(column == "total_production", F.col("total_production"))
         .when(column == "commodity", F.array_position(F.lit(sorted(COMMODITIES)), F.col("commodity")))
     )
-    return [number * F.when(descending, -1).otherwise(1), F.when(descending & (column == "state"), F.col("state")).desc()]
+    falling_state = F.when(descending & (column == "state"), F.col("state"))
+    return [number * F.when(descending, -1).otherwise(1), falling_state.desc()]

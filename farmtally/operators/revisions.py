@@ -5,13 +5,15 @@ The rule doesn't depend on order or repeats, so batch merges and streams share i
 """
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmtally.functions.quantities import amount
-from farmtally.model import COMMODITIES, REPORT_KEY
+from farmtally.functions.quantities import amount, or_zero
+from farmtally.model import ANNUAL_KEY, COMMODITIES, REPORT_KEY
+from farmtally.operators.consolidation import consolidate
+from farmtally.operators.facts import to_facts
 from farmtally.operators.ordering import link_neighbours
 
 UPSERT, DELETE = "UPSERT", "DELETE"
@@ -69,6 +71,22 @@ def in_force(newest: DataFrame) -> DataFrame:
     return newest.where(~F.col("withdrawn"))
 
 
+def restate(reports: DataFrame, revisions: DataFrame, states: DataFrame) -> DataFrame:
+    """Each consolidated total as ``published``, and ``restated`` with every report counted once and revised.
+
+    Reports without a full key can't be told from their copies, so they count in both as they came.
+    """
+    current = in_force(newest_versions(report_versions(reports).unionByName(revision_versions(revisions))))
+    sources = {"published": reports, "restated": keyless_reports(reports).unionByName(current.select(*reports.columns))}
+    totals = (consolidate(to_facts(rows), states).toDF(*ANNUAL_KEY, name) for name, rows in sources.items())
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals)
+        .groupBy(*ANNUAL_KEY)
+        .agg(*(F.max(name).alias(name) for name in sources))
+        .withColumn("difference", or_zero("restated") - or_zero("published"))
+    )
+
+
 def history(revisions: DataFrame) -> DataFrame:
     """Every valid revision once, numbered within its report, with its time in force and the change it made."""
     versions = (

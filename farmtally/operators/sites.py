@@ -140,6 +140,31 @@ def growth_decomposition(totals: DataFrame) -> DataFrame:
     )
 
 
+def survival(reports: DataFrame) -> DataFrame:
+    """Per commodity, the Kaplan-Meier estimate of the share of sites that last more than ``years_active``.
+
+    A site is active from its first reported year to its last. One that reports in the commodity's latest year
+    hasn't closed; it is only not observed any longer.
+    """
+    spans = (
+        reports.where(F.col("site_id").isNotNull() & F.col("year").isNotNull())
+        .groupBy("site_id", "commodity")
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+        .groupBy("commodity", "first_year", "last_year")
+        .agg(F.count("*").alias("sites"))
+    )
+    commodity = Window.partitionBy("commodity")
+    closed, at_risk = F.col("closed"), F.col("at_risk")
+    return (
+        spans.withColumn("closed", F.when(F.col("last_year") < F.max("last_year").over(commodity), F.col("sites")))
+        .groupBy("commodity", (F.col("last_year").cast("bigint") - F.col("first_year") + 1).alias("years_active"))
+        .agg(F.sum("sites").alias("sites"), or_zero(F.sum(closed)).alias("closed"))
+        .withColumn("at_risk", F.sum("sites").over(commodity.orderBy(F.desc("years_active"))))
+        .withColumn("surviving", F.product(1 - closed / at_risk).over(commodity.orderBy("years_active")))
+        .select("commodity", "years_active", "at_risk", "closed", "surviving")
+    )
+
+
 def trend_lines(figures: DataFrame, min_points: int = 3) -> DataFrame:
     """Fit steady growth to each site's positive yearly figures, and project it one year ahead."""
     size, year = F.log("figure"), F.col("year").cast("double")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farmtally.functions import periods
-from farmtally.functions.quantities import clip, or_zero, ratio
+from farmtally.functions.quantities import clip, median_of, or_zero, ratio
 from farmtally.model import COMMODITIES
 from farmtally.operators.consolidation import name_states
 
@@ -129,6 +129,25 @@ def declining_runs(annual: DataFrame, min_years: int = 3) -> DataFrame:
     )
 
 
+def outlying_totals(annual: DataFrame, factor: float = 2, reach: int = 2) -> DataFrame:
+    """The totals more than ``factor`` times above or below the median of the years around them.
+
+    The median takes in the year itself and ``reach`` calendar years each way, all of which must have a total.
+    So a lasting step up or down is not flagged, only a spike or a dip.
+    """
+    total, usual = F.col("total_production"), F.col("usual_total")
+    around = Window.partitionBy("state", "commodity").orderBy(F.col("year").cast("bigint")).rangeBetween(-reach, reach)
+    kind = F.when(total > usual * factor, "spike").when(total < usual / factor, "dip")
+    return (
+        annual.dropna(subset=["year", "total_production"])
+        .withColumn("nearby", F.sort_array(F.collect_list(total).over(around)))
+        .where(F.size("nearby") == 2 * reach + 1)
+        .select(*annual.columns, median_of(F.col("nearby")).alias("usual_total"))
+        .withColumn("kind", kind)
+        .where((usual > 0) & F.col("kind").isNotNull())
+    )
+
+
 def commodity_correlations(annual: DataFrame, min_years: int = 5) -> DataFrame:
     """Within each state, the Pearson correlation of two commodities over the years that both were made in."""
 
@@ -166,8 +185,9 @@ def seasonal_index(facts: DataFrame, states: DataFrame) -> DataFrame:
     indexes = (
         monthly.withColumns({"months": F.count("*").over(state_year), "mean": F.avg("total").over(state_year)})
         .where(F.col("months") == 12)
+        .withColumn("relative", F.col("total") / F.col("mean"))
         .groupBy("commodity", "state_ansi", "month")
-        .agg(F.count("*").cast("int").alias("complete_years"), F.avg(F.col("total") / F.col("mean")).alias("month_index"))
+        .agg(F.count("*").cast("int").alias("complete_years"), F.avg("relative").alias("month_index"))
     )
     return name_states(indexes, states).select("commodity", "state", "month", "complete_years", "month_index")
 

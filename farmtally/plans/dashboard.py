@@ -122,6 +122,18 @@ def grid_formatted_pages(
     return grid.formatted_pages(Inputs(spark, data_dir).annual(), grid.grid_order(sort_column, descending), page_size)
 
 
+def grid_single_page(
+    spark: SparkSession,
+    data_dir: str,
+    sort_column: str = "year",
+    descending: bool = True,
+    page_no: int = 1,
+    page_size: int = grid.PAGE_SIZE,
+) -> DataFrame:
+    """One page of the sorted consolidated table, counted from 0, as the grid asks for it when a user turns pages."""
+    return grid.one_page(Inputs(spark, data_dir).annual(), grid.grid_order(sort_column, descending), page_no, page_size)
+
+
 def request_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart of every logged request."""
     return requests.trends(*_annual_and_requests(spark, data_dir))

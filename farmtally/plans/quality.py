@@ -31,6 +31,27 @@ def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_reports(Inputs(spark, data_dir).facts())
 
 
+def recoverable_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What consolidation drops for a bad state code although the site's other reports show its state."""
+    inputs = Inputs(spark, data_dir)
+    return quality.recoverable_codes(inputs.facts(), inputs.states())
+
+
+def misspelt_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The irregular period labels, what each stands for, and which make consolidation count a year twice."""
+    return quality.misspelt_periods(Inputs(spark, data_dir).facts())
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files delivered more than once, whose lines the loaders count each time."""
+    return quality.redeliveries(Inputs(spark, data_dir).deliveries())
+
+
+def reporting_lag(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """How much of a month's milk and cheese is known how many months later, to judge when totals have settled."""
+    return coverage.reporting_lag(Inputs(spark, data_dir).facts(MONTHLY_COMMODITIES), horizon)
+
+
 def reconcile_year_with_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each site's whole-year milk and cheese figure against the sum of its months."""
     facts = Inputs(spark, data_dir).facts(MONTHLY_COMMODITIES)

@@ -34,6 +34,12 @@ def merge_revisions(spark: SparkSession, data_dir: str, output_dir: str | None =
     return revisions.in_force(store.read(CURRENT_REPORTS)).select(*REPORT_KEY, "state_ansi", "value", "revision_id")
 
 
+def restated_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each consolidated total moves once re-sent reports count only once and revisions are applied."""
+    inputs = Inputs(spark, data_dir)
+    return revisions.restate(inputs.reports(), inputs.revisions(), inputs.states())
+
+
 def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of a corrected report with the time it was in force, so past figures can be traced."""
     return Store(spark, output_dir).save(HISTORY, revisions.history(Inputs(spark, data_dir).revisions()))

@@ -27,6 +27,11 @@ def growth_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.growth_decomposition(sites.site_totals(Inputs(spark, data_dir).facts()))
 
 
+def site_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each commodity's sites keep reporting, allowing for those that are still open."""
+    return sites.survival(Inputs(spark, data_dir).reports())
+
+
 def site_trend_lines(spark: SparkSession, data_dir: str, min_points: int = 3) -> DataFrame:
     """Fit a growth trend to every site's yearly figures and project it one year ahead."""
     return sites.trend_lines(sites.yearly_figures(Inputs(spark, data_dir).facts()), min_points)

@@ -1,6 +1,8 @@
 WITH present AS (SELECT DISTINCT commodity, year, state_ansi FROM reports WHERE year IS NOT NULL),
 calendar AS (
-    SELECT commodity, year, list(state_ansi) AS codes, bool_or(state_ansi IS NULL) AS uncertain FROM present GROUP BY ALL
+    SELECT commodity, year, list(state_ansi) AS codes, bool_or(state_ansi IS NULL) AS uncertain
+    FROM present
+    GROUP BY ALL
 )
 SELECT commodity, year, state,
     (

@@ -38,6 +38,11 @@ def declining_state_runs(spark: SparkSession, data_dir: str, min_years: int = 3)
     return state_trends.declining_runs(Inputs(spark, data_dir).annual(), min_years)
 
 
+def state_total_anomalies(spark: SparkSession, data_dir: str, factor: float = 2, reach: int = 2) -> DataFrame:
+    """Spikes and dips in the consolidated totals, which the dashboard would otherwise show as real."""
+    return state_trends.outlying_totals(Inputs(spark, data_dir).annual(), factor, reach)
+
+
 def commodity_correlations(spark: SparkSession, data_dir: str, min_years: int = 5) -> DataFrame:
     """How closely the yearly totals of two commodities move together within each state."""
     return state_trends.commodity_correlations(Inputs(spark, data_dir).annual(), min_years)

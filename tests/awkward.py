@@ -18,6 +18,7 @@ ODD_VALUES = [
     *(None, "", "  ", ",", " (D)", "0", "-0", "-1,500", "+70", " 12 ", "1,2,3", "007", "12\t", "\t12", "12\n"),
     *("1.5", "1e3", "-", "+-5", "1 2", "１２", "1234567890123456", "999,999,999,999", "größe, 未確認"),
 ]
+ODD_YEARS = [None, -5, 0, 9999]
 ODD_PERIODS = [None, "", "Apr", "YEAR ", "Year", "APR THRU JUN", "JAN,FEB"]
 # The last one falls into the hour that the tests' time zone skips for daylight saving.
 MOMENTS = [
@@ -26,7 +27,7 @@ MOMENTS = [
 ]
 HEADERS = [
     "Year,Period,State_ANSI,Value",
-    "﻿Year,Period,Geo_Level,State_ANSI,Value,Note",
+    "\ufeffYear,Period,Geo_Level,State_ANSI,Value,Note",
     'Value,"State_ANSI",Year,Period,Value',
     "Year,Period,State_ANSI,value",
     "",
@@ -36,7 +37,7 @@ HEADERS = [
 def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
     pick = random.Random(seed)
     tables = {commodity.lower(): _reports(pick, commodity) for commodity in COMMODITIES}
-    return tables | {"states": STATES, "files": _files(pick), "revisions": _revisions(pick), "requests": _requests(pick)}
+    return dict(tables, states=STATES, files=_files(pick), revisions=_revisions(pick), requests=_requests(pick))
 
 
 def _usually(pick: random.Random, usual, odd_ones=(None,), odds: float = 0.06):
@@ -53,7 +54,7 @@ def _reports(pick: random.Random, commodity: str) -> list[tuple]:
             for period in periods:
                 for _ in range(_usually(pick, 1, (0, 2, 3), odds)):
                     value = _usually(pick, f"{size * (1 + -year % 4 + pick.randrange(2)):,}", ODD_VALUES, odds)
-                    key = (_usually(pick, year, (None, -5, 0, 9999), odds / 5), _usually(pick, period, ODD_PERIODS, odds))
+                    key = (_usually(pick, year, ODD_YEARS, odds / 5), _usually(pick, period, ODD_PERIODS, odds))
                     state = _usually(pick, code, (None, 2, 98), odds / 3)
                     rows.append(report(*key, value, state, _usually(pick, site, odds=odds / 3), pick.choice(MOMENTS)))
     hot = [report(2022, periods[0], pick.choice(ODD_VALUES), 2, 3, pick.choice(MOMENTS)) for _ in rows[::2]]
@@ -71,11 +72,11 @@ def _files(pick: random.Random) -> list[tuple]:
     }
 
     def line(header: str) -> str:
-        names = [name.strip('﻿"') for name in header.split(",")]
+        names = [name.strip('\ufeff"') for name in header.split(",")]
         text = ",".join(_usually(pick, *fields.get(name, ("x", ['"see, ""this"""', ""])), 0.25) for name in names)
         return _usually(pick, text, ("", " ", header, text[:7]), 0.1)
 
-    texts = [None, "", "﻿", "\r\n", HEADERS[0], HEADERS[0] + "\r\n"]
+    texts = [None, "", "\ufeff", "\r\n", HEADERS[0], HEADERS[0] + "\r\n"]
     for header in HEADERS * 5:
         end = pick.choice(["\n", "\r\n"])
         texts.append(end.join([header, *(line(header) for _ in range(30))]) + pick.choice(["", end]))
@@ -94,7 +95,8 @@ def _revisions(pick: random.Random) -> list[tuple]:
         )
         change = (_usually(pick, pick.choice(["UPSERT", "UPSERT", "DELETE"]), (None, "HOLD")), pick.choice(ODD_VALUES))
         times = (at(pick.choice(MOMENTS)), at(pick.choice(MOMENTS)))
-        rows.append((number, *_usually(pick, key, [("Milk", 3, 2022, "JAN")], 0.33), _usually(pick, 3), *change, *times))
+        key_or_hot_key = _usually(pick, key, [("Milk", 3, 2022, "JAN")], 0.33)
+        rows.append((number, *key_or_hot_key, _usually(pick, 3), *change, *times))
     return rows + pick.sample(rows, 60)
 
 

@@ -99,7 +99,8 @@ def test_the_panels_need_only_the_csv_file(spark, out):
 
 
 def test_an_export_is_one_sorted_file_that_a_rerun_replaces(spark, tmp_path, out):
-    data = data_folder(tmp_path, honey=[report(year, "YEAR", "1,000", code) for year in (2001, 2002) for code in (2, 1)])
+    honey = [report(year, "YEAR", "1,000", code) for year in (2001, 2002) for code in (2, 1)]
+    data = data_folder(tmp_path, honey=honey)
     path, header = Path(out, "extract.csv"), "State,Year,commodity,total_production"
     jobs.export_detail_csv(spark, data, str(path))
     lines = [f"{state},{year},Honey,1000" for state in ("ALDER", "BIRCH") for year in (2002, 2001)]

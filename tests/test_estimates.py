@@ -3,6 +3,7 @@
 import bisect
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def test_every_range_of_years_counts_its_sites_once(spark):
         "coffee": [report(2000 + site % 5, "YEAR", 1, site=site // 2) for site in range(60_000)],
     }
     bounds = [None, 1980, *years, 2010, 2020]
-    choices = [(names, (first, last)) for names in (["Milk"], ["Milk", "Honey", "Milk"]) for first in bounds for last in bounds]
+    choices = list(product((["Milk"], ["Milk", "Honey", "Milk"]), product(bounds, bounds)))
     choices += [(names, (None, 2003)) for names in (None, [], [None, "milk"], ["Coffee", "Honey"])]
     log = frame(spark, [request(n, None, *choice) for n, choice in enumerate(choices)], REQUEST_SCHEMA)
 
@@ -81,7 +82,7 @@ def test_the_audit_sample_is_a_weighted_subset_of_every_stratum(spark, tmp_path)
 @pytest.fixture
 def strata_with_copies(spark):
     """400 strata of 90 rows, of which 30 are copies of one row."""
-    return spark.range(36_000).select((F.col("id") % 400).alias("stratum"), F.least(F.floor(F.col("id") / 400), F.lit(60)).alias("item"))
+    return spark.range(36_000).selectExpr("id % 400 AS stratum", "least(id div 400, 60) AS item")
 
 
 @pytest.mark.parametrize("cells", [3, 512])

@@ -28,10 +28,9 @@ def test_values_are_read_as_a_regular_expression_would(spark):
             return (int(bare), int(bare), False)
         return (None, 0, True) if bare else (None, None, False)
 
-    def read(value):
-        return F.struct(quantities.figure(value), quantities.amount(value), quantities.is_withheld(value))
-
-    assert [tuple(row) for row in apply(spark, read, values)] == [expected(value) for value in values]
+    readings = (quantities.figure("value"), quantities.amount("value"), quantities.is_withheld("value"))
+    found = frame(spark, [(value,) for value in values], "value string").select(*readings).collect()
+    assert [tuple(row) for row in found] == [expected(value) for value in values]
 
 
 def test_formatting_keeps_every_digit_and_rounds_halves_up(spark):

@@ -11,7 +11,7 @@ from farmtally.plans import learning
 from farmtally.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.building import data_folder, report
-from tests.comparing import assert_same_table
+from tests.comparing import assert_rows, assert_same_table
 
 
 def changed(reports: list[tuple], is_hidden) -> list[tuple]:
@@ -88,12 +88,13 @@ def test_withheld_estimates_beat_the_previous_figure_and_never_see_their_own(spa
     result = learning.estimate_withheld_honey(spark, data_folder(tmp_path, honey=reports), out)
     rows, held_out = result.collect(), {(site, site % 7 + 2) for site in range(90)}
 
-    assert sorted(row[:3] for row in rows) == sorted([(*key, True) for key in held_out] + [(0, 9, False), (500, 50, False)])
+    assert_rows(result.drop("estimate"), [(*key, True) for key in held_out] + [(0, 9, False), (500, 50, False)])
     assert all(0 < row.estimate < math.inf for row in rows)
     error = median_error((row.estimate, figures[row[:2]]) for row in rows if row.held_out)
     baseline = median_error((figures[site, year - 1], figures[site, year]) for site, year in held_out)
     assert error < 0.4 * baseline
-    assert tuple(Store(spark, out).read(learning.ESTIMATE_ERRORS).first()) == pytest.approx((90, error, baseline), rel=0.1)
+    reported = Store(spark, out).read(learning.ESTIMATE_ERRORS).first()
+    assert tuple(reported) == pytest.approx((90, error, baseline), rel=0.1)
 
     other = data_folder(tmp_path / "other", honey=changed(reports, lambda *key: key in held_out))
     assert_same_table(learning.estimate_withheld_honey(spark, other).toArrow(), result.toArrow())

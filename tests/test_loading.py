@@ -21,7 +21,7 @@ HEADER = "Year,Period,State_ANSI,Value"
 def test_each_fault_is_named_with_its_line(spark):
     lines = ['2020,JAN,1,"1,200"', "", '2020,JAN,1,"1,2', "2020,JAN,1,1,200", "20x0,JAN,x,1", "2020,JAN, 1,1"]
     lines += ["2020,JAN,1,1.5", HEADER, ",,, (D)"]
-    files = [delivery(1, "\r\n".join(["﻿" + HEADER, *lines])), delivery(2, "Year,Period,State_ANSI\n1,2,3\n")]
+    files = [delivery(1, "\r\n".join(["\ufeff" + HEADER, *lines])), delivery(2, "Year,Period,State_ANSI\n1,2,3\n")]
     checked = delivery_lines.check_lines(frame(spark, files, DELIVERY_SCHEMA))
 
     reasons = {4: "open_quote", 5: "field_count", 6: "bad_year", 7: "bad_state", 8: "fraction", 9: "bad_year"}
@@ -57,7 +57,7 @@ def test_a_rerun_loads_only_new_deliveries(spark, tmp_path, out, stopped_at_comm
 
 def test_an_inbox_of_differing_layouts_is_loaded_once_wherever_it_lies(spark, tmp_path, out):
     files = {
-        "coffee/a.csv": '﻿Year,Period,Geo_Level,State_ANSI,Value\r\n2015,YEAR,STATE,3,"6,000"\r\n',
+        "coffee/a.csv": '\ufeffYear,Period,Geo_Level,State_ANSI,Value\r\n2015,YEAR,STATE,3,"6,000"\r\n',
         "yogurt/north office/a.csv": 'Value,Domain,State_ANSI,Period,Year\n"6,000",TOTAL,3,YEAR,2015',
         "yogurt/notes.txt": "not a delivery\nat all",
     }
@@ -72,7 +72,7 @@ def test_an_inbox_of_differing_layouts_is_loaded_once_wherever_it_lies(spark, tm
 
 def test_the_lookup_is_read_despite_mark_crlf_and_missing_line_end(spark, tmp_path, out):
     path = tmp_path / "lookup.csv"
-    path.write_bytes('﻿State,State_ANSI\r\nÉLM,1\r\n"A, ""B""",2\r\n OAK ,56'.encode())
+    path.write_bytes('\ufeffState,State_ANSI\r\nÉLM,1\r\n"A, ""B""",2\r\n OAK ,56'.encode())
     expected = [("ÉLM", 1), ('A, "B"', 2), (" OAK ", 56)]
     assert_rows(loading.load_lookup_file(spark, str(path), out), expected)
     assert_rows(Store(spark, out).read(loading.STATE_LOOKUP), expected)

@@ -37,7 +37,8 @@ def test_eras_are_the_cheapest_of_all_splits(spark):
     expected = []
     for state, points in series.items():
         best = min(splits(points, 5), key=lambda split: sum(fit(era)[0] for era in split), default=[])
-        expected += [(state, "Milk", n, era[0][0], era[-1][0], pytest.approx(fit(era)[1])) for n, era in enumerate(best, 1)]
+        for number, era in enumerate(best, 1):
+            expected.append((state, "Milk", number, era[0][0], era[-1][0], pytest.approx(fit(era)[1])))
     assert sorted(map(tuple, eras.find_eras(annual(spark, rows + ignored)).collect())) == sorted(expected)
     assert max(era[2] for era in expected) > 2
 

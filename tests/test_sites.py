@@ -47,7 +47,8 @@ def test_anomalies_are_strictly_beyond_the_factor(spark):
 @pytest.mark.parametrize("bands_per_doubling", [0, 1, 64])
 def test_concentration_is_exact_however_wide_the_bands(spark, bands_per_doubling):
     pick = random.Random(2)
-    years = {n: [pick.choice([50, int(pick.lognormvariate(5, 2)) + 1]) for _ in range(n)] for n in (1, 2, 9, 10, 11, 500)}
+    counts = (1, 2, 9, 10, 11, 500)
+    years = {n: [pick.choice([50, int(pick.lognormvariate(5, 2)) + 1]) for _ in range(n)] for n in counts}
     years |= {0: [7] * 24, -1: [5, 3, 2], -2: [10**17, 10**17 - 1, 1]}
     rows = [("Milk", year, total) for year, totals in years.items() for total in totals]
     found = sites.concentration(frame(spark, rows, "commodity string, year int, site_total bigint"), bands_per_doubling)
@@ -63,7 +64,7 @@ def test_concentration_is_exact_however_wide_the_bands(spark, bands_per_doubling
 
 def test_a_yearly_change_is_split_by_what_sites_did(spark):
     outputs = {1: (10, 15), 2: (20, 18), 3: (7, " (D)"), 4: (None, 100)}
-    rows = [report(2020 + n, "YEAR", value, site=site) for site, both in outputs.items() for n, value in enumerate(both)]
+    rows = [report(2020 + n, "YEAR", both[n], site=site) for site, both in outputs.items() for n in (0, 1)]
     parts = sites.growth_decomposition(sites.site_totals(facts(spark, honey=rows)))
     assert_rows(parts, [("Honey", 2021, 100, -7, 5, -2, 96)])
 
