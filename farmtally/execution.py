@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -43,20 +43,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint rows and count them in the same pass."""
-    seen = Observation()
-    kept = checkpoint(rows.observe(seen, F.count("*").alias("rows")))
-    return kept, seen.get["rows"]
-
-
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Checkpoint one side of a join and mark it for broadcast if it proves small.
 
     A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    kept, count = checkpoint_and_count(rows)
-    return F.broadcast(kept) if count <= row_limit else kept
+    kept = checkpoint(rows)
+    return F.broadcast(kept) if kept.count() <= row_limit else kept
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -65,8 +58,8 @@ def prefilter(rows: DataFrame, keys: DataFrame, row_limit: int = BROADCAST_ROW_L
     With more keys all rows are kept, since a shuffle would cost more than it saves. So the step's result must
     not depend on the filter.
     """
-    kept, count = checkpoint_and_count(keys.distinct())
-    return rows.join(F.broadcast(kept), keys.columns, "left_semi") if count <= row_limit else rows
+    kept = checkpoint(keys.distinct())
+    return rows.join(F.broadcast(kept), keys.columns, "left_semi") if kept.count() <= row_limit else rows
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

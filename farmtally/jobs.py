@@ -5,9 +5,10 @@ import re
 from collections.abc import Callable
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from farmtally.plans import consolidation, dashboard, learning, loading, quality, questions, revisions, sites, states
+from farmtally.sources.store import Store, Table
 from farmtally.streaming import reports, totals
 
 _MODULES = (loading, consolidation, questions, dashboard, quality, revisions, states, sites, learning, totals, reports)
@@ -15,7 +16,7 @@ _MODULES = (loading, consolidation, questions, dashboard, quality, revisions, st
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules whose first parameter is the session."""
-    return {
+    found = {
         name: function
         for module in _MODULES
         for name, function in vars(module).items()
@@ -24,6 +25,16 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and next(iter(inspect.signature(function).parameters)) == "spark"
     }
+    return found | {stored_table.__name__: stored_table}
+
+
+def stored_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Read a table that a job keeps in its output folder, such as a quarantine, a ledger or a model's errors."""
+    tables = {each.name: each for module in _MODULES for each in vars(module).values() if isinstance(each, Table)}
+    tables |= {each.name: each for each in loading.WORKING_COPIES.values()}
+    if table not in tables:
+        raise ValueError(f"No job keeps a table {table!r}; choose from {', '.join(sorted(tables))}")
+    return Store(spark, output_dir).read(tables[table])
 
 
 def specifications() -> dict[str, str]:

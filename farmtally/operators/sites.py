@@ -9,7 +9,7 @@ from farmtally.model import WHOLE_YEAR
 from farmtally.operators.consolidation import counts_toward_year, name_states
 from farmtally.operators.site_months import dated_figure
 
-BANDS_PER_DOUBLING = 64
+BANDS_PER_DOUBLING = 16
 _LEADERS = 10
 
 

@@ -6,10 +6,13 @@ from pyspark.sql import SparkSession
 def build_session(app_name: str = "farmtally", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and checkpoint folder are left to the cluster's settings."""
     defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording each column expression's call site makes plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Lets a task write its rows by commodity without sorting them first.
+        "spark.sql.maxConcurrentOutputFileWriters": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

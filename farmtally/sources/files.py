@@ -28,6 +28,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder)))
 
+    def last_name(self, subfolder: str) -> str | None:
+        """The entry of a subfolder that sorts last, without fetching every name from the JVM."""
+        if not self.exists(subfolder):
+            return None
+        jvm = self._gateway.jvm
+        listing = self._fs.listStatusIterator(self._child(subfolder))
+        entries = jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(listing)
+        return jvm.java.util.Collections.max(entries).getPath().getName() if entries else None
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 from farmtally.execution import output_folder, run_together
 from farmtally.sources.files import Folder
 
-# An upsert rewrites parts this small instead of adding another beside them.
+# Parts this small are rewritten along with new rows instead of getting another beside them.
 SMALL_PART_BYTES = 4 << 20
 # Newer parts up to this size have their keys broadcast, which spares the oldest part a shuffle.
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 8 << 20
 # Readers have this many commits to finish with a superseded part before its writer removes it.
 GRACE_COMMITS = 20
 
@@ -51,8 +51,8 @@ class Store:
         self.folder = Folder(spark, output_folder(spark, path))
         self._state = {"number": 0, "tables": {}, "progress": {}}
         self._superseded: deque[set[str]] = deque()
-        if commits := self.folder.names("_commits"):
-            self._state = json.loads(self.folder.read_text(f"_commits/{commits[-1]}"))
+        if latest := self.folder.last_name("_commits"):
+            self._state = json.loads(self.folder.read_text(f"_commits/{latest}"))
 
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
@@ -84,8 +84,8 @@ class Store:
     ) -> None:
         """Write all the changes side by side, then make them and the progress visible in one step."""
         writes = [(table, rows, []) for table, rows in (replace or {}).items()]
-        writes += [(table, rows, self._parts(table)) for table, rows in (append or {}).items()]
-        writes += [(table, *self._absorb(table, rows)) for table, rows in (upsert or {}).items()]
+        writes += [(table, *self._append(table, rows)) for table, rows in (append or {}).items()]
+        writes += [(table, *self._upsert(table, rows)) for table, rows in (upsert or {}).items()]
         written = run_together(self.spark, (partial(self._write, *write) for write in writes))
         state = {
             "number": self._state["number"] + 1,
@@ -117,7 +117,14 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(table.name))
         return reader.parquet(*(self.folder.path_of(part["name"]) for part in parts)).select(*schema.names)
 
-    def _absorb(self, table: Table, changes: DataFrame) -> tuple[DataFrame, list[dict]]:
+    def _append(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[dict]]:
+        """The rows to write and the parts that stay. A small last part is taken in, so tiny parts don't pile up."""
+        parts = self._parts(table)
+        if parts and parts[-1]["bytes"] <= SMALL_PART_BYTES:
+            return rows.unionByName(self._scan(table, parts[-1:])), parts[:-1]
+        return rows, parts
+
+    def _upsert(self, table: Table, changes: DataFrame) -> tuple[DataFrame, list[dict]]:
         """Merge changes with the newest parts; return the rows to write and the parts that stay.
 
         A part is rewritten once the parts after it outweigh it. That keeps both the number of parts and

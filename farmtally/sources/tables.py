@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farmtally import model
+from farmtally.execution import run_together
 from farmtally.operators.consolidation import consolidate
 from farmtally.operators.facts import stack_reports, to_facts
 
@@ -60,7 +62,8 @@ class Inputs:
         return table
 
     def whole_tables(self) -> dict[str, DataFrame]:
-        return {commodity: self.whole_table(commodity) for commodity in model.COMMODITIES}
+        opened = run_together(self.spark, (partial(self.whole_table, commodity) for commodity in model.COMMODITIES))
+        return dict(zip(model.COMMODITIES, opened))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))

@@ -1,5 +1,6 @@
 """Reading the input tables as streams, and writing each micro-batch to a store exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ STATE_PARTITIONS = 4
 # Writes a micro-batch to the store in one commit that includes the given progress.
 BatchWriter = Callable[[DataFrame, Mapping[str, int]], None]
 
+_CHANGING_SETTINGS = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamInputs(Inputs):
@@ -25,9 +28,10 @@ class StreamInputs(Inputs):
     files_per_batch: int = FILES_PER_BATCH
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark would skip a file that is dated a week before the newest it has seen.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
         # A file stream refuses a path to a single file, but takes a pattern that matches a file or a folder.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return self.spark.readStream.schema(schema).options(**options).parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
 
 def run_stream(
@@ -67,9 +71,10 @@ def run_stream(
 def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so the change need last no longer than that."""
     setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

@@ -1,14 +1,15 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
-import io
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -26,9 +27,27 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
 
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode=mode)
-    return printed.getvalue()
+    """What ``explain`` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
+
+
+def run_selected(
+    request: pytest.FixtureRequest, jobs: Mapping[str, Callable], spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future]]:
+    """For a fixture: start the jobs that the module's selected tests ``name``, each giving its rows and plan.
+
+    On tiny tables most of a job's time goes to planning, so running several at once is much quicker.
+    """
+
+    def run(name: str) -> tuple[pa.Table, str]:
+        result = jobs[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 def rows_of(frame: DataFrame) -> Counter:

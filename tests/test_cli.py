@@ -22,6 +22,13 @@ def test_a_switch_can_be_turned_off_and_the_result_is_shown(data, capsys):
     assert "DOGWOOD" in capsys.readouterr().out
 
 
+def test_a_table_that_a_job_kept_can_be_shown(data, out, capsys):
+    cli.main(["build_production_facts", data, "--output-dir", out, "--show", "0"])
+    assert "4321" not in capsys.readouterr().out
+    cli.main(["stored_table", out, "facts"])
+    assert "4321" in capsys.readouterr().out
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

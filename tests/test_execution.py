@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from farmtally import execution
-from tests.comparing import plan_of
+from tests.comparing import assert_rows, plan_of
 
 
 def test_work_folders_are_new_and_under_the_configured_root(spark):
@@ -23,3 +23,8 @@ def test_only_a_side_within_the_limit_is_marked_for_broadcast(spark, row_limit,
     joined = spark.range(100).join(execution.broadcast_if_small(spark.range(10), row_limit), "id")
     assert ("strategy=broadcast" in plan_of(joined, "extended")) == is_hinted
     assert joined.count() == 10
+
+
+@pytest.mark.parametrize(("row_limit", "kept"), [(2, 2), (1, 5)])
+def test_a_prefilter_with_too_many_keys_keeps_every_row(spark, row_limit, kept):
+    assert_rows(execution.prefilter(spark.range(5), spark.range(2), row_limit), [(n,) for n in range(kept)])

@@ -5,7 +5,7 @@ import pytest
 from farmtally.jobs import all_jobs, specifications
 from tests.awkward import awkward_tables
 from tests.building import data_folder
-from tests.comparing import assert_same_table, plan_of, query
+from tests.comparing import assert_same_table, query, run_selected
 
 SPECIFICATIONS = specifications()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -19,9 +19,13 @@ def data_dir(request, spark, data_root, tmp_path_factory) -> str:
     return data_folder(tmp_path_factory.mktemp(request.param), **tables)
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    yield from run_selected(request, all_jobs(), spark, data_dir)
+
+
 @pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = all_jobs()[name](spark, data_dir)
-    assert_same_table(result.toArrow(), query(data_dir, SPECIFICATIONS[name]))
-    plan = plan_of(result)
+def test_job_matches_its_sql(runs, data_dir, name):
+    rows, plan = runs[name].result()
+    assert_same_table(rows, query(data_dir, SPECIFICATIONS[name]))
     assert not [step for step in UNSCALABLE_STEPS if step in plan]

@@ -1,3 +1,4 @@
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -55,6 +56,14 @@ def test_an_older_upsert_does_not_undo_a_withdrawal(spark, tmp_path, out):
     assert_rows(reports.stream_apply_revisions(spark, data, out), [])
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path, out):
+    data = data_folder(tmp_path, milk=[report(2020, "JAN", 1)])
+    reports.stream_year_completion(spark, data, out)
+    add_rows(data, milk=[report(2020, "FEB", 1)])
+    os.utime(f"{data}/milk_production.parquet/001.parquet", (1, 1))
+    assert_rows(reports.stream_year_completion(spark, data, out).select("months_seen"), [(2,)])
+
+
 def test_an_alert_follows_its_sum_across_the_threshold(spark, tmp_path, out):
     data = data_folder(tmp_path)
     for value, alerts in ((10, []), (1, [(11, 2)]), (None, [(11, 3)]), (-1, [])):
