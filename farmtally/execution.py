@@ -77,6 +77,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tasks_for(scan: DataFrame) -> int:
+    """As many tasks as read a table, and at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors needn't have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

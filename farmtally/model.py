@@ -15,6 +15,9 @@ REPORT_KEY = ("commodity", "site_id", "year", "period")
 ANNUAL_KEY = ("state", "year", "commodity")
 ANNUAL_COLUMNS = (*ANNUAL_KEY, "total_production")
 
+# The columns that every source of reports must have, and their names in a CSV header.
+REQUIRED_COLUMNS = {"year": "Year", "period": "Period", "state_ansi": "State_ANSI", "value": "Value"}
+
 # The consolidated table's columns as CSV files and JSON records name them.
 ANNUAL_HEADER = ("State", "Year", "commodity", "total_production")
 

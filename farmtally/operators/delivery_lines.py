@@ -7,31 +7,29 @@ nor report a rejected line's number and fault; the work is done with built-in st
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmtally.execution import spread
+from farmtally.execution import tasks_for
 from farmtally.functions import quantities, text
-
-# The header names that a file must have, by the column they fill.
-HEADER_NAMES = {"year": "Year", "period": "Period", "state_ansi": "State_ANSI", "value": "Value"}
+from farmtally.model import REQUIRED_COLUMNS
 
 LINES_PER_BLOCK = 2_000
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def check_lines(deliveries: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def check_lines(deliveries: DataFrame, tasks: int | None = None, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """One row per non-empty data line, with its typed fields or the ``reason`` for rejecting it.
 
     ``outcome`` is ``accepted`` or ``rejected``. Every file, even a null one, also has one ``header`` row.
     """
-    lines = _numbered_lines(deliveries, lines_per_block).withColumn("fields", text.split_fields(F.col("line")))
-    named = lines.withColumns(
-        {name: text.unquote(F.get("fields", F.col(f"layout.{name}"))) for name in HEADER_NAMES}
+    lines = _numbered_lines(deliveries, tasks or tasks_for(deliveries), lines_per_block)
+    named = lines.withColumn("fields", text.split_fields(F.col("line"))).withColumns(
+        {name: text.unquote(F.get("fields", F.col(f"layout.{name}"))) for name in REQUIRED_COLUMNS}
     )
     # Exploding a one-element array keeps later filters from being pushed down and parsing each line again.
     judged = named.withColumn("reason", F.explode(F.array(F.when(F.col("line_no") > 1, _first_fault()))))
 
     is_rejected = F.col("reason").isNotNull()
     is_accepted = (F.col("line_no") > 1) & ~is_rejected
-    usable = {name: F.when(is_accepted & (F.col(name) != ""), F.col(name)) for name in HEADER_NAMES}
+    usable = {name: F.when(is_accepted & (F.col(name) != ""), F.col(name)) for name in REQUIRED_COLUMNS}
     return judged.withColumns(usable).select(
         "file_id",
         "file_name",
@@ -70,24 +68,17 @@ def ledger(lines: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_lines(deliveries: DataFrame, lines_per_block: int) -> DataFrame:
+def _numbered_lines(deliveries: DataFrame, tasks: int, lines_per_block: int) -> DataFrame:
     """Cut files into blocks of lines and deal these out, so that a huge file is parsed by many tasks."""
     file = ("file_id", "file_name", "commodity")
     content = F.replace(F.coalesce("csv_text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(lines_per_block))
-    blocks = (
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, lines_per_block))
+    return (
         deliveries.select(*file, F.split(content, "\n").alias("lines"))
         .withColumn("layout", _layout(F.col("lines")[0]))
-        .select(
-            *file,
-            "layout",
-            F.posexplode(F.transform(starts, lambda start: F.slice("lines", start, lines_per_block))).alias(
-                "block_no", "block"
-            ),
-        )
-    )
-    return (
-        spread(blocks, "file_id", "block_no")
+        .select(*file, "layout", F.posexplode(blocks).alias("block_no", "block"))
+        .repartition(tasks, "file_id", "block_no")
         .select(*file, "layout", "block_no", F.posexplode("block").alias("place", "line"))
         .withColumn("line_no", F.col("block_no") * lines_per_block + F.col("place") + 1)
         .where((F.col("line_no") == 1) | (F.col("line") != ""))
@@ -97,14 +88,14 @@ def _numbered_lines(deliveries: DataFrame, lines_per_block: int) -> DataFrame:
 def _layout(header: Column) -> Column:
     """A header's field count, and where each required name first stands in it (from 0; -1 if nowhere)."""
     names = F.transform(text.split_fields(F.regexp_replace(header, f"^{_BYTE_ORDER_MARK}", "")), text.unquote)
-    places = ((F.array_position(names, name) - 1).cast("int").alias(key) for key, name in HEADER_NAMES.items())
+    places = ((F.array_position(names, name) - 1).cast("int").alias(key) for key, name in REQUIRED_COLUMNS.items())
     return F.struct(F.size(names).alias("width"), *places)
 
 
 def _first_fault() -> Column:
     empty_or_digits = r"\A[0-9]{0,9}\z"
     return (
-        F.when(F.least(*(f"layout.{name}" for name in HEADER_NAMES)) < 0, "missing_column")
+        F.when(F.least(*(f"layout.{name}" for name in REQUIRED_COLUMNS)) < 0, "missing_column")
         .when(text.has_open_quote(F.col("line")), "open_quote")
         .when(F.size("fields") != F.col("layout.width"), "field_count")
         .when(~F.col("year").rlike(empty_or_digits), "bad_year")

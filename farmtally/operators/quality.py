@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farmtally.execution import broadcast_if_small
 from farmtally.functions.quantities import or_zero, ratio
 from farmtally.model import ANNUAL_KEY, MONTHLY_COMMODITIES, MONTHS, QUARTERS, REPORT_KEY, WHOLE_YEAR
 from farmtally.operators.consolidation import counts_toward_year, name_states
@@ -113,7 +114,7 @@ def recoverable_codes(facts: DataFrame, states: DataFrame) -> DataFrame:
     known = F.when(F.col("code_fault").isNull(), F.col("state_ansi"))
     lowest, highest = F.min(known).over(site), F.max(known).over(site)
     recovered = (
-        _with_code_fault(per_code, states)
+        _with_code_fault(per_code, broadcast_if_small(states))
         .withColumn("state_ansi", F.when(lowest == highest, lowest))
         .dropna(subset=["code_fault"])
         .groupBy("state_ansi", "year", "commodity")

@@ -87,9 +87,10 @@ def concentration(totals: DataFrame, bands_per_doubling: int = BANDS_PER_DOUBLIN
     def holds(rank: Column) -> Column:
         return (n_above < rank) & (rank <= n_above + n)
 
+    # At most four bands per commodity and calendar year, however many sites there are.
     opened = bands.where(holds(tenth) | holds(middle) | holds(other_middle) | holds_half).drop("n", "mass")
     steps = (
-        banded.join(opened, [*group, "band"])
+        banded.join(F.broadcast(opened), [*group, "band"])
         .groupBy(*opened.columns, "site_total")
         .agg(F.count("*").alias("n"), F.sum(total).alias("mass"))
         .withColumns(

@@ -11,10 +11,9 @@ from farmtally.operators.consolidation import add_batch, consolidate, consolidat
 from farmtally.sources.csv_tables import read_annual_csv, read_state_lookup, write_annual_csv
 from farmtally.sources.deliveries import FILE_FACTS, load_deliveries, read_inbox
 from farmtally.sources.store import Store, Table
-from farmtally.sources.tables import Inputs
+from farmtally.sources.tables import LOOKUP_TABLE, Inputs
 
 ANNUAL_CSV = "annual.csv"
-LOOKUP_CSV = "state_lookup.csv"
 ANNUAL = Table("annual")
 CHANGE_LOG = Table("annual_changes")
 
@@ -35,7 +34,7 @@ def files_to_annual_csv(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def inbox_to_annual_csv(spark: SparkSession, inbox_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from a folder with ``state_lookup.csv`` and a folder of CSV files per commodity to ``annual.csv``."""
-    states = read_state_lookup(spark, f"{inbox_dir}/{LOOKUP_CSV}")
+    states = read_state_lookup(spark, f"{inbox_dir}/{LOOKUP_TABLE}.csv")
     return _load_and_publish(read_inbox(spark, inbox_dir), states, Store(spark, output_dir))
 
 

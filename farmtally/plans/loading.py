@@ -1,20 +1,35 @@
 """Jobs that load delivered files and clean the stored tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farmtally.execution import run_together
 from farmtally.model import COMMODITIES
 from farmtally.operators import delivery_lines
 from farmtally.operators.facts import FACT_COLUMNS, clean_values, stack_reports, to_facts
-from farmtally.sources.csv_tables import read_state_lookup
+from farmtally.sources.csv_tables import read_production_csv, read_state_lookup
 from farmtally.sources.deliveries import FILE_FACTS, REJECTED_LINES, load_deliveries, read_inbox
 from farmtally.sources.store import Store, Table
-from farmtally.sources.tables import Inputs, production_table
+from farmtally.sources.tables import LOOKUP_TABLE, Inputs, production_table
 
-STATE_LOOKUP = Table("state_lookup")
+STATE_LOOKUP = Table(LOOKUP_TABLE)
 FACTS = Table("facts", partition_by=("commodity",))
 WORKING_COPIES = {commodity: Table(production_table(commodity)) for commodity in COMMODITIES}
 
 
+def import_csv_tables(spark: SparkSession, csv_dir: str, data_dir: str) -> DataFrame:
+    """Make a new data folder from ``state_lookup.csv``, ``milk_production.csv`` and so on, and return its reports.
+
+    Every header is checked before anything is written, and a table that exists already is never overwritten.
+    """
+    tables = {name: read_production_csv(spark, f"{csv_dir}/{name}.csv") for name in map(production_table, COMMODITIES)}
+    tables[LOOKUP_TABLE] = read_state_lookup(spark, f"{csv_dir}/{LOOKUP_TABLE}.csv")
+    inputs = Inputs(spark, data_dir)
+    run_together(spark, (partial(rows.write.parquet, inputs.path_of(name)) for name, rows in tables.items()))
+    return inputs.reports()
+
+
 def load_production_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV files, whatever their layout, into one typed fact table.
 

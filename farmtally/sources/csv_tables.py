@@ -1,22 +1,39 @@
-"""The state lookup, the consolidated table and extracts of it as CSV."""
+"""Commodity tables, the state lookup, the consolidated table and extracts of it as CSV."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farmtally.model import ANNUAL_COLUMNS, ANNUAL_HEADER, ANNUAL_KEY, ANNUAL_SCHEMA, STATE_SCHEMA
+from farmtally.model import ANNUAL_COLUMNS, ANNUAL_HEADER, ANNUAL_KEY, ANNUAL_SCHEMA, REQUIRED_COLUMNS, STATE_SCHEMA
 from farmtally.sources.files import Folder
 
+# The columns as the source's files name them. Only some commodities have a Domain.
 LOOKUP_HEADER = ("State", "State_ANSI")
+PRODUCTION_HEADER = ("Year", "Period", "Geo_Level", "State_ANSI", "Commodity_ID", "Domain", "Value")
+_PRODUCTION_SCHEMA = (
+    "year int, period string, geo_level string, state_ansi bigint, commodity_id bigint, domain string, value string"
+)
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no file holds, an empty field is read as null and a quoted "" as empty text.
 _STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0"}
 
 
+def read_production_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a commodity's whole table, of any size, from a CSV file or a folder of files with one layout.
+
+    Values stay text. The figures are a state's, so ``site_id`` is null; ``received_at`` is the file's date.
+    A malformed line fails the job: files that may hold such lines belong in an inbox, which quarantines them.
+    """
+    header = _header(spark, path, required=REQUIRED_COLUMNS.values())
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    rows = _read_by_name(spark, path, header, PRODUCTION_HEADER, _PRODUCTION_SCHEMA)
+    return rows.withColumns({"site_id": F.lit(None).cast("bigint"), "received_at": modified})
+
+
 def read_state_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read the lookup. A byte order mark and CRLF are accepted; any header but its own is refused."""
     header = _header(spark, path)
@@ -27,9 +44,7 @@ def read_state_lookup(spark: SparkSession, path: str) -> DataFrame:
 
 def read_annual_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the consolidated table by header name. Refuses a file that lacks one of its four columns."""
-    header = _header(spark, path)
-    if missing := [name for name in ANNUAL_HEADER if name not in header]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    header = _header(spark, path, required=ANNUAL_HEADER)
     return _read_by_name(spark, path, header, ANNUAL_HEADER, ANNUAL_SCHEMA, multiLine=True)
 
 
@@ -63,8 +78,11 @@ def _write(annual: DataFrame, path: str) -> None:
     annual.select(*ANNUAL_COLUMNS).toDF(*ANNUAL_HEADER).write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    return tuple(spark.read.options(**_DIALECT).csv(path).columns)
+def _header(spark: SparkSession, path: str, required: Iterable[str] = ()) -> tuple[str, ...]:
+    header = tuple(spark.read.options(**_DIALECT).csv(path).columns)
+    if missing := [name for name in required if name not in header]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return header
 
 
 def _read_by_name(
@@ -74,4 +92,4 @@ def _read_by_name(
     declared = dict(zip(wanted, StructType.fromDDL(schema)))
     layout = [StructField(name, declared[name].dataType if name in declared else StringType()) for name in header]
     rows = spark.read.schema(StructType(layout)).options(**_DIALECT, **_STRICT_READING, **options).csv(path)
-    return rows.select(*(F.col(name).alias(field.name) for name, field in declared.items()))
+    return rows.select(*(F.col(name).alias(field.name) for name, field in declared.items() if name in header))

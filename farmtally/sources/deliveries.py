@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmtally.execution import tasks_for
 from farmtally.model import COMMODITIES
 from farmtally.operators import delivery_lines
 from farmtally.sources.files import Folder
@@ -34,9 +35,10 @@ def load_deliveries(store: Store, deliveries: DataFrame, progress: Mapping[str,
 
     Facts, rejected lines and ledger entries are committed together, so a file is loaded whole or not at all.
     """
+    tasks = tasks_for(deliveries)
     if store.has(LEDGER):
         deliveries = deliveries.join(store.read(LEDGER), ["file_id", "file_name"], "left_anti")
-    lines = delivery_lines.check_lines(deliveries).persist()
+    lines = delivery_lines.check_lines(deliveries, tasks).persist()
     try:
         tables = {
             FILE_FACTS: delivery_lines.accepted(lines),

@@ -11,7 +11,7 @@ from farmtally.execution import run_together
 from farmtally.operators.consolidation import consolidate
 from farmtally.operators.facts import stack_reports, to_facts
 
-REQUIRED_REPORT_COLUMNS = ("year", "period", "state_ansi", "value")
+LOOKUP_TABLE = "state_lookup"
 
 
 def production_table(commodity: str) -> str:
@@ -41,7 +41,7 @@ class Inputs:
         return consolidate(self.facts(commodities), self.states())
 
     def states(self) -> DataFrame:
-        return self.spark.read.schema(model.STATE_SCHEMA).parquet(self._path("state_lookup"))
+        return self.spark.read.schema(model.STATE_SCHEMA).parquet(self.path_of(LOOKUP_TABLE))
 
     def deliveries(self) -> DataFrame:
         return self._read("production_files", model.DELIVERY_SCHEMA)
@@ -55,9 +55,9 @@ class Inputs:
     def whole_table(self, commodity: str) -> DataFrame:
         """A commodity's table with every column it stores. Refuses one that lacks a required column."""
         name = production_table(commodity)
-        table = self.spark.read.parquet(self._path(name))
+        table = self.spark.read.parquet(self.path_of(name))
         stored = {column.lower() for column in table.columns}
-        if missing := [column for column in REQUIRED_REPORT_COLUMNS if column not in stored]:
+        if missing := [column for column in model.REQUIRED_COLUMNS if column not in stored]:
             raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
         return table
 
@@ -66,7 +66,7 @@ class Inputs:
         return dict(zip(model.COMMODITIES, opened))
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return self.spark.read.schema(schema).parquet(self.path_of(name))
 
-    def _path(self, name: str) -> str:
+    def path_of(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

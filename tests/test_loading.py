@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farmtally.model import DELIVERY_SCHEMA
 from farmtally.operators import delivery_lines
-from farmtally.plans import loading
+from farmtally.plans import loading, questions
 from farmtally.sources.deliveries import LEDGER, REJECTED_LINES
 from farmtally.sources.store import Store
 from tests.building import add_rows, data_folder, delivery, frame, report
@@ -70,6 +70,34 @@ def test_an_inbox_of_differing_layouts_is_loaded_once_wherever_it_lies(spark, tm
     assert_rows(Store(spark, out).read(LEDGER).select("file_name"), [(name,) for name in list(files)[:2]])
 
 
+def csv_tables(folder: Path, **texts: str) -> str:
+    usual = 'Year,Period,Geo_Level,State_ANSI,Commodity_ID,Domain,Value\r\n2022,YEAR,STATE,7,4,TOTAL,"1,500"\r\n'
+    for commodity in ("milk", "cheese", "honey", "coffee", "yogurt"):
+        (folder / f"{commodity}_production.csv").write_bytes(texts.get(commodity, usual).encode())
+    (folder / "state_lookup.csv").write_bytes("\ufeffState,State_ANSI\r\nOAK,7".encode())
+    return str(folder)
+
+
+def test_imported_csv_tables_answer_questions(spark, tmp_path, out):
+    honey = '\ufeffValue,State_ANSI,Note,Period,Year\n"1,500",7,x,YEAR,2022\n (D),,,YEAR,2022\n,7,,,2022'
+    imported = loading.import_csv_tables(spark, csv_tables(tmp_path, honey=honey), out)
+    shown = imported.where("commodity = 'Honey' AND received_at IS NOT NULL").select("period", "state_ansi", "value")
+    assert_rows(shown, [("YEAR", 7, "1,500"), ("YEAR", None, " (D)"), (None, 7, None)])
+    assert_rows(questions.honey_year_average(spark, out), [(750, 2022)])
+    assert_rows(questions.yogurt_in_cheese_states(spark, out), [(1500,)])
+    with pytest.raises(Exception, match="already exists"):
+        loading.import_csv_tables(spark, str(tmp_path), out)
+
+
+@pytest.mark.parametrize(
+    ("coffee", "complaint"),
+    [("Year,Period,State_ANSI,Amount\n", "lacks the columns Value"), (f"{HEADER}\n2022,YEAR,7,1,500\n", "FAILED_READ")],
+)
+def test_a_broken_csv_table_is_not_imported(spark, tmp_path, out, coffee, complaint):
+    with pytest.raises(Exception, match=complaint):
+        loading.import_csv_tables(spark, csv_tables(tmp_path, coffee=coffee), out)
+
+
 def test_the_lookup_is_read_despite_mark_crlf_and_missing_line_end(spark, tmp_path, out):
     path = tmp_path / "lookup.csv"
     path.write_bytes('\ufeffState,State_ANSI\r\nÉLM,1\r\n"A, ""B""",2\r\n OAK ,56'.encode())
