@@ -58,8 +58,8 @@ def prefilter(rows: DataFrame, keys: DataFrame, row_limit: int = BROADCAST_ROW_L
     With more keys all rows are kept, since a shuffle would cost more than it saves. So the step's result must
     not depend on the filter.
     """
-    kept = checkpoint(keys.distinct())
-    return rows.join(F.broadcast(kept), keys.columns, "left_semi") if kept.count() <= row_limit else rows
+    (count,) = keys.agg(F.approx_count_distinct(F.struct("*"))).first()
+    return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi") if count <= row_limit else rows
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

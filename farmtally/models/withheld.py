@@ -25,21 +25,26 @@ MAX_SURPRISE, MAX_FROM_MEDIAN = 0.7, 1.2
 _SITE = ("site_id", "commodity")
 
 
-def estimate_missing(figures: DataFrame, passes: int = 2) -> DataFrame:
+def estimate_missing(figures: DataFrame, tasks: int, passes: int = 2) -> DataFrame:
     """An ``estimate`` for each site year that has no figure or is ``held_out``.
 
     Held-out rows also carry the true ``figure`` and, as a ``baseline``, the site's previous positive one.
+    The sites are shared among ``tasks`` tasks.
     """
-    site_years = checkpoint(_hold_out(figures))
-    adjusted = site_years.withColumn("conditions", F.lit(0.0))
-    for _ in range(passes):
-        adjusted = site_years.join(broadcast_if_small(_conditions(_with_level(adjusted))), "state_year")
-    estimate = F.exp(F.coalesce("level", "usual_level") + F.col("conditions"))
-    return (
-        _with_level(adjusted)
-        .where(F.col("held_out") | F.col("figure").isNull())
-        .select("commodity", "site_id", "year", "held_out", estimate.alias("estimate"), "figure", "baseline")
-    )
+    # Cached rows keep their partitioning by site, so no pass has to shuffle them again.
+    site_years = _hold_out(figures.repartition(tasks, "site_id")).persist()
+    try:
+        adjusted = site_years.withColumn("conditions", F.lit(0.0))
+        for _ in range(passes):
+            adjusted = site_years.join(broadcast_if_small(_conditions(_with_level(adjusted))), "state_year")
+        estimate = F.exp(F.coalesce("level", "usual_level") + F.col("conditions"))
+        return checkpoint(
+            _with_level(adjusted)
+            .where(F.col("held_out") | F.col("figure").isNull())
+            .select("commodity", "site_id", "year", "held_out", estimate.alias("estimate"), "figure", "baseline")
+        )
+    finally:
+        site_years.unpersist()
 
 
 def held_out_errors(estimates: DataFrame) -> DataFrame:

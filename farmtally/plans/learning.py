@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farmtally.execution import checkpoint
+from farmtally.execution import checkpoint, tasks_for
 from farmtally.models import dropout, forecast, seasonal_clusters, withheld
 from farmtally.models.accuracy import area_under_curve
 from farmtally.operators.site_months import site_years
@@ -49,8 +49,8 @@ def estimate_withheld_honey(spark: SparkSession, data_dir: str, output_dir: str
 
     The estimates are stored apart from the published figures, with their error on figures held out as a test.
     """
-    figures, store = yearly_figures(Inputs(spark, data_dir).facts(["Honey"])), Store(spark, output_dir)
-    estimates = checkpoint(withheld.estimate_missing(figures))
+    honey, store = Inputs(spark, data_dir).facts(["Honey"]), Store(spark, output_dir)
+    estimates = withheld.estimate_missing(yearly_figures(honey), tasks_for(honey))
     store.commit(
         replace={
             ESTIMATES: estimates.select("site_id", "year", "held_out", "estimate"),

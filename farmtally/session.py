@@ -11,6 +11,8 @@ def build_session(app_name: str = "farmtally", settings: dict[str, str] | None =
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Lets the scans of the five tables share their generated code.
+        "spark.sql.codegen.useIdInClassName": "false",
         # Lets a task write its rows by commodity without sorting them first.
         "spark.sql.maxConcurrentOutputFileWriters": "8",
         "spark.sql.session.timeZone": "UTC",
