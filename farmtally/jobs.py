@@ -47,6 +47,7 @@ def specifications() -> dict[str, str]:
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in ("farmtally.plans", "farmtally.streaming")
         for file in (resources.files(package) / "sql").iterdir()
+        if file.name.endswith(".sql")
     }
     terms = files.pop("_terms")
     from_job = re.compile(rf"FROM ({'|'.join(files)})\b")

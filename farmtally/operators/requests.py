@@ -39,7 +39,7 @@ def once_per_choice(
 
 def trends(annual: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request's line chart."""
-    asked = with_chosen_commodities(requests).withColumn("commodity", F.explode("commodities"))
+    asked = with_chosen_commodities(spread(requests, "request_id")).withColumn("commodity", F.explode("commodities"))
     return (
         asked.join(broadcast_if_small(dashboard.national_totals(annual)), "commodity")
         .where(_in_requested_years())

@@ -1,6 +1,8 @@
 """Jobs that deliver the dashboard's data: for one selection, for the grid, and for a log of requests.
 
 No commodities means Yogurt and Honey; no states means the first three of the consolidated table.
+A ``source`` is a data folder, or a published ``annual.csv``, which spares the job reading the reports again. The
+jobs on requests take such a file as ``annual_csv``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +17,7 @@ from farmtally.operators.ordering import sort_expressions
 from farmtally.plans.consolidation import consolidate_annual
 from farmtally.sources.csv_tables import read_annual_csv, read_lines, write_annual_csv
 from farmtally.sources.store import Store, Table
-from farmtally.sources.tables import Inputs
+from farmtally.sources.tables import Inputs, consolidated
 
 # The selection that the dashboard opens with.
 OPENING_STATES = ("CORVANNA", "WYNDRALE", "NEW TAVRISH")
@@ -44,49 +46,49 @@ def dashboard_view(
     return dashboard.all_panels(read_annual_csv(spark, annual_csv), selection)
 
 
-def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_domains(spark: SparkSession, source: str) -> DataFrame:
     """The choices that the dashboard's controls offer: states, commodities, first year and last year."""
-    return dashboard.filter_domains(Inputs(spark, data_dir).annual())
+    return dashboard.filter_domains(consolidated(spark, source))
 
 
 def production_trend(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     commodities: Sequence[str] = (),
     year_from: int | None = FIRST_YEAR,
     year_to: int | None = LAST_YEAR,
 ) -> DataFrame:
     """National production per commodity and year, for the line chart."""
-    return dashboard.production_trend(Inputs(spark, data_dir).annual(), Selection((), commodities, year_from, year_to))
+    return dashboard.production_trend(consolidated(spark, source), Selection((), commodities, year_from, year_to))
 
 
 def top_producers(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     commodities: Sequence[str] = (),
     year_to: int | None = LAST_YEAR,
     count: int = dashboard.TOP_COUNT,
 ) -> DataFrame:
     """The largest state and commodity pairs of the latest selected year, for the bar chart."""
     selection = Selection(commodities=commodities, year_to=year_to)
-    return dashboard.top_producers(Inputs(spark, data_dir).annual(), selection, count)
+    return dashboard.top_producers(consolidated(spark, source), selection, count)
 
 
 def detail_rows(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     states: Sequence[str] = (),
     commodities: Sequence[str] = (),
     year_from: int | None = FIRST_YEAR,
     year_to: int | None = LAST_YEAR,
 ) -> DataFrame:
     """The numbered rows of the data table for a selection."""
-    return dashboard.detail_rows(Inputs(spark, data_dir).annual(), Selection(states, commodities, year_from, year_to))
+    return dashboard.detail_rows(consolidated(spark, source), Selection(states, commodities, year_from, year_to))
 
 
 def export_detail_csv(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     path: str | None = None,
     states: Sequence[str] = (),
     commodities: Sequence[str] = (),
@@ -96,65 +98,67 @@ def export_detail_csv(
     """Export the data table's rows for a selection as one sorted CSV file, and return the file's lines."""
     path = path or f"{output_folder(spark, None)}/extract.csv"
     selection = Selection(states, commodities, year_from, year_to)
-    rows = dashboard.selected_rows(Inputs(spark, data_dir).annual(), selection)
+    rows = dashboard.selected_rows(consolidated(spark, source), selection)
     write_annual_csv(rows, path, sort_expressions(dashboard.DETAIL_ORDER))
     return read_lines(spark, path)
 
 
-def annual_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_json_records(spark: SparkSession, source: str) -> DataFrame:
     """Each consolidated row as the JSON record that the grid receives."""
-    return grid.json_records(Inputs(spark, data_dir).annual())
+    return grid.json_records(consolidated(spark, source))
 
 
-def grid_column_filters(spark: SparkSession, data_dir: str, filters: Mapping[str, Column] | None = None) -> DataFrame:
+def grid_column_filters(spark: SparkSession, source: str, filters: Mapping[str, Column] | None = None) -> DataFrame:
     """The consolidated rows that pass each of several named grid filters; by default, five saved ones."""
-    return grid.apply_filters(Inputs(spark, data_dir).annual(), filters or _saved_filters())
+    return grid.apply_filters(consolidated(spark, source), filters or _saved_filters())
 
 
 def grid_formatted_pages(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     sort_column: str = "total_production",
     descending: bool = True,
     page_size: int = grid.PAGE_SIZE,
 ) -> DataFrame:
     """The whole consolidated table sorted by a column, cut into pages, with totals formatted for display."""
-    return grid.formatted_pages(Inputs(spark, data_dir).annual(), grid.grid_order(sort_column, descending), page_size)
+    return grid.formatted_pages(consolidated(spark, source), grid.grid_order(sort_column, descending), page_size)
 
 
 def grid_single_page(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     sort_column: str = "year",
     descending: bool = True,
     page_no: int = 1,
     page_size: int = grid.PAGE_SIZE,
 ) -> DataFrame:
     """One page of the sorted consolidated table, counted from 0, as the grid asks for it when a user turns pages."""
-    return grid.one_page(Inputs(spark, data_dir).annual(), grid.grid_order(sort_column, descending), page_no, page_size)
+    return grid.one_page(consolidated(spark, source), grid.grid_order(sort_column, descending), page_no, page_size)
 
 
-def request_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_trends(spark: SparkSession, data_dir: str, annual_csv: str | None = None) -> DataFrame:
     """The line chart of every logged request."""
-    return requests.trends(*_annual_and_requests(spark, data_dir))
+    return requests.trends(*_annual_and_requests(spark, data_dir, annual_csv))
 
 
-def request_top_producers(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_top_producers(spark: SparkSession, data_dir: str, annual_csv: str | None = None) -> DataFrame:
     """The bar chart of every logged request."""
-    return requests.top_producers(*_annual_and_requests(spark, data_dir))
+    return requests.top_producers(*_annual_and_requests(spark, data_dir, annual_csv))
 
 
-def request_table_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_table_pages(spark: SparkSession, data_dir: str, annual_csv: str | None = None) -> DataFrame:
     """The table page that every logged request shows, with its own grid filter, sort and page."""
-    return requests.table_pages(*_annual_and_requests(spark, data_dir))
+    return requests.table_pages(*_annual_and_requests(spark, data_dir, annual_csv))
 
 
-def request_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def request_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, annual_csv: str | None = None
+) -> DataFrame:
     """Store the CSV extract of every download request.
 
     Neighbouring request numbers are stored together and in order, so ``fetch_extract`` skips most of the table.
     """
-    extracts = requests.csv_exports(*_annual_and_requests(spark, data_dir))
+    extracts = requests.csv_exports(*_annual_and_requests(spark, data_dir, annual_csv))
     in_runs = extracts.repartition(F.shiftright("request_id", 12)).sortWithinPartitions("request_id")
     return Store(spark, output_dir).save(EXTRACTS, in_runs)
 
@@ -177,9 +181,8 @@ def approx_reporting_sites(spark: SparkSession, data_dir: str, output_dir: str |
     return sketches.sites_per_request(stored, inputs.requests())
 
 
-def _annual_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, data_dir)
-    return inputs.annual(), inputs.requests()
+def _annual_and_requests(spark: SparkSession, data_dir: str, annual_csv: str | None) -> tuple[DataFrame, DataFrame]:
+    return consolidated(spark, annual_csv or data_dir), Inputs(spark, data_dir).requests()
 
 
 def _saved_filters() -> dict[str, Column]:

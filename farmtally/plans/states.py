@@ -1,51 +1,55 @@
-"""Jobs that assess production state by state: shares, trends, patterns and places that need attention."""
+"""Jobs that assess production state by state: shares, trends, patterns and places that need attention.
+
+A ``source`` is a data folder, or a published ``annual.csv``, which spares the job reading the reports again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farmtally.model import MONTHLY_COMMODITIES
 from farmtally.models import attention, comovement, eras
 from farmtally.operators import state_trends
-from farmtally.sources.tables import Inputs
+from farmtally.sources.tables import Inputs, consolidated
 
 
-def commodities_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def commodities_side_by_side(spark: SparkSession, source: str) -> DataFrame:
     """The five commodities side by side for each state and year."""
-    return state_trends.side_by_side(Inputs(spark, data_dir).annual())
+    return state_trends.side_by_side(consolidated(spark, source))
 
 
-def co_producer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_producer_matrix(spark: SparkSession, source: str) -> DataFrame:
     """For every year and two commodities, how much of one is made in states that also make the other."""
-    return state_trends.co_producer_matrix(Inputs(spark, data_dir).annual())
+    return state_trends.co_producer_matrix(consolidated(spark, source))
 
 
-def production_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_subtotals(spark: SparkSession, source: str) -> DataFrame:
     """Each commodity by state and decade, with subtotals for both and a grand total."""
-    return state_trends.subtotals(Inputs(spark, data_dir).annual())
+    return state_trends.subtotals(consolidated(spark, source))
 
 
-def state_share_and_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_share_and_rank(spark: SparkSession, source: str) -> DataFrame:
     """Each state's rank and national share per commodity and year, and its move in rank."""
-    return state_trends.share_and_rank(Inputs(spark, data_dir).annual())
+    return state_trends.share_and_rank(consolidated(spark, source))
 
 
-def year_over_year_growth(spark: SparkSession, data_dir: str, average_years: int = 5) -> DataFrame:
+def year_over_year_growth(spark: SparkSession, source: str, average_years: int = 5) -> DataFrame:
     """Each state's yearly change, growth rate and moving average per commodity."""
-    return state_trends.yearly_growth(Inputs(spark, data_dir).annual(), average_years)
+    return state_trends.yearly_growth(consolidated(spark, source), average_years)
 
 
-def declining_state_runs(spark: SparkSession, data_dir: str, min_years: int = 3) -> DataFrame:
+def declining_state_runs(spark: SparkSession, source: str, min_years: int = 3) -> DataFrame:
     """The states whose production of a commodity fell several years running."""
-    return state_trends.declining_runs(Inputs(spark, data_dir).annual(), min_years)
+    return state_trends.declining_runs(consolidated(spark, source), min_years)
 
 
-def state_total_anomalies(spark: SparkSession, data_dir: str, factor: float = 2, reach: int = 2) -> DataFrame:
+def state_total_anomalies(spark: SparkSession, source: str, factor: float = 2, reach: int = 2) -> DataFrame:
     """Spikes and dips in the consolidated totals, which the dashboard would otherwise show as real."""
-    return state_trends.outlying_totals(Inputs(spark, data_dir).annual(), factor, reach)
+    return state_trends.outlying_totals(consolidated(spark, source), factor, reach)
 
 
-def commodity_correlations(spark: SparkSession, data_dir: str, min_years: int = 5) -> DataFrame:
+def commodity_correlations(spark: SparkSession, source: str, min_years: int = 5) -> DataFrame:
     """How closely the yearly totals of two commodities move together within each state."""
-    return state_trends.commodity_correlations(Inputs(spark, data_dir).annual(), min_years)
+    return state_trends.commodity_correlations(consolidated(spark, source), min_years)
 
 
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +59,17 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growth_and_decline_eras(
-    spark: SparkSession, data_dir: str, min_points: int = 5, era_cost: float = 1.0
+    spark: SparkSession, source: str, min_points: int = 5, era_cost: float = 1.0
 ) -> DataFrame:
     """Cut each state's history of a commodity into eras of steady growth or decline."""
-    return eras.find_eras(Inputs(spark, data_dir).annual(), min_points, era_cost)
+    return eras.find_eras(consolidated(spark, source), min_points, era_cost)
 
 
 def comoving_state_groups(
-    spark: SparkSession, data_dir: str, commodity: str = "Honey", min_correlation: float = 0.5, min_years: int = 10
+    spark: SparkSession, source: str, commodity: str = "Honey", min_correlation: float = 0.5, min_years: int = 10
 ) -> DataFrame:
     """Groups of states whose harvests rise and fall together."""
-    annual = Inputs(spark, data_dir).annual([commodity])
+    annual = consolidated(spark, source).where(F.col("commodity") == commodity)
     return comovement.comoving_groups(annual, min_correlation, min_years).drop("commodity")
 
 

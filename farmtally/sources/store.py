@@ -30,8 +30,9 @@ GRACE_COMMITS = 20
 class Table:
     """A stored table.
 
-    One that takes upserts has a null-free ``key`` and a ``merge`` that reduces any rows to one per key,
-    with the same result however the rows are ordered or batched.
+    One that takes upserts has a ``merge`` that reduces any rows to one per key, with the same result however
+    the rows are ordered or batched. Naming the ``key``, which must then be free of nulls, makes reading a large
+    table cheaper.
     """
 
     name: str

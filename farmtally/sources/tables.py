@@ -10,6 +10,7 @@ from farmtally import model
 from farmtally.execution import run_together
 from farmtally.operators.consolidation import consolidate
 from farmtally.operators.facts import stack_reports, to_facts
+from farmtally.sources.csv_tables import read_annual_csv
 
 LOOKUP_TABLE = "state_lookup"
 
@@ -70,3 +71,8 @@ class Inputs:
 
     def path_of(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
+
+
+def consolidated(spark: SparkSession, source: str) -> DataFrame:
+    """The consolidated table: read from a published ``.csv`` file, or else computed from a data folder."""
+    return read_annual_csv(spark, str(source)) if str(source).endswith(".csv") else Inputs(spark, source).annual()

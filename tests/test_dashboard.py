@@ -7,9 +7,11 @@ from farmtally.model import REQUEST_SCHEMA
 from farmtally.operators import dashboard, grid, requests
 from farmtally.operators.dashboard import Selection
 from farmtally.plans import dashboard as jobs
+from farmtally.plans.consolidation import consolidate_annual
+from farmtally.plans.states import production_subtotals
 from farmtally.sources.csv_tables import write_annual_csv
 from tests.building import STATES, annual, data_folder, frame, report, request
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 GRID_ROWS = [("New Elm", 2001, "Milk", 5), ("ELM 5%", 2002, "Honey", None), ("OAK", None, "Milk", 7)]
 
@@ -98,6 +100,14 @@ def test_the_panels_need_only_the_csv_file(spark, out):
     assert_rows(panels.select("panel", "year"), [("trend", 2001), ("top", 2001), ("table", 2001)])
 
 
+def test_the_published_file_stands_in_for_the_reports(spark, data_root, out):
+    data, published = str(data_root / "sf0.001"), f"{out}/annual.csv"
+    consolidate_annual(spark, data, out)
+    for job in (jobs.filter_domains, jobs.export_detail_csv, production_subtotals):
+        assert rows_of(job(spark, published)) == rows_of(job(spark, data))
+    assert rows_of(jobs.request_trends(spark, data, published)) == rows_of(jobs.request_trends(spark, data))
+
+
 def test_an_export_is_one_sorted_file_that_a_rerun_replaces(spark, tmp_path, out):
     honey = [report(year, "YEAR", "1,000", code) for year in (2001, 2002) for code in (2, 1)]
     data = data_folder(tmp_path, honey=honey)
