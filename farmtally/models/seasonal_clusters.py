@@ -11,6 +11,9 @@ from farmtally.execution import checkpoint, run_together
 from farmtally.functions.quantities import median_of
 from farmtally.operators.site_months import sum_of
 
+# K-means can settle in a poor optimum. Spread-out starts are usually best, but are drawn to freak profiles.
+STARTS = ("k-means||", "k-means||", "k-means||", "random")
+
 
 def seasonal_profiles(years: DataFrame) -> DataFrame:
     """Each site's ``profile``: every month's median share of the years that have twelve positive figures."""
@@ -30,15 +33,15 @@ def seasonal_profiles(years: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3, seed: int = 0) -> DataFrame:
-    """Add each site's ``cluster``. K-means can settle in a poor optimum, so the best of a few starts is kept."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+    """Add each site's ``cluster``, from the best of a few k-means runs."""
     profiles = checkpoint(profiles)
     (differ,) = profiles.agg(F.min("profile") != F.max("profile")).first()
     if not differ:
         # Spark's k-means needs at least two distinct points.
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    attempts = (KMeans(k=clusters, maxIter=100, tol=1e-6, seed=seed + start) for start in range(starts))
+    attempts = (KMeans(k=clusters, initMode=how, maxIter=100, tol=1e-6, seed=n) for n, how in enumerate(STARTS, seed))
     models = run_together(profiles.sparkSession, (partial(attempt.fit, points) for attempt in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.setPredictionCol("cluster").transform(points).drop("features")

@@ -60,53 +60,28 @@ def concentration(totals: DataFrame, bands_per_doubling: int = BANDS_PER_DOUBLIN
     All four are exact, yet no year's sites are sorted together. A histogram of the site totals tells which
     narrow bands hold the tenth site, the median and the half-way mark; only those bands are opened.
     """
-    group = ["year", "commodity"]
-    total = F.col("site_total")
-    banded = totals.withColumn("band", magnitude_band(total, bands_per_doubling))
-
-    whole_year = Window.partitionBy(*group)
-    bands = (
-        banded.groupBy(*group, "band")
-        .agg(F.count("*").alias("n"), F.sum(total).alias("mass"), F.sum(F.pow(total, 2)).alias("squares"))
-        .withColumns(
-            {
-                "sites": F.sum("n").over(whole_year),
-                "year_total": F.sum("mass").over(whole_year),
-                "squares": F.sum("squares").over(whole_year),
-                "n_above": _sum_above("n", "band", group),
-                "mass_above": _sum_above("mass", "band", group),
-            }
-        )
-    )
-
-    n, n_above, mass_above, sites = F.col("n"), F.col("n_above"), F.col("mass_above"), F.col("sites")
-    tenth, middle, other_middle = F.least(sites, F.lit(_LEADERS)), _half_up(sites), _half_up(sites + 1)
+    total, sites = F.col("site_total"), F.col("sites")
+    # A band, and later a single total, stands for n sites with a combined mass, below those that are larger.
+    n, mass, n_above, mass_above = map(F.col, ("n", "mass", "n_above", "mass_above"))
+    tenth, middles = F.least(sites, F.lit(_LEADERS)), (_half_up(sites), _half_up(sites + 1))
     half = _half_up(F.col("year_total"))
-    holds_half = (mass_above < half) & (half <= mass_above + F.col("mass"))
+    holds_half = (mass_above < half) & (half <= mass_above + mass)
 
     def holds(rank: Column) -> Column:
         return (n_above < rank) & (rank <= n_above + n)
 
+    banded = totals.withColumn("band", magnitude_band(total, bands_per_doubling))
+    wanted = _histogram(banded).where(holds(tenth) | holds(middles[0]) | holds(middles[1]) | holds_half)
     # At most four bands per commodity and calendar year, however many sites there are.
-    opened = bands.where(holds(tenth) | holds(middle) | holds(other_middle) | holds_half).drop("n", "mass")
-    steps = (
-        banded.join(F.broadcast(opened), [*group, "band"])
-        .groupBy(*opened.columns, "site_total")
-        .agg(F.count("*").alias("n"), F.sum(total).alias("mass"))
-        .withColumns(
-            {
-                "n_above": n_above + _sum_above("n", "site_total", [*group, "band"]),
-                "mass_above": mass_above + _sum_above("mass", "site_total", [*group, "band"]),
-            }
-        )
-    )
+    steps = _open_bands(banded, F.broadcast(wanted.drop("n", "mass")))
+
     top_ten = F.max(F.when(holds(tenth), mass_above + (tenth - n_above) * total))
-    middles = (F.max(F.when(holds(rank), total.cast("double"))) for rank in (middle, other_middle))
+    median = sum(F.max(F.when(holds(rank), total.cast("double"))) for rank in middles) / 2
     still_needed = F.call_function("div", half - mass_above - 1, total) + 1
     return steps.groupBy("commodity", "year", "sites").agg(
         (top_ten / F.max("year_total")).alias("top_ten_share"),
         (F.max("squares") / F.pow(F.max("year_total"), 2)).alias("hhi"),
-        (sum(middles) / 2).alias("median_total"),
+        median.alias("median_total"),
         F.max(F.when(holds_half, n_above + still_needed)).alias("sites_for_half"),
     )
 
@@ -191,9 +166,40 @@ def trend_lines(figures: DataFrame, min_points: int = 3) -> DataFrame:
     )
 
 
-def _sum_above(measure: str, order: str, group: list[str]) -> Column:
-    larger = Window.partitionBy(*group).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
-    return or_zero(F.sum(measure).over(larger))
+def _histogram(banded: DataFrame) -> DataFrame:
+    """Each band's sites and mass, those of all the bands above it, and the sums of its whole year."""
+    whole_year = Window.partitionBy("year", "commodity")
+    above = whole_year.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        banded.groupBy("year", "commodity", "band")
+        .agg(F.count("*").alias("n"), F.sum("site_total").alias("mass"), F.sum(F.pow("site_total", 2)).alias("squares"))
+        .withColumns(
+            {
+                "sites": F.sum("n").over(whole_year),
+                "year_total": F.sum("mass").over(whole_year),
+                "squares": F.sum("squares").over(whole_year),
+                "n_above": or_zero(F.sum("n").over(above)),
+                "mass_above": or_zero(F.sum("mass").over(above)),
+            }
+        )
+    )
+
+
+def _open_bands(banded: DataFrame, bands: DataFrame) -> DataFrame:
+    """Refine some bands of the histogram to one row per distinct total, so that ties stay a single row."""
+    band = ["year", "commodity", "band"]
+    above = Window.partitionBy(*band).orderBy(F.desc("site_total")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        banded.join(bands, band)
+        .groupBy(*bands.columns, "site_total")
+        .agg(F.count("*").alias("n"), F.sum("site_total").alias("mass"))
+        .withColumns(
+            {
+                "n_above": F.col("n_above") + or_zero(F.sum("n").over(above)),
+                "mass_above": F.col("mass_above") + or_zero(F.sum("mass").over(above)),
+            }
+        )
+    )
 
 
 def _half_up(number: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farmtally.execution import checkpoint, output_folder
 from farmtally.model import ANNUAL_SCHEMA
 from farmtally.operators.consolidation import add_batch, consolidate, consolidate_batches
+from farmtally.operators.facts import stack_reports, to_facts
 from farmtally.sources.csv_tables import read_annual_csv, read_state_lookup, write_annual_csv
 from farmtally.sources.deliveries import FILE_FACTS, load_deliveries, read_inbox
 from farmtally.sources.store import Store, Table
@@ -19,8 +20,13 @@ CHANGE_LOG = Table("annual_changes")
 
 
 def consolidate_annual(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean and consolidate the five commodity tables, and publish the result as ``annual.csv``."""
-    return _publish(Inputs(spark, data_dir).annual(), output_folder(spark, output_dir))
+    """Clean and consolidate the five commodity tables, and publish the result as ``annual.csv``.
+
+    A table that lacks a required column is refused, rather than published as blanks.
+    """
+    inputs = Inputs(spark, data_dir)
+    facts = to_facts(stack_reports(inputs.whole_tables()))
+    return _publish(consolidate(facts, inputs.states()), output_folder(spark, output_dir))
 
 
 def files_to_annual_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

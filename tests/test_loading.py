@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farmtally.model import DELIVERY_SCHEMA
 from farmtally.operators import delivery_lines
-from farmtally.plans import loading, questions
+from farmtally.plans import consolidation, loading, questions
 from farmtally.sources.deliveries import LEDGER, REJECTED_LINES
 from farmtally.sources.store import Store
 from tests.building import add_rows, data_folder, delivery, frame, report
@@ -139,9 +139,10 @@ def test_facts_are_stored_by_commodity_and_replaced_by_a_rerun(spark, tmp_path,
     assert_rows(second.select(*shown), [("Milk", 1200, False), ("Honey", None, True)])
 
 
-def test_a_source_without_a_required_column_is_refused(spark, tmp_path, out):
+@pytest.mark.parametrize("job", [loading.build_production_facts, consolidation.consolidate_annual])
+def test_a_source_without_a_required_column_is_refused(spark, tmp_path, out, job):
     data = data_folder(tmp_path)
     lacking = pa.table({"year": [2020], "period": ["YEAR"], "state_ansi": [1]})
     pq.write_table(lacking, f"{data}/coffee_production.parquet/000.parquet")
     with pytest.raises(ValueError, match="coffee_production lacks the columns value"):
-        loading.build_production_facts(spark, data, out)
+        job(spark, data, out)
