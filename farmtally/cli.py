@@ -2,20 +2,26 @@
 
 import argparse
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
 
 from farmtally.jobs import all_jobs
 from farmtally.session import build_session
+from farmtally.sources.csv_tables import DIALECT
+
+_FORMATS = {"parquet": {}, "csv": DIALECT, "json": {"ignoreNullFields": False}}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
-    name, save_to, show = (arguments.pop(key) for key in ("job", "save_to", "show"))
+    name, save_to, save_as, show = (arguments.pop(key) for key in ("job", "save_to", "save_as", "show"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("farmtally").setLevel(logging.INFO)
     result = all_jobs()[name](build_session(f"farmtally {name}"), **arguments)
     if save_to:
-        result.write.parquet(save_to)
+        result.write.format(save_as).options(**_FORMATS[save_as]).save(save_to)
     else:
         result.show(show, truncate=100)
 
@@ -27,7 +33,8 @@ def _parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_parameters(command, job)
-        command.add_argument("--save-to", metavar="FOLDER", help="write the result to a new Parquet folder")
+        command.add_argument("--save-to", metavar="FOLDER", help="write the result to a new folder")
+        command.add_argument("--save-as", choices=_FORMATS, default="parquet", help="default: %(default)s")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
     return parser
 

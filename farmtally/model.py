@@ -1,5 +1,6 @@
 """The vocabulary of the production statistics: commodities, periods, keys and input schemas."""
 
+# Each has a table of its own, such as milk_production.
 COMMODITIES = ("Milk", "Cheese", "Honey", "Coffee", "Yogurt")
 
 # These are reported by month or quarter; their whole-year rows restate those reports.

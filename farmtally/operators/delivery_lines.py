@@ -18,7 +18,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 def check_lines(deliveries: DataFrame, tasks: int | None = None, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """One row per non-empty data line, with its typed fields or the ``reason`` for rejecting it.
 
-    ``outcome`` is ``accepted`` or ``rejected``. Every file, even a null one, also has one ``header`` row.
+    Line 1 has a row with neither, so that every file, even a null one, shows up in the ledger.
     """
     lines = _numbered_lines(deliveries, tasks or tasks_for(deliveries), lines_per_block)
     named = lines.withColumn("fields", text.split_fields(F.col("line"))).withColumns(
@@ -27,17 +27,14 @@ def check_lines(deliveries: DataFrame, tasks: int | None = None, lines_per_block
     # Exploding a one-element array keeps later filters from being pushed down and parsing each line again.
     judged = named.withColumn("reason", F.explode(F.array(F.when(F.col("line_no") > 1, _first_fault()))))
 
-    is_rejected = F.col("reason").isNotNull()
-    is_accepted = (F.col("line_no") > 1) & ~is_rejected
-    usable = {name: F.when(is_accepted & (F.col(name) != ""), F.col(name)) for name in REQUIRED_COLUMNS}
+    usable = {name: F.when(_is_accepted() & (F.col(name) != ""), F.col(name)) for name in REQUIRED_COLUMNS}
     return judged.withColumns(usable).select(
         "file_id",
         "file_name",
         "commodity",
         "line_no",
-        F.when(is_accepted, "accepted").when(is_rejected, "rejected").otherwise("header").alias("outcome"),
         "reason",
-        F.when(is_rejected, F.col("line")).alias("line"),
+        F.when(_is_rejected(), F.col("line")).alias("line"),
         F.col("year").cast("int"),
         "period",
         F.col("state_ansi").cast("bigint"),
@@ -48,26 +45,34 @@ def check_lines(deliveries: DataFrame, tasks: int | None = None, lines_per_block
 
 def accepted(lines: DataFrame) -> DataFrame:
     """The facts in the lines that passed every check, repeats kept."""
-    return lines.where(F.col("outcome") == "accepted").select(
+    return lines.where(_is_accepted()).select(
         "file_id", "commodity", "year", "period", "state_ansi", "amount", "is_suppressed"
     )
 
 
 def rejected(lines: DataFrame) -> DataFrame:
     """The lines that failed a check, with the place and reason that a sender needs to repair them."""
-    return lines.where(F.col("outcome") == "rejected").select("file_id", "file_name", "line_no", "reason", "line")
+    return lines.where(_is_rejected()).select("file_id", "file_name", "line_no", "reason", "line")
 
 
 def ledger(lines: DataFrame) -> DataFrame:
     """What each file brought."""
     return lines.groupBy("file_id", "file_name", "commodity").agg(
-        F.count_if(F.col("outcome") == "accepted").alias("accepted_lines"),
-        F.count_if(F.col("outcome") == "rejected").alias("rejected_lines"),
+        F.count_if(_is_accepted()).alias("accepted_lines"),
+        F.count_if(_is_rejected()).alias("rejected_lines"),
         F.count_if("is_suppressed").alias("withheld_lines"),
         F.sum("amount").alias("total"),
     )
 
 
+def _is_accepted() -> Column:
+    return (F.col("line_no") > 1) & F.col("reason").isNull()
+
+
+def _is_rejected() -> Column:
+    return F.col("reason").isNotNull()
+
+
 def _numbered_lines(deliveries: DataFrame, tasks: int, lines_per_block: int) -> DataFrame:
     """Cut files into blocks of lines and deal these out, so that a huge file is parsed by many tasks."""
     file = ("file_id", "file_name", "commodity")

@@ -8,6 +8,7 @@ from farmtally.functions.quantities import or_zero, ratio
 from farmtally.model import ANNUAL_KEY, MONTHLY_COMMODITIES, MONTHS, QUARTERS, REPORT_KEY, WHOLE_YEAR
 from farmtally.operators.consolidation import counts_toward_year, name_states
 from farmtally.operators.facts import to_facts
+from farmtally.operators.site_months import dated_figure
 
 
 def profile(reports: DataFrame, states: DataFrame) -> DataFrame:
@@ -123,6 +124,34 @@ def recoverable_codes(facts: DataFrame, states: DataFrame) -> DataFrame:
     return name_states(recovered, states).select(*ANNUAL_KEY, "reports", "total")
 
 
+def annual_only_output(facts: DataFrame, states: DataFrame) -> DataFrame:
+    """The output that each consolidated total misses because sites sent a whole-year figure and nothing else.
+
+    ``missed_total`` sums those sites' last received figures, and ``missed_share`` is its part of the state's
+    output. A state whose sites all did so has no consolidated row at all, and a share of 1.
+    """
+    counts = counts_toward_year()
+    sites = (
+        facts.where(F.col("year").isNotNull())
+        .groupBy("site_id", "year", "state_ansi", "commodity")
+        .agg(
+            F.count_if(counts).alias("counted_reports"),
+            F.sum(F.when(counts, F.col("amount"))).alias("counted"),
+            F.max(F.when(~counts, dated_figure()))["figure"].alias("annual_figure"),
+        )
+    )
+    missed = F.when(F.col("site_id").isNotNull() & (F.col("counted_reports") == 0), F.col("annual_figure"))
+    totals = sites.groupBy("state_ansi", "year", "commodity").agg(
+        F.count(missed).alias("sites"),
+        F.sum(missed).alias("missed_total"),
+        or_zero(F.sum("counted")).alias("counted_total"),
+    )
+    share = ratio(F.col("missed_total"), F.col("missed_total") + F.col("counted_total"))
+    return name_states(totals.where(F.col("sites") > 0), states).select(
+        *ANNUAL_KEY, "sites", "missed_total", "counted_total", share.alias("missed_share")
+    )
+
+
 def misspelt_periods(facts: DataFrame) -> DataFrame:
     """Every irregular period label, the label it stands for if case and spaces are the only fault, and its weight.
 

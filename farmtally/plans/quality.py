@@ -37,6 +37,12 @@ def recoverable_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.recoverable_codes(inputs.facts(), inputs.states())
 
 
+def annual_only_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The milk and cheese that consolidation misses at sites that report only a whole-year figure."""
+    inputs = Inputs(spark, data_dir)
+    return quality.annual_only_output(inputs.facts(MONTHLY_COMMODITIES), inputs.states())
+
+
 def misspelt_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The irregular period labels, what each stands for, and which make consolidation count a year twice."""
     return quality.misspelt_periods(Inputs(spark, data_dir).facts())

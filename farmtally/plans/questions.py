@@ -17,7 +17,7 @@ from farmtally.sources.tables import Inputs
 
 # What the standing questions ask about.
 REPORT_YEAR = 2023
-PRIOR_YEAR = 2022
+PRIOR_YEAR = REPORT_YEAR - 1
 COFFEE_YEAR = 2015
 CHEESE_PERIOD = "APR"
 CHEESE_THRESHOLD = 100_000_000
@@ -126,32 +126,40 @@ def states_missing_milk(
     return ask.missing_states(*_tallies_and_states(spark, data_dir, "Milk"), "Milk", year, only_if_certain)
 
 
-def answer_all_questions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def answer_all_questions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = REPORT_YEAR,
+    coffee_year: int = COFFEE_YEAR,
+    period: str = CHEESE_PERIOD,
+) -> DataFrame:
     """Answer all the standing questions from one scan of the tables, and save the answers as one report.
 
     Each result row becomes a ``question`` with a ``label``, a ``number`` and ``flags``, null where it has none.
+    Questions that involve honey or yogurt, which are reported yearly, are about the year before ``year``.
     """
     inputs = Inputs(spark, data_dir)
     states = inputs.states()
-    is_asked_about = ~F.col("commodity").isin("Milk", "Yogurt") | F.col("year").isin(PRIOR_YEAR, REPORT_YEAR)
+    is_asked_about = ~F.col("commodity").isin("Milk", "Yogurt") | F.col("year").isin(year - 1, year)
     tallies = checkpoint(ask.tally(inputs.facts().where(is_asked_about)))
 
-    cheese_month = (tallies, states, "Cheese", REPORT_YEAR, CHEESE_PERIOD)
-    yogurt_beside_cheese = (tallies, "Yogurt", PRIOR_YEAR, "Cheese")
+    cheese_month = (tallies, states, "Cheese", year, period)
+    yogurt_beside_cheese = (tallies, "Yogurt", year - 1, "Cheese")
     answers = {
-        "milk_year_total": _lines(ask.year_total(tallies, "Milk", REPORT_YEAR), number="total"),
-        "coffee_year_total": _lines(ask.year_total(tallies, "Coffee", COFFEE_YEAR), number="total"),
-        "honey_year_average": _lines(ask.year_average(tallies, "Honey", PRIOR_YEAR), number="average"),
+        "milk_year_total": _lines(ask.year_total(tallies, "Milk", year), number="total"),
+        "coffee_year_total": _lines(ask.year_total(tallies, "Coffee", coffee_year), number="total"),
+        "honey_year_average": _lines(ask.year_average(tallies, "Honey", year - 1), number="average"),
         "find_state": _lines(ask.find_states(states, NAMES_IGNORING_CASE, EXACT_NAMES), "state", "state_ansi"),
-        "yogurt_year_peak": _lines(ask.year_peak(tallies, "Yogurt", PRIOR_YEAR), number="peak"),
+        "yogurt_year_peak": _lines(ask.year_peak(tallies, "Yogurt", year - 1), number="peak"),
         "milk_honey_presence": _lines(
-            ask.presence_matrix(tallies, states, ["Milk", "Honey"], PRIOR_YEAR),
+            ask.presence_matrix(tallies, states, ["Milk", "Honey"], year - 1),
             "state",
             flags=F.concat_ws(",", "milk_prod", "honey_prod"),
         ),
-        "yogurt_in_cheese_states": _lines(ask.co_producer_total(*yogurt_beside_cheese, PRIOR_YEAR), number="total"),
+        "yogurt_in_cheese_states": _lines(ask.co_producer_total(*yogurt_beside_cheese, year - 1), number="total"),
         "yogurt_in_next_year_cheese_states": _lines(
-            ask.co_producer_total(*yogurt_beside_cheese, REPORT_YEAR, states), number="total"
+            ask.co_producer_total(*yogurt_beside_cheese, year, states), number="total"
         ),
         "coffee_yearly_series": _lines(ask.yearly_series(tallies, "Coffee"), "year", "production"),
         "coffee_average_in_honey_years": _lines(
@@ -160,7 +168,7 @@ def answer_all_questions(spark: SparkSession, data_dir: str, output_dir: str | N
         "cheese_states_above_threshold": _lines(ask.states_above(*cheese_month, CHEESE_THRESHOLD), "state"),
         "cheese_april_reporting_states": _lines(ask.period_totals(*cheese_month), "state", "total"),
         "cheese_april_zero_filled": _lines(ask.period_totals_or_never(*cheese_month), "state", "total"),
-        "states_missing_milk": _lines(ask.missing_states(tallies, states, "Milk", REPORT_YEAR), "state"),
+        "states_missing_milk": _lines(ask.missing_states(tallies, states, "Milk", year), "state"),
     }
     labelled = (lines.select(F.lit(question).alias("question"), "*") for question, lines in answers.items())
     return Store(spark, output_dir).save(ANSWERS, reduce(DataFrame.unionByName, labelled).hint("rebalance"))

@@ -1,6 +1,7 @@
 """Jobs that apply corrections to the reports and keep their history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farmtally.model import REPORT_KEY
 from farmtally.operators import revisions
@@ -34,10 +35,14 @@ def merge_revisions(spark: SparkSession, data_dir: str, output_dir: str | None =
     return revisions.in_force(store.read(CURRENT_REPORTS)).select(*REPORT_KEY, "state_ansi", "value", "revision_id")
 
 
-def restated_annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consolidated total moves once re-sent reports count only once and revisions are applied."""
+def restated_annual(spark: SparkSession, data_dir: str, known_at: str | None = None) -> DataFrame:
+    """How far each consolidated total moves once re-sent reports count only once and revisions are applied.
+
+    Given ``known_at``, such as ``"2020-07-01"``, it uses only what had been received by then.
+    """
     inputs = Inputs(spark, data_dir)
-    return revisions.restate(inputs.reports(), inputs.revisions(), inputs.states())
+    is_known = F.col("received_at") <= F.lit(known_at).cast("timestamp_ntz") if known_at else F.lit(True)
+    return revisions.restate(inputs.reports().where(is_known), inputs.revisions().where(is_known), inputs.states())
 
 
 def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

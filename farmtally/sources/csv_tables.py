@@ -17,7 +17,7 @@ _PRODUCTION_SCHEMA = (
     "year int, period string, geo_level string, state_ansi bigint, commodity_id bigint, domain string, value string"
 )
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no file holds, an empty field is read as null and a quoted "" as empty text.
 _STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0"}
 
@@ -75,11 +75,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write(annual: DataFrame, path: str) -> None:
-    annual.select(*ANNUAL_COLUMNS).toDF(*ANNUAL_HEADER).write.options(**_DIALECT, lineSep="\n").csv(path)
+    annual.select(*ANNUAL_COLUMNS).toDF(*ANNUAL_HEADER).write.options(**DIALECT, lineSep="\n").csv(path)
 
 
 def _header(spark: SparkSession, path: str, required: Iterable[str] = ()) -> tuple[str, ...]:
-    header = tuple(spark.read.options(**_DIALECT).csv(path).columns)
+    header = tuple(spark.read.options(**DIALECT).csv(path).columns)
     if missing := [name for name in required if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return header
@@ -91,5 +91,5 @@ def _read_by_name(
     """Spark binds a CSV schema by position, so the declared types are laid out in the header's order."""
     declared = dict(zip(wanted, StructType.fromDDL(schema)))
     layout = [StructField(name, declared[name].dataType if name in declared else StringType()) for name in header]
-    rows = spark.read.schema(StructType(layout)).options(**_DIALECT, **_STRICT_READING, **options).csv(path)
+    rows = spark.read.schema(StructType(layout)).options(**DIALECT, **_STRICT_READING, **options).csv(path)
     return rows.select(*(F.col(name).alias(field.name) for name, field in declared.items() if name in header))

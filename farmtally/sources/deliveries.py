@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from farmtally.execution import tasks_for
 from farmtally.model import COMMODITIES
@@ -16,18 +17,24 @@ FILE_FACTS = Table("file_facts")
 REJECTED_LINES = Table("rejected_lines")
 LEDGER = Table("ledger")
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_CSV_AT_ANY_DEPTH = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]"}
 
-def read_inbox(spark: SparkSession, inbox_dir: str) -> DataFrame:
+
+def read_inbox(spark: SparkSession, inbox_dir: str, stream: DataStreamReader | None = None) -> DataFrame:
     """The CSV files under ``<inbox_dir>/milk``, ``<inbox_dir>/cheese`` and so on, one row per delivery.
 
     A delivery's number is a hash of its relative path and text. So the inbox can be moved or read again
     without counting anything twice, while new text under a known name is a new delivery.
+    Given a ``stream`` reader, the result is a stream over the commodity folders that exist when it starts.
     """
     inbox = Folder(spark, inbox_dir)
     present = [commodity for commodity in COMMODITIES if inbox.exists(commodity.lower())]
     if not present:
         raise FileNotFoundError(f"{inbox_dir} has no folder named after a commodity")
-    return reduce(DataFrame.unionByName, (_read_folder(spark, inbox, commodity) for commodity in present))
+    reader = (stream or spark.read).format("binaryFile").schema(_WHOLE_FILE).options(**_CSV_AT_ANY_DEPTH)
+    folders = (_as_deliveries(reader.load(inbox.path_of(name.lower())), inbox, name) for name in present)
+    return reduce(DataFrame.unionByName, folders)
 
 
 def load_deliveries(store: Store, deliveries: DataFrame, progress: Mapping[str, object] | None = None) -> None:
@@ -50,10 +57,9 @@ def load_deliveries(store: Store, deliveries: DataFrame, progress: Mapping[str,
         lines.unpersist()
 
 
-def _read_folder(spark: SparkSession, inbox: Folder, commodity: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+def _as_deliveries(files: DataFrame, inbox: Folder, commodity: str) -> DataFrame:
     name = F.substr(F.col("path"), F.lit(len(inbox.path) + 2))
-    return reader.load(inbox.path_of(commodity.lower())).select(
+    return files.select(
         F.xxhash64(name, "content").alias("file_id"),
         name.alias("file_name"),
         F.lit(commodity).alias("commodity"),

@@ -6,6 +6,7 @@ job can be stopped anywhere and run again. A store takes one writer at a time.
 """
 
 import json
+import logging
 from collections import deque
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ BROADCAST_BYTES = 8 << 20
 # Readers have this many commits to finish with a superseded part before its writer removes it.
 GRACE_COMMITS = 20
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -94,6 +97,7 @@ class Store:
             "progress": self._state["progress"] | dict(progress or {}),
         }
         self.folder.create_text(f"_commits/{state['number']:010d}.json", json.dumps(state))
+        _log.info("Commit %d in %s: %s", state["number"], self.folder.path, ", ".join(dict(written)))
         self._superseded.append(_part_names(self._state) - _part_names(state))
         self._state = state
         if len(self._superseded) > GRACE_COMMITS:

@@ -12,9 +12,9 @@ from farmtally.functions.quantities import amount
 from farmtally.model import REPORT_KEY
 from farmtally.operators import coverage, revisions
 from farmtally.plans.revisions import INVALID_REVISIONS, KEYLESS_REPORTS
-from farmtally.sources.deliveries import LEDGER, load_deliveries
+from farmtally.sources.deliveries import LEDGER, load_deliveries, read_inbox
 from farmtally.sources.store import Store, Table
-from farmtally.streaming.runner import FILES_PER_BATCH, StreamInputs, run_stream
+from farmtally.streaming.runner import FILES_PER_BATCH, StreamInputs, file_stream, run_stream
 
 LATEST_MILK = Table("latest_milk_reports", key=REPORT_KEY, merge=revisions.newest_versions)
 REVISED_FIGURES = Table("revised_figures", key=REPORT_KEY, merge=revisions.newest_versions)
@@ -34,6 +34,22 @@ def stream_load_files(
     return store.read(LEDGER).drop("file_name")
 
 
+def stream_load_inbox(
+    spark: SparkSession,
+    inbox_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Load CSV files as they are moved into a folder per commodity, and return the ledger.
+
+    A stream notices new names only, so a corrected file needs a name of its own.
+    """
+    deliveries, store = read_inbox(spark, inbox_dir, file_stream(spark, files_per_batch)), Store(spark, output_dir)
+    run_stream("inbox", deliveries, store, partial(load_deliveries, store), every)
+    return store.read(LEDGER)
+
+
 def stream_latest_milk_reports(
     spark: SparkSession,
     data_dir: str,

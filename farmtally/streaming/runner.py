@@ -6,6 +6,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from farmtally.sources.store import Store
 from farmtally.sources.tables import Inputs
@@ -28,10 +29,14 @@ class StreamInputs(Inputs):
     files_per_batch: int = FILES_PER_BATCH
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        # By default Spark would skip a file that is dated a week before the newest it has seen.
-        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
         # A file stream refuses a path to a single file, but takes a pattern that matches a file or a folder.
-        return self.spark.readStream.schema(schema).options(**options).parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        pattern = f"{self.data_dir}/{{{name}.parquet}}"
+        return file_stream(self.spark, self.files_per_batch).schema(schema).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one dated a week before the newest it has seen."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def run_stream(

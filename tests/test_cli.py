@@ -1,8 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from farmtally import cli
 from farmtally.jobs import all_jobs
-from tests.building import data_folder, report
+from tests.building import add_rows, data_folder, report
 from tests.comparing import assert_rows
 
 
@@ -17,6 +19,13 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, data, out):
     assert_rows(spark.read.parquet(out), [("Milk", 1999, 4321)])
 
 
+@pytest.mark.parametrize(("form", "text"), [("csv", "peak,year\n,1999\n"), ("json", '{"peak":null,"year":1999}\n')])
+def test_a_result_can_be_saved_as_text(data, out, form, text):
+    add_rows(data, yogurt=[report(1999, "YEAR", None)])
+    cli.main(["yogurt_year_peak", data, "--year", "1999", "--save-to", out, "--save-as", form])
+    assert [file.read_text() for file in Path(out).glob("part-*")] == [text]
+
+
 def test_a_switch_can_be_turned_off_and_the_result_is_shown(data, capsys):
     cli.main(["states_missing_milk", data, "--year", "1999", "--no-only-if-certain"])
     assert "DOGWOOD" in capsys.readouterr().out

@@ -27,6 +27,13 @@ def test_a_code_is_recovered_only_for_a_site_with_one_known_state(spark):
     assert_rows(quality.recoverable_codes(facts(spark, honey=rows), states(spark)), [("BIRCH", 2020, "Honey", 2, 20)])
 
 
+def test_only_sites_without_counted_reports_are_missed(spark):
+    rows = [report(2020, "YEAR", 99, site=1), report(2020, "JAN THRU MAR", 30, site=1), report(2020, "YEAR", 5, 2, 3)]
+    rows += [report(2020, "YEAR", 70, site=2), report(2020, "YEAR", 10, site=2, received="2021-01-01")]
+    missed = quality.annual_only_output(facts(spark, milk=rows), states(spark)).drop("year", "commodity")
+    assert_rows(missed, [("ALDER", 1, 10, 30, 0.25), ("BIRCH", 1, 5, 0, 1.0)])
+
+
 def test_a_misspelt_whole_year_label_counts_twice_only_beside_months(spark):
     rows = [report(2020, period, 5) for period in ("Year ", "SPRING", "APR THRU JUN", None)]
     found = quality.misspelt_periods(facts(spark, milk=rows, honey=rows[:1])).drop("reports", "total")

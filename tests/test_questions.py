@@ -4,7 +4,7 @@ from farmtally.operators import questions as ask
 from farmtally.operators.facts import to_facts
 from farmtally.plans import questions as jobs
 from farmtally.sources.store import Store
-from tests.building import facts, report, states
+from tests.building import data_folder, facts, report, states
 from tests.comparing import assert_rows, rows_of
 
 
@@ -83,6 +83,12 @@ def test_count_views_can_be_queried_and_are_dropped_after_a_failure(spark):
     assert spark.catalog.listTables() == []
 
 
+def test_the_report_can_be_made_for_another_year(spark, tmp_path):
+    data = data_folder(tmp_path, milk=[report(2030, "JAN", 7)], honey=[report(2029, "YEAR", 3)])
+    answers = jobs.answer_all_questions(spark, data, year=2030).where("number > 0").select("question", "number")
+    assert_rows(answers, [("milk_year_total", 7), ("honey_year_average", 3)])
+
+
 def test_the_report_is_saved_and_leaves_no_views(spark, data_root, out):
     answers = jobs.answer_all_questions(spark, str(data_root / "sf0.001"), out)
     assert rows_of(Store(spark, out).read(jobs.ANSWERS)) == rows_of(answers)

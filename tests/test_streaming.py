@@ -6,6 +6,7 @@ import pytest
 
 from farmtally.jobs import all_jobs, specifications
 from farmtally.operators import revisions
+from farmtally.plans.loading import load_inbox
 from farmtally.plans.revisions import INVALID_REVISIONS, KEYLESS_REPORTS
 from farmtally.sources import store as store_module
 from farmtally.sources.deliveries import FILE_FACTS, REJECTED_LINES
@@ -47,6 +48,19 @@ def test_small_batches_stops_and_replays_do_not_change_the_result(
         assert rows_of(store.read(INVALID_REVISIONS)) == rows_of(revisions.invalid_revisions(inputs.revisions()))
 
 
+def test_an_inbox_stream_skips_what_the_batch_job_loaded(spark, tmp_path, out):
+    inbox = tmp_path / "the inbox"
+    for commodity in ("milk", "honey"):
+        (inbox / commodity).mkdir(parents=True)
+        (inbox / commodity / "a 1.csv").write_text("Year,Period,State_ANSI,Value\n2020,JAN,1,5\n")
+    load_inbox(spark, str(inbox), out)
+    reports.stream_load_inbox(spark, str(inbox), out)
+    (inbox / "milk" / "b.csv").write_text("Value,Year,Period,State_ANSI\n7,2020,JAN,1\n")
+
+    ledger = reports.stream_load_inbox(spark, str(inbox), out).select("file_name", "total")
+    assert_rows(ledger, [("milk/a 1.csv", 5), ("honey/a 1.csv", 5), ("milk/b.csv", 7)])
+
+
 def test_an_older_upsert_does_not_undo_a_withdrawal(spark, tmp_path, out):
     data = data_folder(tmp_path, revisions=[revision(1, "UPSERT", "5", "2021-01-01")])
     assert_rows(reports.stream_apply_revisions(spark, data, out).select("amount"), [(5,)])
