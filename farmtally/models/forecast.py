@@ -60,7 +60,7 @@ def forecast_next_year(years: DataFrame, last_year: int) -> DataFrame:
 
 
 def forecast_errors(forecasts: DataFrame, years: DataFrame, last_year: int) -> DataFrame:
-    """Judge the forecasts, and simply repeating ``last_year``, on the months positive in both years."""
+    """The error of the forecasts, and of just repeating ``last_year``, on the months positive in both years."""
 
     def figure_in(year: int) -> Column:
         return F.max(F.when(F.col("year") == year, F.col("figure")))

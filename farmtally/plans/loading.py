@@ -18,12 +18,14 @@ FACTS = Table("facts", partition_by=("commodity",))
 WORKING_COPIES = {commodity: Table(production_table(commodity)) for commodity in COMMODITIES}
 
 
-def import_csv_tables(spark: SparkSession, csv_dir: str, data_dir: str) -> DataFrame:
+def import_csv_tables(spark: SparkSession, csv_dir: str, data_dir: str, line_breaks: bool = False) -> DataFrame:
     """Make a new data folder from ``state_lookup.csv``, ``milk_production.csv`` and so on, and return its reports.
 
     Every header is checked before anything is written, and a table that exists already is never overwritten.
+    Allow ``line_breaks`` in quoted values only if there are some, since a file can then not be split among tasks.
     """
-    tables = {name: read_production_csv(spark, f"{csv_dir}/{name}.csv") for name in map(production_table, COMMODITIES)}
+    names = map(production_table, COMMODITIES)
+    tables = {name: read_production_csv(spark, f"{csv_dir}/{name}.csv", line_breaks) for name in names}
     tables[LOOKUP_TABLE] = read_state_lookup(spark, f"{csv_dir}/{LOOKUP_TABLE}.csv")
     inputs = Inputs(spark, data_dir)
     run_together(spark, (partial(rows.write.parquet, inputs.path_of(name)) for name, rows in tables.items()))

@@ -54,7 +54,7 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_lag(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
-    """How much of a month's milk and cheese is known how many months later, to judge when totals have settled."""
+    """How much of a month's milk and cheese is known how many months later, to tell when totals have settled."""
     return coverage.reporting_lag(Inputs(spark, data_dir).facts(MONTHLY_COMMODITIES), horizon)
 
 

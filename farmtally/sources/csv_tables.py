@@ -19,18 +19,19 @@ _PRODUCTION_SCHEMA = (
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no file holds, an empty field is read as null and a quoted "" as empty text.
-_STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0"}
+_STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0null\0"}
 
 
-def read_production_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_production_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read a commodity's whole table, of any size, from a CSV file or a folder of files with one layout.
 
     Values stay text. The figures are a state's, so ``site_id`` is null; ``received_at`` is the file's date.
     A malformed line fails the job: files that may hold such lines belong in an inbox, which quarantines them.
+    With ``line_breaks``, quoted values may span lines, but each file is then read by a single task.
     """
     header = _header(spark, path, required=REQUIRED_COLUMNS.values())
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    rows = _read_by_name(spark, path, header, PRODUCTION_HEADER, _PRODUCTION_SCHEMA)
+    rows = _read_by_name(spark, path, header, PRODUCTION_HEADER, _PRODUCTION_SCHEMA, multiLine=line_breaks)
     return rows.withColumns({"site_id": F.lit(None).cast("bigint"), "received_at": modified})
 
 
@@ -75,7 +76,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write(annual: DataFrame, path: str) -> None:
-    annual.select(*ANNUAL_COLUMNS).toDF(*ANNUAL_HEADER).write.options(**DIALECT, lineSep="\n").csv(path)
+    # With the usual comment character, a name that starts with # would be quoted.
+    annual.select(*ANNUAL_COLUMNS).toDF(*ANNUAL_HEADER).write.options(**DIALECT, lineSep="\n", comment="\0").csv(path)
 
 
 def _header(spark: SparkSession, path: str, required: Iterable[str] = ()) -> tuple[str, ...]:

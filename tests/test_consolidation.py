@@ -48,6 +48,11 @@ def test_csv_round_trips_keep_nulls_and_awkward_names(spark, out):
     assert_rows(csv_tables.read_annual_csv(spark, f"{out}/many"), ANNUAL_ROWS)
 
 
+def test_names_are_quoted_only_where_csv_needs_it(spark, out):
+    csv_tables.write_annual_csv(annual(spark, [("#1", 1, "Milk", 1), ('A "B"', 1, "Milk", 1)]), f"{out}/annual.csv")
+    assert Path(out, "annual.csv").read_text().splitlines()[1:] == ["#1,1,Milk,1", '"A ""B""",1,Milk,1']
+
+
 def test_a_failed_write_leaves_the_published_file(spark, out):
     csv_tables.write_annual_csv(annual(spark, ANNUAL_ROWS), f"{out}/annual.csv")
     failing = annual(spark, ANNUAL_ROWS).withColumn("year", F.raise_error("broken").cast("int"))

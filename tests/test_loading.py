@@ -89,6 +89,12 @@ def test_imported_csv_tables_answer_questions(spark, tmp_path, out):
         loading.import_csv_tables(spark, str(tmp_path), out)
 
 
+def test_a_remark_may_span_lines_if_that_is_allowed(spark, tmp_path, out):
+    folder = csv_tables(tmp_path, honey=f'\ufeff{HEADER}\r\n2022,YEAR,7,"held\nback"\r\n')
+    imported = loading.import_csv_tables(spark, folder, out, line_breaks=True)
+    assert_rows(imported.select("value"), [("held\nback",)] + [("1,500",)] * 4)
+
+
 @pytest.mark.parametrize(
     ("coffee", "complaint"),
     [("Year,Period,State_ANSI,Amount\n", "lacks the columns Value"), (f"{HEADER}\n2022,YEAR,7,1,500\n", "FAILED_READ")],
