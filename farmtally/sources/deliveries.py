@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from farmtally.execution import tasks_for
+from farmtally.execution import broadcast_if_small, checkpoint, prefilter, tasks_for
 from farmtally.model import COMMODITIES
 from farmtally.operators import delivery_lines
 from farmtally.sources.files import Folder
@@ -44,7 +44,7 @@ def load_deliveries(store: Store, deliveries: DataFrame, progress: Mapping[str,
     """
     tasks = tasks_for(deliveries)
     if store.has(LEDGER):
-        deliveries = deliveries.join(store.read(LEDGER), ["file_id", "file_name"], "left_anti")
+        deliveries = _not_yet_loaded(deliveries, store.read(LEDGER))
     lines = delivery_lines.check_lines(deliveries, tasks).persist()
     try:
         tables = {
@@ -57,6 +57,14 @@ def load_deliveries(store: Store, deliveries: DataFrame, progress: Mapping[str,
         lines.unpersist()
 
 
+def _not_yet_loaded(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Compare keys alone first. So a few new files cause no shuffle of text, and a small batch none of the ledger."""
+    key = ["file_id", "file_name"]
+    offered = checkpoint(deliveries.select(*key))
+    fresh = offered.join(prefilter(ledger, offered), key, "left_anti")
+    return deliveries.join(broadcast_if_small(fresh), key, "left_semi")
+
+
 def _as_deliveries(files: DataFrame, inbox: Folder, commodity: str) -> DataFrame:
     name = F.substr(F.col("path"), F.lit(len(inbox.path) + 2))
     return files.select(
