@@ -18,7 +18,7 @@ from farmtally.operators.grid import PAGE_SIZE
 from farmtally.operators.ordering import sort_expressions
 
 # Equal selections are bundled among this many consecutive request numbers, which bounds a bundle's size.
-BUNDLE_SPAN = 100_000
+BUNDLE_SPAN = 5_000
 
 
 def with_chosen_commodities(requests: DataFrame) -> DataFrame:

@@ -119,5 +119,5 @@ def _requests(pick: random.Random) -> list[tuple]:
         years = (pick.choice([None, -9, 2000, 2015, 2022, 2**31 - 1]), pick.choice([None, 2007, 2015, 2022, 2030]))
         selection = (choices(names), choices([*COMMODITIES, None, "milk"]), years, grid())
         for copy in range(_usually(pick, 1, (2, 9), 0.2)):
-            rows.append(request(number + copy * 40_000 - 70, *selection, pick.choice(["view", "download"])))
+            rows.append(request(number + copy * 2_000 - 70, *selection, pick.choice(["view", "download"])))
     return rows
