@@ -10,6 +10,7 @@ from farmtally.operators import delivery_lines
 from farmtally.operators.facts import FACT_COLUMNS, clean_values, stack_reports, to_facts
 from farmtally.sources.csv_tables import read_production_csv, read_state_lookup
 from farmtally.sources.deliveries import FILE_FACTS, REJECTED_LINES, load_deliveries, read_inbox
+from farmtally.sources.files import folder_and_name
 from farmtally.sources.store import Store, Table
 from farmtally.sources.tables import LOOKUP_TABLE, Inputs, production_table
 
@@ -21,15 +22,20 @@ WORKING_COPIES = {commodity: Table(production_table(commodity)) for commodity in
 def import_csv_tables(spark: SparkSession, csv_dir: str, data_dir: str, line_breaks: bool = False) -> DataFrame:
     """Make a new data folder from ``state_lookup.csv``, ``milk_production.csv`` and so on, and return its reports.
 
-    Every header is checked before anything is written, and a table that exists already is never overwritten.
+    The folder appears whole or not at all, and one that exists already is refused.
     Allow ``line_breaks`` in quoted values only if there are some, since a file can then not be split among tasks.
     """
+    parent, folder_name = folder_and_name(spark, data_dir)
+    if parent.exists(folder_name):
+        raise FileExistsError(f"{data_dir} already exists")
     names = map(production_table, COMMODITIES)
     tables = {name: read_production_csv(spark, f"{csv_dir}/{name}.csv", line_breaks) for name in names}
     tables[LOOKUP_TABLE] = read_state_lookup(spark, f"{csv_dir}/{LOOKUP_TABLE}.csv")
-    inputs = Inputs(spark, data_dir)
-    run_together(spark, (partial(rows.write.parquet, inputs.path_of(name)) for name, rows in tables.items()))
-    return inputs.reports()
+    with parent.draft() as draft:
+        unfinished = Inputs(spark, parent.path_of(draft))
+        run_together(spark, (partial(rows.write.parquet, unfinished.path_of(name)) for name, rows in tables.items()))
+        parent.publish(draft, folder_name)
+    return Inputs(spark, data_dir).reports()
 
 
 def load_production_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

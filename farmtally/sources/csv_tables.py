@@ -1,6 +1,5 @@
 """Commodity tables, the state lookup, the consolidated table and extracts of it as CSV."""
 
-import posixpath
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farmtally.model import ANNUAL_COLUMNS, ANNUAL_HEADER, ANNUAL_KEY, ANNUAL_SCHEMA, REQUIRED_COLUMNS, STATE_SCHEMA
-from farmtally.sources.files import Folder
+from farmtally.sources.files import folder_and_name
 
 # The columns as the source's files name them. Only some commodities have a Domain.
 LOOKUP_HEADER = ("State", "State_ANSI")
@@ -55,8 +54,7 @@ def write_annual_csv(annual: DataFrame, path: str, order: Sequence[Column | str]
     One task writes the file. It has at most a line per state, year and commodity, however many reports
     stand behind it.
     """
-    parent, name = posixpath.split(str(path))
-    folder = Folder(annual.sparkSession, parent or ".")
+    folder, name = folder_and_name(annual.sparkSession, path)
     with folder.draft() as draft:
         _write(annual.repartition(1).sortWithinPartitions(*order), folder.path_of(draft))
         (written,) = (entry for entry in folder.names(draft) if entry.endswith(".csv"))

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system API, so they work wherever Spark can read and write."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -52,17 +53,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all. Fails if the name is taken."""
-        draft = self.reserve("_draft-")
-        stream = self._fs.create(self._child(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        with self.draft() as draft:
+            stream = self._fs.create(self._child(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name. Fails if the name is taken."""
         self._fs.mkdirs(self._child(name).getParent())
         if self.exists(name) or not self._fs.rename(self._child(draft), self._child(name)):
-            self.discard(draft)
-            raise FileExistsError(self.path_of(name))
-        self._reserved.remove(draft)
+            raise FileExistsError(f"{self.path_of(name)} already exists")
 
     def replace_file(self, draft: str, name: str) -> None:
         """Put a finished file in the place of ``name`` with a single rename."""
@@ -97,3 +100,9 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop.Path(self.path_of(name))
+
+
+def folder_and_name(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    """The folder that holds a path, and the path's name in it."""
+    parent, name = posixpath.split(str(path).rstrip("/"))
+    return Folder(spark, posixpath.join(parent or ".", "")), name

@@ -102,6 +102,7 @@ def test_a_remark_may_span_lines_if_that_is_allowed(spark, tmp_path, out):
 def test_a_broken_csv_table_is_not_imported(spark, tmp_path, out, coffee, complaint):
     with pytest.raises(Exception, match=complaint):
         loading.import_csv_tables(spark, csv_tables(tmp_path, coffee=coffee), out)
+    assert {path.suffix for path in tmp_path.iterdir()} == {".csv"}
 
 
 def test_the_lookup_is_read_despite_mark_crlf_and_missing_line_end(spark, tmp_path, out):
