@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 
 from farmtally.execution import checkpoint
 from farmtally.llm.arrays import text_slices
-from farmtally.llm.blocks import members_with_visitors
+from farmtally.llm.blocks import block_pairs
 from farmtally.llm.columns import bounded_sample, whole_text
 from farmtally.llm.components import DisjointSets, label_components, relabel
 from farmtally.llm.vantage_tree import BITS, Metric, ShardTree, close_pairs, forest_metrics, grow_shard_tree
@@ -26,8 +26,8 @@ MAX_SAMPLE = 1 << 19
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
-# A shard with more members or visitors than this is searched in several blocks.
-_BLOCK_ROWS = 1 << 21
+# A shard with more members and visitors than this is searched in pairs of blocks.
+_BLOCK_ROWS = 1 << 20
 
 
 def near_duplicate_groups(
@@ -113,7 +113,7 @@ def fingerprint_links(
     forest = [grow_shard_tree(sample, 1.5 * SAMPLE_PER_SHARD, own) for own in metrics]
 
     placed = distinct.mapInArrow(partial(_place, forest), "tree long, shard long, fingerprint long, is_member boolean")
-    by_shard = members_with_visitors(placed, ["tree", "shard"], "fingerprint", _BLOCK_ROWS, _BLOCK_ROWS)
+    by_shard = block_pairs(placed, ["tree", "shard"], "fingerprint", _BLOCK_ROWS)
     return by_shard.applyInArrow(lambda shard: _link_shard(shard, max_distance, metrics), "node long, other long")
 
 
