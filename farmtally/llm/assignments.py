@@ -62,18 +62,19 @@ def find_assignments(text: str) -> list[Assignment]:
     """The assignments in a text, in order. A name in a value stands for what was last assigned to it."""
     found: list[Assignment] = []
     constants: dict[str, int] = {}
-    read_through = 0
+    read_through = block_end = 0
     for operator in _OPERATOR.finditer(text):
         place, pattern = operator.start(), _TARGETS.get(operator[0][0], _USUAL_TARGET)
         if place < read_through or not (target := pattern.match(text, max(0, place - _TARGET_REACH), place)):
             continue
-        reader = _ValueReader(text, constants, Assignment(target["name"]))
+        reader = _ValueReader(text, constants, Assignment(target["name"]), block_end)
         if operator[0] == "+=":
             reader.use_constant(target["name"])
         opening = _BEFORE_VALUE.match(text, operator.end())
         read_through = reader.read(opening.end(), _JOINER_IN_BRACKETS if "(" in opening[0] else _JOINER)
         constants.update(dict.fromkeys(filter(None, (target["name"], opening["anchor"])), len(found)))
         found.append(reader.assignment)
+        block_end = reader.block_end
     return found
 
 
@@ -82,6 +83,8 @@ class _ValueReader:
     text: str
     constants: dict[str, int]
     assignment: Assignment
+    # Where the last indented block of text ends. No other block begins within it.
+    block_end: int
 
     def read(self, start: int, joiner: "regex.Pattern") -> int:
         """Read terms that are joined together, or else one bare word, and return where to look for more operators.
@@ -111,8 +114,9 @@ class _ValueReader:
     def _read_term(self, place: int) -> int | None:
         if term := _STRING.match(self.text, place):
             self._add_literal(*term.span(1), is_quoted=True)
-        elif term := _BLOCK.match(self.text, place):
+        elif place >= self.block_end and (term := _BLOCK.match(self.text, place)):
             self._add_literal(*term.span("lines"), is_quoted=True)
+            self.block_end = term.end()
         elif term := _CALL.match(self.text, place):
             # In a lookup such as getenv("NAME", "default"), only the default is a value.
             arguments = list(_QUOTED.finditer(self.text, *term.span("arguments"))) if term["arguments"] else []
