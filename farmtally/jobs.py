@@ -25,16 +25,24 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and next(iter(inspect.signature(function).parameters)) == "spark"
     }
-    return found | {stored_table.__name__: stored_table}
+    return found | {job.__name__: job for job in (stored_table, compact_table, expired_versions)}
 
 
 def stored_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
     """Read a table that a job keeps in its output folder, such as a quarantine, a ledger or a model's errors."""
-    tables = {each.name: each for module in _MODULES for each in vars(module).values() if isinstance(each, Table)}
-    tables |= {each.name: each for each in loading.WORKING_COPIES.values()}
-    if table not in tables:
-        raise ValueError(f"No job keeps a table {table!r}; choose from {', '.join(sorted(tables))}")
-    return Store(spark, output_dir).read(tables[table])
+    return Store(spark, output_dir).read(_table_named(table))
+
+
+def compact_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Rewrite a table that many runs or micro-batches have appended to as a few large files. Stop its job first."""
+    if _table_named(table).merge:
+        raise ValueError(f"{table} is already rewritten whenever it changes")
+    return Store(spark, output_dir).save(_table_named(table), stored_table(spark, output_dir, table))
+
+
+def expired_versions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The folders that earlier runs left and that no table or reader needs any more, for housekeeping to remove."""
+    return spark.createDataFrame([(path,) for path in Store(spark, output_dir).expired_paths()], "path string")
 
 
 def specifications() -> dict[str, str]:
@@ -56,3 +64,11 @@ def specifications() -> dict[str, str]:
         return from_job.sub(lambda found: f"FROM (\n{statement(found[1])})", files[name])
 
     return {name: f"{terms}SELECT * FROM (\n{statement(name)})" for name in sorted(files)}
+
+
+def _table_named(name: str) -> Table:
+    tables = {each.name: each for module in _MODULES for each in vars(module).values() if isinstance(each, Table)}
+    tables |= {each.name: each for each in loading.WORKING_COPIES.values()}
+    if name not in tables:
+        raise ValueError(f"No job keeps a table {name!r}; choose from {', '.join(sorted(tables))}")
+    return tables[name]

@@ -41,8 +41,8 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def size_in_bytes(self, name: str) -> int:
-        return self._fs.getContentSummary(self._child(name)).getLength()
+    def modified_millis(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getModificationTime()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -83,11 +83,13 @@ class Folder:
         self._reserved.add(name)
         return name
 
-    def discard(self, name: str) -> None:
-        """Remove an entry if this very object reserved it; leave anything else alone."""
-        if name in self._reserved:
-            self._fs.delete(self._child(name), True)
-            self._reserved.remove(name)
+    def discard(self, name: str) -> bool:
+        """Remove an entry if this very object reserved it, and say whether it did. Anything else is left alone."""
+        if name not in self._reserved:
+            return False
+        self._fs.delete(self._child(name), True)
+        self._reserved.remove(name)
+        return True
 
     @contextmanager
     def draft(self) -> Iterator[str]:

@@ -1,14 +1,16 @@
 """Parquet tables that change together or not at all.
 
-Spark writes every change to a new folder, a *part*. A small numbered JSON file then lists the parts that
+Spark writes every change to a new folder. A small numbered JSON file then lists the folders, or *parts*, that
 make up each table, and how far each job has come. Until that file exists readers see the old tables, so a
 job can be stopped anywhere and run again. A store takes one writer at a time.
+
+Parts lie under ``<table>/_versions``. Parquet readers skip such a name, so they can't add versions together.
 """
 
 import json
 import logging
-from collections import deque
-from collections.abc import Callable, Mapping
+import time
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,29 +21,27 @@ from pyspark.sql.types import StructType
 from farmtally.execution import output_folder, run_together
 from farmtally.sources.files import Folder
 
-# Parts this small are rewritten along with new rows instead of getting another beside them.
-SMALL_PART_BYTES = 4 << 20
-# Newer parts up to this size have their keys broadcast, which spares the oldest part a shuffle.
-BROADCAST_BYTES = 8 << 20
-# Readers have this many commits to finish with a superseded part before its writer removes it.
-GRACE_COMMITS = 20
+# The session setting that says how long readers have to finish with a superseded part, and its default.
+GRACE_SETTING, GRACE_SECONDS = "spark.farmtally.graceSeconds", 3_600
+# Numbers that are this far apart share a slice, so that mistyped years can't make ever more folders.
+SLICES = 128
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table.
+    """A stored table. One that is only ever replaced can be laid out in folders, by ``partition_by``.
 
     One that takes upserts has a ``merge`` that reduces any rows to one per key, with the same result however
-    the rows are ordered or batched. Naming the ``key``, which must then be free of nulls, makes reading a large
-    table cheaper.
+    the rows are ordered or batched. If it is ``sliced_by`` a whole-number column of its key, which must then be
+    free of nulls, an upsert rewrites only the slices that it touches.
     """
 
     name: str
     partition_by: tuple[str, ...] = ()
-    key: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    sliced_by: str | None = None
 
 
 Changes = Mapping[Table, DataFrame] | None
@@ -53,10 +53,9 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, output_folder(spark, path))
-        self._state = {"number": 0, "tables": {}, "progress": {}}
-        self._superseded: deque[set[str]] = deque()
+        self._state = {"number": 0, "tables": {}, "progress": {}, "superseded": {}}
         if latest := self.folder.last_name("_commits"):
-            self._state = json.loads(self.folder.read_text(f"_commits/{latest}"))
+            self._state |= json.loads(self.folder.read_text(f"_commits/{latest}"))
 
     def has(self, table: Table) -> bool:
         return table.name in self._state["tables"]
@@ -65,19 +64,13 @@ class Store:
         """What the latest commit that mentioned ``name`` recorded for it."""
         return self._state["progress"].get(name, default)
 
+    def paths(self, table: Table) -> list[str]:
+        """The Parquet folders that hold exactly a table's current rows."""
+        return [self.folder.path_of(part) for part in self._entry(table)["parts"]]
+
     def read(self, table: Table) -> DataFrame:
-        """A table's current rows."""
-        if not self.has(table):
-            raise FileNotFoundError(f"No table {table.name} has been committed in {self.folder.path}")
-        oldest, *newer = self._parts(table)
-        if table.merge is None or not newer:
-            return self._scan(table, [oldest, *newer])
-        if not table.key or _bytes(newer) > BROADCAST_BYTES:
-            return table.merge(self._scan(table, [oldest, *newer]))
-        base, changes = self._scan(table, [oldest]), self._scan(table, newer)
-        keys = F.broadcast(changes.select(*table.key))
-        changed = table.merge(changes.unionByName(base.join(keys, list(table.key), "left_semi")))
-        return changed.unionByName(base.join(keys, list(table.key), "left_anti"))
+        """A table's current rows, by a plain scan."""
+        return self._scan(table, self._entry(table)["parts"])
 
     def commit(
         self,
@@ -85,72 +78,79 @@ class Store:
         append: Changes = None,
         upsert: Changes = None,
         progress: Mapping[str, object] | None = None,
+        emptied: Iterable[Table] = (),
     ) -> None:
-        """Write all the changes side by side, then make them and the progress visible in one step."""
-        writes = [(table, rows, []) for table, rows in (replace or {}).items()]
-        writes += [(table, *self._append(table, rows)) for table, rows in (append or {}).items()]
-        writes += [(table, *self._upsert(table, rows)) for table, rows in (upsert or {}).items()]
-        written = run_together(self.spark, (partial(self._write, *write) for write in writes))
+        """Write all the changes side by side, then make them and the progress visible in one step.
+
+        The ``emptied`` tables lose their earlier rows in that same step.
+        """
+        tables = self._state["tables"] | {t.name: self._entry(t) | {"parts": []} for t in emptied if self.has(t)}
+        parts = {name: entry["parts"] for name, entry in tables.items()}
+        writes = [partial(self._add, table, rows, []) for table, rows in (replace or {}).items()]
+        for write, changes in ((self._add, append), (self._upsert, upsert)):
+            writes += [partial(write, table, changes[table], parts.get(table.name, [])) for table in changes or ()]
+        written = dict(run_together(self.spark, writes))
+        tables |= written
+
+        removed = {name for name in self._expired() if self.folder.discard(name)}
+        superseded = {name: since for name, since in self._state["superseded"].items() if name not in removed}
+        superseded |= dict.fromkeys(_versions(self._state["tables"]) - _versions(tables), time.time())
         state = {
             "number": self._state["number"] + 1,
-            "tables": self._state["tables"] | dict(written),
+            "tables": tables,
             "progress": self._state["progress"] | dict(progress or {}),
+            "superseded": superseded,
         }
         self.folder.create_text(f"_commits/{state['number']:010d}.json", json.dumps(state))
-        _log.info("Commit %d in %s: %s", state["number"], self.folder.path, ", ".join(dict(written)))
-        self._superseded.append(_part_names(self._state) - _part_names(state))
+        _log.info("Commit %d in %s: %s", state["number"], self.folder.path, ", ".join(written))
         self._state = state
-        if len(self._superseded) > GRACE_COMMITS:
-            for name in self._superseded.popleft():
-                self.folder.discard(name)
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
         self.commit(replace={table: rows})
         return self.read(table)
 
-    def unused_parts(self) -> list[str]:
-        """Folders that the latest commit doesn't need, left by earlier or stopped runs, for housekeeping."""
-        found = {f"{table}/{part}" for table in self._state["tables"] for part in self.folder.names(table)}
-        return [self.folder.path_of(name) for name in sorted(found - _part_names(self._state))]
-
-    def _parts(self, table: Table) -> list[dict]:
-        return self._state["tables"][table.name]["parts"] if self.has(table) else []
-
-    def _scan(self, table: Table, parts: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(self._state["tables"][table.name]["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path_of(table.name))
-        return reader.parquet(*(self.folder.path_of(part["name"]) for part in parts)).select(*schema.names)
-
-    def _append(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[dict]]:
-        """The rows to write and the parts that stay. A small last part is taken in, so tiny parts don't pile up."""
-        parts = self._parts(table)
-        if parts and parts[-1]["bytes"] <= SMALL_PART_BYTES:
-            return rows.unionByName(self._scan(table, parts[-1:])), parts[:-1]
-        return rows, parts
+    def expired_paths(self) -> list[str]:
+        """Folders that no table has used for the grace time. A writer removes only those that it made itself."""
+        return [self.folder.path_of(name) for name in self._expired() if self.folder.exists(name)]
 
-    def _upsert(self, table: Table, changes: DataFrame) -> tuple[DataFrame, list[dict]]:
-        """Merge changes with the newest parts; return the rows to write and the parts that stay.
+    def _expired(self) -> list[str]:
+        before = time.time() - float(self.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS)))
+        return sorted(name for name, since in self._state["superseded"].items() if since <= before)
 
-        A part is rewritten once the parts after it outweigh it. That keeps both the number of parts and
-        the times a row is rewritten logarithmic in the table's size.
-        """
-        parts = self._parts(table)
-        for place, part in enumerate(parts):
-            if part["bytes"] <= max(SMALL_PART_BYTES, _bytes(parts[place + 1 :])):
-                return table.merge(changes.unionByName(self._scan(table, parts[place:]))), parts[:place]
-        return table.merge(changes), parts
-
-    def _write(self, table: Table, rows: DataFrame, kept: list[dict]) -> tuple[str, dict]:
-        name = self.folder.reserve(f"{table.name}/part={self._state['number'] + 1:06d}_")
-        rows.write.partitionBy(*table.partition_by).parquet(self.folder.path_of(name))
-        part = {"name": name, "bytes": self.folder.size_in_bytes(name)}
-        return table.name, {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}
-
-
-def _bytes(parts: list[dict]) -> int:
-    return sum(part["bytes"] for part in parts)
-
-
-def _part_names(state: dict) -> set[str]:
-    return {part["name"] for table in state["tables"].values() for part in table["parts"]}
+    def _entry(self, table: Table) -> dict:
+        if not self.has(table):
+            raise FileNotFoundError(f"No table {table.name} has been committed in {self.folder.path}")
+        return self._state["tables"][table.name]
+
+    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(table)["schema"])
+        return self.spark.read.schema(schema).parquet(*map(self.folder.path_of, parts)).select(*schema.names)
+
+    def _add(self, table: Table, rows: DataFrame, parts: list[str]) -> tuple[str, dict]:
+        version = self._write(table, rows, *table.partition_by)
+        return table.name, {"schema": rows.schema.jsonValue(), "parts": [*parts, version]}
+
+    def _upsert(self, table: Table, changes: DataFrame, parts: list[str]) -> tuple[str, dict]:
+        def merged(touched: list[str]) -> DataFrame:
+            return table.merge(changes.unionByName(self._scan(table, touched)) if touched else changes)
+
+        if table.sliced_by is None:
+            return self._add(table, merged(parts), [])
+        slice_no = F.pmod(table.sliced_by, F.lit(SLICES))
+        changed = changes.select(slice_no).distinct().take(SLICES) if parts else []
+        touched = [part for part in parts if part.endswith(tuple(f"/slice={number}" for (number,) in changed))]
+        rows = merged(touched)
+        by_slice = rows.withColumn("slice", slice_no).hint("rebalance", "slice").sortWithinPartitions("slice")
+        version = self._write(table, by_slice, "slice")
+        new = [f"{version}/{name}" for name in self.folder.names(version) if name.startswith("slice=")]
+        return table.name, {"schema": rows.schema.jsonValue(), "parts": sorted({*parts, *new} - set(touched))}
+
+    def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
+        version = self.folder.reserve(f"{table.name}/_versions/{self._state['number'] + 1:06d}-")
+        rows.write.partitionBy(*partition_by).parquet(self.folder.path_of(version))
+        return version
+
+
+def _versions(tables: dict) -> set[str]:
+    return {part.partition("/slice=")[0] for entry in tables.values() for part in entry["parts"]}

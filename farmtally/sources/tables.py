@@ -1,8 +1,8 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``, under one data folder."""
+"""The input tables of a data folder: a Parquet file or folder named ``<table>.parquet`` each, or imported tables."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,12 @@ from farmtally.execution import run_together
 from farmtally.operators.consolidation import consolidate
 from farmtally.operators.facts import stack_reports, to_facts
 from farmtally.sources.csv_tables import read_annual_csv
+from farmtally.sources.store import Store, Table
 
 LOOKUP_TABLE = "state_lookup"
+REVISIONS_TABLE = "production_revisions"
+# A data folder that was filled by imports is a store, and counts them under this name.
+IMPORT_COUNT = "import_no"
 
 
 def production_table(commodity: str) -> str:
@@ -22,6 +26,9 @@ def production_table(commodity: str) -> str:
     return f"{commodity.lower()}_production"
 
 
+REPORT_TABLES = tuple(map(production_table, model.COMMODITIES))
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Lazy frames over a data folder. Schemas are declared, so building a plan starts no Spark job."""
@@ -29,15 +36,28 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
-    def reports(self, commodities: Sequence[str] = model.COMMODITIES) -> DataFrame:
-        """The raw reports of the commodities in one frame, each row labelled with its commodity."""
-        return stack_reports({c: self._read(production_table(c), model.REPORT_SCHEMA) for c in commodities})
+    @cached_property
+    def imports(self) -> Store | None:
+        """The store behind a data folder that was filled by imports."""
+        store = Store(self.spark, self.data_dir)
+        return store if store.progress(IMPORT_COUNT) else None
+
+    def commodities(self) -> list[str]:
+        """All five, unless only some have been imported so far."""
+        return [c for c in model.COMMODITIES if not self.imports or self.imports.has(Table(production_table(c)))]
+
+    def reports(self, commodities: Sequence[str] = ()) -> DataFrame:
+        """The raw reports of some commodities, or of all there are, each row labelled with its commodity."""
+        tables = {c: self._read(production_table(c), model.REPORT_SCHEMA) for c in commodities or self.commodities()}
+        if not tables:
+            return self.spark.createDataFrame([], f"commodity string, {model.REPORT_SCHEMA}")
+        return stack_reports(tables)
 
-    def facts(self, commodities: Sequence[str] = model.COMMODITIES) -> DataFrame:
+    def facts(self, commodities: Sequence[str] = ()) -> DataFrame:
         """The reports with their values read as numbers."""
         return to_facts(self.reports(commodities))
 
-    def annual(self, commodities: Sequence[str] = model.COMMODITIES) -> DataFrame:
+    def annual(self, commodities: Sequence[str] = ()) -> DataFrame:
         """The consolidated table, computed from the reports."""
         return consolidate(self.facts(commodities), self.states())
 
@@ -48,7 +68,7 @@ class Inputs:
         return self._read("production_files", model.DELIVERY_SCHEMA)
 
     def revisions(self) -> DataFrame:
-        return self._read("production_revisions", model.REVISION_SCHEMA)
+        return self._read(REVISIONS_TABLE, model.REVISION_SCHEMA)
 
     def requests(self) -> DataFrame:
         return self._read("dashboard_requests", model.REQUEST_SCHEMA)
@@ -63,14 +83,15 @@ class Inputs:
         return table
 
     def whole_tables(self) -> dict[str, DataFrame]:
-        opened = run_together(self.spark, (partial(self.whole_table, commodity) for commodity in model.COMMODITIES))
-        return dict(zip(model.COMMODITIES, opened))
+        if not (commodities := self.commodities()):
+            raise FileNotFoundError(f"No commodity has been imported into {self.data_dir}")
+        return dict(zip(commodities, run_together(self.spark, (partial(self.whole_table, c) for c in commodities))))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path_of(name))
 
     def path_of(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        return self.imports.paths(Table(name))[0] if self.imports else f"{self.data_dir}/{name}.parquet"
 
 
 def consolidated(spark: SparkSession, source: str) -> DataFrame:

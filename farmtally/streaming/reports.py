@@ -1,7 +1,7 @@
 """Streams that keep a row per file, report or site year.
 
 Such rows grow with the data and never expire, so they are not held in Spark's state store. The stored table
-is the only state: each micro-batch is reduced to a row per key and merged into it.
+is the only state: each micro-batch is merged into the years that it touches.
 """
 
 from functools import partial
@@ -16,9 +16,9 @@ from farmtally.sources.deliveries import LEDGER, load_deliveries, read_inbox
 from farmtally.sources.store import Store, Table
 from farmtally.streaming.runner import FILES_PER_BATCH, StreamInputs, file_stream, run_stream
 
-LATEST_MILK = Table("latest_milk_reports", key=REPORT_KEY, merge=revisions.newest_versions)
-REVISED_FIGURES = Table("revised_figures", key=REPORT_KEY, merge=revisions.newest_versions)
-YEAR_COMPLETION = Table("year_completion", key=("site_id", "year"), merge=coverage.year_completion)
+LATEST_MILK = Table("latest_milk_reports", merge=revisions.newest_versions, sliced_by="year")
+REVISED_FIGURES = Table("revised_figures", merge=revisions.newest_versions, sliced_by="year")
+YEAR_COMPLETION = Table("year_completion", merge=coverage.year_completion, sliced_by="year")
 
 
 def stream_load_files(

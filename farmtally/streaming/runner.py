@@ -1,12 +1,10 @@
 """Reading the input tables as streams, and writing each micro-batch to a store exactly once."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from farmtally.sources.store import Store
 from farmtally.sources.tables import Inputs
@@ -19,7 +17,7 @@ STATE_PARTITIONS = 4
 # Writes a micro-batch to the store in one commit that includes the given progress.
 BatchWriter = Callable[[DataFrame, Mapping[str, int]], None]
 
-_CHANGING_SETTINGS = threading.Lock()
+_running: list[StreamingQuery] = []
 
 
 @dataclass(frozen=True)
@@ -29,6 +27,8 @@ class StreamInputs(Inputs):
     files_per_batch: int = FILES_PER_BATCH
 
     def _read(self, name: str, schema: str) -> DataFrame:
+        if self.imports:
+            raise ValueError(f"The tables in {self.data_dir} are replaced by imports; a stream needs files to be added")
         # A file stream refuses a path to a single file, but takes a pattern that matches a file or a folder.
         pattern = f"{self.data_dir}/{{{name}.parquet}}"
         return file_stream(self.spark, self.files_per_batch).schema(schema).parquet(pattern)
@@ -39,6 +39,15 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
+def session_for_totals(spark: SparkSession) -> SparkSession:
+    """A session of its own for a stream of running totals, so that its few partitions affect no other job."""
+    session, settings = spark.newSession(), spark.conf.getAll | {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+    for name, value in settings.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session
+
+
 def run_stream(
     name: str, stream: DataFrame, store: Store, write: BatchWriter, every: str | None, stateful: bool = False
 ) -> None:
@@ -64,22 +73,18 @@ def run_stream(
         .option("checkpointLocation", store.folder.path_of(f"_checkpoints/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _shuffle_partitions(stream.sparkSession, STATE_PARTITIONS) if stateful else nullcontext():
-        query = writer.start()
+    query = writer.start()
+    _running.append(query)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+        _running.remove(query)
+    if store.progress(name) is None:
+        # No file has come yet. An empty batch makes the tables, with their columns.
+        write(store.spark.createDataFrame([], stream.schema), {name: -1})
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the change need last no longer than that."""
-    setting = "spark.sql.shuffle.partitions"
-    with _CHANGING_SETTINGS:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, count)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)
+def running_streams() -> list[StreamingQuery]:
+    """The streams that jobs are running in this process, in whatever session, to watch or stop them."""
+    return list(_running)

@@ -10,7 +10,7 @@ from farmtally.model import ANNUAL_KEY, MONTHS
 from farmtally.operators.consolidation import counts_toward_year, name_states
 from farmtally.plans.questions import CHEESE_THRESHOLD
 from farmtally.sources.store import Store, Table
-from farmtally.streaming.runner import FILES_PER_BATCH, StreamInputs, run_stream
+from farmtally.streaming.runner import FILES_PER_BATCH, StreamInputs, run_stream, session_for_totals
 
 # A monthly report is late from this many calendar months after its month.
 LATE_AFTER_MONTHS = 3
@@ -39,7 +39,7 @@ def stream_consolidate_annual(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the consolidated table current while reports of all five commodities stream in, however late."""
-    inputs, store = StreamInputs(spark, data_dir, files_per_batch), Store(spark, output_dir)
+    inputs, store = StreamInputs(session_for_totals(spark), data_dir, files_per_batch), Store(spark, output_dir)
     totals = (
         inputs.facts()
         .where(counts_toward_year())
@@ -71,7 +71,7 @@ def stream_cheese_threshold_alerts(
     An alert is stored in the batch that takes its sum past the threshold, and is withdrawn if a negative
     amount takes the sum back.
     """
-    inputs, store = StreamInputs(spark, data_dir, files_per_batch), Store(spark, output_dir)
+    inputs, store = StreamInputs(session_for_totals(spark), data_dir, files_per_batch), Store(spark, output_dir)
     sums = (
         inputs.facts(["Cheese"])
         .where(F.col("year").isNotNull() & F.col("period").isin(*MONTHS))
@@ -98,7 +98,7 @@ def stream_intake_monitor(
     every: str | None = None,
 ) -> DataFrame:
     """Watch each commodity's weekly intake for volume, late reports, missing codes and unusable values."""
-    inputs, store = StreamInputs(spark, data_dir, files_per_batch), Store(spark, output_dir)
+    inputs, store = StreamInputs(session_for_totals(spark), data_dir, files_per_batch), Store(spark, output_dir)
     delay = periods.months_late(F.col("year"), F.col("period"), F.col("received_at"))
     weeks = (
         inputs.facts()

@@ -3,14 +3,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from farmtally.sources import store as store_module
+from farmtally import jobs
+from farmtally.sources.deliveries import LEDGER
 from farmtally.sources.files import Folder
-from farmtally.sources.store import Store, Table
+from farmtally.sources.store import GRACE_SETTING, SLICES, Store, Table
 from tests.building import frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
-PLAIN, OTHER = Table("plain"), Table("other", partition_by=("key",))
-HIGHEST = Table("highest", key=("key",), merge=lambda rows: rows.groupBy("key").agg(F.max("n").alias("n")))
+PLAIN, OTHER = Table("plain"), Table("other")
+HIGHEST = Table("highest", merge=lambda rows: rows.groupBy("key").agg(F.max("n").alias("n")), sliced_by="key")
 
 
 def pairs(spark, *rows):
@@ -50,34 +51,65 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, out):
     assert_rows(Store(spark, out).read(PLAIN), [(1, 1)])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_small_upserts_leave_a_large_table_unwritten(spark, out, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(store_module, "SMALL_PART_BYTES", 0)
-    monkeypatch.setattr(store_module, "BROADCAST_BYTES", broadcast_bytes)
-    store, expected = Store(spark, out), {key: 5 for key in range(5_000)}
-    store.commit(upsert={HIGHEST: pairs(spark, *expected.items())})
-    base_files = set(store.read(HIGHEST).inputFiles())
+def test_an_upsert_rewrites_only_the_slices_it_touches_and_is_read_by_a_plain_scan(spark, out):
+    store = Store(spark, out)
+    store.commit(upsert={HIGHEST: pairs(spark, (1, 5), (2, 5), (2 + SLICES, 5), (12, 5), (-1, 5))})
+    before = set(store.read(HIGHEST).inputFiles())
+    store.commit(upsert={HIGHEST: pairs(spark, (2, 9), (2, 7), (-1, 1), (3, 0))})
+    store.commit(upsert={HIGHEST: pairs(spark)})
+
+    stored = Store(spark, out).read(HIGHEST)
+    assert_rows(stored, [(1, 5), (2, 9), (2 + SLICES, 5), (12, 5), (-1, 5), (3, 0)])
+    assert sorted(file.split("/")[-2] for file in before & set(stored.inputFiles())) == ["slice=1", "slice=12"]
+    assert not any(step in plan_of(stored) for step in ("Exchange", "Aggregate", "Join"))
+
+
+def test_a_table_can_be_emptied_and_refilled_in_one_commit(spark, out):
+    store = Store(spark, out)
+    store.commit(upsert={HIGHEST: pairs(spark, (1, 5), (2, 5))}, append={PLAIN: pairs(spark, (1, 1))})
+    store.commit(upsert={HIGHEST: pairs(spark, (1, 0))}, emptied=(HIGHEST, PLAIN, OTHER))
+    assert_rows(store.read(HIGHEST), [(1, 0)])
+    assert_rows(store.read(PLAIN), [])
 
-    for batch in range(6):
-        changes = [(batch, 9), (100, batch + 3), (200, 1), (-batch - 1, 0)]
-        store.commit(upsert={HIGHEST: pairs(spark, *changes)})
-        expected |= {key: max(n, expected.get(key, n)) for key, n in changes}
 
-    assert_rows(store.read(HIGHEST), list(expected.items()))
-    files = set(store.read(HIGHEST).inputFiles())
-    assert base_files < files and len(files) <= 4
+@pytest.fixture
+def end_grace(spark):
+    yield lambda: spark.conf.set(GRACE_SETTING, 0)
+    spark.conf.unset(GRACE_SETTING)
 
 
-def test_a_writer_removes_only_its_own_superseded_parts(spark, out, monkeypatch):
-    monkeypatch.setattr(store_module, "GRACE_COMMITS", 1)
+def test_superseded_parts_go_by_age_and_a_writer_removes_only_its_own(spark, out, end_grace):
+    def versions() -> list[int]:
+        return sorted(int(part.name[:6]) for part in Path(out, "plain", "_versions").iterdir())
+
     Store(spark, out).commit(replace={PLAIN: pairs(spark, (0, 0))})
     store = Store(spark, out)
-    for n in range(4):
+    (earlier_run,) = store.paths(PLAIN)
+    for n in range(3):
         store.commit(replace={PLAIN: pairs(spark, (n, n))})
+    for _ in range(30):
+        store.commit()
+    assert versions() == [1, 2, 3, 4] and store.expired_paths() == []
+
+    end_grace()
+    store.commit()
+    assert versions() == [1, 4]
+    assert_rows(jobs.expired_versions(spark, out), [(earlier_run,)])
+
+
+def test_a_plain_parquet_reader_cannot_add_versions_together(spark, out):
+    for _ in range(3):
+        Store(spark, out).commit(replace={PLAIN: pairs(spark, (1, 1))})
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.option("recursiveFileLookup", True).parquet(f"{out}/plain")
+    assert_rows(spark.read.parquet(*Store(spark, out).paths(PLAIN)), [(1, 1)])
+
 
-    kept = sorted(part.name[:11] for part in Path(out, "plain").iterdir())
-    assert kept == ["part=000001", "part=000004", "part=000005"]
-    assert len(store.unused_parts()) == 2
+def test_appended_parts_can_be_compacted(spark, out):
+    for n in range(3):
+        Store(spark, out).commit(append={LEDGER: pairs(spark, (n, n))})
+    assert_rows(jobs.compact_table(spark, out, LEDGER.name), [(0, 0), (1, 1), (2, 2)])
+    assert len(Store(spark, out).paths(LEDGER)) == 1
 
 
 def test_a_folder_never_discards_what_it_did_not_make(spark, tmp_path):

@@ -1,30 +1,29 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from farmtally.jobs import all_jobs, specifications
 from farmtally.operators import revisions
 from farmtally.plans.loading import load_inbox
 from farmtally.plans.revisions import INVALID_REVISIONS, KEYLESS_REPORTS
-from farmtally.sources import store as store_module
 from farmtally.sources.deliveries import FILE_FACTS, REJECTED_LINES
 from farmtally.sources.store import Store
 from farmtally.sources.tables import Inputs
-from farmtally.streaming import reports, totals
+from farmtally.streaming import reports, runner, totals
 from tests.awkward import awkward_tables
 from tests.building import add_rows, data_folder, report, revision
 from tests.comparing import assert_rows, assert_same_table, query, rows_of
 
 SPECIFICATIONS = specifications()
+STREAMS = [name for name in SPECIFICATIONS if name.startswith("stream_")]
 
 
-@pytest.mark.parametrize("name", [name for name in SPECIFICATIONS if name.startswith("stream_")])
-def test_small_batches_stops_and_replays_do_not_change_the_result(
-    spark, tmp_path, out, stopped_at_commit, monkeypatch, name
-):
-    monkeypatch.setattr(store_module, "SMALL_PART_BYTES", 0)
+@pytest.mark.parametrize("name", STREAMS)
+def test_small_batches_stops_and_replays_do_not_change_the_result(spark, tmp_path, out, stopped_at_commit, name):
     job, tables = all_jobs()[name], awkward_tables()
     states = tables.pop("states")
     thirds = [{table: rows[start::3] for table, rows in tables.items()} for start in range(3)]
@@ -84,7 +83,35 @@ def test_an_alert_follows_its_sum_across_the_threshold(spark, tmp_path, out):
         add_rows(data, cheese=[report(2023, "APR", value)])
         stored = totals.stream_cheese_threshold_alerts(spark, data, out, threshold=10)
         assert_rows(stored, [("ALDER", 2023, "APR", *alert) for alert in alerts])
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_stream_of_totals_leaves_the_callers_session_alone(spark, tmp_path, out, monkeypatch):
+    start, seen = DataStreamWriter.start, []
+
+    def watched_start(writer: DataStreamWriter):
+        for session in (spark, writer._spark):
+            seen.append([session.conf.get(f"spark.sql.{name}") for name in ("shuffle.partitions", "session.timeZone")])
+        return start(writer)
+
+    monkeypatch.setattr(DataStreamWriter, "start", watched_start)
+    totals.stream_intake_monitor(spark, data_folder(tmp_path), out)
+    assert seen == [["8", "America/Sao_Paulo"], [str(runner.STATE_PARTITIONS), "America/Sao_Paulo"]]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_without_files_yet_gives_an_empty_table(spark, tmp_path, out, name):
+    data = data_folder(tmp_path)
+    expected = query(data, SPECIFICATIONS[name])
+    for file in Path(data).glob("*production*/*.parquet"):
+        file.unlink()
+    assert_same_table(all_jobs()[name](spark, data, out).toArrow(), expected)
+
+
+def test_an_inbox_stream_can_start_before_its_first_file(spark, tmp_path, out):
+    (tmp_path / "milk").mkdir()
+    assert_rows(reports.stream_load_inbox(spark, str(tmp_path), out), [])
+    (tmp_path / "milk" / "a.csv").write_text("Year,Period,State_ANSI,Value\n2020,JAN,1,5\n")
+    assert_rows(reports.stream_load_inbox(spark, str(tmp_path), out).select("total"), [(5,)])
 
 
 def test_a_running_stream_takes_up_new_files(spark, tmp_path, out):
@@ -105,7 +132,7 @@ def test_a_running_stream_takes_up_new_files(spark, tmp_path, out):
             add_rows(data, honey=[report(2020, "YEAR", 2)])
             wait_for_total(3)
         finally:
-            for stream in spark.streams.active:
+            for stream in runner.running_streams():
                 stream.processAllAvailable()
                 stream.stop()
     assert running.result().count() == 1
