@@ -1,43 +1,54 @@
 """Jobs that load delivered files and clean the stored tables."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farmtally.execution import run_together
 from farmtally.model import COMMODITIES
 from farmtally.operators import delivery_lines
 from farmtally.operators.facts import FACT_COLUMNS, clean_values, stack_reports, to_facts
 from farmtally.sources.csv_tables import read_production_csv, read_state_lookup
 from farmtally.sources.deliveries import FILE_FACTS, REJECTED_LINES, load_deliveries, read_inbox
-from farmtally.sources.files import folder_and_name
+from farmtally.sources.files import Folder
 from farmtally.sources.store import Store, Table
-from farmtally.sources.tables import LOOKUP_TABLE, Inputs, production_table
+from farmtally.sources.tables import IMPORT_COUNT, LOOKUP_TABLE, REPORT_TABLES, Inputs, production_table
 
 STATE_LOOKUP = Table(LOOKUP_TABLE)
 FACTS = Table("facts", partition_by=("commodity",))
 WORKING_COPIES = {commodity: Table(production_table(commodity)) for commodity in COMMODITIES}
 
+_log = logging.getLogger(__name__)
 
-def import_csv_tables(spark: SparkSession, csv_dir: str, data_dir: str, line_breaks: bool = False) -> DataFrame:
-    """Make a new data folder from ``state_lookup.csv``, ``milk_production.csv`` and so on, and return its reports.
 
-    The folder appears whole or not at all, and one that exists already is refused.
-    Allow ``line_breaks`` in quoted values only if there are some, since a file can then not be split among tasks.
+def import_csv_tables(spark: SparkSession, csv_dir: str, data_dir: str, line_breaks: bool = True) -> DataFrame:
+    """Import any of ``state_lookup.csv``, ``milk_production.csv`` and so on, and return the data folder's reports.
+
+    Each delivered table replaces the stored one, all of them in one step, and the others stay as they are. A data
+    folder that holds plain Parquet tables is refused. Without ``line_breaks`` in values, files are read faster.
     """
-    parent, folder_name = folder_and_name(spark, data_dir)
-    if parent.exists(folder_name):
-        raise FileExistsError(f"{data_dir} already exists")
-    names = map(production_table, COMMODITIES)
-    tables = {name: read_production_csv(spark, f"{csv_dir}/{name}.csv", line_breaks) for name in names}
-    tables[LOOKUP_TABLE] = read_state_lookup(spark, f"{csv_dir}/{LOOKUP_TABLE}.csv")
-    with parent.draft() as draft:
-        unfinished = Inputs(spark, parent.path_of(draft))
-        run_together(spark, (partial(rows.write.parquet, unfinished.path_of(name)) for name, rows in tables.items()))
-        parent.publish(draft, folder_name)
+    delivery, store = Folder(spark, csv_dir), Store(spark, data_dir)
+    if any(store.folder.exists(f"{name}.parquet") for name in (LOOKUP_TABLE, *REPORT_TABLES)):
+        raise FileExistsError(f"{data_dir} holds tables that weren't imported")
+    readers = dict.fromkeys(REPORT_TABLES, partial(read_production_csv, line_breaks=line_breaks))
+    tables = {
+        Table(name): read(spark, delivery.path_of(f"{name}.csv"))
+        for name, read in (readers | {LOOKUP_TABLE: read_state_lookup}).items()
+        if delivery.exists(f"{name}.csv")
+    }
+    if not tables:
+        raise FileNotFoundError(f"{csv_dir} has no CSV file named after a table")
+    store.commit(replace=tables, progress={IMPORT_COUNT: store.progress(IMPORT_COUNT, 0) + 1})
+    if absent := _absent_commodities(spark, data_dir):
+        _log.warning("Still absent from %s: %s", data_dir, ", ".join(absent))
     return Inputs(spark, data_dir).reports()
 
 
+def absent_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commodities that haven't been imported into a data folder yet, and that its totals therefore lack."""
+    return spark.createDataFrame([(name,) for name in _absent_commodities(spark, data_dir)], "commodity string")
+
+
 def load_production_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV files, whatever their layout, into one typed fact table.
 
@@ -89,3 +100,8 @@ def build_production_facts(
     """Stack the five raw tables into one typed fact table, stored by commodity, that marks withheld values."""
     facts = to_facts(stack_reports(Inputs(spark, data_dir).whole_tables()), withheld_as_zero)
     return Store(spark, output_dir).save(FACTS, facts.select(*FACT_COLUMNS))
+
+
+def _absent_commodities(spark: SparkSession, data_dir: str) -> list[str]:
+    stored = Inputs(spark, data_dir).commodities()
+    return [commodity for commodity in COMMODITIES if commodity not in stored]

@@ -1,19 +1,20 @@
 """Commodity tables, the state lookup, the consolidated table and extracts of it as CSV."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farmtally.model import ANNUAL_COLUMNS, ANNUAL_HEADER, ANNUAL_KEY, ANNUAL_SCHEMA, REQUIRED_COLUMNS, STATE_SCHEMA
+from farmtally.sources.csv_records import read_records
 from farmtally.sources.files import folder_and_name
 
-# The columns as the source's files name them. Only some commodities have a Domain.
 LOOKUP_HEADER = ("State", "State_ANSI")
-PRODUCTION_HEADER = ("Year", "Period", "Geo_Level", "State_ANSI", "Commodity_ID", "Domain", "Value")
+# Every column that a commodity's file may have. A header names them in any case, as in Year and State_ANSI.
 _PRODUCTION_SCHEMA = (
-    "year int, period string, geo_level string, state_ansi bigint, commodity_id bigint, domain string, value string"
+    "year int, period string, geo_level string, state_ansi bigint, commodity_id bigint, domain string, value string, "
+    "site_id bigint, received_at timestamp_ntz"
 )
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -21,17 +22,29 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 _STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0null\0"}
 
 
-def read_production_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+def read_production_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a commodity's whole table, of any size, from a CSV file or a folder of files with one layout.
 
-    Values stay text. The figures are a state's, so ``site_id`` is null; ``received_at`` is the file's date.
-    A malformed line fails the job: files that may hold such lines belong in an inbox, which quarantines them.
-    With ``line_breaks``, quoted values may span lines, but each file is then read by a single task.
+    Values stay text. Without a ``site_id`` column the figures are a state's; without ``received_at``, they count
+    as received when the file or folder was last changed. A malformed line fails the job: files that may hold such
+    lines belong in an inbox, which quarantines them. A large file is always split among tasks. If no quoted value
+    holds ``line_breaks``, turning them off saves two passes.
     """
-    header = _header(spark, path, required=REQUIRED_COLUMNS.values())
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    rows = _read_by_name(spark, path, header, PRODUCTION_HEADER, _PRODUCTION_SCHEMA, multiLine=line_breaks)
-    return rows.withColumns({"site_id": F.lit(None).cast("bigint"), "received_at": modified})
+    header = _header(spark, path)
+    names = [name.lower() for name in header]
+    if missing := [spelt for name, spelt in REQUIRED_COLUMNS.items() if name not in names]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    declared = StructType.fromDDL(_PRODUCTION_SCHEMA)
+    layout = _layout(names, dict(zip(declared.names, declared)))
+    if line_breaks:
+        rows = _parse_records(read_records(spark, path), header, layout)
+    else:
+        rows = spark.read.schema(layout).options(**DIALECT, **_STRICT_READING).csv(path)
+
+    folder, name = folder_and_name(spark, path)
+    defaults = {"site_id": F.lit(None), "received_at": F.timestamp_millis(F.lit(folder.modified_millis(name)))}
+    absent = {name: value.cast(declared[name].dataType) for name, value in defaults.items() if name not in names}
+    return rows.withColumns(absent).select(*(name for name in declared.names if name in (*names, *absent)))
 
 
 def read_state_lookup(spark: SparkSession, path: str) -> DataFrame:
@@ -88,8 +101,20 @@ def _header(spark: SparkSession, path: str, required: Iterable[str] = ()) -> tup
 def _read_by_name(
     spark: SparkSession, path: str, header: Sequence[str], wanted: Sequence[str], schema: str, **options
 ) -> DataFrame:
-    """Spark binds a CSV schema by position, so the declared types are laid out in the header's order."""
     declared = dict(zip(wanted, StructType.fromDDL(schema)))
-    layout = [StructField(name, declared[name].dataType if name in declared else StringType()) for name in header]
-    rows = spark.read.schema(StructType(layout)).options(**DIALECT, **_STRICT_READING, **options).csv(path)
-    return rows.select(*(F.col(name).alias(field.name) for name, field in declared.items() if name in header))
+    rows = spark.read.schema(_layout(header, declared)).options(**DIALECT, **_STRICT_READING, **options).csv(path)
+    return rows.select(*(F.col(name).alias(field.name) for name, field in declared.items()))
+
+
+def _layout(header: Sequence[str], declared: Mapping[str, StructField]) -> StructType:
+    """Spark binds a CSV schema by position, so the declared types are laid out in the header's order."""
+    types = (declared[name].dataType if name in declared else StringType() for name in header)
+    return StructType(list(map(StructField, header, types)))
+
+
+def _parse_records(records: DataFrame, header: Sequence[str], layout: StructType) -> DataFrame:
+    """A file with another header fails like any malformed line."""
+    header_or_empty = r"\A(\uFEFF?" + ",".join(rf'"?\Q{name}\E"?' for name in header) + r")?\z"
+    options = {name: str(value) for name, value in (DIALECT | _STRICT_READING).items()}
+    parsed = F.from_csv("record", layout.toDDL(), options)
+    return records.where(~F.col("record").rlike(header_or_empty)).select(F.inline(F.array(parsed)))
