@@ -33,14 +33,24 @@ def consolidate(facts: DataFrame, states: DataFrame) -> DataFrame:
     return name_states(totals, states).select(*ANNUAL_COLUMNS)
 
 
-def consolidate_batches(facts: DataFrame, states: DataFrame, batch_no: Column) -> DataFrame:
-    """Consolidate each batch of reports on its own, in one pass, noting the last arrival behind each row."""
+def consolidate_with_sources(facts: DataFrame, states: DataFrame) -> DataFrame:
+    """The consolidated table, with how many reports and sites stand behind each total and when the last came."""
     totals = (
         facts.where(counts_toward_year())
-        .groupBy(batch_no.alias("batch_no"), "state_ansi", "year", "commodity")
-        .agg(F.sum("amount").alias("total_production"), F.max("received_at").alias("last_received"))
+        .groupBy("state_ansi", "year", "commodity")
+        .agg(
+            F.sum("amount").alias("total_production"),
+            F.count("*").alias("report_count"),
+            F.count_distinct("site_id").alias("sites"),
+            F.max("received_at").alias("last_received"),
+        )
     )
-    return name_states(totals, states).select("batch_no", *ANNUAL_COLUMNS, "last_received")
+    return name_states(totals, states).select(*ANNUAL_COLUMNS, "report_count", "sites", "last_received")
+
+
+def sum_by_batch(amounts: DataFrame) -> DataFrame:
+    """Sum ``amount`` by ``batch_no``, state code, year and commodity. The sums can be fed back in with later facts."""
+    return amounts.groupBy("batch_no", "state_ansi", "year", "commodity").agg(F.sum("amount").alias("amount"))
 
 
 def add_batch(annual: DataFrame, batch: DataFrame) -> DataFrame:

@@ -5,15 +5,14 @@ The rule doesn't depend on order or repeats, so batch merges and streams share i
 """
 
 import operator
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farmtally.functions.quantities import amount, or_zero
 from farmtally.model import ANNUAL_KEY, COMMODITIES, REPORT_KEY
-from farmtally.operators.consolidation import consolidate
-from farmtally.operators.facts import to_facts
+from farmtally.operators.consolidation import counts_toward_year, name_states
 from farmtally.operators.ordering import link_neighbours
 
 UPSERT, DELETE = "UPSERT", "DELETE"
@@ -77,14 +76,17 @@ def restate(reports: DataFrame, revisions: DataFrame, states: DataFrame) -> Data
     Reports without a full key can't be told from their copies, so they count in both as they came.
     """
     current = in_force(newest_versions(report_versions(reports).unionByName(revision_versions(revisions))))
-    sources = {"published": reports, "restated": keyless_reports(reports).unionByName(current.select(*reports.columns))}
-    totals = (consolidate(to_facts(rows), states).toDF(*ANNUAL_KEY, name) for name, rows in sources.items())
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals)
-        .groupBy(*ANNUAL_KEY)
-        .agg(*(F.max(name).alias(name) for name in sources))
-        .withColumn("difference", or_zero("restated") - or_zero("published"))
+    amounts = {"published": amount("value"), "restated": F.when(~_has_full_key(), amount("value"))}
+    both = reports.withColumns(amounts).unionByName(
+        current.withColumn("restated", amount("value")), allowMissingColumns=True
+    )
+    totals = (
+        both.where(counts_toward_year())
+        .groupBy("state_ansi", "year", "commodity")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
     )
+    difference = or_zero("restated") - or_zero("published")
+    return name_states(totals, states).select(*ANNUAL_KEY, *amounts, difference.alias("difference"))
 
 
 def history(revisions: DataFrame) -> DataFrame:

@@ -6,17 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmtally.execution import checkpoint, output_folder
-from farmtally.model import ANNUAL_SCHEMA
-from farmtally.operators.consolidation import add_batch, consolidate, consolidate_batches
+from farmtally.operators.consolidation import (
+    add_batch,
+    consolidate,
+    consolidate_with_sources,
+    counts_toward_year,
+    name_states,
+    sum_by_batch,
+)
 from farmtally.operators.facts import stack_reports, to_facts
+from farmtally.plans.loading import import_csv_tables
+from farmtally.sources.arrivals import TAKEN_FILES, Arrivals
 from farmtally.sources.csv_tables import read_annual_csv, read_state_lookup, write_annual_csv
 from farmtally.sources.deliveries import FILE_FACTS, load_deliveries, read_inbox
 from farmtally.sources.store import Store, Table
-from farmtally.sources.tables import LOOKUP_TABLE, Inputs
+from farmtally.sources.tables import IMPORT_COUNT, LOOKUP_TABLE, REPORT_TABLES, Inputs
 
 ANNUAL_CSV = "annual.csv"
 ANNUAL = Table("annual")
 CHANGE_LOG = Table("annual_changes")
+BATCH_SUMS = Table("batch_sums", merge=sum_by_batch)
 
 
 def consolidate_annual(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,45 +53,70 @@ def inbox_to_annual_csv(spark: SparkSession, inbox_dir: str, output_dir: str | N
     return _load_and_publish(read_inbox(spark, inbox_dir), states, Store(spark, output_dir))
 
 
+def import_and_consolidate(spark: SparkSession, csv_dir: str, data_dir: str, line_breaks: bool = True) -> DataFrame:
+    """Import whichever tables a CSV folder holds, and consolidate every commodity that has been imported so far.
+
+    Each total comes with the number of this import, and the reports and sites behind it. The lookup must have been
+    delivered, now or before. Commodities that are still absent are logged; ``absent_commodities`` lists them.
+    """
+    facts = to_facts(import_csv_tables(spark, csv_dir, data_dir, line_breaks))
+    inputs = Inputs(spark, data_dir)
+    import_no = F.lit(inputs.imports.progress(IMPORT_COUNT)).alias("import_no")
+    return consolidate_with_sources(facts, inputs.states()).select(import_no, "*")
+
+
 def refresh_annual_incrementally(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     cutoffs: Sequence[str] = ("2022-01-01", "2023-01-01", "2024-01-01"),
 ) -> DataFrame:
-    """Add the reports received since the last run to the stored consolidated table, and return its change log.
+    """Add the reports of new files to the stored consolidated table, and return its change log.
 
-    Each cutoff starts a new batch, and so does each run. Reports are read once, for all pending batches.
-    They must be added to the tables in order of ``received_at``; the streaming job has no such need.
+    The cutoffs divide the reports into batches by ``received_at``. New files are read once, into stored sums per
+    batch; earlier files are never read again. The batches are then applied in order, from the first one that got
+    new reports. So table and log always equal those of a single run over all reports, however late some came. If
+    earlier files or the cutoffs have changed, the job starts over.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    received = F.col("received_at")
-    facts = inputs.facts()
-    if seen_through := store.progress("received_through"):
-        facts = facts.where(received > F.lit(seen_through).cast("timestamp_ntz"))
-
-    cutoffs_passed = sum(((received >= F.lit(at).cast("timestamp_ntz")).cast("int") for at in cutoffs), F.lit(0))
-    batch_no = F.greatest(cutoffs_passed, F.lit(store.progress("batch_no", -1) + 1))
-    batches = checkpoint(consolidate_batches(facts, inputs.states(), batch_no))
-
-    pending = batches.groupBy("batch_no").agg(F.max("last_received").cast("string")).take(len(cutoffs) + 1)
-    for number, received_through in sorted(pending):
-        apply_batch(store, number, batches.where(F.col("batch_no") == number), received_through)
-    if not store.has(CHANGE_LOG):
-        return spark.createDataFrame([], f"batch_no int, {ANNUAL_SCHEMA}, change_kind string")
+    arrivals = Arrivals(inputs, store, REPORT_TABLES, start_over=store.progress("cutoffs") != list(cutoffs))
+    if arrivals.any_in(REPORT_TABLES):
+        _take_in(store, arrivals, cutoffs)
+    for batch_no in range(len(cutoffs) + 1):
+        apply_batch(store, batch_no, inputs.states())
     return store.read(CHANGE_LOG)
 
 
-def apply_batch(store: Store, batch_no: int, batch: DataFrame, received_through: str) -> None:
-    """Add one consolidated batch to the stored table and log its changes, unless it was added before."""
-    if batch_no <= store.progress("batch_no", -1):
+def apply_batch(store: Store, batch_no: int, states: DataFrame) -> None:
+    """Add one batch's stored sums to the consolidated table and log its changes, unless it was added before."""
+    if batch_no <= store.progress("batch_no"):
         return
-    updated = add_batch(store.read(ANNUAL) if store.has(ANNUAL) else batch.limit(0), batch)
-    changes = updated.dropna(subset=["change_kind"]).select(F.lit(batch_no).alias("batch_no"), "*")
+    # When late reports reopen an early batch, the table keeps the later batches that it already had.
+    number, furthest = F.col("batch_no"), max(batch_no, store.progress("furthest_batch_no"))
+    sums = name_states(store.read(BATCH_SUMS), states).withColumnRenamed("amount", "total_production")
+    batch = sums.where(number == batch_no)
+    annual = add_batch(sums.where((number != batch_no) & (number <= furthest)), batch).drop("change_kind")
+    changes = add_batch(sums.where(number < batch_no), batch).dropna(subset=["change_kind"])
+    log = changes.select(F.lit(batch_no).alias("batch_no"), "*")
+    if store.has(CHANGE_LOG):
+        log = log.unionByName(store.read(CHANGE_LOG).where(number < batch_no))
+    store.commit({ANNUAL: annual, CHANGE_LOG: log}, progress={"batch_no": batch_no, "furthest_batch_no": furthest})
+
+
+def _take_in(store: Store, arrivals: Arrivals, cutoffs: Sequence[str]) -> None:
+    passed = ((F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz")).cast("int") for cutoff in cutoffs)
+    counted = arrivals.inputs().facts().where(counts_toward_year())
+    sums = checkpoint(sum_by_batch(counted.withColumn("batch_no", sum(passed, F.lit(0)))))
+    if arrivals.starts_over:
+        progress = {"cutoffs": list(cutoffs), "batch_no": -1, "furthest_batch_no": -1}
+    else:
+        (untouched,) = sums.agg(F.least(F.min("batch_no") - 1, F.lit(store.progress("batch_no")))).first()
+        progress = {"batch_no": untouched}
     store.commit(
-        replace={ANNUAL: updated.drop("change_kind")},
-        append={CHANGE_LOG: changes},
-        progress={"batch_no": batch_no, "received_through": received_through},
+        upsert={BATCH_SUMS: sums},
+        append=arrivals.taken(REPORT_TABLES),
+        progress=progress,
+        emptied=(BATCH_SUMS, TAKEN_FILES) if arrivals.starts_over else (),
     )
 
 

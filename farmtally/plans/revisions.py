@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from farmtally.model import REPORT_KEY
 from farmtally.operators import revisions
+from farmtally.sources.arrivals import TAKEN_FILES, Arrivals
 from farmtally.sources.store import Store, Table
-from farmtally.sources.tables import Inputs
+from farmtally.sources.tables import REPORT_TABLES, REVISIONS_TABLE, Inputs
 
-CURRENT_REPORTS = Table("current_reports", key=REPORT_KEY, merge=revisions.newest_versions)
+CURRENT_REPORTS = Table("current_reports", merge=revisions.newest_versions, sliced_by="year")
 KEYLESS_REPORTS = Table("keyless_reports")
 INVALID_REVISIONS = Table("invalid_revisions")
 HISTORY = Table("revision_history")
@@ -17,21 +18,25 @@ HISTORY = Table("revision_history")
 def merge_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current report per site and period, and merge corrections, additions and withdrawals into it.
 
-    The first run fills the table with each key's last received report. Merging again changes nothing.
-    Reports without a full key and invalid revisions are set aside in tables of their own.
+    Each run reads only the files that are new to it: first those of reports, then those of revisions. It rewrites
+    only the years that they touch, and starts over if earlier files have changed. Reports without a full key and
+    invalid revisions are set aside in tables of their own.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    if not store.has(CURRENT_REPORTS):
-        reports = inputs.reports()
+    store = Store(spark, output_dir)
+    arrivals = Arrivals(Inputs(spark, data_dir), store, [*REPORT_TABLES, REVISIONS_TABLE])
+    if arrivals.any_in(REPORT_TABLES):
+        reports = arrivals.inputs().reports()
         store.commit(
             upsert={CURRENT_REPORTS: revisions.report_versions(reports)},
-            replace={KEYLESS_REPORTS: revisions.keyless_reports(reports)},
+            append={KEYLESS_REPORTS: revisions.keyless_reports(reports)} | arrivals.taken(REPORT_TABLES),
+            emptied=(CURRENT_REPORTS, KEYLESS_REPORTS, INVALID_REVISIONS, TAKEN_FILES) if arrivals.starts_over else (),
+        )
+    if arrivals.any_in([REVISIONS_TABLE]):
+        corrections = arrivals.inputs().revisions()
+        store.commit(
+            upsert={CURRENT_REPORTS: revisions.revision_versions(corrections)},
+            append={INVALID_REVISIONS: revisions.invalid_revisions(corrections)} | arrivals.taken([REVISIONS_TABLE]),
         )
-    corrections = inputs.revisions()
-    store.commit(
-        upsert={CURRENT_REPORTS: revisions.revision_versions(corrections)},
-        replace={INVALID_REVISIONS: revisions.invalid_revisions(corrections)},
-    )
     return revisions.in_force(store.read(CURRENT_REPORTS)).select(*REPORT_KEY, "state_ansi", "value", "revision_id")
 
 

@@ -1,6 +1,9 @@
 """Building small frames and data folders for the tests."""
 
-from collections.abc import Iterable, Sequence
+import os
+import shutil
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from farmtally import model
 from farmtally.operators.facts import to_facts
-from farmtally.sources.tables import production_table
+from farmtally.sources.tables import REPORT_TABLES, REVISIONS_TABLE, production_table
 
 STATES = (("ALDER", 1), ("BIRCH", 2), ("CEDAR", 3), ("DOGWOOD", 4))
 
@@ -80,6 +83,33 @@ def add_rows(folder: str, **tables: Iterable[tuple]) -> None:
         (table / "_arriving").rename(file)
 
 
+def arriving_in_two_parts(sample: Path, folder: str) -> Iterator[None]:
+    """Fill a data folder with nine tenths of a sample's reports and revisions, and then with the rest."""
+    for file in ("most.parquet", "the rest [1].parquet"):
+        for name in (*REPORT_TABLES, REVISIONS_TABLE):
+            rows, table = pq.read_table(sample / f"{name}.parquet"), Path(folder, f"{name}.parquet")
+            cut = len(rows) * 9 // 10
+            part = rows[cut:] if table.exists() else rows[:cut]
+            table.mkdir(parents=True, exist_ok=True)
+            pq.write_table(part, table / file)
+        shutil.copyfile(sample / "state_lookup.parquet", Path(folder, "state_lookup.parquet"))
+        yield
+
+
+@contextmanager
+def unreadable(file: Path) -> Iterator[None]:
+    """Blank a file but keep its size and date, so that a job fails if it reads the file again."""
+    content, status = file.read_bytes(), file.stat()
+
+    def put(replacement: bytes) -> None:
+        file.write_bytes(replacement)
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    put(bytes(len(content)))
+    yield
+    put(content)
+
+
 def _arrow(rows: Iterable[Sequence], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

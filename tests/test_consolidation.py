@@ -3,13 +3,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from farmtally.jobs import specifications
 from farmtally.operators.consolidation import consolidate
 from farmtally.plans import consolidation as jobs
 from farmtally.sources import csv_tables
 from farmtally.sources.store import Store
 from farmtally.sources.tables import Inputs
-from tests.building import add_rows, annual, data_folder, delivery, facts, report, states
-from tests.comparing import assert_rows, rows_of
+from tests.building import (
+    add_rows,
+    annual,
+    arriving_in_two_parts,
+    data_folder,
+    delivery,
+    facts,
+    report,
+    states,
+    unreadable,
+)
+from tests.comparing import assert_rows, assert_same_table, query, rows_of
 
 ANNUAL_ROWS = [
     *(("", 2000, "Milk", 1), (" PAD ", 2000, "Milk", 0), ('A, "B"\\', None, "Honey", 2**40)),
@@ -93,23 +104,43 @@ def test_from_an_inbox_folder_to_the_published_file(spark, tmp_path, out):
     assert Path(out, "annual.csv").read_text() == "State,Year,commodity,total_production\nOAK,2020,Milk,1000\n"
 
 
-def test_refreshing_resumes_after_a_stop_and_takes_up_later_arrivals(spark, tmp_path, out, stopped_at_commit):
-    arrivals = {"2021-12-31 23:59:59.999999": None, "2022-01-01": 5, "2024-03-01 00:00:00.000001": " (D)"}
+def test_refreshing_resumes_after_a_stop_and_takes_up_late_and_tied_arrivals(spark, tmp_path, out, stopped_at_commit):
+    arrivals = {"2021-12-31 23:59:59.999999": None, "2022-01-01": 5, "2024-03-01": " (D)"}
     data = data_folder(tmp_path, honey=[report(2020, "YEAR", value, received=at) for at, value in arrivals.items()])
-    with stopped_at_commit(2):
+    with stopped_at_commit(3):
         jobs.refresh_annual_incrementally(spark, data, out)
     jobs.refresh_annual_incrementally(spark, data, out)
-    add_rows(data, honey=[report(2020, "YEAR", 7, received="2024-04-01")])
+
+    late = {"2022-06-01": 10, "2024-03-01": 100}
+    add_rows(data, honey=[report(2020, "YEAR", value, received=at) for at, value in late.items()])
+    with unreadable(Path(data, "honey_production.parquet", "000.parquet")):
+        with stopped_at_commit(2, after=True):
+            jobs.refresh_annual_incrementally(spark, data, out)
+        assert_rows(Store(spark, out).read(jobs.ANNUAL), [("ALDER", 2020, "Honey", 115)])
+        log = jobs.refresh_annual_incrementally(spark, data, out).select("batch_no", "total_production", "change_kind")
+    assert_rows(log, [(0, None, "insert"), (1, 15, "update"), (3, 115, "update")])
+
+
+def test_refreshing_in_two_runs_equals_one_run_and_a_third_changes_nothing(spark, data_root, tmp_path, out):
+    sample, data = data_root / "sf0.001", str(tmp_path / "the data")
+    for _ in arriving_in_two_parts(sample, data):
+        log = jobs.refresh_annual_incrementally(spark, data, out)
+    assert_same_table(log.toArrow(), query(sample, specifications()["refresh_annual_incrementally"]))
+    assert rows_of(Store(spark, out).read(jobs.ANNUAL)) == rows_of(Inputs(spark, str(sample)).annual())
+
+    before = sorted(Path(out).rglob("*"))
     jobs.refresh_annual_incrementally(spark, data, out)
+    jobs.apply_batch(Store(spark, out), 1, states(spark))
+    assert sorted(Path(out).rglob("*")) == before
 
-    log = jobs.refresh_annual_incrementally(spark, data, out).select("batch_no", "total_production", "change_kind")
-    assert_rows(log, [(0, None, "insert"), (1, 5, "update"), (3, 5, "update"), (4, 12, "update")])
-    assert rows_of(Store(spark, out).read(jobs.ANNUAL)) == rows_of(Inputs(spark, data).annual())
 
+def test_refreshing_starts_over_when_a_file_or_the_cutoffs_change(spark, tmp_path, out):
+    def refreshed(**options):
+        return jobs.refresh_annual_incrementally(spark, data, out, **options).select("batch_no", "total_production")
 
-def test_a_batch_applied_again_changes_nothing(spark, out):
-    rows = [("ALDER", None, "Milk", 5)]
-    for _ in range(2):
-        jobs.apply_batch(Store(spark, out), 0, annual(spark, rows), "2020-01-01")
-    assert_rows(Store(spark, out).read(jobs.ANNUAL), rows)
-    assert Store(spark, out).read(jobs.CHANGE_LOG).count() == 1
+    data = data_folder(tmp_path, honey=[report(2020, "YEAR", 5)])
+    refreshed(cutoffs=["2019-01-01"])
+    assert_rows(refreshed(cutoffs=[]), [(0, 5)])
+    Path(data, "honey_production.parquet", "000.parquet").unlink()
+    add_rows(data, honey=[report(2020, "YEAR", 5), report(2020, "YEAR", 1)])
+    assert_rows(refreshed(cutoffs=[]), [(0, 6)])
