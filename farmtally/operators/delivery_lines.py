@@ -74,18 +74,29 @@ def _is_rejected() -> Column:
 
 
 def _numbered_lines(deliveries: DataFrame, tasks: int, lines_per_block: int) -> DataFrame:
-    """Cut files into blocks of lines and deal these out, so that a huge file is parsed by many tasks."""
-    file = ("file_id", "file_name", "commodity")
-    content = F.replace(F.coalesce("csv_text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(lines_per_block))
-    blocks = F.transform(starts, lambda start: F.slice("lines", start, lines_per_block))
+    """Cut files into blocks of lines. A file's first block, usually its only one, stays where it was read.
+
+    Later blocks are dealt out, so that a huge file is parsed by many tasks.
+    """
+    file = ("file_id", "file_name", "commodity", "layout")
+
+    def split(files: DataFrame, limit: int = -1) -> DataFrame:
+        lines = F.split(F.replace(F.coalesce("csv_text", F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n", limit)
+        return files.withColumn("lines", lines).withColumn("layout", _layout(F.col("lines")[0]))
+
+    first = split(deliveries, lines_per_block + 1).select(
+        *file, F.lit(1).alias("start"), F.slice("lines", 1, lines_per_block).alias("block")
+    )
+    is_long = F.octet_length(F.substring_index("csv_text", "\n", lines_per_block)) < F.octet_length("csv_text")
+    blocks = F.transform(
+        F.sequence(F.lit(lines_per_block + 1), F.size("lines"), F.lit(lines_per_block)),
+        lambda start: F.struct(start.alias("start"), F.slice("lines", start, lines_per_block).alias("block")),
+    )
+    later = split(deliveries.where(is_long)).select(*file, F.inline(blocks)).repartition(tasks, "file_id", "start")
     return (
-        deliveries.select(*file, F.split(content, "\n").alias("lines"))
-        .withColumn("layout", _layout(F.col("lines")[0]))
-        .select(*file, "layout", F.posexplode(blocks).alias("block_no", "block"))
-        .repartition(tasks, "file_id", "block_no")
-        .select(*file, "layout", "block_no", F.posexplode("block").alias("place", "line"))
-        .withColumn("line_no", F.col("block_no") * lines_per_block + F.col("place") + 1)
+        first.union(later)
+        .select(*file, "start", F.posexplode("block").alias("place", "line"))
+        .withColumn("line_no", F.col("start") + F.col("place"))
         .where((F.col("line_no") == 1) | (F.col("line") != ""))
     )
 

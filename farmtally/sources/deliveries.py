@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from farmtally.execution import broadcast_if_small, checkpoint, prefilter, tasks_for
+from farmtally.execution import broadcast_if_small, tasks_for
 from farmtally.model import COMMODITIES
 from farmtally.operators import delivery_lines
 from farmtally.sources.files import Folder
@@ -38,30 +38,30 @@ def read_inbox(spark: SparkSession, inbox_dir: str, stream: DataStreamReader | N
 
 
 def load_deliveries(store: Store, deliveries: DataFrame, progress: Mapping[str, object] | None = None) -> None:
-    """Load the deliveries that the ledger doesn't list yet. Each file is parsed once.
+    """Load the deliveries that the ledger doesn't list yet.
 
-    Facts, rejected lines and ledger entries are committed together, so a file is loaded whole or not at all.
+    Each file is parsed once, into a draft in the store's folder, which outlives any executor. Facts, rejected lines
+    and ledger entries are taken from there and committed together, so a file is loaded whole or not at all.
     """
     tasks = tasks_for(deliveries)
     if store.has(LEDGER):
         deliveries = _not_yet_loaded(deliveries, store.read(LEDGER))
-    lines = delivery_lines.check_lines(deliveries, tasks).persist()
-    try:
+    checked = delivery_lines.check_lines(deliveries, tasks)
+    with store.folder.draft() as draft:
+        checked.write.parquet(path := store.folder.path_of(f"{draft}/lines"))
+        lines = store.spark.read.schema(checked.schema).parquet(path)
         tables = {
             FILE_FACTS: delivery_lines.accepted(lines),
             REJECTED_LINES: delivery_lines.rejected(lines),
             LEDGER: delivery_lines.ledger(lines),
         }
         store.commit(append=tables, progress=progress)
-    finally:
-        lines.unpersist()
 
 
 def _not_yet_loaded(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Compare keys alone first. So a few new files cause no shuffle of text, and a small batch none of the ledger."""
+    """Compare keys alone first, so that finding the new files shuffles no text."""
     key = ["file_id", "file_name"]
-    offered = checkpoint(deliveries.select(*key))
-    fresh = offered.join(prefilter(ledger, offered), key, "left_anti")
+    fresh = deliveries.select(*key).join(ledger, key, "left_anti")
     return deliveries.join(broadcast_if_small(fresh), key, "left_semi")
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from farmtally.model import DELIVERY_SCHEMA
 from farmtally.operators import delivery_lines
-from farmtally.plans import consolidation, loading, questions
+from farmtally.plans import consolidation, loading, questions, sites
+from farmtally.sources.csv_tables import read_production_csv
 from farmtally.sources.deliveries import LEDGER, REJECTED_LINES
 from farmtally.sources.store import Store
-from tests.building import add_rows, data_folder, delivery, frame, report
+from farmtally.streaming import totals
+from tests.building import add_rows, at, data_folder, delivery, frame, report
 from tests.comparing import assert_rows, rows_of
 
 HEADER = "Year,Period,State_ANSI,Value"
@@ -41,6 +43,12 @@ def test_a_huge_file_is_shared_among_tasks_and_keeps_its_line_numbers(spark):
     assert (lines["line_no"] == lines["amount"]).sum() == 4_999
 
 
+def test_ordinary_files_are_parsed_by_the_task_that_read_them(spark):
+    files = frame(spark, [delivery(number, f"{HEADER}\n2020,JAN,1,5\n") for number in range(40)], DELIVERY_SCHEMA)
+    checked = delivery_lines.check_lines(files.coalesce(1), tasks=8, lines_per_block=3)
+    assert_rows(checked.select(F.spark_partition_id()), [(0,)] * 80)
+
+
 def test_a_rerun_loads_only_new_deliveries(spark, tmp_path, out, stopped_at_commit):
     text = f"{HEADER}\n2020,YEAR,1,5\nbroken\n"
     data = data_folder(tmp_path, files=[delivery(1, text), delivery(2, None)])
@@ -85,24 +93,67 @@ def test_imported_csv_tables_answer_questions(spark, tmp_path, out):
     assert_rows(shown, [("YEAR", 7, "1,500"), ("YEAR", None, " (D)"), (None, 7, None)])
     assert_rows(questions.honey_year_average(spark, out), [(750, 2022)])
     assert_rows(questions.yogurt_in_cheese_states(spark, out), [(1500,)])
-    with pytest.raises(Exception, match="already exists"):
-        loading.import_csv_tables(spark, str(tmp_path), out)
-
-
-def test_a_remark_may_span_lines_if_that_is_allowed(spark, tmp_path, out):
-    folder = csv_tables(tmp_path, honey=f'\ufeff{HEADER}\r\n2022,YEAR,7,"held\nback"\r\n')
-    imported = loading.import_csv_tables(spark, folder, out, line_breaks=True)
-    assert_rows(imported.select("value"), [("held\nback",)] + [("1,500",)] * 4)
+    with pytest.raises(FileExistsError):
+        loading.import_csv_tables(spark, str(tmp_path), data_folder(tmp_path))
+    with pytest.raises(ValueError, match="replaced by imports"):
+        totals.stream_intake_monitor(spark, out)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_is_read_by_several_tasks_though_its_values_span_lines(spark, tmp_path, line_end):
+    awkward = ["held\nback", 'a "b"\r\n2020,JAN,1,5\n\n"c"', "\n", "long\n" * 400, "é\r", " (D) ", "", None, "1,500"]
+    rows = [(2020, "JAN", number, awkward[number % len(awkward)]) for number in range(180)]
+    with (tmp_path / "milk.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        file.write(HEADER + line_end)
+        for *key, value in rows:
+            quoted = "" if value is None else '"' + value.replace('"', '""') + '"'
+            file.write(",".join([*map(str, key), quoted]) + line_end)
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 900)
+    try:
+        table = read_production_csv(spark, str(tmp_path / "milk.csv")).drop("site_id", "received_at")
+        found = table.select("*", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(row[:-1] for row in found) == rows
+    assert len({row[-1] for row in found}) > 10
+
+
+def test_partial_imports_replace_what_they_bring_and_keep_sites_and_arrivals(spark, tmp_path, out):
+    def imported(name: str, **texts: str):
+        (tmp_path / name).mkdir()
+        for table, text in texts.items():
+            (tmp_path / name / f"{table}.csv").write_text(text)
+        return consolidation.import_and_consolidate(spark, str(tmp_path / name), out).drop("state", "year")
+
+    coffee = f"{HEADER},site_id,received_at\n2020,YEAR,7,5,42,2021-03-01 00:00:00.000001\n2020,YEAR,7,,43,2021-01-01\n"
+    behind_coffee = ("Coffee", 5, 2, 2, at("2021-03-01 00:00:00.000001"))
+    yogurt = f"{HEADER}\n2020,YEAR,7,"
+    first = imported("a", state_lookup="State,State_ANSI\nOAK,7", coffee_production=coffee, yogurt_production=yogurt)
+    assert_rows(first.where("commodity = 'Coffee'"), [(1, *behind_coffee)])
+    assert_rows(loading.absent_commodities(spark, out), [("Milk",), ("Cheese",), ("Honey",)])
+    with pytest.raises(FileNotFoundError, match="milk_production"):
+        questions.milk_year_total(spark, out)
+
+    second = imported("b", yogurt_production=yogurt + "8", milk_production=f"{HEADER}\n2020,JAN,7,1\n2020,YEAR,7,9")
+    expected = [(2, *behind_coffee[:-1]), (2, "Yogurt", 8, 1, 0), (2, "Milk", 1, 1, 0)]
+    assert_rows(second.where("last_received IS NOT NULL").drop("last_received"), expected)
+    assert_rows(sites.top_sites_per_state(spark, out), [("Coffee", "OAK", 2020, 1, 42, 5, 1.0)])
 
 
 @pytest.mark.parametrize(
-    ("coffee", "complaint"),
-    [("Year,Period,State_ANSI,Amount\n", "lacks the columns Value"), (f"{HEADER}\n2022,YEAR,7,1,500\n", "FAILED_READ")],
+    ("coffee", "line_breaks", "complaint"),
+    [
+        ("Year,Period,State_ANSI,Amount\n", True, "lacks the columns Value"),
+        (f"{HEADER}\n2022,YEAR,7,1,500\n", True, "MALFORMED"),
+        (f"{HEADER}\n2022,YEAR,7,1,500\n", False, "FAILED_READ"),
+        (f'{HEADER}\n2022,YEAR,7,"1,5\n2022,YEAR,7,1\n', True, "never closed"),
+    ],
 )
-def test_a_broken_csv_table_is_not_imported(spark, tmp_path, out, coffee, complaint):
+def test_a_broken_csv_table_stops_the_whole_import(spark, tmp_path, out, coffee, line_breaks, complaint):
     with pytest.raises(Exception, match=complaint):
-        loading.import_csv_tables(spark, csv_tables(tmp_path, coffee=coffee), out)
-    assert {path.suffix for path in tmp_path.iterdir()} == {".csv"}
+        loading.import_csv_tables(spark, csv_tables(tmp_path, coffee=coffee), out, line_breaks)
+    assert not Store(spark, out).has(loading.STATE_LOOKUP)
 
 
 def test_the_lookup_is_read_despite_mark_crlf_and_missing_line_end(spark, tmp_path, out):
