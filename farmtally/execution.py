@@ -8,10 +8,11 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTES = 32 << 20
 
 T = TypeVar("T")
 
@@ -43,23 +44,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Checkpoint one side of a join and mark it for broadcast if it proves small.
+def broadcast_if_small(rows: DataFrame, byte_limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Checkpoint one side of a join and mark it for broadcast if its size in bytes proves small.
 
     A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
     kept = checkpoint(rows)
-    return F.broadcast(kept) if kept.count() <= row_limit else kept
-
-
-def prefilter(rows: DataFrame, keys: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Save a costly step some work by dropping the rows that match none of the keys, if these prove few.
-
-    With more keys all rows are kept, since a shuffle would cost more than it saves. So the step's result must
-    not depend on the filter.
-    """
-    (count,) = keys.agg(F.approx_count_distinct(F.struct("*"))).first()
-    return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi") if count <= row_limit else rows
+    (size,) = kept.agg(F.sum(_size_in_bytes(F.struct("*"), kept.schema))).first()
+    return F.broadcast(kept) if (size or 0) <= byte_limit else kept
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
@@ -85,3 +77,15 @@ def tasks_for(scan: DataFrame) -> int:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors needn't have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _size_in_bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in one of Spark's rows: a word, and whatever that points to."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_size_in_bytes(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, MapType):
+        return _size_in_bytes(value.cast("string"), StringType())
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, word, lambda n, item: n + _size_in_bytes(item, kind.elementType)), word)
+    return word + F.zeroifnull(F.octet_length(value)) if isinstance(kind, (StringType, BinaryType)) else word

@@ -67,17 +67,12 @@ def site_signs(facts: DataFrame) -> DataFrame:
 
 
 def fit_weights(signs: DataFrame) -> dict[str, float]:
-    """The intercept and each sign's weight, learnt from site years whose outcome is known.
-
-    Site years whose signs agree to two decimals are counted rather than listed. So every one is used, but the
-    solver's many passes go over a table that stops growing with the number of sites.
-    """
-    alike = (*(F.round(name, 2).alias(name) for name in SIGNS), F.col("dropped_out").cast("double").alias("label"))
-    cases = checkpoint(signs.groupBy(*alike).count())
+    """The intercept and each sign's weight, learnt from every site year whose outcome is known."""
+    cases = checkpoint(signs.select(*SIGNS, F.col("dropped_out").cast("double").alias("label")))
     # One signless case of each outcome keeps the fit finite when the history has only one outcome, or none.
-    prior = signs.sparkSession.range(0, 2, 1, 1).select(*(F.lit(0.0) for _ in SIGNS), "id", F.lit(1))
+    prior = signs.sparkSession.range(0, 2, 1, 1).select(*(F.lit(0.0) for _ in SIGNS), "id")
     training = cases.union(prior).withColumn("features", array_to_vector(F.array(*SIGNS)))
-    model = LogisticRegression(family="binomial", regParam=0.01, weightCol="count").fit(training)
+    model = LogisticRegression(family="binomial", regParam=0.01).fit(training)
     # Rounding hides the order in which tasks added up their sums, so equal histories give equal risks.
     weights = zip((INTERCEPT, *SIGNS), (model.intercept, *model.coefficients))
     return {name: round(float(weight), 6) for name, weight in weights}

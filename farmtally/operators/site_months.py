@@ -8,7 +8,6 @@ with one row per calendar year for the windows that follow.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farmtally.execution import prefilter
 from farmtally.functions import periods
 from farmtally.functions.quantities import median_of, or_zero, ratio
 from farmtally.model import MONTHS, WHOLE_YEAR
@@ -81,7 +80,7 @@ def cheese_to_milk(cheese: DataFrame, milk: DataFrame) -> DataFrame:
 
     shared = F.filter(F.arrays_zip("milk", "cheese"), lambda both: both.milk.isNotNull() & both.cheese.isNotNull())
     return (
-        figures(prefilter(milk, cheese.select("site_id")), "milk")
+        figures(milk, "milk")
         .join(figures(cheese, "cheese"), ["site_id", "year"])
         .withColumn("shared", shared)
         .select(

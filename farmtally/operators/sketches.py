@@ -12,7 +12,6 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
-_BROADCAST_SKETCH_LIMIT = 8_000
 
 
 def figure_quantiles(facts: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -51,7 +50,7 @@ def site_sketches(reports: DataFrame) -> DataFrame:
 def sites_per_request(sketches: DataFrame, requests: DataFrame) -> DataFrame:
     """Estimate the distinct ``sites`` behind each request's commodities and years from the sketches alone."""
     calendars = sketches.groupBy("commodity").agg(F.collect_list("year").alias("years"))
-    halves = broadcast_if_small(_half_ranges(sketches), _BROADCAST_SKETCH_LIMIT)
+    halves = broadcast_if_small(_half_ranges(sketches))
 
     def answer(choices: DataFrame) -> DataFrame:
         too_early = F.size(F.filter("years", lambda year: year < F.col("choice.year_from")))

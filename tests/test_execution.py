@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from farmtally import execution
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import plan_of
 
 
 def test_work_folders_are_new_and_under_the_configured_root(spark):
@@ -18,13 +18,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         execution.shared_root(cluster)
 
 
-@pytest.mark.parametrize(("row_limit", "is_hinted"), [(10, True), (9, False)])
-def test_only_a_side_within_the_limit_is_marked_for_broadcast(spark, row_limit, is_hinted):
-    joined = spark.range(100).join(execution.broadcast_if_small(spark.range(10), row_limit), "id")
+@pytest.mark.parametrize(
+    ("load", "is_hinted"),
+    [("'short'", True), ("repeat('x', 100)", False), ("array_repeat(struct(id), 10)", False), ("string(null)", True)],
+)
+def test_a_side_is_marked_for_broadcast_by_its_bytes_not_its_rows(spark, load, is_hinted):
+    side = execution.broadcast_if_small(spark.range(10).selectExpr("id", f"{load} AS load"), byte_limit=1_000)
+    joined = spark.range(100).join(side, "id")
     assert ("strategy=broadcast" in plan_of(joined, "extended")) == is_hinted
     assert joined.count() == 10
-
-
-@pytest.mark.parametrize(("row_limit", "kept"), [(2, 2), (1, 5)])
-def test_a_prefilter_with_too_many_keys_keeps_every_row(spark, row_limit, kept):
-    assert_rows(execution.prefilter(spark.range(5), spark.range(2), row_limit), [(n,) for n in range(kept)])
