@@ -155,16 +155,27 @@ def annual_only_output(facts: DataFrame, states: DataFrame) -> DataFrame:
 def misspelt_periods(facts: DataFrame) -> DataFrame:
     """Every irregular period label, the label it stands for if case and spaces are the only fault, and its weight.
 
-    ``counted_twice`` marks the misspelt whole-year rows that consolidation adds on top of their months.
+    ``counted_twice`` is the number of misspelt whole-year reports that consolidation adds on top of another counted
+    report for the same site and year. Pooled output counts as a site of its state.
     """
     labels = (WHOLE_YEAR, *MONTHS, *QUARTERS)
     tidied = F.upper(F.trim("period"))
+    site_year = F.struct("commodity", "site_id", F.when(F.isnull("site_id"), F.col("state_ansi")), "year")
+    keyed = facts.withColumn("site_year", site_year)
+    counted = keyed.where(F.col("commodity").isin(*MONTHLY_COMMODITIES) & counts_toward_year())
+    is_doubled = (tidied == WHOLE_YEAR) & (F.col("count") > 1)
     return (
-        facts.where(~F.col("period").isin(*labels))
-        .groupBy("commodity", "period")
+        keyed.where(~F.col("period").isin(*labels))
+        .groupBy("site_year", "commodity", "period")
         .agg(F.count("*").alias("reports"), or_zero(F.sum("amount")).alias("total"))
-        .withColumn("meant", F.when(tidied.isin(*labels), tidied))
-        .withColumn("counted_twice", F.col("commodity").isin(*MONTHLY_COMMODITIES) & (tidied == WHOLE_YEAR))
+        .join(counted.groupBy("site_year").count(), "site_year", "left")
+        .groupBy("commodity", "period")
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.sum("total").alias("total"),
+            F.when(tidied.isin(*labels), tidied).alias("meant"),
+            or_zero(F.sum(F.when(is_doubled, F.col("reports")))).alias("counted_twice"),
+        )
     )
 
 

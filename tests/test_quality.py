@@ -34,10 +34,11 @@ def test_only_sites_without_counted_reports_are_missed(spark):
     assert_rows(missed, [("ALDER", 1, 10, 30, 0.25), ("BIRCH", 1, 5, 0, 1.0)])
 
 
-def test_a_misspelt_whole_year_label_counts_twice_only_beside_months(spark):
+def test_a_misspelt_whole_year_label_counts_twice_only_beside_another_counted_report(spark):
     rows = [report(2020, period, 5) for period in ("Year ", "SPRING", "APR THRU JUN", None)]
-    found = quality.misspelt_periods(facts(spark, milk=rows, honey=rows[:1])).drop("reports", "total")
-    expected = [("Milk", "Year ", "YEAR", True), ("Milk", "SPRING", None, False), ("Honey", "Year ", "YEAR", False)]
+    alone = [report(2021, "Year ", 5), *(report(2020, period, 5, site=2) for period in ("Year ", "YEAR"))]
+    found = quality.misspelt_periods(facts(spark, milk=rows + alone, honey=rows[::2])).drop("total")
+    expected = [("Milk", "Year ", 3, "YEAR", 1), ("Milk", "SPRING", 1, None, 0), ("Honey", "Year ", 1, "YEAR", 0)]
     assert_rows(found, expected)
 
 
