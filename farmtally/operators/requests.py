@@ -17,8 +17,10 @@ from farmtally.operators import dashboard
 from farmtally.operators.grid import PAGE_SIZE
 from farmtally.operators.ordering import sort_expressions
 
-# Equal selections are bundled among this many consecutive request numbers, which bounds a bundle's size.
-BUNDLE_SPAN = 5_000
+# A choice that more requests make than this is shared among several tasks.
+REQUESTS_PER_TASK = 100_000
+
+_SELECTION = ("states", "commodities", "year_from", "year_to")
 
 
 def with_chosen_commodities(requests: DataFrame) -> DataFrame:
@@ -29,12 +31,31 @@ def with_chosen_commodities(requests: DataFrame) -> DataFrame:
 
 
 def once_per_choice(
-    requests: DataFrame, fields: Sequence[str], answer: Callable[[DataFrame], DataFrame]
+    requests: DataFrame, fields: Sequence[str], answer: Callable[[DataFrame], DataFrame], how: str = "inner"
 ) -> DataFrame:
-    """Answer each distinct ``choice``, a struct of the fields, once, and give every request its rows."""
+    """Answer each distinct ``choice``, a struct of the fields, once, and give every request its rows.
+
+    The requests of a popular choice are salted into lanes, and its answer is copied to each of them.
+    """
     asked = with_chosen_commodities(requests).select("request_id", F.struct(*fields).alias("choice"))
-    answers = broadcast_if_small(answer(asked.select("choice").distinct()))
-    return asked.join(answers, "choice").drop("choice")
+    choices = checkpoint(asked.groupBy("choice").agg(F.ceil(F.count("*") / REQUESTS_PER_TASK).alias("lanes")))
+    answers = answer(choices.select("choice"))
+    # There are fewer of these than tasks.
+    popular = F.broadcast(choices.where(F.col("lanes") > 1))
+    lanes = F.coalesce("lanes", F.lit(1))
+    salted = asked.join(popular, "choice", "left").withColumn("salt", F.pmod(F.xxhash64("request_id"), lanes))
+    copied = answers.join(popular, "choice", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(copied, ["choice", "salt"], how).select("request_id", *answers.drop("choice").columns)
+
+
+def matching_rows(selections: DataFrame, annual: DataFrame) -> DataFrame:
+    """Each selection's consolidated rows that have a total. They arise where the selection is, without a shuffle."""
+    return (
+        selections.withColumn("commodity", F.explode("commodities"))
+        .withColumn("state", F.explode("states"))
+        .join(broadcast_if_small(annual.dropna(subset=["total_production"])), ["state", "commodity"])
+        .where(_in_requested_years())
+    )
 
 
 def trends(annual: DataFrame, requests: DataFrame) -> DataFrame:
@@ -79,7 +100,7 @@ def table_pages(annual: DataFrame, requests: DataFrame, page_size: int = PAGE_SI
     annual = checkpoint(annual)
     sort_column = F.when(F.col("grid.sort_column").isin(*ANNUAL_COLUMNS), F.col("grid.sort_column"))
     wanted_text = F.lower(F.coalesce("grid.state_contains", F.lit("")))
-    selections = _selections(annual, requests).withColumns(
+    selections = _with_chosen_states(annual, requests).withColumns(
         {
             "states": F.filter("states", lambda state: F.lower(state).contains(wanted_text)),
             "sort_column": sort_column,
@@ -87,36 +108,36 @@ def table_pages(annual: DataFrame, requests: DataFrame, page_size: int = PAGE_SI
             "skipped": or_zero("grid.page_no").cast("bigint") * page_size,
         }
     )
-    bundles = _bundle(selections.drop("grid").where(F.col("skipped") >= 0))
-
-    bundle = Window.partitionBy("bundle_id")
-    in_order = bundle.orderBy(*_chosen_order(), *sort_expressions(dashboard.DETAIL_ORDER))
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pages = (
-        _matching_rows(bundles, annual)
-        .withColumns({"position": F.row_number().over(in_order), "matching_rows": F.count("*").over(whole)})
-        .where((F.col("position") - F.col("skipped")).between(1, page_size))
-    )
-    return _hand_out(bundles, pages.select("bundle_id", "position", *ANNUAL_COLUMNS, "matching_rows"))
+
+    def answer(choices: DataFrame) -> DataFrame:
+        order = (*_chosen_order(), *sort_expressions(dashboard.DETAIL_ORDER))
+        in_order = Window.partitionBy("lane", "choice").orderBy(*order)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            matching_rows(_dealt_out(choices), annual)
+            .withColumns({"position": F.row_number().over(in_order), "matching_rows": F.count("*").over(whole)})
+            .where((F.col("position") - F.col("skipped")).between(1, page_size))
+            .select("choice", "position", *ANNUAL_COLUMNS, "matching_rows")
+        )
+
+    fields = (*_SELECTION, "sort_column", "descending", "skipped")
+    return once_per_choice(selections.where(F.col("skipped") >= 0), fields, answer)
 
 
 def csv_exports(annual: DataFrame, requests: DataFrame) -> DataFrame:
     """The CSV text of every download request. One extract is at most the size of the consolidated table."""
     annual = checkpoint(annual)
-    bundles = _bundle(_selections(annual, requests.where(F.col("request_kind") == "download")).drop("grid"))
-
     fields = (text.quote(F.col("state")), "year", text.quote(F.col("commodity")), "total_production")
     lines = annual.withColumn("line", F.concat(F.concat_ws(",", *fields), F.lit("\n")))
     in_order = F.struct("state", -F.col("year").cast("bigint"), "commodity", "line")
-    bodies = (
-        _matching_rows(bundles, lines)
-        .groupBy("bundle_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.array_join(F.sort_array(F.collect_list(in_order))["line"], "").alias("body"),
-        )
-    )
-    return _hand_out(bundles, bodies, "left").select(
+
+    def answer(choices: DataFrame) -> DataFrame:
+        body = F.array_join(F.sort_array(F.collect_list(in_order))["line"], "")
+        extracts = matching_rows(_dealt_out(choices), lines).groupBy("lane", "choice")
+        return extracts.agg(F.count("*").alias("row_count"), body.alias("body")).drop("lane")
+
+    downloads = _with_chosen_states(annual, requests.where(F.col("request_kind") == "download"))
+    return once_per_choice(downloads, _SELECTION, answer, "left").select(
         "request_id",
         or_zero("row_count").alias("row_count"),
         F.concat_ws("", F.lit(",".join(ANNUAL_HEADER) + "\n"), "body").alias("csv_text"),
@@ -151,39 +172,16 @@ def _in_requested_years() -> Column:
     return dashboard.in_years(F.col("year_from"), F.col("year_to"))
 
 
-def _selections(annual: DataFrame, requests: DataFrame) -> DataFrame:
-    """Requests with the defaults filled in and their lists in one form, so that equal choices look equal."""
+def _with_chosen_states(annual: DataFrame, requests: DataFrame) -> DataFrame:
+    """Bring ``states`` into one form, so that equal choices look equal: the defaults if empty, once and in order."""
     defaults = dashboard.default_states(annual).agg(F.collect_list("state")).scalar()
-    filled = with_chosen_commodities(requests).withColumn(
-        "states", F.when(F.size("states") > 0, F.col("states")).otherwise(defaults)
-    )
-    states = F.sort_array(F.array_distinct("states")).alias("states")
-    return filled.select("request_id", states, "commodities", "year_from", "year_to", "grid")
-
-
-def _bundle(selections: DataFrame) -> DataFrame:
-    """Gather the ``request_ids`` of equal selections. A very popular selection makes many bundles."""
-    span = F.col("request_id") - F.col("request_id") % BUNDLE_SPAN
-    bundles = selections.groupBy(span.alias("span"), *selections.drop("request_id").columns).agg(
-        F.min("request_id").alias("bundle_id"), F.collect_list("request_id").alias("request_ids")
-    )
-    return spread(checkpoint(bundles), "bundle_id")
-
-
-def _matching_rows(bundles: DataFrame, annual: DataFrame) -> DataFrame:
-    """Each bundle's consolidated rows. They arise in the bundle's own partition and need no shuffle."""
-    return (
-        bundles.drop("request_ids")
-        .withColumn("commodity", F.explode("commodities"))
-        .withColumn("state", F.explode("states"))
-        .join(broadcast_if_small(annual.dropna(subset=["total_production"])), ["state", "commodity"])
-        .where(_in_requested_years())
-    )
+    filled = requests.withColumn("states", F.when(F.size("states") > 0, F.col("states")).otherwise(defaults))
+    return filled.withColumn("states", F.sort_array(F.array_distinct("states")))
 
 
-def _hand_out(bundles: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
-    joined = bundles.select("bundle_id", "request_ids").join(answers, "bundle_id", how)
-    return joined.select(F.explode("request_ids").alias("request_id"), *answers.drop("bundle_id").columns)
+def _dealt_out(choices: DataFrame) -> DataFrame:
+    """Choices beside their fields, spread over the tasks. Leading with the ``lane`` makes sorting by choice cheap."""
+    return spread(choices.withColumn("lane", F.xxhash64("choice")), "lane").select("lane", "choice", "choice.*")
 
 
 def _chosen_order() -> list[Column]:
