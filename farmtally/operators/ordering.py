@@ -55,8 +55,6 @@ def link_neighbours(
     into ranges of the order, each range is linked on its own, and the ranges' ends are then stitched
     together. Keys and order must be free of nulls, and the order must be unique within a key.
     """
-    if cuts is None:
-        cuts = min(MAX_CUTS, 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = _cut_into_ranges(rows, keys, order, cuts)
     range_key = [*keys, "_range"]
     rank, carried = F.struct(*order), F.struct(*carry)
@@ -90,12 +88,35 @@ def link_neighbours(
     )
 
 
-def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: int) -> DataFrame:
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], cuts: int | None = None
+) -> DataFrame:
+    """Replace each of the columns by its sum over the key's rows up to this one.
+
+    A hot key is shared among tasks as in ``link_neighbours``, under the same conditions. The columns hold no nulls.
+    """
+    ranged, range_key = _cut_into_ranges(rows, keys, order, cuts), [*keys, "_range"]
+    across = Window.partitionBy(*keys).orderBy("_range")
+    seams = (
+        ranged.where(F.col("_is_cut"))
+        .groupBy(*range_key)
+        .agg(*(F.sum(name).alias(name) for name in columns))
+        .select(*range_key, *((F.sum(name).over(across) - F.col(name)).alias(f"_earlier_{name}") for name in columns))
+    )
+    within = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: or_zero(f"_earlier_{name}") + F.sum(name).over(within) for name in columns}
+    # Each cut adds at most two ranges, so there are no more than 2 * cuts seams.
+    return ranged.join(F.broadcast(seams), range_key, "left").withColumns(sums).select(*rows.columns)
+
+
+def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: int | None) -> DataFrame:
     """Number the ``_range`` of its key that each row is in.
 
     The cut points are the rows with the smallest hashes. A key thus gets cuts in proportion to its rows,
     most keys get none, and a task that is run again finds the same ones.
     """
+    if cuts is None:
+        cuts = min(MAX_CUTS, 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rank = F.struct(*order)
     points = (
         rows.orderBy(F.xxhash64(*rows.columns), *keys, *order)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from farmtally.operators.ordering import SortKey, link_neighbours, number_rows, sort_expressions
+from farmtally.operators.ordering import SortKey, link_neighbours, number_rows, running_sums, sort_expressions
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -35,6 +35,13 @@ def test_linking_by_ranges_equals_one_window_per_key(rows, cuts):
     assert rows_of(link_neighbours(rows, ["key"], ["time", "id"], ["load"], cuts)) == rows_of(expected)
 
 
+@pytest.mark.parametrize("cuts", [1, 64])
+def test_summing_by_ranges_equals_one_window_per_key(rows, cuts):
+    filled = rows.fillna(0)
+    expected = filled.withColumn("load", F.sum("load").over(Window.partitionBy("key").orderBy("time", "id")))
+    assert rows_of(running_sums(filled, ["key"], ["time", "id"], ["load"], cuts)) == rows_of(expected)
+
+
 def test_a_hot_key_is_linked_by_many_tasks(spark, rows):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, False)
