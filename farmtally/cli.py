@@ -51,7 +51,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         elif typing.get_origin(kind) is Sequence:
             reading = {"type": typing.get_args(kind)[0], "nargs": "*"}
         else:
-            continue
+            raise TypeError(f"The command line can't supply {parameter.name} of {job.__name__}")
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, **reading)
         else:

@@ -1,23 +1,21 @@
 """What the dashboard's grid does with consolidated rows: filter, sort, page, format and serialise."""
 
 import operator
+import shlex
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farmtally.functions.quantities import format_quantity, magnitude_band
 from farmtally.model import ANNUAL_COLUMNS, ANNUAL_HEADER, ANNUAL_KEY
-from farmtally.operators.dashboard import DETAIL_ORDER
+from farmtally.operators.dashboard import DETAIL_ORDER, Selection, selected_rows
 from farmtally.operators.ordering import SortKey, number_rows, sort_expressions
 
 PAGE_SIZE = 10
 
-# A column, a test and its operands, as in ("year", "between", 1990, 1999). A one-operand test that is given
-# several passes if any of them does, as in ("state", "ends_with", "ton", "wick").
-Condition = Sequence
-
 _TEXT_COLUMNS = ("state", "commodity")
 _COMMON_TESTS = {"equals": operator.eq, "not_equals": operator.ne}
 _TEXT_TESTS = _COMMON_TESTS | {
@@ -35,7 +33,10 @@ _NUMBER_TESTS = _COMMON_TESTS | {
 
 
 def column_test(column: str, test: str, *operands: str | int) -> Column:
-    """One grid filter as a predicate. Text is compared literally, in lower case; nulls only pass ``blank``."""
+    """One grid filter as a predicate. Text is compared literally, in lower case; nulls only pass ``blank``.
+
+    A one-operand test that is given several passes if any of them does.
+    """
     cell = F.col(_known(column))
     is_text = column in _TEXT_COLUMNS
     tests = _TEXT_TESTS if is_text else _NUMBER_TESTS
@@ -49,12 +50,25 @@ def column_test(column: str, test: str, *operands: str | int) -> Column:
     return reduce(operator.or_, (tests[test](comparable(cell), comparable(F.lit(each))) for each in operands))
 
 
-def all_of(*conditions: Condition) -> Column:
-    return reduce(operator.and_, (column_test(*condition) for condition in conditions), F.lit(True))
+def read_filter(text: str) -> Column:
+    """A filter as a user types it: conditions joined by ``or``, as in ``state starts_with 'new ' or year blank``.
+
+    One that is empty, or has an unknown column or test or an operand of the wrong kind, is refused.
+    """
+    words = shlex.split(text)
+    # Straight after a test, or at the end, "or" is the text to look for.
+    joints = [place for place, word in enumerate(words[:-1]) if word == "or" and words[place - 1] not in _TEXT_TESTS]
+    conditions = []
+    for part in (words[start + 1 : end] for start, end in pairwise([-1, *joints, len(words)])):
+        if len(part) < 2:
+            raise ValueError(f"Each condition of the filter {text!r} needs a column and a test")
+        as_operand = str if _known(part[0]) in _TEXT_COLUMNS else int
+        conditions.append(column_test(*part[:2], *map(as_operand, part[2:])))
+    return reduce(operator.or_, conditions)
 
 
-def any_of(*conditions: Condition) -> Column:
-    return reduce(operator.or_, (column_test(*condition) for condition in conditions), F.lit(False))
+def passes_all(filters: Sequence[str]) -> Column:
+    return reduce(operator.and_, map(read_filter, filters), F.lit(True))
 
 
 def apply_filters(annual: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
@@ -71,21 +85,41 @@ def grid_order(sort_column: str | None = None, descending: bool = False) -> tupl
 
 
 def one_page(annual: DataFrame, order: Sequence[SortKey], page_no: int, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One page, counted from 0. Each task keeps only its leading rows, so nothing is fully sorted."""
-    return annual.orderBy(*sort_expressions(order)).offset(page_no * page_size).limit(page_size)
+    """One page, counted from 0, of the rows that have a total, each with its ``position`` among all pages.
+
+    Each task keeps only its leading rows, so nothing is fully sorted.
+    """
+    keys, skipped = sort_expressions(order), _rows_before(page_no, page_size)
+    page = annual.dropna(subset=["total_production"]).orderBy(*keys).offset(skipped).limit(page_size)
+    place = F.row_number().over(Window.orderBy(*keys))
+    return _laid_out(page.withColumn("position", skipped + place), page_size)
 
 
 def formatted_pages(annual: DataFrame, order: Sequence[SortKey], page_size: int = PAGE_SIZE) -> DataFrame:
-    """Every row that has a total, with its page (from 0), its place on it (from 1) and the total as text."""
+    """Every row that has a total, with its position, page (from 0), place on it (from 1) and the total as text."""
     total = F.col("total_production")
     band = magnitude_band(total, 4) if order[0].column == "total_production" else None
-    rows_before = F.col("position") - 1
-    return number_rows(annual.where(total.isNotNull()), order, band).select(
-        F.floor(rows_before / page_size).cast("int").alias("page_no"),
-        (rows_before % page_size + 1).alias("row_on_page"),
-        *ANNUAL_COLUMNS,
-        format_quantity(total).alias("total_text"),
-    )
+    return _laid_out(number_rows(annual.where(total.isNotNull()), order, band), page_size)
+
+
+def kept_rows(annual: DataFrame, selection: Selection | None, filters: Sequence[str]) -> DataFrame:
+    """The rows of a selection, or of the whole table without one, that have a total and pass all the filters."""
+    rows = selected_rows(annual, selection) if selection else annual.dropna(subset=["total_production"])
+    return rows.where(passes_all(filters))
+
+
+def working_view(
+    annual: DataFrame,
+    selection: Selection | None,
+    filters: Sequence[str],
+    order: Sequence[SortKey],
+    page_no: int | None = None,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """The grid as a user works it: selected, filtered, sorted and paged, with the number of ``matching_rows``."""
+    rows = kept_rows(annual, selection, filters)
+    pages = formatted_pages(rows, order, page_size) if page_no is None else one_page(rows, order, page_no, page_size)
+    return pages.drop("row_on_page").withColumn("matching_rows", rows.agg(F.count("*")).scalar())
 
 
 def json_records(annual: DataFrame) -> DataFrame:
@@ -94,6 +128,23 @@ def json_records(annual: DataFrame) -> DataFrame:
     return annual.select(*ANNUAL_KEY, F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"))
 
 
+def _rows_before(page_no: int, page_size: int) -> int:
+    if page_no < 0 or page_size < 1:
+        raise ValueError("Pages count from 0 and hold at least one row")
+    return page_no * page_size
+
+
+def _laid_out(numbered: DataFrame, page_size: int) -> DataFrame:
+    rows_before = F.col("position") - 1
+    return numbered.select(
+        "position",
+        F.floor(rows_before / page_size).cast("int").alias("page_no"),
+        (rows_before % page_size + 1).alias("row_on_page"),
+        *ANNUAL_COLUMNS,
+        format_quantity(F.col("total_production")).alias("total_text"),
+    )
+
+
 def _known(column: str) -> str:
     if column not in ANNUAL_COLUMNS:
         raise ValueError(f"Unknown column {column!r}; choose from {', '.join(ANNUAL_COLUMNS)}")

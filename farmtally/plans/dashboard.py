@@ -5,17 +5,18 @@ A ``source`` is a data folder, or a published ``annual.csv``, which spares the j
 jobs on requests take such a file as ``annual_csv``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farmtally.execution import output_folder
-from farmtally.operators import dashboard, grid, requests, sketches
+from farmtally.execution import checkpoint, output_folder
+from farmtally.operators import dashboard, downloads, grid, requests, sketches
 from farmtally.operators.dashboard import Selection
 from farmtally.operators.ordering import sort_expressions
 from farmtally.plans.consolidation import consolidate_annual
-from farmtally.sources.csv_tables import read_annual_csv, read_lines, write_annual_csv
+from farmtally.sources.csv_tables import read_annual_csv, read_lines, write_annual_csv, write_annual_csv_parts
 from farmtally.sources.store import Store, Table
 from farmtally.sources.tables import Inputs, consolidated
 
@@ -23,6 +24,27 @@ from farmtally.sources.tables import Inputs, consolidated
 OPENING_STATES = ("CORVANNA", "WYNDRALE", "NEW TAVRISH")
 FIRST_YEAR, LAST_YEAR = 2000, 2023
 
+SAVED_FILTERS = {
+    "contains": ("state contains van", "year at_least 2010"),
+    "starts": ("state starts_with 'new '", "commodity not_equals milk"),
+    "ends": ("state ends_with orleva varrow", "commodity equals honey"),
+    "range": ("total_production between 1_000_000 50_000_000", "year below 1990"),
+    "blank": ("total_production blank or year blank",),
+}
+# By name: a selection, filters and an order.
+SAVED_VIEWS = {
+    "dairy": (
+        Selection(OPENING_STATES, ("Milk", "Cheese"), 1990, LAST_YEAR),
+        ("state contains van or state ends_with Rale", "year not_equals 2020", "total_production above 500_000_000"),
+        grid.grid_order("total_production", descending=True),
+    ),
+    "defaults": (
+        Selection(year_from=FIRST_YEAR, year_to=LAST_YEAR),
+        ("commodity starts_with hon", "total_production not_equals 0"),
+        grid.grid_order("year"),
+    ),
+}
+
 EXTRACTS = Table("extracts")
 SITE_SKETCHES = Table("site_sketches")
 
@@ -103,14 +125,21 @@ def export_detail_csv(
     return read_lines(spark, path)
 
 
+def export_annual_parts(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """Export the whole consolidated table to a new folder of CSV files, written side by side, and read it back."""
+    write_annual_csv_parts(consolidated(spark, source), path)
+    return read_annual_csv(spark, path)
+
+
 def annual_json_records(spark: SparkSession, source: str) -> DataFrame:
     """Each consolidated row as the JSON record that the grid receives."""
     return grid.json_records(consolidated(spark, source))
 
 
-def grid_column_filters(spark: SparkSession, source: str, filters: Mapping[str, Column] | None = None) -> DataFrame:
-    """The consolidated rows that pass each of several named grid filters; by default, five saved ones."""
-    return grid.apply_filters(consolidated(spark, source), filters or _saved_filters())
+def grid_column_filters(spark: SparkSession, source: str, filters: Sequence[str] = ()) -> DataFrame:
+    """The consolidated rows that pass each of several grid filters; by default, five saved ones."""
+    named = {text: (text,) for text in filters} or SAVED_FILTERS
+    return grid.apply_filters(consolidated(spark, source), {name: grid.passes_all(named[name]) for name in named})
 
 
 def grid_formatted_pages(
@@ -121,7 +150,8 @@ def grid_formatted_pages(
     page_size: int = grid.PAGE_SIZE,
 ) -> DataFrame:
     """The whole consolidated table sorted by a column, cut into pages, with totals formatted for display."""
-    return grid.formatted_pages(consolidated(spark, source), grid.grid_order(sort_column, descending), page_size)
+    order = grid.grid_order(sort_column, descending)
+    return grid.formatted_pages(consolidated(spark, source), order, page_size).drop("position")
 
 
 def grid_single_page(
@@ -131,9 +161,50 @@ def grid_single_page(
     descending: bool = True,
     page_no: int = 1,
     page_size: int = grid.PAGE_SIZE,
+    states: Sequence[str] | None = None,
+    commodities: Sequence[str] | None = None,
+    year_from: int | None = None,
+    year_to: int | None = None,
+    filters: Sequence[str] = (),
+) -> DataFrame:
+    """One page of the grid, counted from 0, as it asks for it when a user turns pages.
+
+    Rows without a total are left out. If no part of a selection is given, the page is one of the whole table.
+    """
+    selection = Selection(states, commodities, year_from, year_to)
+    rows = grid.kept_rows(consolidated(spark, source), None if selection == Selection() else selection, filters)
+    return grid.one_page(rows, grid.grid_order(sort_column, descending), page_no, page_size)
+
+
+def grid_view(
+    spark: SparkSession,
+    source: str,
+    states: Sequence[str] = (),
+    commodities: Sequence[str] = (),
+    year_from: int | None = FIRST_YEAR,
+    year_to: int | None = LAST_YEAR,
+    filters: Sequence[str] = (),
+    sort_column: str | None = None,
+    descending: bool = False,
+    page_no: int | None = None,
+    page_size: int = grid.PAGE_SIZE,
 ) -> DataFrame:
-    """One page of the sorted consolidated table, counted from 0, as the grid asks for it when a user turns pages."""
-    return grid.one_page(consolidated(spark, source), grid.grid_order(sort_column, descending), page_no, page_size)
+    """The grid as a user works it: a selection, filters on any column, a sort, and one page or all of them.
+
+    All filters must hold. Each is written like "year between 1990 1999" or "state contains van or state blank".
+    """
+    selection, order = Selection(states, commodities, year_from, year_to), grid.grid_order(sort_column, descending)
+    return grid.working_view(checkpoint(consolidated(spark, source)), selection, filters, order, page_no, page_size)
+
+
+def grid_working_views(spark: SparkSession, source: str) -> DataFrame:
+    """All pages of two saved views of the grid: the large dairy totals, and the honey of the default selection."""
+    annual = checkpoint(consolidated(spark, source))
+    views = (
+        grid.working_view(annual, *settings).select(F.lit(name).alias("view_name"), "*")
+        for name, settings in SAVED_VIEWS.items()
+    )
+    return reduce(DataFrame.union, views)
 
 
 def request_trends(spark: SparkSession, data_dir: str, annual_csv: str | None = None) -> DataFrame:
@@ -168,6 +239,12 @@ def fetch_extract(spark: SparkSession, output_dir: str, request_id: int) -> Data
     return Store(spark, output_dir).read(EXTRACTS).where(F.col("request_id") == request_id)
 
 
+def outdated_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the totals as they stood at each download, and mark the rows that later reports changed or added."""
+    inputs = Inputs(spark, data_dir)
+    return downloads.compare_with_now(inputs.facts(), inputs.states(), inputs.requests())
+
+
 def resolve_requested_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every state name that requests use, to show which selections silently match nothing."""
     inputs = Inputs(spark, data_dir)
@@ -183,13 +260,3 @@ def approx_reporting_sites(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _annual_and_requests(spark: SparkSession, data_dir: str, annual_csv: str | None) -> tuple[DataFrame, DataFrame]:
     return consolidated(spark, annual_csv or data_dir), Inputs(spark, data_dir).requests()
-
-
-def _saved_filters() -> dict[str, Column]:
-    return {
-        "contains": grid.all_of(("state", "contains", "van"), ("year", "at_least", 2010)),
-        "starts": grid.all_of(("state", "starts_with", "new "), ("commodity", "not_equals", "milk")),
-        "ends": grid.all_of(("state", "ends_with", "orleva", "varrow"), ("commodity", "equals", "honey")),
-        "range": grid.all_of(("total_production", "between", 1_000_000, 50_000_000), ("year", "below", 1990)),
-        "blank": grid.any_of(("total_production", "blank"), ("year", "blank")),
-    }

@@ -38,6 +38,16 @@ def test_a_table_that_a_job_kept_can_be_shown(data, out, capsys):
     assert "4321" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("job", [["grid_column_filters"], ["grid_view", "--commodities", "Milk", "--year-from", "0"]])
+def test_a_users_own_filters_reach_the_grid(data, capsys, job):
+    add_rows(data, milk=[report(1998, "JAN", 777)])
+    cli.main([job[0], data, *job[1:], "--filters", "total_production above 1000 or state equals 'no such'"])
+    shown = capsys.readouterr().out
+    assert "4321" in shown and "777" not in shown
+    with pytest.raises(ValueError, match="Unknown column"):
+        cli.main([job[0], data, "--filters", "colour equals red"])
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

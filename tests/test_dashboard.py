@@ -80,13 +80,57 @@ def test_a_filter_that_makes_no_sense_is_refused(spark, condition):
         grid.column_test(*condition)
 
 
-@pytest.mark.parametrize(("column", "descending"), [(None, False), ("year", True), ("total_production", False)])
-def test_a_single_page_equals_that_page_of_all_pages(spark, column, descending):
-    years = [None, *range(2000, 2006)]
-    table = annual(spark, [(name, year, "Milk", (year or 0) % 4 - code) for name, code in STATES for year in years])
-    order = grid.grid_order(column, descending)
-    last_page = grid.formatted_pages(table, order).where("page_no = 2").orderBy("row_on_page").select(*table.columns)
-    assert grid.one_page(table, order, 2).collect() == last_page.collect() != []
+@pytest.mark.parametrize(
+    ("text", "passing"),
+    [
+        ("state starts_with 'new e' or year blank", [0, 2]),
+        ("total_production between 6 1_000", [2]),
+        ("state not_contains or", [0, 1, 2]),
+        ("state contains or or year equals 2002", [1]),
+    ],
+)
+def test_typed_filters(spark, text, passing):
+    assert_rows(annual(spark, GRID_ROWS).where(grid.read_filter(text)), [GRID_ROWS[n] for n in passing])
+
+
+@pytest.mark.parametrize("text", ["", "year", "colour blank", "year near 5", "year above x", "year blank or state"])
+def test_a_typed_filter_that_makes_no_sense_is_refused(spark, text):
+    with pytest.raises(ValueError):
+        grid.read_filter(text)
+
+
+@pytest.fixture(scope="module")
+def published(spark, tmp_path_factory) -> str:
+    """A consolidated file with tied and null totals and null years."""
+    path = f"{tmp_path_factory.mktemp('published')}/annual.csv"
+    totals = {None: 1, 2000: 2, 2001: None, 2002: 1, 2003: 1_000}
+    rows = [(name, year, "Honey", total and total * code) for name, code in STATES for year, total in totals.items()]
+    write_annual_csv(annual(spark, rows), path)
+    return path
+
+
+@pytest.mark.parametrize(("column", "descending"), [("year", True), ("total_production", False)])
+def test_every_single_page_equals_that_page_of_all_pages(spark, published, column, descending):
+    pages = jobs.grid_formatted_pages(spark, published, column, descending, page_size=6).collect()
+    assert len(pages) == 16
+    for number in range(4):
+        expected = [(6 * number + row.row_on_page, *row) for row in pages if row.page_no == number]
+        assert_rows(jobs.grid_single_page(spark, published, column, descending, number, page_size=6), expected)
+
+
+def test_a_view_selects_filters_sorts_and_pages_and_a_page_alone_is_the_same(spark, published):
+    filters = ["state ends_with ER or state contains ced", "year not_equals 2002"]
+    settings = {"filters": filters, "sort_column": "total_production", "descending": True, "page_size": 3}
+    expected = [
+        (1, 0, "CEDAR", 2003, "Honey", 3_000, "3,000", 4),
+        (2, 0, "ALDER", 2003, "Honey", 1_000, "1,000", 4),
+        (3, 0, "CEDAR", 2000, "Honey", 6, "6", 4),
+        (4, 1, "ALDER", 2000, "Honey", 2, "2", 4),
+    ]
+    assert_rows(jobs.grid_view(spark, published, **settings), expected)
+    assert_rows(jobs.grid_view(spark, published, page_no=1, **settings), expected[3:])
+    alone = jobs.grid_single_page(spark, published, page_no=1, year_from=2000, **settings)
+    assert_rows(alone.drop("row_on_page"), [expected[3][:-1]])
 
 
 def test_json_records_parse_back_to_their_rows(spark):
@@ -130,8 +174,33 @@ def test_a_stored_extract_is_fetched_by_request_also_after_a_rerun(spark, tmp_pa
 
 
 def test_every_request_of_a_very_popular_selection_gets_its_page(spark, monkeypatch):
-    monkeypatch.setattr(requests, "BUNDLE_SPAN", 7)
+    monkeypatch.setattr(requests, "REQUESTS_PER_TASK", 7)
     numbers = [*range(-50, 50), -(2**63), 2**63 - 1]
     log = frame(spark, [request(number) for number in numbers], REQUEST_SCHEMA)
     pages = requests.table_pages(annual(spark, [("ALDER", 2020, "Honey", 5)]), log)
     assert_rows(pages, [(number, 1, "ALDER", 2020, "Honey", 5, 1) for number in numbers])
+
+
+def test_a_download_is_compared_with_what_had_been_received_by_then(spark, tmp_path):
+    before, same_moment, after = "2023-01-01", "2024-01-01", "2024-02-01"
+    sent = {
+        2016: [(5, before), (1, same_moment)],
+        2017: [(5, before), (2, after), (None, after)],
+        2018: [(None, before), (3, after)],
+        2019: [(5, before), (" (D)", after)],
+        2020: [(None, after)],
+    }
+    honey = [report(year, "YEAR", value, 4, received=at) for year, values in sent.items() for value, at in values]
+    # ALDER had not reported yet, so the default states were BIRCH, CEDAR and DOGWOOD.
+    honey += [report(2016, "YEAR", 9, 1, received=after), report(None, "YEAR", 1, 2), report(2016, "YEAR", None, 3)]
+    asked = [request(1, kind="download"), request(2, ["ALDER", "ALDER"], kind="download"), request(3)]
+    assert_rows(
+        jobs.outdated_downloads(spark, data_folder(tmp_path, honey=honey, requests=asked)).drop("commodity"),
+        [
+            (1, "DOGWOOD", 2016, 6, 6, "current", 0),
+            (1, "DOGWOOD", 2017, 5, 7, "changed", 2),
+            (1, "DOGWOOD", 2018, None, 3, "added", 1),
+            (1, "DOGWOOD", 2019, 5, 5, "current", 1),
+            (2, "ALDER", 2016, None, 9, "added", 1),
+        ],
+    )
