@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farmtally.model import MONTHLY_COMMODITIES
 from farmtally.models import attention, comovement, eras
-from farmtally.operators import state_trends
+from farmtally.operators import monthly_series, state_trends
 from farmtally.sources.tables import Inputs, consolidated
 
 
@@ -52,6 +52,12 @@ def commodity_correlations(spark: SparkSession, source: str, min_years: int = 5)
     return state_trends.commodity_correlations(consolidated(spark, source), min_years)
 
 
+def monthly_dairy_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's milk and cheese by month, from sites that report by month, quarter or year, none counted twice."""
+    inputs = Inputs(spark, data_dir)
+    return monthly_series.monthly_series(inputs.facts(MONTHLY_COMMODITIES), inputs.states())
+
+
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's pattern of milk and cheese production over the months of the year."""
     inputs = Inputs(spark, data_dir)
