@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ SAMPLE_PASSAGES = 4_000
 DICTIONARY_BYTES = 112 << 10
 
 _PASSAGE_BYTES = 1024
+_PRIOR_BYTES = 64
 _FOLDS = 4
 _LEVEL = 3
 _BAD, _GOOD = 0, 1
@@ -32,22 +34,36 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        """How many bytes the good dictionary saves over the bad one, per byte of each text. 0 for an empty text."""
+    def savings(self, texts: pa.Array) -> np.ndarray:
+        """How many bytes fewer each whole text takes with the good dictionary than with the bad one.
+
+        Texts are compressed passage by passage. In one go, a long text would soon be its own best dictionary.
+        """
         settings = {"level": _LEVEL, "write_dict_id": False, "write_content_size": False}
         bad, good = (
             zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content), **settings).compress
             for content in (self.bad, self.good)
         )
-        contents = texts.cast(pa.large_binary()).to_pylist()
-        return np.array([(len(bad(text)) - len(good(text))) / max(len(text), 1) for text in contents], np.float64)
+
+        def saving(text: bytes) -> int:
+            passages = (text[start : start + _PASSAGE_BYTES] for start in range(0, len(text), _PASSAGE_BYTES))
+            return sum(len(bad(passage)) - len(good(passage)) for passage in passages)
+
+        return np.fromiter(map(saving, texts.cast(pa.large_binary()).to_pylist()), np.int64)
 
 
 @dataclass(frozen=True)
 class QualityModel:
+    """The dictionaries, the saving per byte of a typical text, and the curve from such savings to scores."""
+
     dictionaries: Dictionaries
+    typical_saving: float
     calibration: Calibration
 
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        sizes = pc.binary_length(texts).to_numpy()
+        return self.calibration(_per_byte(self.dictionaries.savings(texts), sizes, self.typical_saving))
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -76,9 +92,11 @@ def fit_quality_model(
 
     passages = [_draw_passages(examples, label, sample_passages) for label in (_BAD, _GOOD)]
     without_fold = [_build_dictionaries(passages, dictionary_bytes, left_out) for left_out in range(_FOLDS)]
-    measured = examples.select(_out_of_fold_margin(without_fold).alias("margin"), "label").toArrow()
-    calibration = fit_calibration(measured["margin"].to_numpy(), measured["label"].to_numpy())
-    return QualityModel(_build_dictionaries(passages, dictionary_bytes), calibration)
+    measured = examples.select(_out_of_fold_saving(without_fold), F.length("text"), "label").toArrow()
+    savings, sizes, truth = (column.to_numpy() for column in measured.columns)
+    typical = float(np.median(savings / np.maximum(sizes, 1))) if len(measured) else 0.0
+    calibration = fit_calibration(_per_byte(savings, sizes, typical), truth)
+    return QualityModel(_build_dictionaries(passages, dictionary_bytes), typical, calibration)
 
 
 def score_quality(
@@ -92,7 +110,7 @@ def score_quality(
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(model.calibration(model.dictionaries.margins(texts))) for texts in text_slices(batches))
+        return (pa.array(model.scores(texts)) for texts in text_slices(batches))
 
     scored = docs.withColumn("score", score(whole_text(text_column)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -120,13 +138,18 @@ def _build_dictionary(passages: list[bytes], size: int) -> bytes:
         return b"".join(passages)
 
 
-def _out_of_fold_margin(without_fold: Sequence[Dictionaries]) -> Column:
-    @F.arrow_udf("double")
-    def margin(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        margins = np.zeros(len(texts))
+def _out_of_fold_saving(without_fold: Sequence[Dictionaries]) -> Column:
+    @F.arrow_udf("long")
+    def saving(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        savings = np.zeros(len(texts), np.int64)
         for fold, dictionaries in enumerate(without_fold):
             rows = np.flatnonzero(folds.to_numpy() == fold)
-            margins[rows] = dictionaries.margins(texts.take(rows))
-        return pa.array(margins)
+            savings[rows] = dictionaries.savings(texts.take(rows))
+        return pa.array(savings)
+
+    return saving("text", "fold")
+
 
-    return margin("text", "fold")
+def _per_byte(savings: np.ndarray, sizes: np.ndarray, typical: float) -> np.ndarray:
+    """A few words prove little, so each text that isn't empty is counted with some bytes of a typical one."""
+    return (savings + typical * _PRIOR_BYTES * (sizes > 0)) / (sizes + _PRIOR_BYTES)

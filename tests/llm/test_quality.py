@@ -31,8 +31,8 @@ def test_held_out_documents_of_the_sample_are_told_apart_and_scores_are_calibrat
     held_out = scored[scored.held_out & scored.doc_id.isin(truth)]
     is_good = held_out.doc_id.map(truth) == 1
     assert len(scored) == 10_000 and (scored.predicted == (scored.score >= 0.7)).all()
-    assert (held_out.score[is_good].to_numpy()[:, None] > held_out.score[~is_good].to_numpy()).mean() > 0.97
-    assert held_out.predicted[is_good].mean() > 0.95 and held_out.predicted[~is_good].mean() < 0.1
+    assert (held_out.score[is_good].to_numpy()[:, None] > held_out.score[~is_good].to_numpy()).mean() > 0.98
+    assert held_out.predicted[is_good].mean() > 0.98 and held_out.predicted[~is_good].mean() < 0.05
     assert held_out.score.mean() == pytest.approx(is_good.mean(), abs=0.02)
 
 
@@ -46,9 +46,10 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     assert is_held_out.any() and rows_of(jobs.quality_scores(spark, str(tmp_path))) == rows_of(scores)
 
 
-def test_the_whole_text_counts(spark, model):
-    texts = [prose(7), junk(7), prose(7) + junk(8) + junk(9) + junk(10) + junk(11)]
-    assert [row.predicted for row in score_quality(documents(spark, enumerate(texts)), model).collect()] == [1, 0, 0]
+def test_the_whole_text_counts_and_its_length_does_not(spark, model):
+    texts = [prose(7), prose(7, 100_000), junk(7), prose(7) + junk(8) + junk(9) + junk(10) + junk(11)]
+    scored = score_quality(documents(spark, enumerate(texts)), model)
+    assert [row.predicted for row in scored.collect()] == [1, 1, 0, 0]
 
 
 def test_odd_rows_all_get_a_score(spark, model):
