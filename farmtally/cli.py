@@ -5,7 +5,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from farmtally.jobs import all_jobs
 from farmtally.session import build_session
@@ -14,22 +14,23 @@ from farmtally.sources.csv_tables import DIALECT
 _FORMATS = {"parquet": {}, "csv": DIALECT, "json": {"ignoreNullFields": False}}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    jobs = jobs or all_jobs()
+    arguments = vars(_parser(jobs).parse_args(argv))
     name, save_to, save_as, show = (arguments.pop(key) for key in ("job", "save_to", "save_as", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("farmtally").setLevel(logging.INFO)
-    result = all_jobs()[name](build_session(f"farmtally {name}"), **arguments)
+    result = jobs[name](build_session(f"farmtally {name}"), **arguments)
     if save_to:
         result.write.format(save_as).options(**_FORMATS[save_as]).save(save_to)
     else:
         result.show(show, truncate=100)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="farmtally", description="Run a job on farm production reports.")
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="farmtally", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_parameters(command, job)

@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,17 +16,20 @@ _MODULES = (loading, consolidation, questions, dashboard, quality, revisions, st
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules whose first parameter is the session."""
-    found = {
+    return jobs_in(*_MODULES) | {job.__name__: job for job in (stored_table, compact_table, expired_versions)}
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' own public functions whose first parameter is the session."""
+    return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and next(iter(inspect.signature(function).parameters)) == "spark"
     }
-    return found | {job.__name__: job for job in (stored_table, compact_table, expired_versions)}
 
 
 def stored_table(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
