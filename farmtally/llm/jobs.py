@@ -1,8 +1,4 @@
-"""Jobs that apply the operators to the tables of a data folder, and report a compact, comparable result per row.
-
-The folder holds ``documents.parquet`` (``doc_id``, ``text``), ``labels.parquet`` (``doc_id``, ``quality``) and
-``embeddings.parquet`` (``vec_id``, ``embedding``). A job reads only the tables that it needs.
-"""
+"""Jobs that apply the operators to the tables of a data folder, and report a compact, comparable result per row."""
 
 from collections.abc import Sequence
 
@@ -19,13 +15,10 @@ from farmtally.llm.pii import fit_pii_model, scan_personal_data
 from farmtally.llm.pii_examples import planted_examples
 from farmtally.llm.quality import QualityModel, fit_quality_model, score_quality
 from farmtally.llm.simhash import near_duplicate_groups
+from farmtally.llm.tables import read_table
 from farmtally.llm.token_files import read_token_files, write_token_files
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))

@@ -1,5 +1,6 @@
 """The secret here is made up for the test."""
 
+import runpy
 import subprocess
 import sys
 from collections import Counter
@@ -9,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from farmtally import cli
 from farmtally.llm import jobs
 from farmtally.llm.secret_scan import find_secrets
 from farmtally.llm.simhash import near_duplicate_groups
+from farmtally.llm.tables import read_table
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, ids_in, odd_rows, plain_ids
 
@@ -20,7 +23,7 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, data_root, out):
     sample = str(data_root / "sf0.01")
     pieces = corpus_pipeline.run(spark, sample, out)
     good, distinct, redacted = (spark.read.parquet(f"{out}/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
-    assert good.dtypes == distinct.dtypes == redacted.dtypes == jobs.read_table(spark, sample, "documents").dtypes
+    assert good.dtypes == distinct.dtypes == redacted.dtypes == read_table(spark, sample, "documents").dtypes
 
     accepted = jobs.quality_scores(spark, sample).where("predicted = 1")
     assert_rows(good.select("doc_id"), accepted.select("doc_id").collect())
@@ -57,6 +60,13 @@ def test_redacting_keeps_null_texts_and_corrects_only_the_lengths_that_changed(s
     assert_rows(redacted, [(1, None, -1), (2, "clean", -1), (3, "pwd='[LITERAL]'", 15)])
 
 
+def test_the_jobs_run_from_the_command_line(spark, data_root, out, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(sys, "argv", ["llm", "secret_findings", str(data_root / "sf0.001"), "--save-to", out])
+    runpy.run_module("farmtally.llm", run_name="__main__")
+    assert spark.read.parquet(out).count() == 200
+
+
 def test_the_rest_of_the_library_does_not_import_the_corpus_operators():
     check = "import sys, farmtally.cli; assert 'farmtally.llm' not in sys.modules"
     subprocess.run([sys.executable, "-c", check], check=True, cwd=Path(corpus_pipeline.__file__).parent)
