@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmtally.execution import output_folder
-from farmtally.llm.jobs import checked_pieces, fit_without_held_out, read_table
+from farmtally.llm.jobs import checked_pieces, fit_without_held_out
 from farmtally.llm.packing import pack_documents
 from farmtally.llm.quality import score_quality
 from farmtally.llm.secret_scan import scan_secrets
 from farmtally.llm.simhash import drop_near_duplicates
+from farmtally.llm.tables import read_table
 from farmtally.session import build_session
 from farmtally.sources.files import Folder
 
