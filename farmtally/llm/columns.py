@@ -32,6 +32,11 @@ def lengths_of(matrix: np.ndarray) -> np.ndarray:
     return largest * np.linalg.norm(matrix / largest[:, None], axis=1)
 
 
+def to_units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix = to_matrix(vectors)
+    return matrix / lengths_of(matrix)[:, None]
+
+
 def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """At most ``size`` rows, drawn by a hash of their values: the same rows under any partitioning or retry.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farmtally.execution import checkpoint
 
 LINKS_PER_TASK = 500_000
+LINK_COUNTS = "node long, other long, partners long"
 
 
 class DisjointSets:
@@ -36,6 +37,24 @@ class DisjointSets:
         return self.find(np.arange(len(self._parent)))
 
 
+class LinkCounter:
+    """Sums up the links that a task finds among rows of a ``node`` and its ``copies``, without keeping them."""
+
+    def __init__(self, rows: pa.Table):
+        self._nodes, self._copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        self._sets, self._partners = DisjointSets(len(rows)), np.zeros(len(rows), np.int64)
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        self._sets.union(left, right)
+        np.add.at(self._partners, left, self._copies[right])
+        np.add.at(self._partners, right, self._copies[left])
+
+    def counts(self) -> pa.Table:
+        """Each linked ``node``, an ``other`` node that stands for all it leads to, and its number of ``partners``."""
+        counts = pa.table({"node": self._nodes, "other": self._nodes[self._sets.roots()], "partners": self._partners})
+        return counts.filter(self._partners > 0)
+
+
 def label_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For every ``node`` of the links ``(node, other)``, a ``label``: one node of its component, the same for all.
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from farmtally.execution import checkpoint
 from farmtally.llm.arrays import Buckets, runs_within
 from farmtally.llm.blocks import block_pairs
-from farmtally.llm.columns import is_usable_vector, lengths_of, to_matrix
-from farmtally.llm.components import DisjointSets, label_components, relabel
+from farmtally.llm.columns import is_usable_vector, to_units
+from farmtally.llm.components import LINK_COUNTS, LinkCounter, label_components, relabel
 from farmtally.llm.lattice import LatticeHash
+from farmtally.llm.tight_groups import split_off_tight_groups
 
 THRESHOLD = 0.9
 BLOCK_ROWS = 8_192
@@ -36,7 +38,8 @@ def near_duplicate_vectors(
     Two rows are linked if hashing brings them together and their cosine, in double precision, is at least
     ``threshold``; equal vectors always are. ``n_links`` counts the other rows linked to a row, ``component_id`` is
     the smallest id that links lead to, and the row with that id is ``kept``. Pairs are counted where they are found
-    and never listed. Copies are hashed once, and a crowded region is compared in blocks of ``block_rows``.
+    and never listed. Copies are hashed once, a group of near copies that would fill a shard by itself is linked
+    as a whole, and any other crowded region is compared in blocks of ``block_rows``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths never link. A row without an id links with nothing and is kept, with a null component.
@@ -53,7 +56,8 @@ def near_duplicate_vectors(
     ordered = counted.sortWithinPartitions("first_id", "vector")
     distinct = checkpoint(ordered.withColumn("node", F.monotonically_increasing_id()))
 
-    found = checkpoint(_find_links(distinct, threshold, hashing, block_rows))
+    rest, of_groups = split_off_tight_groups(distinct, threshold, block_rows // _SHARDS_PER_BLOCK, block_rows)
+    found = checkpoint(reduce(DataFrame.union, of_groups, _find_links(rest, threshold, hashing, block_rows)))
     labels = label_components(found.select("node", "other").where(F.col("node") != F.col("other")).distinct())
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = distinct.join(partners, "node", "left").select(
@@ -68,7 +72,6 @@ def near_duplicate_vectors(
 
 
 def _find_links(distinct: DataFrame, threshold: float, hashing: LatticeHash, block_rows: int) -> DataFrame:
-    """Per task and linked ``node``: how many rows the task linked it to, and an ``other`` node that it leads to."""
     shards = max(1, math.ceil(distinct.count() * _SHARDS_PER_BLOCK / block_rows))
     placed = distinct.select("*", F.posexplode(_regions(hashing, threshold)).alias("table", "region")).select(
         *distinct.columns,
@@ -77,7 +80,7 @@ def _find_links(distinct: DataFrame, threshold: float, hashing: LatticeHash, blo
         F.pmod(F.xxhash64("region"), F.lit(shards)).alias("shard"),
     )
     return block_pairs(placed, ["table", "dimensions", "shard"], "node", block_rows).applyInArrow(
-        lambda block_pair: _link_blocks(block_pair, threshold, hashing), "node long, other long, partners long"
+        lambda block_pair: _link_blocks(block_pair, threshold, hashing), LINK_COUNTS
     )
 
 
@@ -85,17 +88,12 @@ def _radius(threshold: float) -> float:
     return math.sqrt(2 - 2 * threshold)
 
 
-def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = to_matrix(vectors)
-    return matrix / lengths_of(matrix)[:, None]
-
-
 def _regions(hashing: LatticeHash, threshold: float) -> Column:
     @F.arrow_udf("array<long>")
     def regions(vectors: pa.Array) -> pa.Array:
         keys, sizes = np.empty((len(vectors), hashing.tables), np.int64), vectors.value_lengths().to_numpy()
         for size in np.unique(sizes):
-            units = _units(vectors.filter(sizes == size))
+            units = to_units(vectors.filter(sizes == size))
             for table in range(hashing.tables):
                 keys[sizes == size, table] = hashing.regions(units, _radius(threshold), table)
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * hashing.tables, keys.ravel())
@@ -106,21 +104,15 @@ def _regions(hashing: LatticeHash, threshold: float) -> Column:
 def _link_blocks(rows: pa.Table, threshold: float, hashing: LatticeHash) -> pa.Table:
     """Of two rows, the one with the smaller id probes for the other. A pair counts in the first table that finds it."""
     rows = rows.sort_by([("first_id", "ascending"), ("node", "ascending")])
-    nodes, copies, blocks = (rows[name].to_numpy() for name in ("node", "copies", "block"))
     table, is_one_block = rows["table"][0].as_py(), rows["low_block"][0] == rows["high_block"][0]
-    units = _units(rows["vector"])
+    units, blocks, counter = to_units(rows["vector"]), rows["block"].to_numpy(), LinkCounter(rows)
     probes = _Probes(units, hashing, _radius(threshold))
-
-    sets, partners = DisjointSets(len(rows)), np.zeros(len(rows), np.int64)
     for left, right in probes.collisions(table, _COMPONENTS_AT_ONCE // units.shape[1]):
         is_own = (left < right) & (is_one_block | (blocks[left] != blocks[right]))
         left, right = left[is_own], right[is_own]
         is_close = np.einsum("ij,ij->i", units[left], units[right]) >= threshold
-        left, right = probes.not_found_before(table, left[is_close], right[is_close])
-        sets.union(left, right)
-        np.add.at(partners, left, copies[right])
-        np.add.at(partners, right, copies[left])
-    return pa.table({"node": nodes, "other": nodes[sets.roots()], "partners": partners}).filter(partners > 0)
+        counter.add(*probes.not_found_before(table, left[is_close], right[is_close]))
+    return counter.counts()
 
 
 class _Probes:

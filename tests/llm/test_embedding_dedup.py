@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from farmtally.llm import jobs
+from farmtally.llm import jobs, tight_groups
 from farmtally.llm.embedding_dedup import near_duplicate_vectors
 from farmtally.llm.lattice import MINIMAL_VECTORS, nearest_points
 from tests.comparing import assert_rows
@@ -45,7 +45,9 @@ def test_nearly_all_pairs_just_above_the_threshold_are_linked_and_none_just_belo
     assert links.max() == 1 and links[:500].mean() > 0.95 and links[500:800].sum() == 0
 
 
-def test_a_crowded_cluster_a_chain_and_copies_match_brute_force(spark):
+@pytest.mark.parametrize("sample_rows", [0, 500])
+def test_a_crowded_cluster_a_chain_and_copies_match_brute_force(spark, monkeypatch, sample_rows):
+    monkeypatch.setattr(tight_groups, "SAMPLE_ROWS", sample_rows)
     generator = np.random.default_rng(3)
     scattered = units(generator.normal(size=(500, 64)))
     chain = [scattered[1:2]]
@@ -57,6 +59,19 @@ def test_a_crowded_cluster_a_chain_and_copies_match_brute_force(spark):
     assert_rows(near_duplicate_vectors(embeddings(spark, enumerate(vectors)), block_rows=150), brute_force(vectors))
 
 
+def test_the_members_of_tight_groups_get_exactly_their_links_also_to_the_fringe(spark):
+    generator = np.random.default_rng(4)
+    centre = units(generator.normal(size=(1, 64)))
+    centres = np.repeat(np.vstack([centre, turned(centre, 0.91, generator)]), 300, axis=0)
+    vectors = turned(centres, generator.choice([0.999, 0.99, 0.98, 0.92, 0.88], (600, 1)), generator).astype(np.float32)
+    rows = embeddings(spark, enumerate(vectors)).selectExpr("vec_id AS node", "embedding AS vector", "1L AS copies")
+
+    rest, (within, across) = tight_groups.split_off_tight_groups(rows, 0.9, least_rows=100, block_rows=90)
+    members = set(range(600)) - {row.node for row in rest.collect()}
+    counts, expected = dict(across.union(within).groupBy("node").sum("partners").collect()), brute_force(vectors)
+    assert len(members) > 150 and all(counts[node] == expected[node][1] for node in members)
+
+
 def test_the_job_matches_brute_force_on_the_sample(spark, data_root):
     vectors = [vector for _, vector in sorted(sample_rows(data_root, "embeddings"))]
     assert_rows(jobs.embedding_duplicates(spark, str(data_root / "sf0.01")), brute_force(vectors))
