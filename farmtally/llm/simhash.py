@@ -15,7 +15,7 @@ from farmtally.llm.arrays import text_slices
 from farmtally.llm.blocks import block_pairs
 from farmtally.llm.columns import bounded_sample, whole_text
 from farmtally.llm.components import DisjointSets, label_components, relabel
-from farmtally.llm.vantage_tree import BITS, Metric, ShardTree, close_pairs, forest_metrics, grow_shard_tree
+from farmtally.llm.vantage_tree import BITS, Metric, ShardTree, close_pairs, forest_metrics, grow_shard_tree, trees_for
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -104,11 +104,11 @@ def fingerprint_links(
     The upper levels of each tree cut the distinct fingerprints into shards of about ``shard_size``, which grow
     only once the sample is at its bound. A fingerprint near a boundary also visits the shard beyond it. Each task
     builds the lower levels over one shard, finds its close pairs, and returns one link per fingerprint rather
-    than the pairs. ``trees`` changes only the cost; by default, there are enough for an overlap of one bit.
+    than the pairs. The number of ``trees`` changes only the cost, and by default follows the number of shards.
     """
-    metrics = forest_metrics(max_distance, trees or max_distance // 2 + 1)
     distinct = checkpoint(fingerprints.select("fingerprint").distinct())
     shards = min(math.ceil(distinct.count() / shard_size), MAX_SAMPLE // SAMPLE_PER_SHARD)
+    metrics = forest_metrics(max_distance, trees or trees_for(max_distance, shards))
     sample = _unsigned(bounded_sample(distinct, shards * SAMPLE_PER_SHARD).toArrow())
     forest = [grow_shard_tree(sample, 1.5 * SAMPLE_PER_SHARD, own) for own in metrics]
 

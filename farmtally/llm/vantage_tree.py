@@ -13,6 +13,7 @@ import numpy as np
 BITS = 64
 
 _LEAF_SIZE = 256
+_SHALLOW_SHARDS = 128
 _COMPARISONS_AT_ONCE = 1 << 20
 _VANTAGES_TRIED = 4
 _POINTS_TRIED = 256
@@ -79,6 +80,11 @@ def forest_metrics(max_distance: int, trees: int) -> list[tuple[Metric, ...]]:
     return [(Metric(mask, max_distance // trees), Metric((1 << BITS) - 1, max_distance)) for mask in masks]
 
 
+def trees_for(max_distance: int, shards: int) -> int:
+    """Enough trees for an overlap of one bit. Its visitors multiply with every level, so deep trees do without."""
+    return min(max_distance // (2 if shards <= _SHALLOW_SHARDS else 1) + 1, BITS)
+
+
 def grow_shard_tree(sample: np.ndarray, points_per_shard: float, metrics: Sequence[Metric]) -> ShardTree:
     """Split a sample of distinct points until each shard has no more than ``points_per_shard`` of them."""
     if len(sample) <= max(points_per_shard, 1):
