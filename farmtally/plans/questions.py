@@ -142,7 +142,8 @@ def answer_all_questions(
     inputs = Inputs(spark, data_dir)
     states = inputs.states()
     is_asked_about = ~F.col("commodity").isin("Milk", "Yogurt") | F.col("year").isin(year - 1, year)
-    tallies = checkpoint(ask.tally(inputs.facts().where(is_asked_about)))
+    # The tally doesn't grow with the sites. As a single partition, it spares every question its shuffles.
+    tallies = checkpoint(ask.tally(inputs.facts().where(is_asked_about))).coalesce(1)
 
     cheese_month = (tallies, states, "Cheese", year, period)
     yogurt_beside_cheese = (tallies, "Yogurt", year - 1, "Cheese")
@@ -179,7 +180,8 @@ def _tallies(spark: SparkSession, data_dir: str, *commodities: str) -> DataFrame
 
 
 def _tallies_and_states(spark: SparkSession, data_dir: str, *commodities: str) -> tuple[DataFrame, DataFrame]:
-    return _tallies(spark, data_dir, *commodities), Inputs(spark, data_dir).states()
+    inputs = Inputs(spark, data_dir)
+    return ask.tally(inputs.facts(commodities)), inputs.states()
 
 
 def _lines(
