@@ -13,9 +13,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        given = self._hadoop.Path(str(path))
+        given = self._make_path(str(path))
         self._fs = given.getFileSystem(self._settings)
         self.path = self._fs.makeQualified(given).toString().rstrip("/")
         self._reserved: set[str] = set()
@@ -72,9 +72,10 @@ class Folder:
         target = self._child(name)
         if self.exists(name) and self._fs.getFileStatus(target).isDirectory():
             raise IsADirectoryError(self.path_of(name))
-        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
         context.rename(self._child(draft), target, options)
 
     def reserve(self, prefix: str) -> str:
@@ -101,7 +102,7 @@ class Folder:
             self.discard(name)
 
     def _child(self, name: str):
-        return self._hadoop.Path(self.path_of(name))
+        return self._make_path(self.path_of(name))
 
 
 def folder_and_name(spark: SparkSession, path: str) -> tuple[Folder, str]:
