@@ -24,6 +24,7 @@ _OPERATOR = re.compile(
 _NAME = r"(?P<name>[^\W\d][\w.-]*)"
 # By an operator's first character, what must stand before it. These patterns are matched backwards.
 _TARGETS = {
+    "(": regex.compile(r"(?r)\b(?P<name>(?:[Ss]et|[Ww]ith)\w+)|\.(?P<name>[a-z][A-Za-z]*)"),
     ",": regex.compile(rf"""(?r)\([ \t]*["']{_NAME}["']"""),
     ">": regex.compile(rf"(?r)<{_NAME}(?: [^<>]*)?"),
 }
@@ -38,8 +39,9 @@ _STRING = regex.compile(
     r"""|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`([^`]*+)`)"""
 )
 _BLOCK = regex.compile(r"[|>][+-]?[ \t]*\r?\n(?P<indent>[ \t]++)(?P<lines>.*+(?:\n(?P=indent).*+)*+)")
-_CALL = regex.compile(r"[A-Za-z_$][\w.]*+(?:\((?P<arguments>[^()\n]*+)\)|\[[^\[\]\n]*+\])")
-_REFERENCE = regex.compile(rf"[$*]?(?>{_NAME})(?=[\s,;)\]}}+|?]|$)")
+_CALL = regex.compile(r"(?P<function>[A-Za-z_$][\w.]*+)(?:\((?:(?P<arguments>[^()\n]*+)\))?|\[[^\[\]\n]*+\])")
+_LOOKUP_WORDS = ("env", "fetch", "get")
+_VARIABLE = regex.compile(rf"[$*]?(?>{_NAME})(?=[\s,;)\]}}+|?]|$)")
 _BARE = regex.compile(r"""(?:(?![?&]\w+=)[^\s,;"'`<>])++""")
 _BEFORE_VALUE = regex.compile(r"[ \t]*+(?:&(?P<anchor>[\w-]++)[ \t]++|\(\s*+)?")
 _JOINER = regex.compile(r"""\s*+(?:\+|\.\.?(?=\s*[$"'])|\|\||\?\?|or\b)\s*+|[ \t]*+(?:\\\r?\n\s*+)?(?=["'])""")
@@ -119,10 +121,10 @@ class _ValueReader:
             self.block_end = term.end()
         elif term := _CALL.match(self.text, place):
             # In a lookup such as getenv("NAME", "default"), only the default is a value.
-            arguments = list(_QUOTED.finditer(self.text, *term.span("arguments"))) if term["arguments"] else []
-            for default in arguments[1:]:
-                self._add_literal(*default.span(1), is_quoted=True)
-        elif not ((term := _REFERENCE.match(self.text, place)) and self.use_constant(term["name"])):
+            if term["arguments"] and any(word in term["function"].lower() for word in _LOOKUP_WORDS):
+                for default in list(_QUOTED.finditer(self.text, *term.span("arguments")))[1:]:
+                    self._add_literal(*default.span(1), is_quoted=True)
+        elif not ((term := _VARIABLE.match(self.text, place)) and self.use_constant(term["name"])):
             return None
         return term.end()
 

@@ -20,7 +20,7 @@ _PHONE = regex.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}\.?"
 _STREET = r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Boulevard|Blvd|Court|Ct|Way|Place|Square)"
 _AT, _DOT = r" ?(?:@|[\[({](?i:at)[\])}]) ?", r"(?:\.| ?[\[({](?i:dot)[\])}] ?| dot )"
-_INTRODUCTION = r"Mr\.? |Mrs\.? |Ms\.? |Mx\.? |Dr\.? |Prof\.? |Dear |Name: |name: |name is "
+_INTRODUCTION = r"Mr\.? |Mrs\.? |Ms\.? |Mx\.? |Dr\.? |Prof\.? |Dear |Name: |[Mm]y name is "
 _PROPER_WORD = r"\p{Lu}[\p{L}'-]{0,30}\p{Ll}"
 
 # Each generator favours recall, and several may propose the same or overlapping text.

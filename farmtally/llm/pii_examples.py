@@ -58,7 +58,8 @@ _FORMS = (
     _Form(None, ("other", None), "%###############|####-####-####-####|####.####.####.####|^^##^^^^########"),
     _Form(None, ("other", None), "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&|#########a&&&&&&&&&&&&|&&f##############a&&"),
     _Form(None, ("other", None), "~ @~|~@#.#.#|~@latest|%# ~ the way|%## ~ ~ drive|Dear Customer|Dear Sir|Dear Team"),
-    _Form(None, ("other",), "%##-%##-####|%##.%##.####|%## ### ####|0%## #######|name: ^~|name is ^~ ^~"),
+    _Form(None, ("other", None), "~[#::#]|~[::#]|~[#:##:#]|::1|0.##########|#.#########|%##.#######"),
+    _Form(None, ("other",), "%##-%##-####|%##.%##.####|%## ### ####|0%## #######|Name: ^~|Name: ^~ ^~"),
 )
 _SYMBOLS = {"#": string.digits, "%": "23456789", "&": "0123456789abcdef", "^": string.ascii_uppercase}
 _INTRODUCTIONS = ("Mr ", "Mrs. ", "Ms ", "Mx. ", "Dr. ", "Prof. ", "Dear ", "Name: ", "my name is ")

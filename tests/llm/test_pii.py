@@ -85,6 +85,7 @@ def test_the_trees_accept_what_no_rule_finds(model, text, kind, value):
         "The report was published on 14 July 1987 and again on 2021-03-15 at 10:05:22.",
         "Licensed under CC BY-NC 4.0, version 10.0.19041.388, ISBN 978-3-161-48410-0.",
         "From 1990-2015 it grew to 12.500.000.000, or 3.1415926 times as much.",
+        "def every_other(name: Optional[str]): return rows[1::2] * 0.5772156649 if name is None else rows[::3]",
         "Dear Customer, commit 123456789abcdef0123456789abcdef01 needs left-pad@latest.",
     ],
 )

@@ -79,6 +79,7 @@ def test_constants_are_traced_to_where_they_were_written(text, expected):
         'if pwd == "made-up" or pwd != "fake1": pass',
         'pwd_file = "/etc/made/up1"\npwd_length = 1234\ntitle = "Long title 12"',
         'pwd = "${FROM_ELSEWHERE}"\npwd = $ELSEWHERE\npwd = "<your password>"\npwd = "****"\npwd = None',
+        "pwd = self.pwd.encode('utf-8')\npwd = pwd.replace('old1', 'new1')\nauth = Handler2(make(),\n)",
         'pwd = getpass("Your password 1: ")\npwd = os.environ["DB_PWD1"]\nsort_key = "name"\ntokenizer = "gpt2"',
     ],
 )
