@@ -33,7 +33,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was ``held_out`` from the fit."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = score_quality(docs, fit_without_held_out(docs, data_dir))
+    scored = score_quality(docs, fit_without_held_out(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -79,9 +79,9 @@ def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def fit_without_held_out(docs: DataFrame, data_dir: str) -> QualityModel:
+def fit_without_held_out(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A quality model that never saw a fixed quarter of the labels, so that those can measure it."""
-    return fit_quality_model(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_is_held_out()))
+    return fit_quality_model(docs, labels.where(~_is_held_out()))
 
 
 def checked_pieces(sequences: DataFrame) -> DataFrame:
