@@ -24,9 +24,9 @@ from farmtally.sources.files import Folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier, fitted on the folder's labels, rejects."""
-    scored = score_quality(_wrapped(docs), fit_without_held_out(docs, sf_dir))
-    return scored.where(F.col("predicted") == 1).select("doc.*")
+    """Drop the documents that the compression classifier, fitted on the folder's labelled ones, rejects."""
+    model = fit_without_held_out(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return score_quality(_wrapped(docs), model).where(F.col("predicted") == 1).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
