@@ -63,7 +63,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names and types, and the same rows in any order. Doubles may differ by rounding."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    order = [(f.name, "ascending") for f in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
+    sortable = (f for f in actual.schema if not pa.types.is_nested(f.type))
+    order = [(f.name, "ascending") for f in sorted(sortable, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
