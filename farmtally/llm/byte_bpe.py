@@ -1,10 +1,8 @@
 """Byte-level BPE by merge replay: each merge is applied once to all words of a stretch of the corpus."""
 
 import base64
-import heapq
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,15 +14,14 @@ from pyspark.sql import functions as F
 
 from farmtally.llm.arrays import from_binary, offsets_of, runs_within, text_slices, to_binary
 from farmtally.llm.columns import whole_text
-from farmtally.llm.tokenization import WordCache, vocabulary_path
+from farmtally.llm.merge_replay import MergeTable
+from farmtally.llm.tokenization import ID_TYPE, WordCache, vocabulary_path
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The pattern that the default vocabulary was trained with. No merge crosses the end of a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BYTES_PER_REPLAY = 1 << 18
 _IDS_PER_SLICE = 1 << 20
-_NONE = -1
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -48,11 +45,11 @@ def encode_texts(
     A null or empty text has no ids. Every row is kept, repeated or not, and so is every column, except that
     one named like ``ids_column`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    encode_words = partial(_encode, pattern, MergeTable(ranks))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(partial(_encode, regex.compile(pattern), shared.value), cut_words=pattern == SPLIT_PATTERN)
+        cache = WordCache(encode_words, cut_words=pattern == SPLIT_PATTERN)
         for texts in text_slices(batches):
             ids, offsets = cache.encode(texts)
             yield pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
@@ -82,69 +79,20 @@ def decode_ids(
     return rows.withColumn(bytes_column, decode(ids_column))
 
 
-def replay_merges(words: Sequence[bytes], ranks: Mapping[bytes, int]) -> list[list[int]]:
-    """The ids of many words at once.
-
-    The words' bytes are laid end to end as a linked list of tokens, each known by its first byte's position.
-    An inverted index maps each mergeable pair, under the rank of its merge, to the positions where it stands.
-    Merges are applied from the lowest rank up, left to right, and each one indexes only the two pairs it creates.
-    """
-    content, bounds = b"".join(words), list(accumulate(map(len, words), initial=0))
-    previous, end = list(range(-1, len(content))), list(range(1, len(content) + 1))
-    for bound in bounds:
-        previous[bound] = _NONE
-    pair_rank = [_NONE] * len(content)
-    positions: dict[int, list[int]] = {}
-    waiting: list[int] = []
-
-    def index_pair(left: int) -> None:
-        right = end[left]
-        pair_rank[left] = rank = _NONE if previous[right] == _NONE else ranks.get(content[left : end[right]], _NONE)
-        if rank in positions:
-            heapq.heappush(positions[rank], left)
-        elif rank != _NONE:
-            positions[rank] = [left]
-            heapq.heappush(waiting, rank)
-
-    for position in range(len(content)):
-        index_pair(position)
-    while waiting:
-        rank = waiting[0]
-        left = heapq.heappop(positions[rank])
-        if not positions[rank]:
-            del positions[heapq.heappop(waiting)]
-        if pair_rank[left] != rank:
-            continue
-        pair_rank[end[left]] = _NONE
-        end[left] = following = end[end[left]]
-        if previous[following] != _NONE:
-            previous[following] = left
-        index_pair(left)
-        if previous[left] != _NONE:
-            index_pair(previous[left])
-
-    def ids_between(start: int, stop: int) -> Iterator[int]:
-        while start < stop:
-            yield ranks[content[start : end[start]]]
-            start = end[start]
-
-    return [list(ids_between(start, stop)) for start, stop in pairwise(bounds)]
-
-
-def _encode(pattern: "regex.Pattern", ranks: Mapping[bytes, int], texts: pa.Array) -> Iterator[list[int]]:
-    """A match that is a token as it stands needs no merges."""
-    matches = [[match[0].encode() for match in pattern.finditer(text)] for text in texts.to_pylist()]
-    distinct = dict.fromkeys(chain.from_iterable(matches))
-    encoded = {word: [ranks[word]] for word in distinct if word in ranks}
-    unknown = [word for word in distinct if word not in ranks]
-    for run in runs_within(np.array(list(map(len, unknown))), _BYTES_PER_REPLAY):
-        encoded.update(zip(unknown[run], replay_merges(unknown[run], ranks)))
-    return ([token for word in words for token in encoded[word]] for words in matches)
+def _encode(pattern: str, merges: MergeTable, texts: pa.Array) -> pa.Array:
+    find_matches = regex.compile(pattern).finditer
+    words, offsets = [], [0]
+    for text in texts.to_pylist():
+        words += [match[0] for match in find_matches(text)]
+        offsets.append(len(words))
+    distinct = pa.array(words, pa.large_binary()).dictionary_encode()
+    ids, word_offsets = from_binary(merges.encode(distinct.dictionary).take(distinct.indices), ID_TYPE)
+    return to_binary(ids, word_offsets[offsets])
 
 
 def _decode(tokens: pa.Array, lists: pa.Array, offsets: np.ndarray) -> pa.Array:
     """The last of the tokens is null, and stands in for every id outside the vocabulary."""
-    ids = lists.flatten().fill_null(_NONE).to_numpy()
+    ids = lists.flatten().fill_null(-1).to_numpy()
     found = tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids))
     is_known = lists.is_valid().to_numpy(zero_copy_only=False)
     is_known[np.searchsorted(offsets, pc.indices_nonzero(found.is_null()).to_numpy(), "right") - 1] = False

@@ -2,8 +2,7 @@
 
 import os
 import string
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +47,11 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 class WordCache:
     """Encodes texts through ``encode_words``, which sees each distinct word once while memory allows.
 
-    ``cut_words`` suits encoders that use the byte-level split pattern. Without it, a whole text is one word.
+    It must return each word's ids as one binary value. ``cut_words`` suits encoders that use the byte-level split
+    pattern. Without it, a whole text is one word.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], Iterable[Sequence[int]]], cut_words: bool):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], cut_words: bool):
         self._encode_words, self._cut_words = encode_words, cut_words
         self._words = self._ids = pa.array([], pa.large_binary())
 
@@ -72,17 +72,11 @@ class WordCache:
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
-        self._learn(words.take(unknown))
+        new_words = words.take(unknown)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words.cast(pa.large_string()))])
         return self._ids.take(places)
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, offsets = [], [0]
-        for word_ids in self._encode_words(words.cast(pa.large_string())):
-            ids += word_ids
-            offsets.append(len(ids))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, to_binary(np.array(ids, ID_TYPE), np.array(offsets))])
-
 
 def tokenize_documents(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
@@ -93,7 +87,8 @@ def tokenize_documents(
     """
     tokenizer.encode_special_tokens = True
     by_word = _splits_at_words(tokenizer)
-    cache = WordCache(partial(_encode_words if by_word else _encode_texts, tokenizer), cut_words=by_word)
+    encode = _encode_words if by_word else _encode_texts
+    cache = WordCache(lambda words: _as_binary(encode(tokenizer, words)), cut_words=by_word)
     for batch in batches:
         for run in text_runs(batch["text"]):
             ids, offsets = cache.encode(batch["text"][run])
@@ -127,6 +122,14 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _as_binary(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, offsets = [], [0]
+    for some in id_lists:
+        ids += some
+        offsets.append(len(ids))
+    return to_binary(np.array(ids, ID_TYPE), np.array(offsets))
+
+
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[list[int]]:
     return (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
 

@@ -7,11 +7,12 @@ import pytest
 import tiktoken
 
 from farmtally.llm import jobs, tokenization
-from farmtally.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, load_ranks, replay_merges
+from farmtally.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, load_ranks
+from farmtally.llm.merge_replay import MergeTable
 from farmtally.llm.tokenization import load_tokenizer, tokenize_documents, vocabulary_path
 from tests.building import frame
 from tests.comparing import assert_rows, plan_of
-from tests.llm.corpus import documents, odd_rows, plain_ids, sample_rows
+from tests.llm.corpus import documents, ids_in, odd_rows, plain_ids, sample_rows
 
 # Pieces at whose joints a wrong cut would change the tokens.
 TRICKY = [*" \n\t\r\x1c\x85\xa0 　'.,-_1²×éßŸ́漢🙂", " ", "\n", "'s", "'ll", "s", "the", "Word", "42"]
@@ -37,13 +38,14 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(monkeypatch, name, ca
     assert found == plain_ids(texts, name)
 
 
-@pytest.mark.parametrize("seed", range(20))
+@pytest.mark.parametrize("seed", range(30))
 def test_merges_are_replayed_rightly_even_if_one_makes_a_pair_of_lower_rank(seed):
     chance = random.Random(seed)
     merges = chance.sample([bytes(token) for size in (2, 3, 4) for token in product(b"ab", repeat=size)], 18)
     ranks = {token: rank for rank, token in enumerate([bytes([value]) for value in range(256)] + merges)}
-    words = ["".join(chance.choices("ab", k=chance.randint(5, 30))) for _ in range(200)]
-    assert replay_merges([word.encode() for word in words], ranks) == list(map(plain_encoder(ranks), words))
+    words = ["".join(chance.choices("ab", k=chance.randint(0, 30))) for _ in range(200)]
+    replayed = MergeTable(ranks).encode(pa.array(words, pa.large_binary())).to_pylist()
+    assert list(map(ids_in, replayed)) == list(map(plain_encoder(ranks), words))
 
 
 @pytest.mark.parametrize(
