@@ -16,9 +16,10 @@ from farmtally.operators import dashboard, downloads, grid, requests, sketches
 from farmtally.operators.dashboard import Selection
 from farmtally.operators.ordering import sort_expressions
 from farmtally.plans.consolidation import consolidate_annual
+from farmtally.sources.arrivals import save_unless_current
 from farmtally.sources.csv_tables import read_annual_csv, read_lines, write_annual_csv, write_annual_csv_parts
 from farmtally.sources.store import Store, Table
-from farmtally.sources.tables import Inputs, consolidated
+from farmtally.sources.tables import LOOKUP_TABLE, REQUESTS_TABLE, Inputs, consolidated
 
 # The selection that the dashboard opens with.
 OPENING_STATES = ("CORVANNA", "WYNDRALE", "NEW TAVRISH")
@@ -228,10 +229,16 @@ def request_csv_exports(
     """Store the CSV extract of every download request.
 
     Neighbouring request numbers are stored together and in order, so ``fetch_extract`` skips most of the table.
+    A rerun replaces them all if any input has changed.
     """
-    extracts = requests.csv_exports(*_annual_and_requests(spark, data_dir, annual_csv))
-    in_runs = extracts.repartition(F.shiftright("request_id", 12)).sortWithinPartitions("request_id")
-    return Store(spark, output_dir).save(EXTRACTS, in_runs)
+
+    def build() -> DataFrame:
+        extracts = requests.csv_exports(*_annual_and_requests(spark, data_dir, annual_csv))
+        return extracts.repartition(F.shiftright("request_id", 12)).sortWithinPartitions("request_id")
+
+    inputs = Inputs(spark, data_dir)
+    totals = [annual_csv] if annual_csv else [*inputs.report_paths(), inputs.path_of(LOOKUP_TABLE)]
+    return save_unless_current(Store(spark, output_dir), EXTRACTS, build, [*totals, inputs.path_of(REQUESTS_TABLE)])
 
 
 def fetch_extract(spark: SparkSession, output_dir: str, request_id: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farmtally.model import COMMODITIES
 from farmtally.operators import delivery_lines
 from farmtally.operators.facts import FACT_COLUMNS, clean_values, stack_reports, to_facts
+from farmtally.sources.arrivals import save_unless_current
 from farmtally.sources.csv_tables import read_production_csv, read_state_lookup
 from farmtally.sources.deliveries import FILE_FACTS, REJECTED_LINES, load_deliveries, read_inbox
 from farmtally.sources.files import Folder
@@ -97,9 +98,13 @@ def clean_production_tables(spark: SparkSession, data_dir: str, output_dir: str
 def build_production_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, withheld_as_zero: bool = True
 ) -> DataFrame:
-    """Stack the five raw tables into one typed fact table, stored by commodity, that marks withheld values."""
-    facts = to_facts(stack_reports(Inputs(spark, data_dir).whole_tables()), withheld_as_zero)
-    return Store(spark, output_dir).save(FACTS, facts.select(*FACT_COLUMNS))
+    """Stack the five raw tables into one typed fact table, stored by commodity, that marks withheld values.
+
+    A rerun replaces the table if any input has changed.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    facts = to_facts(stack_reports(inputs.whole_tables()), withheld_as_zero).select(*FACT_COLUMNS)
+    return save_unless_current(store, FACTS, lambda: facts, inputs.report_paths(), withheld_as_zero)
 
 
 def _absent_commodities(spark: SparkSession, data_dir: str) -> list[str]:

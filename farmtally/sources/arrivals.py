@@ -4,16 +4,18 @@ Reports arrive late and out of order, so no timestamp tells new rows from old on
 the files that it has read together with what it made of them.
 """
 
+import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farmtally import __version__
 from farmtally.sources.files import Folder
 from farmtally.sources.store import Store, Table
 from farmtally.sources.tables import Inputs
@@ -42,7 +44,7 @@ class Arrivals:
     def __init__(self, inputs: Inputs, store: Store, tables: Sequence[str], start_over: bool = False):
         self._inputs = inputs
         present = [table for table in tables if not inputs.imports or inputs.imports.has(Table(table))]
-        listed = _files_in(reduce(DataFrame.union, map(self._list, present or tables)))
+        listed = _list_files(inputs.spark, {table: inputs.path_of(table) for table in present or tables})
         taken = _files_in(store.read(TAKEN_FILES)) if store.has(TAKEN_FILES) else set()
         self.starts_over = start_over or not taken or not taken <= listed
         self._new = sorted(listed if self.starts_over else listed - taken)
@@ -60,11 +62,19 @@ class Arrivals:
         files = pa.Table.from_pylist([file._asdict() for file in self._new if file.table in tables], _FILE_SCHEMA)
         return {TAKEN_FILES: self._inputs.spark.createDataFrame(files).coalesce(1)}
 
-    def _list(self, table: str) -> DataFrame:
-        root = Folder(self._inputs.spark, self._inputs.path_of(table)).path
-        files = self._inputs.spark.read.format("binaryFile").load(root)
-        name = F.substr(F.col("path"), F.lit(len(root) + 1))
-        return files.select(F.lit(table), name, "length", F.unix_millis("modificationTime"))
+
+def save_unless_current(
+    store: Store, table: Table, build: Callable[[], DataFrame], paths: Sequence[str], *settings: object
+) -> DataFrame:
+    """Replace a table, unless it was built from exactly the files that the paths hold now, with the same settings.
+
+    So a rerun that would change nothing costs nothing, and leaves no second copy.
+    """
+    files = sorted(_list_files(store.spark, {str(place): path for place, path in enumerate(paths)}))
+    origin = hashlib.sha256(repr((__version__, files, settings)).encode()).hexdigest()
+    if store.progress(table.name) != origin:
+        store.commit(replace={table: build()}, progress={table.name: origin})
+    return store.read(table)
 
 
 @dataclass(frozen=True)
@@ -78,5 +88,15 @@ class _SomeFiles(Inputs):
         return reader.parquet(*(root + re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", each) for each in names))
 
 
+def _list_files(spark: SparkSession, paths: Mapping[str, str]) -> set[_File]:
+    def listing(table: str, path: str) -> DataFrame:
+        root = Folder(spark, path).path
+        name = F.substr(F.col("path"), F.lit(len(root) + 1))
+        files = spark.read.format("binaryFile").load(root)
+        return files.select(F.lit(table), name, "length", F.unix_millis("modificationTime"))
+
+    return _files_in(reduce(DataFrame.union, map(listing, paths, paths.values())))
+
+
 def _files_in(listing: DataFrame) -> set[_File]:
     return set(map(_File, *listing.toArrow().to_pydict().values()))

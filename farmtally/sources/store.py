@@ -24,7 +24,7 @@ from farmtally.sources.files import Folder
 # The session setting that says how long readers have to finish with a superseded part, and its default.
 GRACE_SETTING, GRACE_SECONDS = "spark.farmtally.graceSeconds", 3_600
 # Numbers that are this far apart share a slice, so that mistyped years can't make ever more folders.
-SLICES = 128
+SLICES = 32
 
 _log = logging.getLogger(__name__)
 
@@ -92,8 +92,9 @@ class Store:
         written = dict(run_together(self.spark, writes))
         tables |= written
 
-        removed = {name for name in self._expired() if self.folder.discard(name)}
-        superseded = {name: since for name, since in self._state["superseded"].items() if name not in removed}
+        superseded = self._in_grace()
+        for version in self._state["superseded"].keys() - superseded.keys():
+            self.folder.discard(version)
         superseded |= dict.fromkeys(_versions(self._state["tables"]) - _versions(tables), time.time())
         state = {
             "number": self._state["number"] + 1,
@@ -111,12 +112,18 @@ class Store:
         return self.read(table)
 
     def expired_paths(self) -> list[str]:
-        """Folders that no table has used for the grace time. A writer removes only those that it made itself."""
-        return [self.folder.path_of(name) for name in self._expired() if self.folder.exists(name)]
+        """Folders that no table or reader needs any more. A writer removes only those that it made itself."""
+        needed, unfinished = {*_versions(self._state["tables"]), *self._in_grace()}, self._next_prefix()
+        folders = (f"{table}/_versions" for table in self._state["tables"])
+        found = (f"{folder}/{name}" for folder in folders for name in self.folder.names(folder) if name < unfinished)
+        return [self.folder.path_of(version) for version in found if version not in needed]
 
-    def _expired(self) -> list[str]:
-        before = time.time() - float(self.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS)))
-        return sorted(name for name, since in self._state["superseded"].items() if since <= before)
+    def _in_grace(self) -> dict[str, float]:
+        start = time.time() - float(self.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS)))
+        return {version: since for version, since in self._state["superseded"].items() if since > start}
+
+    def _next_prefix(self) -> str:
+        return f"{self._state['number'] + 1:010d}-"
 
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
@@ -147,7 +154,7 @@ class Store:
         return table.name, {"schema": rows.schema.jsonValue(), "parts": sorted({*parts, *new} - set(touched))}
 
     def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
-        version = self.folder.reserve(f"{table.name}/_versions/{self._state['number'] + 1:06d}-")
+        version = self.folder.reserve(f"{table.name}/_versions/{self._next_prefix()}")
         rows.write.partitionBy(*partition_by).parquet(self.folder.path_of(version))
         return version
 

@@ -14,6 +14,7 @@ from farmtally.sources.csv_tables import read_annual_csv
 from farmtally.sources.store import Store, Table
 
 LOOKUP_TABLE = "state_lookup"
+REQUESTS_TABLE = "dashboard_requests"
 REVISIONS_TABLE = "production_revisions"
 # A data folder that was filled by imports is a store, and counts them under this name.
 IMPORT_COUNT = "import_no"
@@ -71,7 +72,7 @@ class Inputs:
         return self._read(REVISIONS_TABLE, model.REVISION_SCHEMA)
 
     def requests(self) -> DataFrame:
-        return self._read("dashboard_requests", model.REQUEST_SCHEMA)
+        return self._read(REQUESTS_TABLE, model.REQUEST_SCHEMA)
 
     def whole_table(self, commodity: str) -> DataFrame:
         """A commodity's table with every column it stores. Refuses one that lacks a required column."""
@@ -90,8 +91,14 @@ class Inputs:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path_of(name))
 
+    def report_paths(self) -> list[str]:
+        return [self.path_of(production_table(commodity)) for commodity in self.commodities()]
+
     def path_of(self, name: str) -> str:
-        return self.imports.paths(Table(name))[0] if self.imports else f"{self.data_dir}/{name}.parquet"
+        """Tables that can't be imported, such as the requests, are plain Parquet in any data folder."""
+        if name in (LOOKUP_TABLE, *REPORT_TABLES) and self.imports:
+            return self.imports.paths(Table(name))[0]
+        return f"{self.data_dir}/{name}.parquet"
 
 
 def consolidated(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from farmtally.sources.store import Store
-from farmtally.sources.tables import Inputs
+from farmtally.sources.tables import REPORT_TABLES, Inputs
 
 FILES_PER_BATCH = 1_000
 
@@ -27,7 +27,7 @@ class StreamInputs(Inputs):
     files_per_batch: int = FILES_PER_BATCH
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        if self.imports:
+        if name in REPORT_TABLES and self.imports:
             raise ValueError(f"The tables in {self.data_dir} are replaced by imports; a stream needs files to be added")
         # A file stream refuses a path to a single file, but takes a pattern that matches a file or a folder.
         pattern = f"{self.data_dir}/{{{name}.parquet}}"

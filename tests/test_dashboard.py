@@ -9,8 +9,8 @@ from farmtally.operators.dashboard import Selection
 from farmtally.plans import dashboard as jobs
 from farmtally.plans.consolidation import consolidate_annual
 from farmtally.plans.states import production_subtotals
-from farmtally.sources.csv_tables import write_annual_csv
-from tests.building import STATES, annual, data_folder, frame, report, request
+from farmtally.sources.csv_tables import read_annual_csv, write_annual_csv
+from tests.building import STATES, add_rows, annual, data_folder, frame, report, request
 from tests.comparing import assert_rows, rows_of
 
 GRID_ROWS = [("New Elm", 2001, "Milk", 5), ("ELM 5%", 2002, "Honey", None), ("OAK", None, "Milk", 7)]
@@ -164,6 +164,10 @@ def test_an_export_is_one_sorted_file_that_a_rerun_replaces(spark, tmp_path, out
     assert path.read_text() == header + "\n"
 
 
+def test_the_whole_table_can_be_exported_in_parts(spark, published, out):
+    assert rows_of(jobs.export_annual_parts(spark, published, out)) == rows_of(read_annual_csv(spark, published))
+
+
 def test_a_stored_extract_is_fetched_by_request_also_after_a_rerun(spark, tmp_path, out):
     asked = [request(7, kind="download"), request(8), request(9, ["NOWHERE"], kind="download")]
     data = data_folder(tmp_path, honey=[report(2020, "YEAR", 5)], requests=asked)
@@ -171,6 +175,10 @@ def test_a_stored_extract_is_fetched_by_request_also_after_a_rerun(spark, tmp_pa
     assert_rows(jobs.request_csv_exports(spark, data, out).drop("csv_text"), [(7, 1), (9, 0)])
     text = "State,Year,commodity,total_production\nALDER,2020,Honey,5\n"
     assert_rows(jobs.fetch_extract(spark, out, 7), [(7, 1, text)])
+    assert len(list(Path(out, "extracts", "_versions").iterdir())) == 1
+
+    add_rows(data, honey=[report(2021, "YEAR", 5)])
+    assert_rows(jobs.request_csv_exports(spark, data, out).drop("csv_text"), [(7, 2), (9, 0)])
 
 
 def test_every_request_of_a_very_popular_selection_gets_its_page(spark, monkeypatch):

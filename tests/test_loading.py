@@ -192,9 +192,13 @@ def test_facts_are_stored_by_commodity_and_replaced_by_a_rerun(spark, tmp_path,
     first = loading.build_production_facts(spark, data, out)
     assert_rows(first.select(*shown), [("Milk", 1200, False), ("Honey", 0, True)])
     assert sorted(file.split("/")[-2] for file in first.inputFiles()) == ["commodity=Honey", "commodity=Milk"]
+    loading.build_production_facts(spark, data, out)
+    assert len(list(Path(out, "facts", "_versions").iterdir())) == 1
 
     second = loading.build_production_facts(spark, data, out, withheld_as_zero=False)
     assert_rows(second.select(*shown), [("Milk", 1200, False), ("Honey", None, True)])
+    add_rows(data, coffee=[report(2020, "YEAR", 1)])
+    assert loading.build_production_facts(spark, data, out, withheld_as_zero=False).count() == 3
 
 
 @pytest.mark.parametrize("job", [loading.build_production_facts, consolidation.consolidate_annual])

@@ -80,7 +80,7 @@ def end_grace(spark):
 
 def test_superseded_parts_go_by_age_and_a_writer_removes_only_its_own(spark, out, end_grace):
     def versions() -> list[int]:
-        return sorted(int(part.name[:6]) for part in Path(out, "plain", "_versions").iterdir())
+        return sorted(int(part.name[:10]) for part in Path(out, "plain", "_versions").iterdir())
 
     Store(spark, out).commit(replace={PLAIN: pairs(spark, (0, 0))})
     store = Store(spark, out)
@@ -97,6 +97,16 @@ def test_superseded_parts_go_by_age_and_a_writer_removes_only_its_own(spark, out
     assert_rows(jobs.expired_versions(spark, out), [(earlier_run,)])
 
 
+def test_what_a_stopped_run_wrote_expires_with_the_next_commit(spark, out, stopped_at_commit):
+    store = Store(spark, out)
+    store.commit(append={PLAIN: pairs(spark, (0, 0))})
+    with stopped_at_commit(1):
+        Store(spark, out).commit(append={PLAIN: pairs(spark, (1, 1))})
+    assert store.expired_paths() == []
+    store.commit(append={PLAIN: pairs(spark, (2, 2))})
+    assert_rows(spark.read.parquet(*store.expired_paths()), [(1, 1)])
+
+
 def test_a_plain_parquet_reader_cannot_add_versions_together(spark, out):
     for _ in range(3):
         Store(spark, out).commit(replace={PLAIN: pairs(spark, (1, 1))})
