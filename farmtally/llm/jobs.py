@@ -31,7 +31,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was ``held_out`` from the fit."""
+    """Each document's quality score and prediction, and whether its label was ``held_out`` from the fit."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_quality(docs, fit_without_held_out(docs, read_table(spark, data_dir, "labels")))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
