@@ -28,7 +28,7 @@ _COMPONENTS_AT_ONCE = 1 << 21
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     block_rows: int = BLOCK_ROWS,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -39,7 +39,8 @@ def near_duplicate_vectors(
     ``threshold``; equal vectors always are. ``n_links`` counts the other rows linked to a row, ``component_id`` is
     the smallest id that links lead to, and the row with that id is ``kept``. Pairs are counted where they are found
     and never listed. Copies are hashed once, a group of near copies that would fill a shard by itself is linked
-    as a whole, and any other crowded region is compared in blocks of ``block_rows``.
+    as a whole, and any other crowded region is compared in blocks of ``block_rows``. Unless ``hashing`` is given,
+    its regions and tables are sized for the number of vectors, at the same recall.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
     different lengths never link. A row without an id links with nothing and is kept, with a null component.
@@ -71,8 +72,9 @@ def near_duplicate_vectors(
     return usable.union(others).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _find_links(distinct: DataFrame, threshold: float, hashing: LatticeHash, block_rows: int) -> DataFrame:
-    shards = max(1, math.ceil(distinct.count() * _SHARDS_PER_BLOCK / block_rows))
+def _find_links(distinct: DataFrame, threshold: float, hashing: LatticeHash | None, block_rows: int) -> DataFrame:
+    blocks = distinct.count() / block_rows
+    hashing, shards = hashing or LatticeHash.for_blocks(blocks), max(1, math.ceil(blocks * _SHARDS_PER_BLOCK))
     placed = distinct.select("*", F.posexplode(_regions(hashing, threshold)).alias("table", "region")).select(
         *distinct.columns,
         "table",

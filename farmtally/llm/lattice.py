@@ -11,6 +11,11 @@ MINIMAL_VECTORS = np.array(
     + [steps for steps in product((-0.5, 0.5), repeat=8) if sum(steps) % 2 == 0]
 )
 
+# At the default scale: the share of unrelated vectors that a routing block leaves together, and the factor by
+# which the tables must grow to make up for the close pairs that it parts.
+_REGION_SHARE = 0.007
+_MORE_TABLES = 3.8
+
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """The nearest lattice point to each point along the last axis (Conway and Sloane, 1982).
@@ -31,8 +36,7 @@ class LatticeHash:
     the ``walls`` nearest walls of each probed block, in all combinations. The scales are the typical distance
     between two vectors at the threshold, per projected dimension, in units of the lattice.
 
-    The defaults find about 98% of the pairs at the threshold and nearly all closer ones. A further routing block
-    makes regions some 100 times smaller, and needs three times the tables.
+    The defaults find about 98% of the pairs at the threshold and nearly all closer ones.
     """
 
     tables: int = 16
@@ -43,6 +47,16 @@ class LatticeHash:
     probed_scale: float = 0.17
     seed: int = 0
 
+    @classmethod
+    def for_blocks(cls, blocks: float) -> "LatticeHash":
+        """The family that finds as many pairs as the default one, with the least shuffle for so many blocks of rows.
+
+        Each routing block makes the regions smaller but needs more tables, while a region that fills several blocks
+        of rows has each of them sent several times.
+        """
+        families = [cls(round(cls.tables * _MORE_TABLES**extra), 1 + extra) for extra in range(4)]
+        return min(families, key=lambda each: each.tables * max(1, blocks * _REGION_SHARE**each.routing_blocks))
+
     def regions(self, units: np.ndarray, radius: float, table: int) -> np.ndarray:
         """A key for each vector's region. ``radius`` is the distance between unit vectors at the threshold."""
         points, multipliers = self._project(units, self.routing_scale / radius, self.routing_blocks, 2 * table)

@@ -3,7 +3,7 @@ import pytest
 
 from farmtally.llm import jobs, tight_groups
 from farmtally.llm.embedding_dedup import near_duplicate_vectors
-from farmtally.llm.lattice import MINIMAL_VECTORS, nearest_points
+from farmtally.llm.lattice import MINIMAL_VECTORS, LatticeHash, nearest_points
 from tests.comparing import assert_rows
 from tests.llm.corpus import embeddings, sample_rows, smallest_reachable
 
@@ -35,6 +35,18 @@ def test_decoding_gives_the_nearest_lattice_point():
     assert ((points - nearest) @ MINIMAL_VECTORS.T).max() <= 1
 
 
+@pytest.mark.parametrize(("blocks", "routing_blocks"), [(10, 1), (10_000, 2), (2_000_000, 3)])
+def test_a_family_for_more_vectors_has_smaller_regions_at_the_same_recall(blocks, routing_blocks):
+    generator, hashing, radius = np.random.default_rng(5), LatticeHash.for_blocks(blocks), np.sqrt(0.2)
+    vectors = units(generator.normal(size=(600, 64)))
+    partners, is_found = turned(vectors, 0.9, generator), False
+    for table in range(hashing.tables):
+        is_found |= (hashing.probes(vectors, radius, table) == hashing.probes(partners, radius, table)[:, :1]).any(1)
+    sizes = np.unique(hashing.regions(vectors, radius, 0), return_counts=True)[1]
+    assert hashing.routing_blocks == routing_blocks and is_found.mean() > 0.96
+    assert (sizes * (sizes - 1)).sum() / len(vectors) ** 2 < 0.02**routing_blocks
+
+
 @pytest.mark.parametrize("dimensions", [64, 300])
 def test_nearly_all_pairs_just_above_the_threshold_are_linked_and_none_just_below(spark, dimensions):
     generator = np.random.default_rng(2)
