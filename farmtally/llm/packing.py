@@ -54,8 +54,10 @@ def pack_documents(
     groups = math.ceil((size or 1) / group_bytes)
 
     cut = partial(_cut_pieces, docs.sparkSession.sparkContext.broadcast(tokenizer), length, end_id, shuffled_type)
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(groups))
-    pieces = texts.mapInArrow(cut, _PIECES).withColumn("group", group)
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(groups)).cast("int")
+    # The groups are equal in size, so taking turns gives the tasks equal shares, which hashing would not.
+    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pieces = texts.mapInArrow(cut, _PIECES).withColumn("group", group).repartitionById(tasks, "group")
     return pieces.groupBy("group").applyInArrow(lambda rows: _pack(rows, length, end_id, shuffled_type), _SEQUENCES)
 
 

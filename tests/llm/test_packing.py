@@ -7,7 +7,7 @@ import pytest
 
 from farmtally.llm import jobs
 from farmtally.llm.packing import first_fit, pack_documents, pieces_of
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.llm.corpus import documents, ids_in, odd_rows, plain_ids, prose, sample_rows
 
 
@@ -49,7 +49,7 @@ def test_copies_are_spread_over_groups_by_the_seed_and_not_by_the_partitioning(s
         sorted(pack_documents(docs.repartition(tasks), group_bytes=20_000, seed=seed).collect())
         for tasks, seed in ((1, 0), (5, 0), (1, 1))
     ]
-    assert packed[0] == packed[1] != packed[2]
+    assert packed[0] == packed[1] != packed[2] and plan_of(pack_documents(docs)).count("Exchange") == 1
     assert max(Counter(row.sequence_id >> 32 for row in packed[0] for _ in row.pieces).values()) < 150
 
 
