@@ -16,7 +16,7 @@ from farmtally.operators.consolidation import (
 )
 from farmtally.operators.facts import stack_reports, to_facts
 from farmtally.plans.loading import import_csv_tables
-from farmtally.sources.arrivals import TAKEN_FILES, Arrivals
+from farmtally.sources.arrivals import TAKEN_FILES, Arrivals, digest_of_files
 from farmtally.sources.csv_tables import read_annual_csv, read_state_lookup, write_annual_csv
 from farmtally.sources.deliveries import FILE_FACTS, load_deliveries, read_inbox
 from farmtally.sources.store import Store, Table
@@ -82,6 +82,9 @@ def refresh_annual_incrementally(
     arrivals = Arrivals(inputs, store, REPORT_TABLES, start_over=store.progress("cutoffs") != list(cutoffs))
     if arrivals.any_in(REPORT_TABLES):
         _take_in(store, arrivals, cutoffs)
+    if store.progress("lookup") != (lookup := digest_of_files(spark, [inputs.path_of(LOOKUP_TABLE)])):
+        # The sums are kept by state code, so applying them again is enough.
+        store.commit(progress={"lookup": lookup, "batch_no": -1})
     for batch_no in range(len(cutoffs) + 1):
         apply_batch(store, batch_no, inputs.states())
     return store.read(CHANGE_LOG)

@@ -63,6 +63,12 @@ class Arrivals:
         return {TAKEN_FILES: self._inputs.spark.createDataFrame(files).coalesce(1)}
 
 
+def digest_of_files(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
+    """It changes with the settings, and with the name, size or date of any file under the paths."""
+    files = sorted(_list_files(spark, {str(place): path for place, path in enumerate(paths)}))
+    return hashlib.sha256(repr((files, settings)).encode()).hexdigest()
+
+
 def save_unless_current(
     store: Store, table: Table, build: Callable[[], DataFrame], paths: Sequence[str], *settings: object
 ) -> DataFrame:
@@ -70,8 +76,7 @@ def save_unless_current(
 
     So a rerun that would change nothing costs nothing, and leaves no second copy.
     """
-    files = sorted(_list_files(store.spark, {str(place): path for place, path in enumerate(paths)}))
-    origin = hashlib.sha256(repr((__version__, files, settings)).encode()).hexdigest()
+    origin = digest_of_files(store.spark, paths, __version__, *settings)
     if store.progress(table.name) != origin:
         store.commit(replace={table: build()}, progress={table.name: origin})
     return store.read(table)

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +26,6 @@ GRACE_SETTING, GRACE_SECONDS = "spark.farmtally.graceSeconds", 3_600
 # Numbers that are this far apart share a slice, so that mistyped years can't make ever more folders.
 SLICES = 32
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Table:
@@ -89,21 +87,15 @@ class Store:
         writes = [partial(self._add, table, rows, []) for table, rows in (replace or {}).items()]
         for write, changes in ((self._add, append), (self._upsert, upsert)):
             writes += [partial(write, table, changes[table], parts.get(table.name, [])) for table in changes or ()]
-        written = dict(run_together(self.spark, writes))
-        tables |= written
+        tables |= dict(run_together(self.spark, writes))
 
-        superseded = self._in_grace()
+        superseded = self._in_grace() | dict.fromkeys(_versions(self._state["tables"]) - _versions(tables), time.time())
         for version in self._state["superseded"].keys() - superseded.keys():
             self.folder.discard(version)
-        superseded |= dict.fromkeys(_versions(self._state["tables"]) - _versions(tables), time.time())
-        state = {
-            "number": self._state["number"] + 1,
-            "tables": tables,
-            "progress": self._state["progress"] | dict(progress or {}),
-            "superseded": superseded,
-        }
-        self.folder.create_text(f"_commits/{state['number']:010d}.json", json.dumps(state))
-        _log.info("Commit %d in %s: %s", state["number"], self.folder.path, ", ".join(written))
+        progress = self._state["progress"] | dict(progress or {})
+        state = {"number": self._state["number"] + 1, "tables": tables, "progress": progress, "superseded": superseded}
+        self.folder.create_text(f"_commits/{self._next_number()}.json", json.dumps(state))
+        logging.getLogger(__name__).info("Commit %d in %s", state["number"], self.folder.path)
         self._state = state
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -113,7 +105,7 @@ class Store:
 
     def expired_paths(self) -> list[str]:
         """Folders that no table or reader needs any more. A writer removes only those that it made itself."""
-        needed, unfinished = {*_versions(self._state["tables"]), *self._in_grace()}, self._next_prefix()
+        needed, unfinished = {*_versions(self._state["tables"]), *self._in_grace()}, self._next_number()
         folders = (f"{table}/_versions" for table in self._state["tables"])
         found = (f"{folder}/{name}" for folder in folders for name in self.folder.names(folder) if name < unfinished)
         return [self.folder.path_of(version) for version in found if version not in needed]
@@ -122,8 +114,8 @@ class Store:
         start = time.time() - float(self.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS)))
         return {version: since for version, since in self._state["superseded"].items() if since > start}
 
-    def _next_prefix(self) -> str:
-        return f"{self._state['number'] + 1:010d}-"
+    def _next_number(self) -> str:
+        return f"{self._state['number'] + 1:010d}"
 
     def _entry(self, table: Table) -> dict:
         if not self.has(table):
@@ -135,28 +127,27 @@ class Store:
         return self.spark.read.schema(schema).parquet(*map(self.folder.path_of, parts)).select(*schema.names)
 
     def _add(self, table: Table, rows: DataFrame, parts: list[str]) -> tuple[str, dict]:
-        version = self._write(table, rows, *table.partition_by)
-        return table.name, {"schema": rows.schema.jsonValue(), "parts": [*parts, version]}
+        version = self.folder.reserve(f"{table.name}/_versions/{self._next_number()}-")
+        if table.sliced_by:
+            sliced = rows.withColumn("slice", _slice_of(table)).hint("rebalance", "slice").sortWithinPartitions("slice")
+            sliced.write.partitionBy("slice").parquet(self.folder.path_of(version))
+            new = [f"{version}/{name}" for name in self.folder.names(version) if name.startswith("slice=")]
+        else:
+            rows.write.partitionBy(*table.partition_by).parquet(self.folder.path_of(version))
+            new = [version]
+        return table.name, {"schema": rows.schema.jsonValue(), "parts": parts + new}
 
     def _upsert(self, table: Table, changes: DataFrame, parts: list[str]) -> tuple[str, dict]:
-        def merged(touched: list[str]) -> DataFrame:
-            return table.merge(changes.unionByName(self._scan(table, touched)) if touched else changes)
-
-        if table.sliced_by is None:
-            return self._add(table, merged(parts), [])
-        slice_no = F.pmod(table.sliced_by, F.lit(SLICES))
-        changed = changes.select(slice_no).distinct().take(SLICES) if parts else []
-        touched = [part for part in parts if part.endswith(tuple(f"/slice={number}" for (number,) in changed))]
-        rows = merged(touched)
-        by_slice = rows.withColumn("slice", slice_no).hint("rebalance", "slice").sortWithinPartitions("slice")
-        version = self._write(table, by_slice, "slice")
-        new = [f"{version}/{name}" for name in self.folder.names(version) if name.startswith("slice=")]
-        return table.name, {"schema": rows.schema.jsonValue(), "parts": sorted({*parts, *new} - set(touched))}
-
-    def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
-        version = self.folder.reserve(f"{table.name}/_versions/{self._next_prefix()}")
-        rows.write.partitionBy(*partition_by).parquet(self.folder.path_of(version))
-        return version
+        touched = parts
+        if table.sliced_by and parts:
+            names = tuple(f"/slice={number}" for (number,) in changes.select(_slice_of(table)).distinct().take(SLICES))
+            touched = [part for part in parts if part.endswith(names)]
+        merged = table.merge(changes.unionByName(self._scan(table, touched)) if touched else changes)
+        return self._add(table, merged, [part for part in parts if part not in touched])
+
+
+def _slice_of(table: Table) -> Column:
+    return F.pmod(table.sliced_by, F.lit(SLICES))
 
 
 def _versions(tables: dict) -> set[str]:

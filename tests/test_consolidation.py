@@ -107,7 +107,7 @@ def test_from_an_inbox_folder_to_the_published_file(spark, tmp_path, out):
 def test_refreshing_resumes_after_a_stop_and_takes_up_late_and_tied_arrivals(spark, tmp_path, out, stopped_at_commit):
     arrivals = {"2021-12-31 23:59:59.999999": None, "2022-01-01": 5, "2024-03-01": " (D)"}
     data = data_folder(tmp_path, honey=[report(2020, "YEAR", value, received=at) for at, value in arrivals.items()])
-    with stopped_at_commit(3):
+    with stopped_at_commit(4):
         jobs.refresh_annual_incrementally(spark, data, out)
     jobs.refresh_annual_incrementally(spark, data, out)
 
@@ -134,6 +134,14 @@ def test_refreshing_in_two_runs_equals_one_run_and_a_third_changes_nothing(spark
     assert sorted(Path(out).rglob("*")) == before
 
 
+def test_refreshing_takes_up_a_state_that_is_added_to_the_lookup(spark, tmp_path, out):
+    data = data_folder(tmp_path, honey=[report(2020, "YEAR", 5, state=9)])
+    assert_rows(jobs.refresh_annual_incrementally(spark, data, out, cutoffs=[]), [])
+    add_rows(data, states=[("ELM", 9)])
+    log = jobs.refresh_annual_incrementally(spark, data, out, cutoffs=[])
+    assert_rows(log, [(0, "ELM", 2020, "Honey", 5, "insert")])
+
+
 def test_refreshing_starts_over_when_a_file_or_the_cutoffs_change(spark, tmp_path, out):
     def refreshed(**options):
         return jobs.refresh_annual_incrementally(spark, data, out, **options).select("batch_no", "total_production")
