@@ -74,10 +74,11 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, id_column=id_column, text_column=text_column)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("group", "doc_id")
-    kept = firsts.agg(F.min("text_hash").alias("text_hash")).select(F.struct("doc_id", "text_hash").alias("key"))
-    key = F.struct(F.col(id_column).alias("doc_id"), F.xxhash64(whole_text(text_column)).alias("text_hash"))
+    kept = firsts.agg(F.concat_ws(":", F.min("text_hash"), "doc_id").alias("key")).select("key")
+    key = F.concat_ws(":", F.xxhash64(whole_text(text_column)), id_column)
+    # Join and drop repeats by the same plain key, so that the documents are shuffled only once.
     keyed = docs.select(key.alias("key"), F.struct("*").alias("doc"))
-    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
+    return keyed.join(kept, "key").dropDuplicates(["key"]).select("doc.*")
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
