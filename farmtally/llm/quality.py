@@ -44,12 +44,9 @@ class Dictionaries:
             zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(content), **settings).compress
             for content in (self.bad, self.good)
         )
-
-        def saving(text: bytes) -> int:
-            passages = (text[start : start + _PASSAGE_BYTES] for start in range(0, len(text), _PASSAGE_BYTES))
-            return sum(len(bad(passage)) - len(good(passage)) for passage in passages)
-
-        return np.fromiter(map(saving, texts.cast(pa.large_binary()).to_pylist()), np.int64)
+        contents = texts.cast(pa.large_binary()).to_pylist()
+        savings = (sum(len(bad(passage)) - len(good(passage)) for passage in _passages(text)) for text in contents)
+        return np.fromiter(savings, np.int64)
 
 
 @dataclass(frozen=True)
@@ -117,12 +114,19 @@ def score_quality(
 
 
 def _draw_passages(examples: DataFrame, label: int, count: int) -> list[dict]:
-    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(_PASSAGE_BYTES))
-    cut = F.transform(starts, lambda start: F.col("text").substr(start, F.lit(_PASSAGE_BYTES)))
-    passages = examples.where(F.col("label") == label).select("id", "fold", F.posexplode(cut).alias("place", "text"))
+    @F.arrow_udf("array<binary>")
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_passages, texts.to_pylist()), pa.list_(pa.binary()))
+
+    labelled = examples.where(F.col("label") == label)
+    passages = labelled.select("id", "fold", F.posexplode(cut("text")).alias("place", "text"))
     return bounded_sample(passages, count).toArrow().to_pylist()
 
 
+def _passages(text: bytes) -> list[bytes]:
+    return [text[start : start + _PASSAGE_BYTES] for start in range(0, len(text), _PASSAGE_BYTES)]
+
+
 def _build_dictionaries(passages: Sequence[list[dict]], size: int, left_out: int | None = None) -> Dictionaries:
     """Both are built from as much text as the rarer label has, so that neither wins just by being larger."""
     texts = [[passage["text"] for passage in drawn if passage["fold"] != left_out] for drawn in passages]

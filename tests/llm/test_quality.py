@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -52,6 +54,13 @@ def test_the_whole_text_counts_and_its_length_does_not(spark, model):
     assert [row.predicted for row in scored.collect()] == [1, 1, 0, 0]
 
 
+def test_a_very_long_labelled_text_is_learnt_from_in_linear_time(spark):
+    docs = documents(spark, [(0, junk(0)), (1, prose(1) * 20_000)])
+    started = time.monotonic()
+    assert fit_quality_model(docs, labels(spark, [(0, 0), (1, 1)])).dictionaries.good
+    assert time.monotonic() - started < 60
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     scored = score_quality(documents(spark, odd_rows(), "score predicted other"), model).collect()
     assert [(row.doc_id, row.text, row.other) for row in scored] == [(*row, "extra") for row in odd_rows()]
