@@ -45,14 +45,11 @@ def encode_texts(
     A null or empty text has no ids. Every row is kept, repeated or not, and so is every column, except that
     one named like ``ids_column`` is replaced.
     """
-    encode_words = partial(_encode, pattern, MergeTable(ranks))
+    merges = MergeTable(ranks)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(encode_words, cut_words=pattern == SPLIT_PATTERN)
-        for texts in text_slices(batches):
-            ids, offsets = cache.encode(texts)
-            yield pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
+        return _encode_batches(batches, pattern, merges)
 
     return docs.withColumn(ids_column, encode(whole_text(text_column)))
 
@@ -65,21 +62,40 @@ def decode_ids(
     The result is null if the array is null or holds a null or unknown id. Rows and columns are kept as in
     ``encode_texts``.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    shared = rows.sparkSession.sparkContext.broadcast([by_id.get(rank) for rank in range(max(by_id) + 2)])
+    tokens = _tokens_by_id(ranks)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(shared.value, pa.large_binary())
         for lists in batches:
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            for run in runs_within(lengths, _IDS_PER_SLICE):
-                yield _decode(tokens, lists[run], offsets_of(lengths[run]))
+            runs = runs_within(lists.value_lengths().fill_null(0).to_numpy(), _IDS_PER_SLICE)
+            yield from (_decode(tokens, lists[run]) for run in runs)
 
     return rows.withColumn(bytes_column, decode(ids_column))
 
 
-def _encode(pattern: str, merges: MergeTable, texts: pa.Array) -> pa.Array:
+def encode_and_decode(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, text_column: str = "text"
+) -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as the two operators would, but in one Python worker per task, not two."""
+    merges, tokens = MergeTable(ranks), _tokens_by_id(ranks)
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _encode_batches(batches, pattern, merges):
+            yield pa.StructArray.from_arrays([lists, _decode(tokens, lists)], ["token_ids", "decoded"])
+
+    paired = docs.withColumn("decoded", both_ways(whole_text(text_column)))
+    return paired.withColumns({name: F.col("decoded")[name] for name in ("token_ids", "decoded")})
+
+
+def _encode_batches(batches: Iterator[pa.Array], pattern: str, merges: MergeTable) -> Iterator[pa.Array]:
+    cache = WordCache(partial(_encode_words, pattern, merges), cut_words=pattern == SPLIT_PATTERN)
+    for texts in text_slices(batches):
+        ids, offsets = cache.encode(texts)
+        yield pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
+
+
+def _encode_words(pattern: str, merges: MergeTable, texts: pa.Array) -> pa.Array:
     find_matches = regex.compile(pattern).finditer
     words, offsets = [], [0]
     for text in texts.to_pylist():
@@ -90,9 +106,14 @@ def _encode(pattern: str, merges: MergeTable, texts: pa.Array) -> pa.Array:
     return to_binary(ids, word_offsets[offsets])
 
 
-def _decode(tokens: pa.Array, lists: pa.Array, offsets: np.ndarray) -> pa.Array:
-    """The last of the tokens is null, and stands in for every id outside the vocabulary."""
-    ids = lists.flatten().fill_null(-1).to_numpy()
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The last one is null, and stands in for every id outside the vocabulary."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.large_binary())
+
+
+def _decode(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    ids, offsets = lists.flatten().fill_null(-1).to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
     found = tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids))
     is_known = lists.is_valid().to_numpy(zero_copy_only=False)
     is_known[np.searchsorted(offsets, pc.indices_nonzero(found.is_null()).to_numpy(), "right") - 1] = False

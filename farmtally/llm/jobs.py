@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farmtally.execution import output_folder
 from farmtally.llm import pii_candidates, secret_scan
-from farmtally.llm.byte_bpe import decode_ids, encode_texts, load_ranks
+from farmtally.llm.byte_bpe import encode_and_decode, load_ranks
 from farmtally.llm.embedding_dedup import near_duplicate_vectors
 from farmtally.llm.neighbours import nearest_neighbours
 from farmtally.llm.packing import pack_documents, pieces_of
@@ -61,15 +61,12 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and return its number of tokens and digests of the ids and decoded bytes."""
-    ranks = load_ranks()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), ranks).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), load_ranks()).select(
         "doc_id",
-        "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = decode_ids(encoded, ranks)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 
 from farmtally.llm import jobs, tokenization
-from farmtally.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, load_ranks
+from farmtally.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_and_decode, encode_texts, load_ranks
 from farmtally.llm.merge_replay import MergeTable
 from farmtally.llm.tokenization import load_tokenizer, tokenize_documents, vocabulary_path
 from tests.building import frame
@@ -54,10 +54,12 @@ def test_merges_are_replayed_rightly_even_if_one_makes_a_pair_of_lower_rank(seed
 )
 def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(spark, name, pattern):
     ranks, rows = load_ranks(vocabulary_path(name)), [*odd_rows(), *enumerate(tricky_texts(3_000))]
-    both_ways = decode_ids(encode_texts(documents(spark, rows, "token_ids decoded other"), ranks, pattern), ranks)
+    docs = documents(spark, rows, "token_ids decoded other")
+    both_ways = decode_ids(encode_texts(docs, ranks, pattern), ranks)
     encode = plain_encoder(ranks, pattern)
     found = [(row.doc_id, row.text, row.token_ids, row.decoded, row.other) for row in both_ways.collect()]
     assert found == [(doc_id, text, encode(text or ""), (text or "").encode(), "extra") for doc_id, text in rows]
+    assert encode_and_decode(docs, ranks, pattern).collect() == both_ways.collect()
     assert "Exchange" not in plan_of(both_ways)
 
 
