@@ -10,14 +10,20 @@ from dataclasses import dataclass, field
 
 import regex
 
+# The gap before a value that has no operator, unless what follows is a flag or an assignment of its own.
+_GAP = r"[ \t]+(?![-=:\s]|[\w.-]+[=:][^=\s])"
 _OPERATOR = re.compile(
-    r"""  :[ \t]*(?:str|bytes|[Ss]tring|&(?:'static[ ])?str|(?:Optional|Final)\[str\]|Final)[ \t]*=  # name: str = value
-        | := | => | \+= | \?=
+    rf"""  :[ \t]*(?:str|bytes|[Ss]tring|&(?:'static[ ])?str|(?:Optional|Final)\[str\]|Final)[ \t]*=  # name: str = value
+        | := | => | \+= | \?= | <-
         | =(?<![=!<>]=)(?!=)                     # but no comparison
         | :(?<!::)(?!:|//)                       # YAML, JSON and headers, but no URL
+        | ://[^\s:/@]*:(?P<in_url>[^\s/@"']+)@   # scheme://user:value@host
         | \((?=["'])                             # setName("value")
         | ,(?<=["'],)(?=[ \t]*["'])              # define("name", "value")
         | >(?=[^<>\n]+</)                        # <name>value</name>
+        | \#define[ \t]+(\w+){_GAP}              # these three are followed by the name, and then the value
+        | ENV(?<!\SENV)[ \t]+(\w+){_GAP}
+        | --(?<!\S--)(\w[\w-]*){_GAP}
     """,
     re.VERBOSE,
 )
@@ -30,10 +36,19 @@ _TARGETS = {
 }
 _USUAL_TARGET = regex.compile(
     rf"""(?r)(?:name|key)["']?[ \t]*[:=][ \t]*["']?{_NAME}["']?,?\s+["']?value["']?[ \t]*"""
-    rf"""|{_NAME} string[ \t]*|{_NAME}["'\]]*[ \t]*"""
+    rf"""|variable "{_NAME}" \{{[^{{}}]*\sdefault[ \t]*"""
+    rf"""|{_NAME}(?: string|\[\d*\])[ \t]*|{_NAME}["'\]]*[ \t]*"""
 )
 _TARGET_REACH = 200
 
+# The two sides of a statement that binds several names at once, and a list of strings that all have one name.
+_SEVERAL_NAMES = regex.compile(
+    rf"(?rm)^[ \t]*(?:(?:const|let|local|my|var) )?[(\[]?(?:\$?{_NAME}, *)+\$?{_NAME}[)\]]?[ \t]*"
+)
+_ITEM = r"""(?P<value>"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[\w.$]++(?:\([^()\n]*+\))?)"""
+_SEVERAL_VALUES = regex.compile(rf"(?m)[ \t]*+[(\[]?{_ITEM}(?:, *+{_ITEM})++[)\]]?[ \t\r]*+(?:$|[;#]|//)")
+_STRING_LIST = regex.compile(r"""[ \t]*+\[(?:\s*+(?P<value>"[^"\[\n]*+"|'[^'\[\n]*+')\s*+(?:,|(?=\])))++\s*+\]""")
+
 _STRING = regex.compile(
     r'''[rbfuRBFU$@]{0,2}(?|"""((?s:.*?))"""|\'\'\'((?s:.*?))\'\'\''''
     r"""|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`([^`]*+)`)"""
@@ -41,10 +56,18 @@ _STRING = regex.compile(
 _BLOCK = regex.compile(r"[|>][+-]?[ \t]*\r?\n(?P<indent>[ \t]++)(?P<lines>.*+(?:\n(?P=indent).*+)*+)")
 _CALL = regex.compile(r"(?P<function>[A-Za-z_$][\w.]*+)(?:\((?:(?P<arguments>[^()\n]*+)\))?|\[[^\[\]\n]*+\])")
 _LOOKUP_WORDS = ("env", "fetch", "get")
+# Functions and methods whose result is their operand in another form.
+_CONVERSION = r"(?:new )?(?:str|bytes|String|SecretStr|String::from|Buffer\.from|\[\]byte|atob|(?:base64\.)?b64decode)"
+_CONVERTING_METHODS = frozenset("decode encode getBytes strip to_string toCharArray toString trim".split())
 _VARIABLE = regex.compile(rf"[$*]?(?>{_NAME})(?=[\s,;)\]}}+|?]|$)")
 _BARE = regex.compile(r"""(?:(?![?&]\w+=)[^\s,;"'`<>])++""")
-_BEFORE_VALUE = regex.compile(r"[ \t]*+(?:&(?P<anchor>[\w-]++)[ \t]++|\(\s*+)?")
-_JOINER = regex.compile(r"""\s*+(?:\+|\.\.?(?=\s*[$"'])|\|\||\?\?|or\b)\s*+|[ \t]*+(?:\\\r?\n\s*+)?(?=["'])""")
+_BEFORE_VALUE = regex.compile(
+    rf"[ \t]*+(?:&(?P<anchor>[\w-]++)[ \t]++|(?:{_CONVERSION})?\(\s*+|(?:Basic|Bearer) "
+    r"""|\\?\r?\n[ \t]++(?=(?:"[^"\n]++"|'[^'\n]++')(?![ \t]*:)))?"""
+)
+_JOINER = regex.compile(
+    r"""\s*+(?:\+|\.\.?(?=\s*[$"'])|\|\||\?\?|or\b)\s*+| if [^\n]{1,80}? else |[ \t]*+(?:\\\r?\n\s*+)?(?=["'])"""
+)
 _JOINER_IN_BRACKETS = regex.compile(rf"""{_JOINER.pattern}|\s++(?=["'])""")
 _PLACEHOLDER = regex.compile(r"\$?\{\{? ?(?P<name>[A-Za-z_][\w.]*+) ?\}\}?|\$(?P<name>[A-Za-z_]\w*+)|%(?P<name>\w++)%")
 _QUOTED = regex.compile(r"""(?|"([^"]*+)"|'([^']*+)')""")
@@ -66,20 +89,41 @@ def find_assignments(text: str) -> list[Assignment]:
     constants: dict[str, int] = {}
     read_through = block_end = 0
     for operator in _OPERATOR.finditer(text):
-        place, pattern = operator.start(), _TARGETS.get(operator[0][0], _USUAL_TARGET)
-        if place < read_through or not (target := pattern.match(text, max(0, place - _TARGET_REACH), place)):
-            continue
-        reader = _ValueReader(text, constants, Assignment(target["name"]), block_end)
-        if operator[0] == "+=":
-            reader.use_constant(target["name"])
-        opening = _BEFORE_VALUE.match(text, operator.end())
-        read_through = reader.read(opening.end(), _JOINER_IN_BRACKETS if "(" in opening[0] else _JOINER)
-        constants.update(dict.fromkeys(filter(None, (target["name"], opening["anchor"])), len(found)))
-        found.append(reader.assignment)
-        block_end = reader.block_end
+        if operator["in_url"]:
+            found.append(Assignment("password"))
+            _ValueReader(text, constants, found[-1], block_end).add_literal(*operator.span("in_url"), is_quoted=True)
+        elif operator.start() >= read_through:
+            bound, ends = {}, []
+            for name, start in _targets(text, operator):
+                reader = _ValueReader(text, constants, Assignment(name), block_end)
+                if operator[0] == "+=":
+                    reader.use_constant(name)
+                opening = _BEFORE_VALUE.match(text, start)
+                ends.append(reader.read(opening.end(), _JOINER_IN_BRACKETS if "(" in opening[0] else _JOINER))
+                bound |= dict.fromkeys(filter(None, (name, opening["anchor"])), len(found))
+                found.append(reader.assignment)
+                block_end = reader.block_end
+            # A statement reads all its values before it binds any name.
+            constants |= bound
+            read_through = min(ends, default=read_through)
     return found
 
 
+def _targets(text: str, operator: re.Match) -> list[tuple[str, int]]:
+    """Each name that an operator binds, and where its value starts."""
+    if operator.lastindex:
+        return [(operator[operator.lastindex], operator.end())]
+    before, after = (text, max(0, operator.start() - _TARGET_REACH), operator.start()), (text, operator.end())
+    if operator[0] in ("=", ":=") and (names := _SEVERAL_NAMES.match(*before)):
+        values = _SEVERAL_VALUES.match(*after)
+        if values and len(values.starts("value")) == len(names.captures("name")):
+            return list(zip(reversed(names.captures("name")), values.starts("value")))
+    if not (target := _TARGETS.get(operator[0][0], _USUAL_TARGET).match(*before)):
+        return []
+    listed = _STRING_LIST.match(*after)
+    return [(target["name"], start) for start in (listed.starts("value") if listed else [operator.end()])]
+
+
 @dataclass
 class _ValueReader:
     text: str
@@ -95,7 +139,7 @@ class _ValueReader:
         """
         ends = list(self._read_terms(start, joiner))
         if not ends and (bare := _BARE.match(self.text, start)):
-            self._add_literal(start, start + len(bare[0].rstrip(".)]")))
+            self.add_literal(start, start + len(bare[0].rstrip(".)]")))
             return bare.end()
         return ends[-2] if len(ends) > 1 else start
 
@@ -115,20 +159,23 @@ class _ValueReader:
 
     def _read_term(self, place: int) -> int | None:
         if term := _STRING.match(self.text, place):
-            self._add_literal(*term.span(1), is_quoted=True)
+            self.add_literal(*term.span(1), is_quoted=True)
         elif place >= self.block_end and (term := _BLOCK.match(self.text, place)):
-            self._add_literal(*term.span("lines"), is_quoted=True)
+            self.add_literal(*term.span("lines"), is_quoted=True)
             self.block_end = term.end()
         elif term := _CALL.match(self.text, place):
+            operand, _, method = term["function"].rpartition(".")
+            if method in _CONVERTING_METHODS:
+                self.use_constant(operand)
             # In a lookup such as getenv("NAME", "default"), only the default is a value.
             if term["arguments"] and any(word in term["function"].lower() for word in _LOOKUP_WORDS):
                 for default in list(_QUOTED.finditer(self.text, *term.span("arguments")))[1:]:
-                    self._add_literal(*default.span(1), is_quoted=True)
+                    self.add_literal(*default.span(1), is_quoted=True)
         elif not ((term := _VARIABLE.match(self.text, place)) and self.use_constant(term["name"])):
             return None
         return term.end()
 
-    def _add_literal(self, start: int, end: int, is_quoted: bool = False) -> None:
+    def add_literal(self, start: int, end: int, is_quoted: bool = False) -> None:
         """Placeholders aren't part of a literal, except that ``$word`` amid other text is, unless it is a constant."""
         self.assignment.is_quoted |= is_quoted
         whole = (start, end)

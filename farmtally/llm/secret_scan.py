@@ -19,7 +19,7 @@ _HEX = re.compile("[0-9a-f]{32,}")
 _SENSITIVE_WORDS = {
     **dict.fromkeys(("password", "passwd", "passphrase", "pwd", "secret", "credential", "credentials"), 1.0),
     **dict.fromkeys(("accesskey", "accountkey", "apikey", "encryptionkey", "privatekey", "signingkey"), 1.0),
-    **dict.fromkeys(("authorization", "token"), 0.95),
+    **dict.fromkeys(("apikeys", "authorization", "passwords", "token"), 0.95),
     **dict.fromkeys(("auth", "bearer", "pass", "pw", "salt"), 0.75),
     "key": 0.55,
 }
@@ -30,7 +30,7 @@ _DESCRIBING_WORDS = frozenset(
 )
 _STAND_IN = re.compile(
     r"(?i)true|false|null|none|nil|undefined|required|optional|string|redacted|todo|change_?me|<.*>|\[.*\]?"
-    r"|(?:your|example|dummy|placeholder)(?:[ _-].*)?"
+    r"|pass(?:word)?|(?:your|example|dummy|placeholder)(?:[ _-].*)?"
 )
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Beyond this length and this many different characters, a value looks no more like a secret.

@@ -51,6 +51,20 @@ def literals(text):
         ('pwd = os.getenv("DB_PWD", "made-up")', ["made-up"]),
         ('const pwd = env["PWD"] || "made-up";', ["made-up"]),
         ('pwd = ("made"\n       "up")', ["made", "up"]),
+        ('user, pwd = "admin", "made-up"\npwd, user := "fake", "admin"', ["made-up", "fake"]),
+        ('const [pwd, port] = ["made-up", 5432];', ["made-up"]),
+        ('connect(\n    host, pwd="made-up", user=name\n)', ["made-up"]),
+        ('api_keys = [\n  "made-up",\n  "fake",\n]', ["made-up", "fake"]),
+        ('environment: ["PWD=fak3", "USER=ann1", "HOST=db12"]', ["fak3"]),
+        ('#define DB_PASS "made-up-1"\nchar pwd[32] = "fake";', ["made-up-1", "fake"]),
+        ("ENV DB_PWD fak3\nENV PORT 54321", ["fak3"]),
+        ("run --pwd fak3 --port 54321 --env DB_PWD=m4de", ["fak3", "m4de"]),
+        ('URL=postgres://ann:fake@db/x\nurl = "redis://:made-up@db:6379"', ["fake", "made-up"]),
+        ("Authorization: Bearer made-up-1", ["made-up-1"]),
+        ('variable "db_pwd" {\n  type = string\n  default = "made-up"\n}', ["made-up"]),
+        ('"pwd":\n    "made-up"\npwd <- "fake"', ["made-up", "fake"]),
+        ('pwd = new String("made-up"); pwd = base64.b64decode("ZmFrZQ==")', ["made-up", "ZmFrZQ=="]),
+        ('pwd = "made-up" if stage == "live" else "fake"', ["made-up", "fake"]),
     ],
 )
 def test_literals_are_found_in_many_syntaxes(text, expected):
@@ -66,6 +80,9 @@ def test_literals_are_found_in_many_syntaxes(text, expected):
         ('HEAD=fak3\nPWD="${HEAD}-tail"', ["fak3", "-tail"]),
         ("$a = 'made'; $pwd = $a . 'up';", ["made", "up"]),
         ("shared: &x fak3\npwd: *x", ["fak3"]),
+        ('a, b = "first", "second"\na, b = b, a\npwd = b', ["first"]),
+        ('a = "made-up"\nb = str(a)\npwd = b.encode("utf-8")', ["made-up"]),
+        ('a = "made-up"\nurl = f"postgres://ann:{a}@db"', ["made-up"]),
     ],
 )
 def test_constants_are_traced_to_where_they_were_written(text, expected):
@@ -81,6 +98,9 @@ def test_constants_are_traced_to_where_they_were_written(text, expected):
         'pwd = "${FROM_ELSEWHERE}"\npwd = $ELSEWHERE\npwd = "<your password>"\npwd = "****"\npwd = None',
         "pwd = self.pwd.encode('utf-8')\npwd = pwd.replace('old1', 'new1')\nauth = Handler2(make(),\n)",
         'pwd = getpass("Your password 1: ")\npwd = os.environ["DB_PWD1"]\nsort_key = "name"\ntokenizer = "gpt2"',
+        "postgres://user:password@db postgres://ann:${PWD}@db http://host:8080/ann@home ssh://git@host:2222",
+        "run --password PASSWORD --token --verbose1 --password-file /etc/made/up1",
+        'class Password:\n    """Holds 1 hash."""\nsecret:\n  "nested-1": true',
     ],
 )
 def test_harmless_text_has_no_literals(text):
@@ -95,7 +115,11 @@ def test_rule_spans_match_the_plain_patterns_on_random_text():
 
 
 @pytest.mark.parametrize(
-    "line", ["a = a + a\n", "a=", 'a="', "a=`", "a=f(", "<a>", "a = 'x' + ", "a: |\n ", "a=${", "a.b"]
+    "line",
+    [
+        *("a = a + a\n", "a=", 'a="', "a=`", "a=f(", "<a>", "a = 'x' + ", "a: |\n ", "a=${", "a.b"),
+        *("--a", " --a", "://a:", "a, b = 'x', ", "a=['x', ", "a='x' if b else ", "#define a "),
+    ],
 )
 def test_hostile_text_takes_linear_time(line):
     started = time.process_time()
