@@ -13,14 +13,17 @@ from farmtally.execution import broadcast_if_small, spread
 
 
 def members_with_visitors(
-    rows: DataFrame, keys: Sequence[str], identity: str, member_rows: int, visitor_rows: int
+    rows: DataFrame, keys: Sequence[str], identity: str, member_rows: int, visitor_rows: int, growth: int = 1
 ) -> GroupedData:
-    """Groups in which each visitor meets each member of its key. ``is_member`` tells the two apart."""
+    """Groups in which each visitor meets each member of its key. ``is_member`` tells the two apart.
+
+    Members are copied once per block of visitors. Many blocks of members make enough groups by themselves, so a
+    block of visitors takes ``visitor_rows`` for each full one of them, up to ``growth`` times.
+    """
     is_member = F.col("is_member")
-    needs = {
-        "member_blocks": F.count_if(is_member) / member_rows,
-        "visitor_blocks": F.count_if(~is_member) / visitor_rows,
-    }
+    member_blocks = F.count_if(is_member) / member_rows
+    factor = F.least(F.greatest(F.floor(member_blocks), F.lit(1)), F.lit(growth))
+    needs = {"member_blocks": member_blocks, "visitor_blocks": F.count_if(~is_member) / (factor * visitor_rows)}
     own_blocks = F.when(is_member, F.col("member_blocks")).otherwise(F.col("visitor_blocks"))
     other_blocks = F.when(is_member, F.col("visitor_blocks")).otherwise(F.col("member_blocks"))
     grid = _meet_every_block(_with_block_counts(rows, keys, needs), identity, own_blocks, other_blocks).select(

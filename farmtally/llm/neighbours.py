@@ -41,8 +41,9 @@ def nearest_neighbours(
 
     The score is the inner product in double precision, and ties go to the smaller id. A candidate with the query's
     own id is passed over. Every candidate is indexed, in shards of ``shard_rows``, and the queries visit each shard
-    in blocks of ``query_rows``. There a query probes buckets until a candidate as near as its last neighbour would
-    have been met with the probability ``success``; if the probes run out first, it scores the rest exactly.
+    in blocks, which grow with the number of shards from ``query_rows`` to a shard's size. There a query probes
+    buckets until a candidate as near as its last neighbour would have been met with the probability ``success``;
+    if the probes run out first, it scores the rest exactly.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero or have a null or non-finite
     component. A query meets only vectors of its own length, and gets all of them if they are too few. Rows that
@@ -60,7 +61,8 @@ def nearest_neighbours(
         )
 
     both = usable(candidates, True).union(usable(queries, False))
-    by_shard = members_with_visitors(both, ["dimensions"], "id", shard_rows, query_rows).applyInArrow(
+    growth = max(shard_rows // query_rows, 1)
+    by_shard = members_with_visitors(both, ["dimensions"], "id", shard_rows, query_rows, growth).applyInArrow(
         lambda rows: _search_shard(rows, count, success, hashing), "query_id long, vec_id long, score double"
     )
     merged = by_shard.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
