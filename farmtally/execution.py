@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_BYTES = 32 << 20
+# A bitmap of keys has at most this many rows, of 64 bits each.
+BITMAP_WORDS = 1 << 20
 
 T = TypeVar("T")
 
@@ -54,6 +56,22 @@ def broadcast_if_small(rows: DataFrame, byte_limit: int = BROADCAST_BYTES) -> Da
     return F.broadcast(kept) if (size or 0) <= byte_limit else kept
 
 
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], words: int = BITMAP_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``others``, and those whose key surely doesn't. Neither are shuffled.
+
+    The other keys are broadcast as a hashed bitmap of a fixed size. The fuller it is, the more rows it takes for
+    possible matches: about 1.5% of them for a million keys.
+    """
+    draw = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    word = F.pmod(F.shiftright(draw, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, in the caller's job group, and wait for them all."""
     with ThreadPoolExecutor() as pool:

@@ -9,7 +9,7 @@ from farmtally.sources.arrivals import TAKEN_FILES, Arrivals
 from farmtally.sources.store import Store, Table
 from farmtally.sources.tables import REPORT_TABLES, REVISIONS_TABLE, Inputs
 
-CURRENT_REPORTS = Table("current_reports", merge=revisions.newest_versions, sliced_by="year")
+CURRENT_REPORTS = Table("current_reports", merge=revisions.newest_versions, sliced_by="year", key=REPORT_KEY)
 KEYLESS_REPORTS = Table("keyless_reports")
 INVALID_REVISIONS = Table("invalid_revisions")
 HISTORY = Table("revision_history")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farmtally.execution import output_folder, run_together
+from farmtally.execution import output_folder, run_together, split_by_keys
 from farmtally.sources.files import Folder
 
 # The session setting that says how long readers have to finish with a superseded part, and its default.
@@ -33,16 +33,19 @@ class Table:
 
     One that takes upserts has a ``merge`` that reduces any rows to one per key, with the same result however
     the rows are ordered or batched. If it is ``sliced_by`` a whole-number column of its key, which must then be
-    free of nulls, an upsert rewrites only the slices that it touches.
+    free of nulls, an upsert rewrites only the slices that it touches. If it names its ``key``, their unchanged
+    rows are copied over without being shuffled or merged.
     """
 
     name: str
     partition_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
     sliced_by: str | None = None
+    key: tuple[str, ...] = ()
 
 
 Changes = Mapping[Table, DataFrame] | None
+_Entry = tuple[str, dict]
 
 
 class Store:
@@ -126,10 +129,12 @@ class Store:
         schema = StructType.fromJson(self._entry(table)["schema"])
         return self.spark.read.schema(schema).parquet(*map(self.folder.path_of, parts)).select(*schema.names)
 
-    def _add(self, table: Table, rows: DataFrame, parts: list[str]) -> tuple[str, dict]:
+    def _add(self, table: Table, rows: DataFrame, parts: list[str], copied: DataFrame | None = None) -> _Entry:
         version = self.folder.reserve(f"{table.name}/_versions/{self._next_number()}-")
+        rows = _with_slice(table, rows).hint("rebalance", "slice").drop("slice") if table.sliced_by else rows
+        rows = rows if copied is None else rows.unionByName(copied)
         if table.sliced_by:
-            sliced = rows.withColumn("slice", _slice_of(table)).hint("rebalance", "slice").sortWithinPartitions("slice")
+            sliced = _with_slice(table, rows).sortWithinPartitions("slice")
             sliced.write.partitionBy("slice").parquet(self.folder.path_of(version))
             new = [f"{version}/{name}" for name in self.folder.names(version) if name.startswith("slice=")]
         else:
@@ -137,18 +142,25 @@ class Store:
             new = [version]
         return table.name, {"schema": rows.schema.jsonValue(), "parts": parts + new}
 
-    def _upsert(self, table: Table, changes: DataFrame, parts: list[str]) -> tuple[str, dict]:
+    def _upsert(self, table: Table, changes: DataFrame, parts: list[str]) -> _Entry:
         touched = parts
         if table.sliced_by and parts:
             names = tuple(f"/slice={number}" for (number,) in changes.select(_slice_of(table)).distinct().take(SLICES))
             touched = [part for part in parts if part.endswith(names)]
-        merged = table.merge(changes.unionByName(self._scan(table, touched)) if touched else changes)
-        return self._add(table, merged, [part for part in parts if part not in touched])
+        if not touched:
+            return self._add(table, table.merge(changes), parts)
+        stored, others = self._scan(table, touched), [part for part in parts if part not in touched]
+        affected, copied = split_by_keys(stored, changes, table.key) if table.key else (stored, None)
+        return self._add(table, table.merge(changes.unionByName(affected)), others, copied)
 
 
 def _slice_of(table: Table) -> Column:
     return F.pmod(table.sliced_by, F.lit(SLICES))
 
 
+def _with_slice(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("slice", _slice_of(table))
+
+
 def _versions(tables: dict) -> set[str]:
     return {part.partition("/slice=")[0] for entry in tables.values() for part in entry["parts"]}

@@ -16,9 +16,9 @@ from farmtally.sources.deliveries import LEDGER, load_deliveries, read_inbox
 from farmtally.sources.store import Store, Table
 from farmtally.streaming.runner import FILES_PER_BATCH, StreamInputs, file_stream, run_stream
 
-LATEST_MILK = Table("latest_milk_reports", merge=revisions.newest_versions, sliced_by="year")
-REVISED_FIGURES = Table("revised_figures", merge=revisions.newest_versions, sliced_by="year")
-YEAR_COMPLETION = Table("year_completion", merge=coverage.year_completion, sliced_by="year")
+LATEST_MILK = Table("latest_milk_reports", merge=revisions.newest_versions, sliced_by="year", key=REPORT_KEY)
+REVISED_FIGURES = Table("revised_figures", merge=revisions.newest_versions, sliced_by="year", key=REPORT_KEY)
+YEAR_COMPLETION = Table("year_completion", merge=coverage.year_completion, sliced_by="year", key=("site_id", "year"))
 
 
 def stream_load_files(

@@ -27,3 +27,13 @@ def test_a_side_is_marked_for_broadcast_by_its_bytes_not_its_rows(spark, load, i
     joined = spark.range(100).join(side, "id")
     assert ("strategy=broadcast" in plan_of(joined, "extended")) == is_hinted
     assert joined.count() == 10
+
+
+@pytest.mark.parametrize(("words", "most_matches"), [(execution.BITMAP_WORDS, 30), (1, 500)])
+def test_rows_are_split_by_other_keys_without_losing_any(spark, words, most_matches):
+    rows = spark.range(1_000).selectExpr("id", "nullif(id, 0) AS key")
+    others = spark.range(60).selectExpr("int(nullif(id % 30, 0)) AS key")
+    sides = execution.split_by_keys(rows, others, ["key"], words)
+    possible, rest = ([row.id for row in side.collect()] for side in sides)
+    assert sorted(possible + rest) == list(range(1_000))
+    assert set(range(30)) <= set(possible) and len(possible) <= most_matches
