@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farmtally.execution import broadcast_if_small
+from farmtally.execution import broadcast_if_small, checkpoint
+from farmtally.operators.ordering import running_sums
 
 SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 256
@@ -36,17 +37,17 @@ def format_preferences(
     ``rejected_mask`` list the spans of a completion to learn from, in code points from 0 with the end excluded:
     the text and end marker of each of the trained role's turns. ``has_preference`` says that both have some.
 
-    A pair is one row, with ``part`` 0. Only a very long one goes on in further parts, each for ``turns_per_part``
-    turn numbers, so that no task gathers it whole; joined in order, the parts give the three texts. For that, its
-    two sides must number their shared turns alike.
+    A pair is one row, with ``part`` 0. Only a very long one goes on in further parts of ``turns_per_part`` turns a
+    side, so that no task gathers it whole; joined in order, the parts give the three texts.
 
     A null text is empty, and a null role is the template's ``missing_role``. Repeated rows count once. Turns are
-    ordered by number, nulls first, then by role and text. Equal sides have empty completions, as has a side that
-    is missing or ends early. Rows with a null ``pair_id`` form one pair. Other sides and columns are ignored.
+    ordered by number, nulls first, and the sides needn't number them alike. Turns with the same number are ordered
+    by role and text; if they span parts, a hash deals them out first. Equal sides have empty completions, as has a
+    side that is missing or ends early. Rows with a null ``pair_id`` form one pair. Other sides and columns are
+    ignored, and an empty table gives no pairs.
     """
     rows = turns.where(F.col("side").isin(*SIDES)).select(
         F.struct("pair_id").alias("pair"),
-        F.greatest(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
         "side",
         F.struct(
             "turn",
@@ -54,9 +55,12 @@ def format_preferences(
             F.coalesce("text", F.lit("")).alias("text"),
         ).alias("said"),
     )
-    parts = _compare_parts(rows).join(_first_differing_parts(rows), "pair", "left")
-    shared = F.when(F.col("part") > F.col("differing_part"), 0).otherwise(F.col("shared"))
-    split = parts.withColumn("shared", shared).select(
+    longer_side = F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES))
+    sizes = rows.groupBy("pair").agg(longer_side.alias("turns"))
+    long_pairs = broadcast_if_small(sizes.where(F.col("turns") > turns_per_part).select("pair"))
+    whole = _compare_parts(rows.join(long_pairs, "pair", "left_anti").withColumn("part", F.lit(0)))
+    parted = _compare_in_parts(rows.join(long_pairs, "pair", "left_semi"), turns_per_part)
+    split = whole.unionByName(parted).select(
         "pair.pair_id",
         "part",
         F.slice("chosen", 1, F.col("shared")).alias("prompt"),
@@ -79,12 +83,16 @@ def _compare_parts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("pair", "part").agg(*sides).withColumn("shared", shared.cast("int"))
 
 
-def _first_differing_parts(rows: DataFrame) -> DataFrame:
-    """Only pairs with several parts need to know this."""
-    long_pairs = broadcast_if_small(rows.where(F.col("part") > 0).select("pair").distinct())
-    parts = _compare_parts(rows.join(long_pairs, "pair", "left_semi"))
+def _compare_in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut long pairs into parts by the places of their turns. Nothing is shared after the first part that differs."""
+    order = {"number": F.struct("said.turn"), "draw": F.xxhash64("said.role", "said.text")}
+    distinct = checkpoint(rows.distinct().withColumns(order | {"place": F.lit(1)}))
+    placed = running_sums(distinct, ["pair", "side"], list(order), ["place"])
+    parts = checkpoint(_compare_parts(placed.withColumn("part", F.floor((F.col("place") - 1) / turns_per_part))))
     differing = parts.where(F.col("shared") < F.greatest(*map(F.size, SIDES)))
-    return broadcast_if_small(differing.groupBy("pair").agg(F.min("part").alias("differing_part")))
+    firsts = broadcast_if_small(differing.groupBy("pair").agg(F.min("part").alias("differing_part")))
+    shared = F.when(F.col("part") > F.col("differing_part"), 0).otherwise(F.col("shared"))
+    return parts.join(firsts, "pair", "left").withColumn("shared", shared).drop("differing_part")
 
 
 def _written(turn: Column, template: ChatTemplate) -> Column:

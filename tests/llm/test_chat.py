@@ -64,6 +64,23 @@ def test_odd_pairs_have_defined_results(spark):
     assert_rows(format_preferences(turns(spark, [])), [])
 
 
+@pytest.mark.parametrize(("turns_per_part", "part_count"), [(2, 3), (256, 1)])
+def test_the_sides_may_number_their_turns_differently(spark, turns_per_part, part_count):
+    start = [("u", "1"), ("a", "2"), ("u", "3"), ("u", "4")]
+    rows = pair(None, [*start, ("a", "good")], [*start, ("a", "bad")])
+    sparse = [(pair_id, side, turn * 1_000 if side == "chosen" else turn, *said) for pair_id, side, turn, *said in rows]
+    parts = format_preferences(turns(spark, sparse), SHORT, turns_per_part).orderBy("part").collect()
+    joined = ["".join(row[name] for row in parts) for name in ("prompt", *SIDES)]
+    assert joined == ["<u>1$|<a>2$|<u>3$|<u>4$|", "<a>good$|", "<a>bad$|"] and len(parts) == part_count
+
+
+def test_many_turns_with_one_number_are_not_gathered_in_one_row(spark):
+    rows = [(1, side, turn, "u", f"{turn}-{n}") for side in SIDES for turn in (None, 0) for n in range(250)]
+    parts = format_preferences(turns(spark, rows * 2), SHORT, turns_per_part=50).orderBy("part").collect()
+    assert [(row.prompt_turns, row.chosen, row.rejected) for row in parts] == [(50, "", "")] * 10
+    assert [row.prompt.count("None") for row in parts] == [50] * 5 + [0] * 5
+
+
 @pytest.mark.parametrize("turns_per_part", [3, 256])
 def test_random_pairs_match_a_plain_loop_however_they_are_parted(spark, turns_per_part):
     chance = random.Random(1)
