@@ -18,10 +18,13 @@ from farmtally.llm.packing import pack_documents
 from farmtally.llm.quality import score_quality
 from farmtally.llm.secret_scan import scan_secrets
 from farmtally.llm.simhash import drop_near_duplicates
-from farmtally.llm.tables import read_table
+from farmtally.llm.tables import read_table, table_path
 from farmtally.session import build_session
+from farmtally.sources.arrivals import digest_of_files
 from farmtally.sources.files import Folder
 
+_ORIGIN = "_origin.txt"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression classifier, fitted on the folder's labelled ones, rejects."""
@@ -60,9 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents. Each one's result is kept as a Parquet folder of its name.
 
     Such a folder appears whole or not at all, and a run on the same ``output_dir`` goes on after the last one
-    that is there. So give each version of the documents an ``output_dir`` of its own.
+    that is there. If the files of the documents or labels have changed since, that ``output_dir`` is refused.
     """
     folder, docs = Folder(spark, output_folder(spark, output_dir)), read_table(spark, sf_dir, "documents")
+    if output_dir:
+        _claim(folder, digest_of_files(spark, [table_path(sf_dir, name) for name in ("documents", "labels")]))
     for name, stage in STAGES:
         if not folder.exists(name):
             with folder.draft() as draft:
@@ -72,6 +77,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _claim(folder: Folder, origin: str) -> None:
+    if not folder.exists(_ORIGIN):
+        folder.create_text(_ORIGIN, origin)
+    elif folder.read_text(_ORIGIN) != origin:
+        raise FileExistsError(f"{folder.path} holds the results of other documents or labels; choose a new folder")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each row as one value beside its text, so that no column of an operator can replace one of the documents'."""
     return docs.select("text", F.struct("*").alias("doc"))

@@ -19,7 +19,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import documents, ids_in, odd_rows, plain_ids
 
 
-def test_each_stage_takes_effect_and_a_rerun_resumes(spark, data_root, out):
+def test_each_stage_takes_effect_and_only_a_rerun_on_the_same_files_resumes(spark, data_root, out):
     sample = str(data_root / "sf0.01")
     pieces = corpus_pipeline.run(spark, sample, out)
     good, distinct, redacted = (spark.read.parquet(f"{out}/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
@@ -38,6 +38,8 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, data_root, out):
 
     files = sorted(Path(out).rglob("*"))
     assert corpus_pipeline.run(spark, sample, out).count() == pieces.count()
+    with pytest.raises(FileExistsError, match="other documents"):
+        corpus_pipeline.run(spark, str(data_root / "sf0.001"), out)
     assert sorted(Path(out).rglob("*")) == files
 
 
