@@ -26,12 +26,15 @@ def members_with_visitors(
     needs = {"member_blocks": member_blocks, "visitor_blocks": F.count_if(~is_member) / (factor * visitor_rows)}
     own_blocks = F.when(is_member, F.col("member_blocks")).otherwise(F.col("visitor_blocks"))
     other_blocks = F.when(is_member, F.col("visitor_blocks")).otherwise(F.col("member_blocks"))
+    member_block = F.when(is_member, F.col("block")).otherwise(F.col("other_block"))
+    visitor_block = F.when(is_member, F.col("other_block")).otherwise(F.col("block"))
     grid = _meet_every_block(_with_block_counts(rows, keys, needs), identity, own_blocks, other_blocks).select(
-        *rows.columns,
-        F.when(is_member, F.col("block")).otherwise(F.col("other_block")).alias("member_block"),
-        F.when(is_member, F.col("other_block")).otherwise(F.col("block")).alias("visitor_block"),
+        *rows.columns, (member_block * F.col("visitor_blocks") + visitor_block).alias("meeting")
     )
-    return _grouped(grid, *keys, "member_block", "visitor_block")
+    # A key's groups are equal in size, so taking turns gives the tasks equal shares, which hashing would not.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash(*keys) + F.col("meeting"), F.lit(tasks)).cast("int")
+    return grid.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *keys, "meeting")
 
 
 def block_pairs(rows: DataFrame, keys: Sequence[str], identity: str, block_rows: int) -> GroupedData:
