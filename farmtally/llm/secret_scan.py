@@ -30,7 +30,7 @@ _DESCRIBING_WORDS = frozenset(
 )
 _STAND_IN = re.compile(
     r"(?i)true|false|null|none|nil|undefined|required|optional|string|redacted|todo|change_?me|<.*>|\[.*\]?"
-    r"|pass(?:word)?|(?:your|example|dummy|placeholder)(?:[ _-].*)?"
+    r"|pass(?:word|wd)?|(?:your|example|dummy|placeholder)(?:[ _-].*)?"
 )
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Beyond this length and this many different characters, a value looks no more like a secret.

@@ -99,7 +99,7 @@ def test_constants_are_traced_to_where_they_were_written(text, expected):
         "pwd = self.pwd.encode('utf-8')\npwd = pwd.replace('old1', 'new1')\nauth = Handler2(make(),\n)",
         'pwd = getpass("Your password 1: ")\npwd = os.environ["DB_PWD1"]\nsort_key = "name"\ntokenizer = "gpt2"',
         "postgres://user:password@db postgres://ann:${PWD}@db http://host:8080/ann@home ssh://git@host:2222",
-        "run --password PASSWORD --token --verbose1 --password-file /etc/made/up1",
+        "run --password PASSWORD --token --verbose1 --password-file /etc/made/up1 --proxy http://ann:passwd@host",
         'class Password:\n    """Holds 1 hash."""\nsecret:\n  "nested-1": true',
     ],
 )
