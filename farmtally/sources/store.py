@@ -34,7 +34,7 @@ class Table:
     One that takes upserts has a ``merge`` that reduces any rows to one per key, with the same result however
     the rows are ordered or batched. If it is ``sliced_by`` a whole-number column of its key, which must then be
     free of nulls, an upsert rewrites only the slices that it touches. If it names its ``key``, their unchanged
-    rows are copied over without being shuffled or merged.
+    rows are copied over without a shuffle, except in one slice per commit.
     """
 
     name: str
@@ -147,11 +147,15 @@ class Store:
         if table.sliced_by and parts:
             names = tuple(f"/slice={number}" for (number,) in changes.select(_slice_of(table)).distinct().take(SLICES))
             touched = [part for part in parts if part.endswith(names)]
-        if not touched:
-            return self._add(table, table.merge(changes), parts)
-        stored, others = self._scan(table, touched), [part for part in parts if part not in touched]
-        affected, copied = split_by_keys(stored, changes, table.key) if table.key else (stored, None)
-        return self._add(table, table.merge(changes.unionByName(affected)), others, copied)
+        # Copying leaves a slice with ever more files, so the slices take turns at being merged whole.
+        turn = f"/slice={self._state['number'] % SLICES}"
+        spared, copied = [part for part in touched if table.key and not part.endswith(turn)], None
+        if spared:
+            affected, copied = split_by_keys(self._scan(table, spared), changes, table.key)
+            changes = changes.unionByName(affected)
+        if whole := [part for part in touched if part not in spared]:
+            changes = changes.unionByName(self._scan(table, whole))
+        return self._add(table, table.merge(changes), [part for part in parts if part not in touched], copied)
 
 
 def _slice_of(table: Table) -> Column:

@@ -64,14 +64,18 @@ def test_an_upsert_rewrites_only_the_slices_it_touches_and_is_read_by_a_plain_sc
     assert not any(step in plan_of(stored) for step in ("Exchange", "Aggregate", "Join"))
 
 
-def test_an_upsert_merges_only_the_keys_that_change(spark, out):
+def test_an_upsert_merges_only_the_changed_keys_and_the_slice_whose_turn_it_is(spark, out):
     def count_merges(rows):
         return rows.groupBy("key").agg((F.max("n") + 1).alias("n"))
 
     table, store = Table("counted", merge=count_merges, sliced_by="key", key=("key",)), Store(spark, out)
-    store.commit(upsert={table: pairs(spark, (1, 0), (1 + SLICES, 0), (2, 0))})
-    store.commit(upsert={table: pairs(spark, (1, 0), (1 + 2 * SLICES, 0))})
-    assert_rows(store.read(table), [(1, 2), (1 + SLICES, 1), (1 + 2 * SLICES, 1), (2, 1)])
+    store.commit(upsert={table: pairs(spark, (2, 0), (2 + SLICES, 0), (3, 0))})
+    store.commit(upsert={table: pairs(spark, (2, 0), (2 + 2 * SLICES, 0))})
+    assert_rows(store.read(table), [(2, 2), (2 + SLICES, 1), (2 + 2 * SLICES, 1), (3, 1)])
+
+    store.commit(upsert={table: pairs(spark, (2, 0), (3 + SLICES, 0))})
+    assert_rows(store.read(table), [(2, 3), (2 + SLICES, 2), (2 + 2 * SLICES, 2), (3, 1), (3 + SLICES, 1)])
+    assert sum("/slice=2/" in file for file in store.read(table).inputFiles()) == 1
 
 
 def test_a_table_can_be_emptied_and_refilled_in_one_commit(spark, out):
