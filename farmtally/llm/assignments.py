@@ -13,7 +13,7 @@ import regex
 # The gap before a value that has no operator, unless what follows is a flag or an assignment of its own.
 _GAP = r"[ \t]+(?![-=:\s]|[\w.-]+[=:][^=\s])"
 _OPERATOR = re.compile(
-    rf"""  :[ \t]*(?:str|bytes|[Ss]tring|&(?:'static[ ])?str|(?:Optional|Final)\[str\]|Final)[ \t]*=  # name: str = value
+    rf"""  :[ \t]*(?:str|bytes|[Ss]tring|&(?:'static[ ])?str|(?:Optional|Final)\[str\]|Final)[ \t]*=  # a typed name
         | := | => | \+= | \?= | <-
         | =(?<![=!<>]=)(?!=)                     # but no comparison
         | :(?<!::)(?!:|//)                       # YAML, JSON and headers, but no URL
