@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -61,14 +61,15 @@ def split_by_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may occur in ``others``, and those whose key surely doesn't. Neither are shuffled.
 
-    The other keys are broadcast as a hashed bitmap of a fixed size. The fuller it is, the more rows it takes for
-    possible matches: about 1.5% of them for a million keys.
+    The other keys are broadcast as a hashed bitmap of a fixed size, in which each sets two bits of one word. The
+    fuller it is, the more rows it takes for possible matches: about 0.2% of them for a million keys.
     """
     draw = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
-    word = F.pmod(F.shiftright(draw, 6), F.lit(words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
-    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    places = (F.shiftright(draw, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, bits = F.pmod(F.shiftright(draw, 12), F.lit(words)), first.bitwiseOR(second)
+    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
 
 
@@ -79,6 +80,15 @@ def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[
     return [done.result() for done in running]
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, so that other jobs in the given one aren't affected."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by key ahead of a step that is heavy for their size in bytes.
 

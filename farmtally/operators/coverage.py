@@ -1,5 +1,7 @@
 """Who is missing: states absent from a year, and months absent from a site's reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,12 +93,13 @@ def month_arrivals(reports: DataFrame) -> DataFrame:
     return monthly.select("site_id", "year", *arrivals)
 
 
-def year_completion(arrivals: DataFrame) -> DataFrame:
+def year_completion(arrivals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each site year's first arrival per month, the months still missing, and when the last one came.
 
-    The result can be fed back in together with later arrivals.
+    The result can be fed back in together with later arrivals. It also groups by the columns ``within``, which saves
+    the shuffle if the rows are already dealt out by them.
     """
-    first = arrivals.groupBy("site_id", "year").agg(*(F.min(label).alias(label) for label in MONTHS))
+    first = arrivals.groupBy("site_id", "year", *within).agg(*(F.min(label).alias(label) for label in MONTHS))
     seen = sum(F.col(label).isNotNull().cast("int") for label in MONTHS)
     return first.withColumns(
         {

@@ -5,6 +5,7 @@ The rule doesn't depend on order or repeats, so batch merges and streams share i
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -56,10 +57,13 @@ def revision_versions(revisions: DataFrame) -> DataFrame:
     return marked.select(*REPORT_KEY, *_PRECEDENCE, F.col("received_at").alias("first_received"))
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """The newest version of each key. A withdrawal is kept, so that a late, older version can't undo it."""
+def newest_versions(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The newest version of each key. A withdrawal is kept, so that a late, older version can't undo it.
+
+    It also groups by the columns ``within``, which saves the shuffle if the rows are already dealt out by them.
+    """
     # Spark sorts for this aggregation; leading with the site lets it compare most rows by prefix alone.
-    newest = versions.groupBy("site_id", "year", "period", "commodity").agg(
+    newest = versions.groupBy("site_id", "year", "period", "commodity", *within).agg(
         F.max(F.struct(*_PRECEDENCE)).alias("newest"), F.min("first_received").alias("first_received")
     )
     return newest.select(*REPORT_KEY, "newest.*", "first_received")

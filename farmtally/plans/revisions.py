@@ -1,15 +1,19 @@
 """Jobs that apply corrections to the reports and keep their history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farmtally.model import REPORT_KEY
 from farmtally.operators import revisions
 from farmtally.sources.arrivals import TAKEN_FILES, Arrivals
-from farmtally.sources.store import Store, Table
+from farmtally.sources.store import SHARD, Store, Table
 from farmtally.sources.tables import REPORT_TABLES, REVISIONS_TABLE, Inputs
 
-CURRENT_REPORTS = Table("current_reports", merge=revisions.newest_versions, sliced_by="year", key=REPORT_KEY)
+keep_newest = partial(revisions.newest_versions, within=[SHARD])
+
+CURRENT_REPORTS = Table("current_reports", merge=keep_newest, sliced_by="year", key=REPORT_KEY)
 KEYLESS_REPORTS = Table("keyless_reports")
 INVALID_REVISIONS = Table("invalid_revisions")
 HISTORY = Table("revision_history")

@@ -9,22 +9,28 @@ Parts lie under ``<table>/_versions``. Parquet readers skip such a name, so they
 
 import json
 import logging
+import math
 import time
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farmtally.execution import output_folder, run_together, split_by_keys
+from farmtally.execution import output_folder, run_together, session_with, split_by_keys
 from farmtally.sources.files import Folder
 
 # The session setting that says how long readers have to finish with a superseded part, and its default.
 GRACE_SETTING, GRACE_SECONDS = "spark.farmtally.graceSeconds", 3_600
 # Numbers that are this far apart share a slice, so that mistyped years can't make ever more folders.
 SLICES = 32
+# A slice is merged in shards of about this many rows, few enough for a task to sort in memory. Each gives one file.
+SHARD, SHARD_ROWS = "_shard", 1_000_000
+# A slice's rows are counted in this many buckets of keys, among which a very frequent key stands out.
+BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -35,6 +41,9 @@ class Table:
     the rows are ordered or batched. If it is ``sliced_by`` a whole-number column of its key, which must then be
     free of nulls, an upsert rewrites only the slices that it touches. If it names its ``key``, their unchanged
     rows are copied over without a shuffle, except in one slice per commit.
+
+    The rows of a sliced table reach ``merge`` dealt out by a further column, ``SHARD``, which follows from the key.
+    A merge that groups by this column too needs no shuffle of its own.
     """
 
     name: str
@@ -125,17 +134,23 @@ class Store:
             raise FileNotFoundError(f"No table {table.name} has been committed in {self.folder.path}")
         return self._state["tables"][table.name]
 
-    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
+    @cached_property
+    def _copying_session(self) -> SparkSession:
+        """Its tasks keep a file open per slice. Otherwise each would sort all that it reads, spilling it to disk."""
+        return session_with(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(SLICES + 1)})
+
+    def _scan(self, table: Table, parts: list[str], spark: SparkSession | None = None) -> DataFrame:
         schema = StructType.fromJson(self._entry(table)["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path_of, parts)).select(*schema.names)
+        return (spark or self.spark).read.schema(schema).parquet(*map(self.folder.path_of, parts)).select(*schema.names)
 
-    def _add(self, table: Table, rows: DataFrame, parts: list[str], copied: DataFrame | None = None) -> _Entry:
-        version = self.folder.reserve(f"{table.name}/_versions/{self._next_number()}-")
+    def _add(self, table: Table, rows: DataFrame, parts: list[str]) -> _Entry:
         rows = _with_slice(table, rows).hint("rebalance", "slice").drop("slice") if table.sliced_by else rows
-        rows = rows if copied is None else rows.unionByName(copied)
+        return self._write(table, rows, parts)
+
+    def _write(self, table: Table, rows: DataFrame, parts: list[str]) -> _Entry:
+        version = self.folder.reserve(f"{table.name}/_versions/{self._next_number()}-")
         if table.sliced_by:
-            sliced = _with_slice(table, rows).sortWithinPartitions("slice")
-            sliced.write.partitionBy("slice").parquet(self.folder.path_of(version))
+            _with_slice(table, rows).write.partitionBy("slice").parquet(self.folder.path_of(version))
             new = [f"{version}/{name}" for name in self.folder.names(version) if name.startswith("slice=")]
         else:
             rows.write.partitionBy(*table.partition_by).parquet(self.folder.path_of(version))
@@ -151,11 +166,31 @@ class Store:
         turn = f"/slice={self._state['number'] % SLICES}"
         spared, copied = [part for part in touched if table.key and not part.endswith(turn)], None
         if spared:
-            affected, copied = split_by_keys(self._scan(table, spared), changes, table.key)
+            affected, copied = split_by_keys(self._scan(table, spared, self._copying_session), changes, table.key)
             changes = changes.unionByName(affected)
         if whole := [part for part in touched if part not in spared]:
             changes = changes.unionByName(self._scan(table, whole))
-        return self._add(table, table.merge(changes), [part for part in parts if part not in touched], copied)
+        merged = _merge_in_shards(table, changes) if table.sliced_by else table.merge(changes)
+        # A union runs in the session of its left side.
+        rows = merged if copied is None else copied.unionByName(merged)
+        return self._write(table, rows, [part for part in parts if part not in touched])
+
+
+def _merge_in_shards(table: Table, rows: DataFrame) -> DataFrame:
+    """Merge rows by one shuffle, which both brings each key's rows together and leaves each task within one slice."""
+    number, draw = _slice_of(table).cast("int"), F.xxhash64(*(table.key or [table.sliced_by]))
+    bucket = number * BUCKETS + F.pmod(draw, F.lit(BUCKETS))
+    counts = dict(rows.groupBy(bucket).count().dropna().take(SLICES * BUCKETS))
+    sizes = [sum(counts.get(n * BUCKETS + each, 0) for each in range(BUCKETS)) for n in range(SLICES)]
+    shards = [math.ceil(size / SHARD_ROWS) for size in sizes]
+    *firsts, tasks = accumulate(shards, initial=0)
+    shard = (F.lit(firsts)[number] + F.pmod(draw, F.greatest(F.lit(shards)[number], F.lit(1)))).cast("int")
+
+    # The rows of a very frequent key would swamp their shard, so they are first reduced where they are read.
+    if crowded := [each for each, count in counts.items() if count > sizes[each // BUCKETS] / BUCKETS + SHARD_ROWS]:
+        reduced = table.merge(rows.where(bucket.isin(crowded)).withColumn(SHARD, shard)).drop(SHARD)
+        rows = rows.where(~bucket.isin(crowded)).unionByName(reduced)
+    return table.merge(rows.withColumn(SHARD, shard).repartitionById(max(tasks, 1), F.col(SHARD))).drop(SHARD)
 
 
 def _slice_of(table: Table) -> Column:

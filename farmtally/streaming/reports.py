@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from farmtally.functions.quantities import amount
 from farmtally.model import REPORT_KEY
 from farmtally.operators import coverage, revisions
-from farmtally.plans.revisions import INVALID_REVISIONS, KEYLESS_REPORTS
+from farmtally.plans.revisions import INVALID_REVISIONS, KEYLESS_REPORTS, keep_newest
 from farmtally.sources.deliveries import LEDGER, load_deliveries, read_inbox
-from farmtally.sources.store import Store, Table
+from farmtally.sources.store import SHARD, Store, Table
 from farmtally.streaming.runner import FILES_PER_BATCH, StreamInputs, file_stream, run_stream
 
-LATEST_MILK = Table("latest_milk_reports", merge=revisions.newest_versions, sliced_by="year", key=REPORT_KEY)
-REVISED_FIGURES = Table("revised_figures", merge=revisions.newest_versions, sliced_by="year", key=REPORT_KEY)
-YEAR_COMPLETION = Table("year_completion", merge=coverage.year_completion, sliced_by="year", key=("site_id", "year"))
+LATEST_MILK = Table("latest_milk_reports", merge=keep_newest, sliced_by="year", key=REPORT_KEY)
+REVISED_FIGURES = Table("revised_figures", merge=keep_newest, sliced_by="year", key=REPORT_KEY)
+YEAR_COMPLETION = Table(
+    "year_completion",
+    merge=partial(coverage.year_completion, within=[SHARD]),
+    sliced_by="year",
+    key=("site_id", "year"),
+)
 
 
 def stream_load_files(

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from farmtally.execution import session_with
 from farmtally.sources.store import Store
 from farmtally.sources.tables import REPORT_TABLES, Inputs
 
@@ -41,11 +42,7 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 
 def session_for_totals(spark: SparkSession) -> SparkSession:
     """A session of its own for a stream of running totals, so that its few partitions affect no other job."""
-    session, settings = spark.newSession(), spark.conf.getAll | {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
-    for name, value in settings.items() - session.conf.getAll.items():
-        if session.conf.isModifiable(name) or not name.startswith("spark."):
-            session.conf.set(name, value)
-    return session
+    return session_with(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
 
 
 def run_stream(

@@ -37,3 +37,17 @@ def test_rows_are_split_by_other_keys_without_losing_any(spark, words, most_matc
     possible, rest = ([row.id for row in side.collect()] for side in sides)
     assert sorted(possible + rest) == list(range(1_000))
     assert set(range(30)) <= set(possible) and len(possible) <= most_matches
+
+
+def test_few_rows_are_mistaken_for_matches_at_one_key_per_word(spark):
+    rows, others = spark.range(100_000), spark.range(-1_000, 0)
+    possible, _ = execution.split_by_keys(rows, others, ["id"], words=1_000)
+    assert possible.count() < 300
+
+
+def test_a_derived_session_takes_over_the_settings_and_changes_only_its_own(spark):
+    given = spark.newSession()
+    given.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    derived = execution.session_with(given, {"spark.sql.shuffle.partitions": "3"})
+    assert derived.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (given, derived)] == ["8", "3"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farmtally import jobs
 from farmtally.sources.deliveries import LEDGER
 from farmtally.sources.files import Folder
-from farmtally.sources.store import GRACE_SETTING, SLICES, Store, Table
+from farmtally.sources.store import GRACE_SETTING, SHARD, SLICES, Store, Table
 from tests.building import frame
 from tests.comparing import assert_rows, plan_of
 
@@ -78,6 +78,32 @@ def test_an_upsert_merges_only_the_changed_keys_and_the_slice_whose_turn_it_is(s
     assert sum("/slice=2/" in file for file in store.read(table).inputFiles()) == 1
 
 
+def test_a_large_slice_is_merged_in_shards_of_bounded_size(spark, out, monkeypatch):
+    def highest(rows):
+        return rows.groupBy("year", "site", SHARD).agg(F.max("n").alias("n"))
+
+    monkeypatch.setattr("farmtally.sources.store.SHARD_ROWS", 500)
+    table, store = Table("sites", merge=highest, sliced_by="year", key=("year", "site")), Store(spark, out)
+    rows = spark.range(4_010).selectExpr("if(id < 4000, 2, 3) AS year", "id % 2000 AS site", "id AS n")
+    store.commit(upsert={table: rows})
+    files = store.read(table).groupBy(F.input_file_name()).count().collect()
+    assert len(files) == 8 + 1 and max(file["count"] for file in files) < 300
+
+    store.commit(upsert={table: rows.where("site < 1000").withColumn("n", F.col("n") + 1)})
+    expected = [(2, site, 2_000 + site + (site < 1_000)) for site in range(2_000)]
+    assert_rows(store.read(table), expected + [(3, site, 4_001 + site) for site in range(10)])
+
+
+def test_a_very_frequent_key_is_reduced_before_it_reaches_its_shard(spark, out, monkeypatch):
+    def highest_of_how_many(rows):
+        return rows.groupBy("key", SHARD).agg(F.max("n").alias("n"), F.count("*").alias("met"))
+
+    monkeypatch.setattr("farmtally.sources.store.SHARD_ROWS", 500)
+    table, store = Table("met", merge=highest_of_how_many, sliced_by="key", key=("key",)), Store(spark, out)
+    store.commit(upsert={table: spark.range(2_000).selectExpr("if(id < 3, 1, 2) AS key", "id AS n", "1L AS met")})
+    assert_rows(store.read(table), [(1, 2, 3), (2, 1_999, 1)])
+
+
 def test_a_table_can_be_emptied_and_refilled_in_one_commit(spark, out):
     store = Store(spark, out)
     store.commit(upsert={HIGHEST: pairs(spark, (1, 5), (2, 5))}, append={PLAIN: pairs(spark, (1, 1))})
