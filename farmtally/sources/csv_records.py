consolidate_partial_imports: skip a pass over plain CSV files

Symptom: An import read every CSV file three times, twice through Python, even when no value in it spanned lines.
Evidence: At 10 times sf0.1 the job read 33,064,785 rows in 41 scans and 76 stages; the pass that gathers multi-line records read 6.6 million lines and found none.
Fix: The quote count now picks out the files whose values span lines, and only those are stitched; the rest are parsed by one plain scan. Split borders stay the same in every pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1335 -> 1182 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 16.21 -> 11.21 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6594 -> 4940 s, shuffle 2.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 98.15 -> 67.88 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1416 -> 1166 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 16.22 -> 11.22 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -2,7 +2,8 @@
 
 Spark's own reader gives such a file to one task, because a split can't tell whether it begins inside quotes. But
 that depends only on how many lines with an odd number of quotes come before it, and those can be counted split by
-split. Only the lines of records that really span lines are then shuffled.
+split. A file without such a line has one record per line, and needs just one more pass. In the others, only the
+lines of records that really span lines are shuffled.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farmtally.execution import broadcast_if_small, ship_with_tasks
+from farmtally.execution import broadcast_if_small, checkpoint, session_with, ship_with_tasks
 from farmtally.functions.text import has_open_quote
 
 ship_with_tasks(__name__)
@@ -20,18 +21,32 @@ ship_with_tasks(__name__)
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` of a file or folder, headers included, without its line end. An unclosed quote fails the job."""
-    lines = spark.read.text(path, lineSep="\n").select(
+    # Every pass must cut a file at the same places. By default they depend on the other files read and on the cores.
+    session = session_with(spark, {"spark.sql.files.minPartitionNum": "1"})
+    lines = session.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
         has_open_quote(F.col("value")).alias("is_odd"),
     )
+    splits = checkpoint(lines.groupBy("file", "split").agg(F.count_if("is_odd").alias("odd")))
+    # At most a name per file, as in Spark's own listing. A filter on the name skips whole files unread.
+    odd_files = splits.where(F.col("odd") > 0).select("file").distinct().toArrow()["file"].to_pylist()
+    in_odd_file = F.col("file").isin(odd_files)
+
+    single = lines.where(~in_odd_file).select(F.col("line").alias("record"))
+    records = single.union(_join_lines(lines.where(in_odd_file), splits.where(in_odd_file)))
+    return records.select(F.rtrim("record", F.lit("\r")).alias("record"))
+
+
+def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The records that the lines of whole files make up, given the number of ``odd`` lines in each split."""
     count_earlier = F.arrow_udf(_count_earlier, "long").asNondeterministic()
     numbered = lines.withColumns(
         {"place": F.monotonically_increasing_id(), "in_split": count_earlier(F.xxhash64("file", "split"), "is_odd")}
     )
     odd_before = F.col("before_split") + F.col("in_split")
-    marked = numbered.join(_odd_lines_before_splits(lines), ["file", "split"]).withColumn(
+    marked = numbered.join(_odd_lines_before_splits(splits), ["file", "split"]).withColumn(
         "long_record_no", F.when(F.col("is_odd") | (odd_before % 2 == 1), F.shiftright(odd_before, 1))
     )
 
@@ -39,14 +54,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
     pieces = marked.dropna(subset=["long_record_no"]).groupBy("file", "long_record_no")
     joined = pieces.agg(F.array_join(in_order, "\n").alias("record")).select("record")
-    return whole.union(joined).select(F.rtrim("record", F.lit("\r")).alias("record"))
+    return whole.union(joined)
 
 
-def _odd_lines_before_splits(lines: DataFrame) -> DataFrame:
+def _odd_lines_before_splits(splits: DataFrame) -> DataFrame:
     file = Window.partitionBy("file")
     unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
     before = F.sum("odd").over(file.orderBy("split")) - F.col("odd")
-    splits = lines.groupBy("file", "split").agg(F.count_if("is_odd").alias("odd"))
     checked = F.when(F.sum("odd").over(file) % 2 == 0, before).otherwise(unclosed)
     return broadcast_if_small(splits.select("file", "split", checked.alias("before_split")))
 

@@ -28,7 +28,7 @@ def read_production_csv(spark: SparkSession, path: str, line_breaks: bool = True
     Values stay text. Without a ``site_id`` column the figures are a state's; without ``received_at``, they count
     as received when the file or folder was last changed. A malformed line fails the job: files that may hold such
     lines belong in an inbox, which quarantines them. A large file is always split among tasks. If no quoted value
-    holds ``line_breaks``, turning them off saves two passes.
+    holds ``line_breaks``, turning them off saves the pass that looks for them.
     """
     header = _header(spark, path)
     names = [name.lower() for name in header]

@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -31,6 +32,20 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action's tasks read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_selected(
     request: pytest.FixtureRequest, jobs: Mapping[str, Callable], spark: SparkSession, data_dir: str
 ) -> Iterator[dict[str, Future]]:

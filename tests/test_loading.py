@@ -7,15 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farmtally.execution import session_with
 from farmtally.model import DELIVERY_SCHEMA
 from farmtally.operators import delivery_lines
 from farmtally.plans import consolidation, loading, questions, sites
+from farmtally.sources.csv_records import read_records
 from farmtally.sources.csv_tables import read_production_csv
 from farmtally.sources.deliveries import LEDGER, REJECTED_LINES
 from farmtally.sources.store import Store
 from farmtally.streaming import totals
 from tests.building import add_rows, at, data_folder, delivery, frame, report
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, plan_of, rows_of, rows_read
 
 HEADER = "Year,Period,State_ANSI,Value"
 
@@ -119,6 +121,36 @@ def test_one_file_is_read_by_several_tasks_though_its_values_span_lines(spark, t
     assert len({row[-1] for row in found}) > 10
 
 
+def test_a_file_without_line_breaks_in_values_is_parsed_by_one_plain_scan(spark, tmp_path):
+    lines = [HEADER, '2020,JAN,1,"1,5"', '2020,JAN,1,"1,5"', "", ",,,", HEADER, '2020,"",1," ""é"" "']
+    (tmp_path / "milk.csv").write_bytes("\r\n".join(lines).encode())
+    table = read_production_csv(spark, str(tmp_path / "milk.csv")).drop("site_id", "received_at")
+
+    plan = plan_of(table)
+    assert plan.count("FileScan") == 1 and not any(step in plan for step in ("Exchange", "Join", "Python"))
+    assert_rows(table, [(2020, "JAN", 1, "1,5")] * 2 + [(None,) * 4, (2020, "", 1, ' "é" ')])
+
+
+def test_only_the_files_whose_values_span_lines_are_read_a_third_time(spark, tmp_path):
+    folder = tmp_path / "north office"
+    folder.mkdir()
+    for name, text in {"plain é.csv": 'a,"b"\n' * 1_000, "50% é+1.csv": 'a,"b\n\nc"\nd\n', "empty.csv": ""}.items():
+        (folder / name).write_text(text)
+
+    expected = [('a,"b"',)] * 1_000 + [('a,"b\n\nc"',), ("d",)]
+    assert 2_000 < rows_read(spark, lambda: assert_rows(read_records(spark, str(folder)), expected)) < 2_100
+    assert_rows(read_records(spark, str(folder / "empty.csv")), [])
+
+
+def test_a_file_keeps_all_its_records_when_a_pass_skips_the_files_beside_it(spark, tmp_path):
+    spanning = [f'{number},"held\nback"' for number in range(300)]
+    (tmp_path / "spanning.csv").write_text("\n".join(spanning))
+    (tmp_path / "plain.csv").write_text("a,b\n" * 1_000)
+    # Without a least size, Spark fits the splits to the bytes that a pass reads.
+    session = session_with(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "8"})
+    assert_rows(read_records(session, str(tmp_path)), [(record,) for record in spanning + ["a,b"] * 1_000])
+
+
 def test_partial_imports_replace_what_they_bring_and_keep_sites_and_arrivals(spark, tmp_path, out):
     def imported(name: str, **texts: str):
         (tmp_path / name).mkdir()
