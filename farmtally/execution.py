@@ -73,6 +73,11 @@ def split_by_keys(
     return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
 
 
+def false_match_bound(keys: int, words: int = BITMAP_WORDS) -> float:
+    """The most that ``split_by_keys`` is expected to mistake for matches, as a share of the rows: that of set bits."""
+    return min(1.0, 2 * keys / (64 * words))
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, in the caller's job group, and wait for them all."""
     with ThreadPoolExecutor() as pool:

@@ -11,6 +11,7 @@ import json
 import logging
 import math
 import time
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -20,14 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farmtally.execution import output_folder, run_together, session_with, split_by_keys
+from farmtally.execution import false_match_bound, output_folder, run_together, session_with, split_by_keys
 from farmtally.sources.files import Folder
 
 # The session setting that says how long readers have to finish with a superseded part, and its default.
 GRACE_SETTING, GRACE_SECONDS = "spark.farmtally.graceSeconds", 3_600
 # Numbers that are this far apart share a slice, so that mistyped years can't make ever more folders.
 SLICES = 32
-# A slice is merged in shards of about this many rows, few enough for a task to sort in memory. Each gives one file.
+# A slice is merged in shards of about this many rows, few enough for a task to sort in memory. No file holds more.
 SHARD, SHARD_ROWS = "_shard", 1_000_000
 # A slice's rows are counted in this many buckets of keys, among which a very frequent key stands out.
 BUCKETS = 64
@@ -150,7 +151,8 @@ class Store:
     def _write(self, table: Table, rows: DataFrame, parts: list[str]) -> _Entry:
         version = self.folder.reserve(f"{table.name}/_versions/{self._next_number()}-")
         if table.sliced_by:
-            _with_slice(table, rows).write.partitionBy("slice").parquet(self.folder.path_of(version))
+            writer = _with_slice(table, rows).write.partitionBy("slice").option("maxRecordsPerFile", SHARD_ROWS)
+            writer.parquet(self.folder.path_of(version))
             new = [f"{version}/{name}" for name in self.folder.names(version) if name.startswith("slice=")]
         else:
             rows.write.partitionBy(*table.partition_by).parquet(self.folder.path_of(version))
@@ -158,30 +160,55 @@ class Store:
         return table.name, {"schema": rows.schema.jsonValue(), "parts": parts + new}
 
     def _upsert(self, table: Table, changes: DataFrame, parts: list[str]) -> _Entry:
-        touched = parts
-        if table.sliced_by and parts:
-            names = tuple(f"/slice={number}" for (number,) in changes.select(_slice_of(table)).distinct().take(SLICES))
+        touched, counts = parts, _count_buckets(table, changes)
+        if table.sliced_by:
+            names = tuple({f"/slice={bucket // BUCKETS}" for bucket in counts})
             touched = [part for part in parts if part.endswith(names)]
         # Copying leaves a slice with ever more files, so the slices take turns at being merged whole.
         turn = f"/slice={self._state['number'] % SLICES}"
         spared, copied = [part for part in touched if table.key and not part.endswith(turn)], None
         if spared:
-            affected, copied = split_by_keys(self._scan(table, spared, self._copying_session), changes, table.key)
+            stored = self._scan(table, spared, self._copying_session)
+            affected, copied = split_by_keys(stored, changes, table.key)
             changes = changes.unionByName(affected)
+            counts += _most_matches(counts, stored.inputFiles())
         if whole := [part for part in touched if part not in spared]:
-            changes = changes.unionByName(self._scan(table, whole))
-        merged = _merge_in_shards(table, changes) if table.sliced_by else table.merge(changes)
+            stored = self._scan(table, whole)
+            changes = changes.unionByName(stored)
+            counts += _count_buckets(table, stored)
+        merged = _merge_in_shards(table, changes, counts) if table.sliced_by else table.merge(changes)
         # A union runs in the session of its left side.
         rows = merged if copied is None else copied.unionByName(merged)
         return self._write(table, rows, [part for part in parts if part not in touched])
 
 
-def _merge_in_shards(table: Table, rows: DataFrame) -> DataFrame:
-    """Merge rows by one shuffle, which both brings each key's rows together and leaves each task within one slice."""
-    number, draw = _slice_of(table).cast("int"), F.xxhash64(*(table.key or [table.sliced_by]))
-    bucket = number * BUCKETS + F.pmod(draw, F.lit(BUCKETS))
-    counts = dict(rows.groupBy(bucket).count().dropna().take(SLICES * BUCKETS))
-    sizes = [sum(counts.get(n * BUCKETS + each, 0) for each in range(BUCKETS)) for n in range(SLICES)]
+def _count_buckets(table: Table, rows: DataFrame) -> Counter[int]:
+    """The number of rows in each bucket. A table without slices has no buckets."""
+    if not table.sliced_by:
+        return Counter()
+    return Counter(dict(rows.groupBy(_bucket_of(table)).count().dropna().take(SLICES * BUCKETS)))
+
+
+def _most_matches(changed: Counter[int], files: list[str]) -> Counter[int]:
+    """How many stored rows to allow for beside the changes in each bucket, judged without reading the stored files.
+
+    A change matches at most one row, and a share of the other rows is mistaken for matches.
+    """
+    mistaken, matches = false_match_bound(changed.total()), Counter()
+    files_in = Counter(file.split("/")[-2] for file in files)
+    for bucket in range(SLICES * BUCKETS):
+        stored = files_in[f"slice={bucket // BUCKETS}"] * SHARD_ROWS / BUCKETS
+        matches[bucket] = math.ceil(min(stored, changed[bucket] + mistaken * stored))
+    return matches
+
+
+def _merge_in_shards(table: Table, rows: DataFrame, counts: Counter[int]) -> DataFrame:
+    """Merge rows by one shuffle, which both brings each key's rows together and leaves each task within one slice.
+
+    The ``counts`` of rows per bucket decide how many shards each slice gets; they may be too high.
+    """
+    number, draw, bucket = _slice_of(table).cast("int"), _hash_of_key(table), _bucket_of(table)
+    sizes = [sum(counts[n * BUCKETS + each] for each in range(BUCKETS)) for n in range(SLICES)]
     shards = [math.ceil(size / SHARD_ROWS) for size in sizes]
     *firsts, tasks = accumulate(shards, initial=0)
     shard = (F.lit(firsts)[number] + F.pmod(draw, F.greatest(F.lit(shards)[number], F.lit(1)))).cast("int")
@@ -197,6 +224,14 @@ def _slice_of(table: Table) -> Column:
     return F.pmod(table.sliced_by, F.lit(SLICES))
 
 
+def _hash_of_key(table: Table) -> Column:
+    return F.xxhash64(*(table.key or [table.sliced_by]))
+
+
+def _bucket_of(table: Table) -> Column:
+    return _slice_of(table).cast("int") * BUCKETS + F.pmod(_hash_of_key(table), F.lit(BUCKETS))
+
+
 def _with_slice(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn("slice", _slice_of(table))
 

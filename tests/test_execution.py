@@ -45,6 +45,12 @@ def test_few_rows_are_mistaken_for_matches_at_one_key_per_word(spark):
     assert possible.count() < 300
 
 
+@pytest.mark.parametrize("keys", [100, 1_000, 10_000])
+def test_false_matches_stay_within_their_bound_as_the_bitmap_fills(spark, keys):
+    possible, _ = execution.split_by_keys(spark.range(20_000), spark.range(-keys, 0), ["id"], words=100)
+    assert possible.count() <= 20_000 * execution.false_match_bound(keys, words=100)
+
+
 def test_a_derived_session_takes_over_the_settings_and_changes_only_its_own(spark):
     given = spark.newSession()
     given.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")

@@ -1,14 +1,15 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from farmtally import jobs
+from farmtally import execution, jobs
 from farmtally.sources.deliveries import LEDGER
 from farmtally.sources.files import Folder
 from farmtally.sources.store import GRACE_SETTING, SHARD, SLICES, Store, Table
 from tests.building import frame
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_rows, plan_of, rows_read
 
 PLAIN, OTHER = Table("plain"), Table("other")
 HIGHEST = Table("highest", merge=lambda rows: rows.groupBy("key").agg(F.max("n").alias("n")), sliced_by="key")
@@ -94,6 +95,41 @@ def test_a_large_slice_is_merged_in_shards_of_bounded_size(spark, out, monkeypat
     assert_rows(store.read(table), expected + [(3, site, 4_001 + site) for site in range(10)])
 
 
+def test_an_upsert_reads_stored_rows_only_to_match_and_to_copy_them(spark, out):
+    def highest(rows):
+        return rows.groupBy("year", "site", SHARD).agg(F.max("n").alias("n"))
+
+    table, store = Table("sites", merge=highest, sliced_by="year", key=("year", "site")), Store(spark, out)
+    store.commit(upsert={table: spark.range(1_000).selectExpr("2 AS year", "nullif(id, 0) AS site", "5L AS n")})
+    odd = [(2, None, 6), (2, 1, 7), (2, 1, 7), (2, 2, None), (3, 1, None)]
+    changes = frame(spark, odd, "year int, site bigint, n bigint")
+
+    assert rows_read(spark, lambda: store.commit(upsert={table: changes})) == 2 * 1_000
+    assert rows_read(spark, lambda: store.commit(upsert={table: changes.limit(0)})) == 0
+    assert_rows(store.read(table), [(2, None, 6), (2, 1, 7), (3, 1, None), *((2, site, 5) for site in range(2, 1_000))])
+
+
+def test_shards_stay_bounded_when_most_stored_rows_are_mistaken_for_matches(spark, out, monkeypatch):
+    def note_shard(rows):
+        return rows.groupBy("year", "site", SHARD).agg(F.max(SHARD).alias("shard"))
+
+    def sites(count: int):
+        return spark.range(count).selectExpr("9 AS year", "id AS site", "0 AS shard")
+
+    monkeypatch.setattr("farmtally.sources.store.SHARD_ROWS", 500)
+    # With this setting, one task copies all of the slice's files.
+    store = Store(execution.session_with(spark, {"spark.sql.files.minPartitionNum": "1"}), out)
+    table = Table("sites", merge=note_shard, sliced_by="year", key=("year", "site"))
+    store.commit(upsert={table: sites(5_000)})
+    store.commit(upsert={table: sites(1)})
+
+    for helper in (execution.split_by_keys, execution.false_match_bound):
+        monkeypatch.setattr(f"farmtally.sources.store.{helper.__name__}", partial(helper, words=1))
+    store.commit(upsert={table: sites(300)})
+    sizes = [shard["count"] for shard in store.read(table).groupBy("shard").count().collect()]
+    assert sum(sizes) == 5_000 and max(sizes) <= 500
+
+
 def test_a_very_frequent_key_is_reduced_before_it_reaches_its_shard(spark, out, monkeypatch):
     def highest_of_how_many(rows):
         return rows.groupBy("key", SHARD).agg(F.max("n").alias("n"), F.count("*").alias("met"))
