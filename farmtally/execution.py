raw_quality_profile: find repeats in tasks of bounded size

Symptom: Counting repeated rows held almost every row of a task in memory, before and after the shuffle, and spilled on large tables.
Evidence: At 10 times sf0.1 the first aggregation took 201 MB in a task to reduce 6,454,155 rows to 6,409,994. At 100 times, Spark's event log shows 2,659 MB spilled.
Fix: Measure the rows first, deal them out unaggregated to as many tasks as their bytes call for, and compare them there in every column. Very frequent rows are still counted before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 646 s, shuffle 2.16 -> 2.05 GB, spill 0.36 -> 0.00 GB, read 0.56 -> 1.12 GB, longest task 58 -> 12 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 4034 -> 2750 s, shuffle 12.16 -> 13.30 GB, spill 6.20 -> 3.84 GB, read 3.37 -> 6.74 GB, longest task 68 -> 16 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 731 -> 612 s, shuffle 2.12 -> 2.04 GB, spill 0.34 -> 0.00 GB, read 0.57 -> 1.13 GB, longest task 57 -> 9 s, peak JVM execution memory of a task 839 -> 235 MB.

@@ -1,20 +1,26 @@
 """Running safely on a cluster: the shared work folder, reliable checkpoints and checked broadcasts."""
 
+import math
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from statistics import median
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_BYTES = 32 << 20
 # A bitmap of keys has at most this many rows, of 64 bits each.
 BITMAP_WORDS = 1 << 20
+# A task that looks for equal rows gets about this many bytes of them at most, few enough to sort in memory.
+TASK_BYTES = 128 << 20
+# The bytes are counted in buckets. One that exceeds the usual by this share of a task holds a very frequent row.
+ROW_BUCKETS, CROWDED_SHARE = 1_024, 1 / 16
 
 T = TypeVar("T")
 
@@ -78,6 +84,33 @@ def false_match_bound(keys: int, words: int = BITMAP_WORDS) -> float:
     return min(1.0, 2 * keys / (64 * words))
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with its number of ``copies``. Nulls are equal.
+
+    A plain ``groupBy`` would hold every distinct row of a split in memory before the shuffle. Here a first scan
+    measures the rows, and they are then dealt out as they are read, to as many tasks as their size calls for.
+    """
+    draw = F.xxhash64(*rows.columns)
+    bucket = F.pmod(draw, F.lit(ROW_BUCKETS))
+    measured = dict(rows.groupBy(bucket).agg(F.sum(_size_in_bytes(F.struct("*"), rows.schema))).take(ROW_BUCKETS))
+    sizes = [measured.get(each, 0) for each in range(ROW_BUCKETS)]
+    fewest = min(tasks_for(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(fewest, math.ceil(sum(sizes) / TASK_BYTES))
+
+    # The copies of a very frequent row would swamp their task, so they are counted where they are read.
+    most = median(sizes) + CROWDED_SHARE * TASK_BYTES
+    is_crowded = bucket.isin([each for each, size in enumerate(sizes) if size > most])
+    frequent = rows.where(is_crowded).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+    others = rows.where(~is_crowded).withColumn("_task", F.pmod(draw, F.lit(tasks)).cast("int"))
+    dealt = others.repartitionById(tasks, F.col("_task"))
+    # A window holds a task's rows once, where an aggregation would hold them twice. The hash only speeds up its sort.
+    equal = Window.partitionBy(draw, "_task", *rows.columns).orderBy(F.lit(0))
+    copies = F.count("*").over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = dealt.withColumns({"copies": copies, "_copy_no": F.row_number().over(equal)})
+    return numbered.where(F.col("_copy_no") == 1).drop("_task", "_copy_no").unionByName(frequent)
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, in the caller's job group, and wait for them all."""
     with ThreadPoolExecutor() as pool:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farmtally.execution import broadcast_if_small
+from farmtally.execution import broadcast_if_small, count_copies
 from farmtally.functions.quantities import or_zero, ratio
 from farmtally.model import ANNUAL_KEY, MONTHLY_COMMODITIES, MONTHS, QUARTERS, REPORT_KEY, WHOLE_YEAR
 from farmtally.operators.consolidation import counts_toward_year, name_states
@@ -16,7 +16,7 @@ def profile(reports: DataFrame, states: DataFrame) -> DataFrame:
 
     A row is a repeat if it equals another in every column of ``reports``.
     """
-    distinct_rows = to_facts(reports.groupBy(*reports.columns).agg(F.count("*").alias("copies")))
+    distinct_rows = to_facts(count_copies(reports))
     kinds = {
         "null_years": F.col("year").isNull(),
         "annual_rows": F.col("period") == WHOLE_YEAR,

@@ -34,6 +34,11 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows an action's tasks read from files."""
+    return stage_totals(spark, "inputRecords", action)
+
+
+def stage_totals(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
+    """The sum of one of Spark's metrics over the stages that an action runs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -43,7 +48,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     engine, tracker = context._jsc.sc(), context.statusTracker()
     engine.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(getattr(engine.statusStore().lastStageAttempt(stage), metric)() for stage in stages)
 
 
 def run_selected(

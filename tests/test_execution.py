@@ -1,9 +1,11 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from farmtally import execution
-from tests.comparing import plan_of
+from tests.building import frame
+from tests.comparing import assert_rows, plan_of, stage_totals
 
 
 def test_work_folders_are_new_and_under_the_configured_root(spark):
@@ -51,6 +53,30 @@ def test_false_matches_stay_within_their_bound_as_the_bitmap_fills(spark, keys):
     assert possible.count() <= 20_000 * execution.false_match_bound(keys, words=100)
 
 
+def test_copies_are_equal_in_every_column_and_not_just_in_their_hash(spark):
+    # Spark's hashes skip nulls, so the first two rows have the same one.
+    counts = {("x", None): 2, (None, "x"): 1, (None, None): 3, ("", None): 1, ("x", "x"): 1, ("x", "x "): 1}
+    rows = frame(spark, [row for row, copies in counts.items() for _ in range(copies)], "a string, b string")
+    assert_rows(execution.count_copies(rows), [(*row, copies) for row, copies in counts.items()])
+    assert_rows(execution.count_copies(rows.limit(0)), [])
+
+
+@pytest.mark.parametrize(("count", "width"), [(4_000, 26), (16_000, 26), (4_000, 176)])
+def test_more_or_wider_rows_are_compared_in_more_tasks_of_the_same_size(spark, monkeypatch, count, width):
+    monkeypatch.setattr(execution, "TASK_BYTES", 20_000)
+    counted = execution.count_copies(spark.range(count).withColumn("text", F.lit("x" * width)))
+    tasks = [task["count"] for task in counted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == count and max(tasks) * (24 + width) < 30_000
+
+
+@pytest.mark.parametrize("copies", [500, 10_000])
+def test_a_very_frequent_row_is_counted_before_the_shuffle(spark, monkeypatch, copies):
+    monkeypatch.setattr(execution, "TASK_BYTES", 20_000)
+    counted = execution.count_copies(spark.range(100 + copies, numPartitions=4).selectExpr("least(id, 100) AS n"))
+    expected = [(n, 1) for n in range(100)] + [(100, copies)]
+    assert stage_totals(spark, "shuffleWriteRecords", lambda: assert_rows(counted, expected)) < 200
+
+
 def test_a_derived_session_takes_over_the_settings_and_changes_only_its_own(spark):
     given = spark.newSession()
     given.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")

@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 from farmtally.model import DELIVERY_SCHEMA, REVISION_SCHEMA
 from farmtally.operators import coverage, quality, revisions, sites
 from farmtally.sources.tables import Inputs
-from tests.building import delivery, facts, frame, report, revision, states
-from tests.comparing import assert_rows
+from tests.building import data_folder, delivery, facts, frame, report, revision, states
+from tests.comparing import assert_rows, plan_of
 
 
 def test_the_loss_audit_adds_up_to_the_tables_and_to_the_consolidation(spark, data_root):
@@ -14,6 +14,23 @@ def test_the_loss_audit_adds_up_to_the_tables_and_to_the_consolidation(spark, da
     assert_rows(inputs.annual().agg(F.sum("total_production")), [(sum(r.total for r in audit if r.outcome == "kept"),)])
 
 
+def test_the_profile_holds_no_reports_before_it_has_dealt_them_out(spark, tmp_path):
+    milk = [report(2020, "JAN", "1,200")] * 3 + [report(2020, "JAN", "1200"), report(1999, "YEAR", " (D)", state=99)]
+    honey = [report(None, None, None, state=None, site=None)] * 2 + [report(None, None, "", state=None, site=None)]
+    inputs = Inputs(spark, data_folder(tmp_path, milk=milk, cheese=milk[:1], honey=honey))
+    profile = quality.profile(inputs.reports(), inputs.states())
+
+    after, dealt, before = plan_of(profile).partition("BroadcastExchange")[0].partition("REPARTITION_BY_NUM")
+    assert dealt and "FileScan" in before and not any(step in before for step in ("Aggregate", "Sort", "Exchange"))
+    assert after.count("Sort [") == 1
+    expected = [
+        ("Milk", 5, 0, 0, 1, 1, 4, 0, 1, 2, 1999, 2020),
+        ("Cheese", 1, 0, 0, 0, 0, 1, 0, 0, 0, 2020, 2020),
+        ("Honey", 3, 3, 3, 0, 0, 0, 3, 0, 1, None, None),
+    ]
+    assert_rows(profile, expected)
+
+
 def test_copies_conflict_by_amount_and_a_blank_is_an_amount_of_its_own(spark):
     sent = {1: ("1,200", "1200"), 2: ("5", None), 3: ("", None), 4: ("0", " (D)", "7"), 5: ("1",)}
     rows = [report(2020, "JAN", value, site=site) for site, values in sent.items() for value in values]
