consolidate_partial_imports: keep Spark's own split size

Symptom: Cutting all CSV text at the largest split size made larger stored files, so consolidating them took more memory in a task.
Evidence: At 30 times sf0.1 with default splits, Spark's event log shows the task peak rising from 118 to 201 MB.
Fix: Count quotes and parse plain files with the caller's settings, and hold only the files with multi-line values to the first pass's cuts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1335 -> 1182 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 16.21 -> 11.21 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6594 -> 4940 s, shuffle 2.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 98.15 -> 67.88 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1416 -> 1166 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 16.22 -> 11.22 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -21,22 +21,35 @@ ship_with_tasks(__name__)
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` of a file or folder, headers included, without its line end. An unclosed quote fails the job."""
-    # Every pass must cut a file at the same places. By default they depend on the other files read and on the cores.
-    session = session_with(spark, {"spark.sql.files.minPartitionNum": "1"})
-    lines = session.read.text(path, lineSep="\n").select(
+    lines = _read_lines(spark, path)
+    splits = checkpoint(lines.groupBy("file", "file_size", "split", "length").agg(F.count_if("is_odd").alias("odd")))
+    # At most a name per file, as in Spark's own listing. A filter on the name skips whole files unread.
+    odd_files = splits.where(F.col("odd") > 0).select("file").distinct().toArrow()["file"].to_pylist()
+    in_odd_file = F.col("file").isin(odd_files)
+
+    session = _session_with_same_cuts(splits) if odd_files else spark
+    joined = _join_lines(_read_lines(session, path).where(in_odd_file), splits.where(in_odd_file))
+    records = joined.union(lines.where(~in_odd_file).select("line"))
+    return records.select(F.rtrim("record", F.lit("\r")).alias("record"))
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_block_length").alias("length"),
         F.col("value").alias("line"),
         has_open_quote(F.col("value")).alias("is_odd"),
     )
-    splits = checkpoint(lines.groupBy("file", "split").agg(F.count_if("is_odd").alias("odd")))
-    # At most a name per file, as in Spark's own listing. A filter on the name skips whole files unread.
-    odd_files = splits.where(F.col("odd") > 0).select("file").distinct().toArrow()["file"].to_pylist()
-    in_odd_file = F.col("file").isin(odd_files)
 
-    single = lines.where(~in_odd_file).select(F.col("line").alias("record"))
-    records = single.union(_join_lines(lines.where(in_odd_file), splits.where(in_odd_file)))
-    return records.select(F.rtrim("record", F.lit("\r")).alias("record"))
+
+def _session_with_same_cuts(splits: DataFrame) -> SparkSession:
+    """A session that cuts files into these splits. By default the cuts would move when a pass skips some files."""
+    of_cut_files = F.max(F.when(F.col("length") < F.col("file_size"), F.col("length")))
+    (size,) = splits.agg(F.coalesce(of_cut_files, F.max("length"))).first()
+    settings = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.minPartitionNum": "1"}
+    return session_with(splits.sparkSession, settings)
 
 
 def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
